@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starwright.campaign import cleaning, marts, star
 from starwright.campaign.feeds import CONTACTS
-from starwright.operators.frames import row_counts
+from starwright.operators.frames import computed_once, row_counts
 from starwright.runtime.parallel import for_each
 from starwright.sources.catalog import Catalog, stored_or_derived
 
@@ -32,7 +32,7 @@ class Campaign(Catalog):
         return cleaning.unnumbered_contacts(self.stg_contacts)
 
     def dimension(self, name: str) -> DataFrame:
-        """One combination dimension. Copies add no combination, so they needn't be removed first."""
+        """One combination dimension. Copies add no combination, so they needn't be removed."""
         if name in self.warehouse:
             return self.warehouse.read(name)
         return star.DIMENSIONS[name].build(cleaning.typed_contacts(self.stg_contacts))
@@ -63,10 +63,11 @@ class Campaign(Catalog):
 
     @cached_property
     def calls(self) -> DataFrame:
-        """The call-level mart for queries that don't show ids, with `call_order` as in `contacts`."""
+        """The call-level mart for queries that don't show ids: `call_order` stands in."""
         if "fact_contacts" in self.warehouse:
             return self.vw_campaign_analysis.withColumnRenamed("contacto_id", "call_order")
-        return marts.analysis_from_contacts(self.contacts, "call_order")
+        parsed = computed_once(self.contacts, ["edad", *star.INDICATORS])
+        return marts.analysis_from_contacts(parsed, "call_order")
 
     @cached_property
     def vw_profile_kpis(self) -> DataFrame:

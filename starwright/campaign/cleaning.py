@@ -3,6 +3,9 @@
 Calls have no key, so copies are told by their raw text: '1.1' and '1.10' make two calls.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +25,8 @@ NO_INFORMATION = "Sin Información"
 CALL_ORDER = (LOADED_AT, *CONTACTS.columns)
 
 
-def contact_rules() -> dict[str, Column]:
+@cache
+def contact_rules() -> Mapping[str, Column]:
     """How each column of a clean call follows from a staged one."""
 
     def labelled(column: str) -> Column:

@@ -4,10 +4,12 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starwright.campaign import star
 from starwright.functions.text import collation_key
 from starwright.operators.clustering import scales
+from starwright.operators.frames import literal_rows
 from starwright.operators.regression import logistic_weights
 from starwright.operators.scoring import Examples
 from starwright.runtime import scratch
@@ -40,7 +42,7 @@ def factor_weights(calls: DataFrame, penalty: float = 0.0005) -> DataFrame:
         (name, scale[name].mean, scale[name].stddev, math.exp(weight))
         for name, weight in weights.items()
     ]
-    return calls.sparkSession.createDataFrame(rows, WEIGHTS_SCHEMA)
+    return literal_rows(calls.sparkSession, StructType.fromDDL(WEIGHTS_SCHEMA), rows)
 
 
 def propensity_examples(calls: DataFrame, hold_out_every: int = 5) -> Examples:

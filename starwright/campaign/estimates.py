@@ -8,7 +8,7 @@ from starwright.runtime import scratch
 
 
 def indicator_quartiles(calls: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Three cut points per indicator, within 1 / `accuracy` in rank, and exact totals up to each."""
+    """Three cuts per indicator, within 1 / `accuracy` in rank, and exact totals up to each."""
     calls = scratch.materialize(calls.select("es_conversion", *INDICATORS))
     as_doubles = [F.col(name).cast("double").alias(name) for name in INDICATORS]
     values = calls.unpivot("es_conversion", as_doubles, "indicator", "value")
@@ -28,5 +28,7 @@ def indicator_quartiles(calls: DataFrame, accuracy: int = 1000) -> DataFrame:
             (F.col("index") + 1).alias("quartile"),
             F.col("cut").cast("decimal(10,3)").alias("cut_value"),
         )
-        .agg(F.sum("calls").alias("contacts_up_to"), F.sum("conversions").alias("conversions_up_to"))
+        .agg(
+            F.sum("calls").alias("contacts_up_to"), F.sum("conversions").alias("conversions_up_to")
+        )
     )

@@ -1,4 +1,4 @@
-"""Read-only campaign queries over a source folder, which holds staged calls or a built warehouse."""
+"""Read-only campaign queries over a source folder, which holds staged calls or a warehouse."""
 
 from collections.abc import Mapping, Sequence
 

@@ -76,7 +76,7 @@ KEYS = {
     "dim_month": Keys("fecha_id"),
     "fact_contacts": Keys(
         "contacto_id",
-        {**{dimension.key: name for name, dimension in DIMENSIONS.items()}, "fecha_id": "dim_month"},
+        {dimension.key: name for name, dimension in DIMENSIONS.items()} | {"fecha_id": "dim_month"},
     ),
 }
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.frames import one_row_per, stack
+from starwright.operators.frames import one_row_per, stack, stack_named
 
 
 class ConstraintViolation(Exception):
@@ -32,10 +32,12 @@ class Keys:
         return {column: tables[name] for column, name in self.foreign.items() if name in tables}
 
 
-def primary_key_violations(rows: DataFrame, key: str) -> DataFrame:
-    """The values of `key` that are null or repeated, with their `row_count`."""
-    counted = rows.groupBy(key).agg(F.count("*").alias("row_count"))
-    return counted.where(F.col(key).isNull() | (F.col("row_count") > 1))
+def primary_key_report(rows: DataFrame, key: str) -> DataFrame:
+    """One row: the table's `row_count`, and the `broken_rows` whose key is null or repeated."""
+    uses = F.col("count")
+    broken = F.col(key).isNull() | (uses > 1)
+    totals = rows.groupBy(key).count().agg(F.sum(uses), F.sum(F.when(broken, uses)))
+    return totals.toDF("row_count", "broken_rows").fillna(0)
 
 
 def foreign_key_report(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,30 +70,29 @@ def foreign_key_report(child: DataFrame, parents: Mapping[str, DataFrame]) -> Da
 
 def enforce_keys(
     checked: Mapping[str, DataFrame], keys: Mapping[str, Keys], parents: Mapping[str, DataFrame]
-) -> None:
-    """Check the rows of several tables in one Spark action, and raise on any violation.
+) -> dict[str, int]:
+    """Check several tables in one Spark action; raise on a violation, else return their sizes.
 
     Foreign keys are checked against those of their tables that are in `parents`.
     """
-    findings = []
+    findings = {}
     for table, rows in checked.items():
-        declared = keys[table]
-        findings.append(
-            primary_key_violations(rows, declared.primary).agg(
-                F.lit(f"primary key {table}.{declared.primary}").alias("rule"),
-                F.sum("row_count").alias("rows"),
-            )
-        )
-        if targets := declared.parents_in(parents):
-            findings.append(
+        primary = keys[table].primary
+        rule = F.lit(f"primary key {table}.{primary}")
+        reports = [primary_key_report(rows, primary).withColumn("rule", rule)]
+        if targets := keys[table].parents_in(parents):
+            reports.append(
                 foreign_key_report(rows, targets).select(
                     F.concat(F.lit(f"foreign key {table}."), "child_column").alias("rule"),
-                    F.col("orphan_rows").alias("rows"),
+                    F.col("orphan_rows").alias("broken_rows"),
                 )
             )
-    broken = sorted(stack(findings).where("rows > 0").collect())
+        findings[table] = stack(reports)
+    rules = sorted(stack_named("table", findings).collect(), key=lambda found: found.rule)
+    broken = [f"{each.broken_rows} rows break {each.rule}" for each in rules if each.broken_rows]
     if broken:
-        raise ConstraintViolation("; ".join(f"{rows} rows break {rule}" for rule, rows in broken))
+        raise ConstraintViolation("; ".join(broken))
+    return {each.table: each.row_count for each in rules if each.row_count is not None}
 
 
 def enforce_gapless(rows: DataFrame, key: str) -> None:

@@ -27,8 +27,11 @@ def require_keys(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key; Spark plans the rank filter as a map-side group limit."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    """The first row of each key; Spark plans the rank filter as a map-side group limit.
+
+    Spark sorts fastest when rows differ in their first eight bytes. Long ids don't, but hashes do.
+    """
+    place = F.row_number().over(Window.partitionBy(F.hash(*keys), *keys).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
@@ -63,8 +66,9 @@ def collated_records(staged: DataFrame) -> DataFrame:
     spelled = staged.groupBy(*texts).agg(
         F.max(LOADED_AT).alias(LOADED_AT), F.count("*").alias("_copies")
     )
-    # JSON keeps field borders and nulls apart, and shuffles as one short key.
-    record_key = F.to_json(F.array(*map(collation_key, texts))).alias("_record")
+    # JSON keeps field borders and nulls apart, so the whole record can be folded as one text.
+    record_key = collation_key("_record").alias("_key")
+    spelled = spelled.withColumn("_record", F.to_json(F.array(*map(F.rtrim, texts))))
     merged = spelled.groupBy(record_key).agg(
         winning_copy(texts).alias("survivor"),
         F.count("*").alias("spellings"),

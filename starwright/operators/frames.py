@@ -1,11 +1,12 @@
-"""Ways to put DataFrames together without joining them."""
+"""Small tools for assembling DataFrames, none of which needs a join."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,13 +30,22 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return side_by_side(rows.agg(F.count("*").alias(name)) for name, rows in tables.items())
 
 
-def one_row_per(spark: SparkSession, column: str, labels: Iterable[str]) -> DataFrame:
-    """A row for each label. Stacked under an aggregation, it keeps groups that have no rows."""
-    values = F.array(*map(F.lit, labels)).cast("array<string>")
-    return spark.range(1, numPartitions=1).select(F.explode(values).alias(column))
+def computed_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, fenced so that a later filter on `columns` reuses their values.
+
+    The optimizer would otherwise copy their expressions into the filter, whatever they cost.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
+
 
+def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a constant in the plan; `createDataFrame` would start Python workers."""
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    constant = F.from_json(F.lit(records), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(constant))
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty, so that joins with it vanish."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+
+def one_row_per(spark: SparkSession, column: str, labels: Iterable[str]) -> DataFrame:
+    """A row for each label. Stacked under an aggregation, it keeps groups that have no rows."""
+    return literal_rows(spark, StructType().add(column, "string"), zip(labels))

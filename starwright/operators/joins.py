@@ -26,7 +26,7 @@ def skew_join(
 
     Nothing is hinted: Spark broadcasts a side only if its size is under the session's threshold.
     """
-    on = {_HASH: F.xxhash64(*keys)}
+    on = {_HASH: F.hash(*keys)}
     if nulls_match:
         on[_KEY] = F.struct(*keys)
         joined = left.withColumns(on).join(right.withColumns(on).drop(*keys), [*on], how)

@@ -1,4 +1,4 @@
-"""Probability models: fit on training rows, store, score from the store, and judge on the rest."""
+"""Probability models: fit on training rows, store, score from the store, and test on the rest."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -18,6 +18,9 @@ HELD_OUT = "held_out"
 # Hashing fixes the model's size however many labels occur, and copes with null and unseen ones.
 HASHED_FEATURES = 2**13
 
+# Each iteration is a pass over the data, and those beyond this tolerance barely move the ranking.
+_TOLERANCE = 1e-3
+
 _WEIGHT = "_weight"
 _PRIOR_WEIGHT = 1e-3
 
@@ -26,8 +29,7 @@ _PRIOR_WEIGHT = 1e-3
 class Examples:
     """Rows with a `key`, the flag `held_out`, a 0/1 `label`, and otherwise only features.
 
-    Text features count as categories. Numeric ones should be of a size near 1, since the penalty
-    treats all weights alike.
+    Text features count as categories, and numeric ones as quantities.
     """
 
     rows: DataFrame
@@ -48,12 +50,11 @@ class Examples:
         return [name for name in self.rows.columns if name not in (self.key, HELD_OUT, self.label)]
 
 
-def train(examples: Examples, path: str, prior_strength: float = 10.0) -> None:
+def train(examples: Examples, path: str, penalty: float = 1e-3) -> None:
     """Fit a logistic model to the rows that aren't held out, and store it at `path`.
 
-    The ridge penalty is `prior_strength` over the number of rows: it tames rare labels in small
-    data and fades in large. A featureless example of each outcome, of negligible weight, keeps the
-    fit defined when there are no rows or only one outcome.
+    A featureless example of each outcome, of negligible weight, keeps the fit defined when there
+    are no rows or only one outcome.
     """
     training = examples.rows.where(~F.col(HELD_OUT)).withColumn(_WEIGHT, F.lit(1.0))
     prior = training.sparkSession.range(2, numPartitions=1).select(
@@ -63,11 +64,7 @@ def train(examples: Examples, path: str, prior_strength: float = 10.0) -> None:
         inputCols=examples.features, outputCol="features", numFeatures=HASHED_FEATURES
     )
     regression = LogisticRegression(
-        labelCol=examples.label,
-        weightCol=_WEIGHT,
-        regParam=prior_strength / max(training.count(), 1),
-        standardization=False,
-        tol=1e-5,
+        labelCol=examples.label, weightCol=_WEIGHT, regParam=penalty, tol=_TOLERANCE
     )
     model = Pipeline(stages=[hasher, regression]).fit(stack([training, prior]))
     model.write().overwrite().save(path)
@@ -91,5 +88,6 @@ def held_out_quality(scores: DataFrame, label: str, name: str) -> dict[str, floa
     ).first()
     area = None
     if quality.rows and 0 < quality.outcome_ratio < 1:
-        area = BinaryClassificationEvaluator(rawPredictionCol=name, labelCol=label).evaluate(held_out)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=name, labelCol=label)
+        area = evaluator.evaluate(held_out)
     return {**quality.asDict(), "area_under_roc": area}

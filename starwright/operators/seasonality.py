@@ -52,7 +52,8 @@ def seasonal_baseline(
     expected = (
         sums.select(series, coefficients.alias("weights"))
         .withColumn(day, F.explode(days))
-        .select(series, day, (weights[0] * time + weights[weekday] + weights[month]).alias("expected"))
+        .withColumn("expected", weights[0] * time + weights[weekday] + weights[month])
+        .drop("weights")
     )
     return expected.join(observed, [series, day], "left").select(
         series, day, F.coalesce(value, F.lit(0)).alias(value), "expected"

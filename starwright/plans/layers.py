@@ -9,7 +9,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from starwright.operators.constraints import Keys, enforce_keys
-from starwright.operators.frames import row_counts
 from starwright.operators.joins import having_keys
 from starwright.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -65,10 +64,10 @@ def stopped_layer(warehouse: Snapshot) -> str | None:
     return next((name for name in notes.get("planned", []) if name not in notes["finished"]), None)
 
 
-def check_tables(work: Transaction, keys: Mapping[str, Keys], tables: Collection[str]) -> None:
-    """Enforce the keys of whole tables, as they were stored."""
+def check_tables(work: Transaction, keys: Mapping[str, Keys], tables: Collection[str]) -> Report:
+    """Enforce the keys of whole tables as they were stored, and report their sizes."""
     checked = {name: work.read(name) for name in tables}
-    enforce_keys(checked, keys, _stored_parents(work, keys, tables))
+    return enforce_keys(checked, keys, _stored_parents(work, keys, tables))
 
 
 def check_written_rows(
@@ -90,8 +89,3 @@ def _stored_parents(
 ) -> dict[str, DataFrame]:
     parents = {parent for name in tables for parent in keys[name].foreign.values()}
     return {name: work.read(name) for name in parents if name in work}
-
-
-def table_sizes(warehouse: Snapshot, tables: Collection[str]) -> Report:
-    """The number of rows in each stored table."""
-    return row_counts({name: warehouse.read(name) for name in tables}).first().asDict()

@@ -1,7 +1,8 @@
 """Building both warehouses together, and a drill that proves a stopped build can be resumed."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +61,8 @@ def table_status(spark: SparkSession, target: str) -> DataFrame:
 def _run_until_stop(
     subject: type[Catalog], spark: SparkSession, target: str, finished: Sequence[Layer]
 ) -> None:
-    write_half: Callable[[Transaction], None] = _HALF_A_STAR[subject]
-
-    def stop_halfway(work: Transaction):
-        write_half(work)
+    def stop_halfway(work: Transaction) -> NoReturn:
+        _HALF_A_STAR[subject](work)
         raise DrillStop
 
     try:

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.operators.frames import row_counts
 from starwright.plans import publishing, staging
-from starwright.plans.layers import Layer, Report, check_tables, run_layers, table_sizes
-from starwright.runtime.parallel import for_each
+from starwright.plans.layers import Layer, Report, check_tables, run_layers
+from starwright.runtime.parallel import for_each, together
 from starwright.sales import cleaning, kpis, star
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
@@ -20,6 +21,10 @@ FEEDS = (ORDERS, ORDER_ITEMS)
 CLEAN_TABLES = {ORDERS: "clean_orders", ORDER_ITEMS: "clean_order_items"}
 STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "fact_sales")
 
+# From this size on the fact is stored by day, so that a filter on any part of the date skips files.
+# Below it, a file per day would cost more to open than to read.
+LINES_WORTH_PARTITIONING = 500_000_000
+
 # How each table is made, and from which stored tables.
 _RECIPES = {
     "clean_orders": (cleaning.clean_orders, ["stg_orders"]),
@@ -45,7 +50,8 @@ def store_tables(work: Transaction, tables: Sequence[str]) -> None:
 
     def store(name: str) -> None:
         derive, inputs = _RECIPES[name]
-        work.replace(name, derive(*map(work.read, inputs)))
+        by_day = name == "fact_sales" and work.read(inputs[0]).count() >= LINES_WORTH_PARTITIONING
+        work.replace(name, derive(*map(work.read, inputs)), "order_date" if by_day else None)
 
     for_each(work.spark, tables, store)
 
@@ -56,12 +62,16 @@ def clean_layer(feeds: Sequence[Feed] = FEEDS) -> Layer:
 
     def build(work: Transaction) -> Report:
         store_tables(work, tables)
-        check_tables(work, star.KEYS, tables)
-        report = table_sizes(work, [*(feed.staging_table for feed in feeds), *tables])
+        counted = {feed.staging_table: work.read(feed.staging_table) for feed in feeds}
         if ORDERS in feeds:
-            imputed = work.read("clean_orders").where(cleaning.has_imputed_email())
-            report["imputed_emails"] = imputed.count()
-        return report
+            orders = work.read("clean_orders")
+            counted["imputed_emails"] = orders.where(cleaning.has_imputed_email())
+        counts, sizes = together(
+            work.spark,
+            lambda: row_counts(counted).first().asDict(),
+            lambda: check_tables(work, star.KEYS, tables),
+        )
+        return counts | sizes
 
     return Layer("clean", build)
 
@@ -71,8 +81,7 @@ def star_layer(tables: Sequence[str] = STAR_TABLES) -> Layer:
 
     def build(work: Transaction) -> Report:
         store_tables(work, tables)
-        check_tables(work, star.KEYS, tables)
-        return table_sizes(work, tables)
+        return check_tables(work, star.KEYS, tables)
 
     return Layer("star", build)
 
@@ -97,6 +106,21 @@ def build_from_staged(
     return warehouse
 
 
+def build_missing(
+    warehouse: Warehouse, source: str, feeds: Sequence[Feed], star_tables: Sequence[str]
+) -> None:
+    """Like `build_from_staged`, but tables that are stored already stay as they are."""
+    needed = []
+    if unstaged := [feed for feed in feeds if feed.staging_table not in warehouse]:
+        needed.append(staging.from_tables(source, unstaged))
+    if uncleaned := [feed for feed in feeds if CLEAN_TABLES[feed] not in warehouse]:
+        needed.append(clean_layer(uncleaned))
+    if unmodelled := [table for table in star_tables if table not in warehouse]:
+        needed.append(star_layer(unmodelled))
+    if needed:
+        run_layers(warehouse, needed)
+
+
 def clean_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store and return one typed, standardised row per staged order."""
     return build_from_staged(spark, source, target, [ORDERS], ()).read("clean_orders")

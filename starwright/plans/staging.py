@@ -11,6 +11,7 @@ from starwright.campaign.feeds import CONTACTS
 from starwright.operators.dedup import LOADED_AT
 from starwright.operators.frames import stack_named
 from starwright.plans.layers import Layer, Report, run_layers
+from starwright.runtime import files
 from starwright.runtime.parallel import for_each
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
@@ -41,12 +42,19 @@ def from_files(source: str, feeds: Sequence[Feed], loaded_at: datetime | None =
 
 
 def from_tables(source: str, feeds: Sequence[Feed]) -> Layer:
-    """A layer that adopts the staging tables in `source` where they lie, without a copy."""
+    """A layer that adopts the staging tables in `source` where they lie, without a copy.
+
+    If `source` is the build's own target, the rows that were staged there before are kept.
+    """
 
     def build(work: Transaction) -> Report:
-        for feed in feeds:
+        if files.absolute(work.spark, source) == files.parent(work.spark, work.root):
+            linked = [feed for feed in feeds if feed.staging_table not in work]
+        else:
+            linked = feeds
+        for feed in linked:
             work.link(feed.staging_table, feed.staged_path(source), feed.schema)
-        return {feed.staging_table: {"linked": feed.staged_path(source)} for feed in feeds}
+        return {feed.staging_table: {"linked": feed.staged_path(source)} for feed in linked}
 
     return Layer("staging", build)
 

@@ -3,6 +3,7 @@
 from starwright.campaign import expected_sql as campaign
 from starwright.campaign.feeds import CONTACTS
 from starwright.functions import expected_sql as sql
+from starwright.plans.expected_sql import classified_lines
 from starwright.sales import expected_sql as sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 
@@ -15,6 +16,11 @@ LOAD_COUNTS = _all_of(
     f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}"
     for table in ("stg_orders", "stg_order_items", "stg_contacts")
 )
+REJECTED_LINES = _all_of(
+    f"""SELECT '{feed.name}' AS feed, file_id, received_at, text AS line_text
+    FROM ({classified_lines(feed)}) WHERE outcome = 'rejected'"""
+    for feed in (ORDERS, ORDER_ITEMS, CONTACTS)
+)
 PREVIEW = f"""
     SELECT row_number() OVER (ORDER BY loaded_at, {campaign.ascending(campaign.TEXTS)})::INTEGER
         AS row_no, *
@@ -80,7 +86,7 @@ def _column_rules():
         ("stg_order_items", "quantity", sql.INTEGER_SHAPE, sales.ORDER_ITEM_COLUMNS["quantity"]),
         ("stg_order_items", "unit_price", sql.DECIMAL_SHAPE, sql.decimal("unit_price", 10, 2)),
     ]
-    for shape, names in {sql.INTEGER_SHAPE: _CALL_INTEGERS, sql.DECIMAL_SHAPE: _CALL_DECIMALS}.items():
+    for shape, names in [(sql.INTEGER_SHAPE, _CALL_INTEGERS), (sql.DECIMAL_SHAPE, _CALL_DECIMALS)]:
         for name, column in names.items():
             numbers.append(("stg_contacts", column, shape, campaign.CONTACT_COLUMNS[name]))
     for table, column, shape, value in numbers:
@@ -96,7 +102,8 @@ COLUMN_VIOLATIONS = _all_of(
     for table, column, rule, broken in _column_rules()
 )
 COLLATED_DUPLICATES = f"""
-    SELECT * EXCLUDE (alike), count(DISTINCT [{campaign.TEXTS}]) OVER (PARTITION BY alike) AS spellings,
+    SELECT * EXCLUDE (alike),
+        count(DISTINCT [{campaign.TEXTS}]) OVER (PARTITION BY alike) AS spellings,
         count(*) OVER (PARTITION BY alike) AS row_count
     FROM (SELECT *, [{", ".join(map(sql.collated, CONTACTS.columns))}] AS alike FROM stg_contacts)
     QUALIFY spellings > 1 AND 1 = row_number()
@@ -162,7 +169,8 @@ _LOST_SALES = """
     FROM items LEFT JOIN orders USING (order_id) ANTI JOIN lines USING (order_item_id)"""
 _LOST_CALLS = f"""
     SELECT 'clean_contacts', contacto_id::VARCHAR,
-        CASE WHEN cliente_id IS NULL THEN 'null_profile' WHEN campana_id IS NULL THEN 'null_campaign'
+        CASE WHEN cliente_id IS NULL THEN 'null_profile'
+            WHEN campana_id IS NULL THEN 'null_campaign'
             WHEN contexto_id IS NULL THEN 'null_context' ELSE 'unknown_month' END
     FROM contacts NATURAL LEFT JOIN profiles NATURAL LEFT JOIN campaigns NATURAL LEFT JOIN contexts
     ANTI JOIN calls USING (contacto_id)"""
@@ -173,7 +181,8 @@ _ORDER_VALUE = sql.ratio("sum(net_revenue)", _ORDERS)
 _VOID_PERCENT = sql.ratio(f"100 * {_ORDERS} FILTER (NOT {sales.VALID})", _ORDERS)
 _CONVERSION_PERCENT = sql.ratio("100 * sum(es_conversion)", "count(*)")
 _SALES_PAIRS = _all_of(
-    f"""SELECT '{metric}' AS metric, (SELECT {figure} FROM fact WHERE {counted})::DECIMAL(38, 2) AS kpi,
+    f"""SELECT '{metric}' AS metric,
+        (SELECT {figure} FROM fact WHERE {counted})::DECIMAL(38, 2) AS kpi,
         (SELECT {figure} FROM lines)::DECIMAL(38, 2) AS card"""
     for metric, figure, counted in [
         ("net_revenue", "sum(net_revenue)", "true"),

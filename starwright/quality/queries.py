@@ -15,6 +15,7 @@ from starwright.sales import star as sales_star
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 from starwright.sales.marts import sales_analysis
+from starwright.sources import delimited
 from starwright.sources.feeds import Feed
 
 
@@ -36,6 +37,16 @@ def qa_load_counts(spark: SparkSession, source: str) -> DataFrame:
     return stack_named("table_name", counts)
 
 
+def qa_rejected_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every received line that loading rejects for its quoting, to send back to the supplier."""
+    lines = {
+        feed.name: delimited.classify_lines(delimited.received_lines(spark, source, feed), feed)
+        for feed in (ORDERS, ORDER_ITEMS, CONTACTS)
+    }
+    rejected = stack_named("feed", lines).where(F.col("outcome") == delimited.REJECTED)
+    return rejected.select("feed", "file_id", "received_at", "line_text")
+
+
 def qa_preview(spark: SparkSession, source: str, rows: int = 10) -> DataFrame:
     """The first staged calls in a repeatable order, for a look at a load."""
     return staging.preview(Campaign(spark, source).stg_contacts, rows)

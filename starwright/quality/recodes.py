@@ -26,7 +26,7 @@ def unknown_jobs(contacts: DataFrame) -> DataFrame:
 
 
 def sentinel_ranges(contacts: DataFrame) -> DataFrame:
-    """Per new-client flag, the range of raw day counts; the magic number belongs to flag 1 alone."""
+    """Per new-client flag, the range of raw day counts; the magic number belongs to flag 1."""
     return contacts.groupBy("es_cliente_nuevo").agg(
         F.count("*").alias("row_count"),
         F.min("pdays_original").alias("pdays_min"),

@@ -21,7 +21,7 @@ def key_conflicts(staged: DataFrame, key: str) -> DataFrame:
 
     `versions` counts a key's distinct contents and `latest_versions` those in its latest load;
     above 1, only the tie-break picks the winner. A version is in the latest load exactly if its own
-    last load is that one, so nested aggregates suffice, and the pooled blank key never fills a task.
+    last load is that one, so nested aggregates suffice, and no key's rows have to meet in one task.
     """
     others = [name for name in text_columns(staged) if name != key]
     versions = staged.groupBy(or_default(key, None).alias("key_value"), *others).agg(
@@ -55,7 +55,7 @@ def _breaches(field: Field) -> dict[str, Column]:
 
 
 def column_violations(staged: DataFrame, feed: Feed) -> DataFrame:
-    """Per column and rule, the staged values that break it, from one scan without a shuffle of rows."""
+    """Per column and rule, the number of staged values that break it, from one scan."""
     findings = [
         F.struct(F.lit(field.name), F.lit(rule), F.count_if(broken))
         for field in feed.fields

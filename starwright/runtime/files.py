@@ -27,6 +27,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def parent(spark: SparkSession, path: str) -> str:
+    """The full URI of the folder that holds `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).getParent().toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

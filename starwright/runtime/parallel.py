@@ -24,3 +24,8 @@ def for_each(
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: outcome.result() for item, outcome in running.items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of different actions, run at once as by `for_each`."""
+    return list(for_each(spark, actions, lambda action: action()).values())

@@ -13,6 +13,8 @@ STARTUP_SETTINGS = {
     # Past 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "3",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Queries share their cleaning stages; a larger cache lets them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,6 +4,9 @@ Copies are settled before anything is validated. If the latest copy of a record
 record is gone, since an older copy is no longer what the sender believes.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,8 @@ IMPUTED_EMAIL_PREFIX = "cliente_"
 IMPUTED_EMAIL_DOMAIN = "@sindatos.com"
 
 
-def order_rules() -> dict[str, Column]:
+@cache
+def order_rules() -> Mapping[str, Column]:
     """How each column of a clean order follows from a staged one."""
     made_up_email = F.concat(
         F.lit(IMPUTED_EMAIL_PREFIX), F.trim("customer_id"), F.lit(IMPUTED_EMAIL_DOMAIN)
@@ -39,7 +43,8 @@ def order_rules() -> dict[str, Column]:
     }
 
 
-def order_item_rules() -> dict[str, Column]:
+@cache
+def order_item_rules() -> Mapping[str, Column]:
     """How each column of a clean order line follows from a staged one."""
     return {
         "product_id": F.trim("product_id"),

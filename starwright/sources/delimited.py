@@ -22,6 +22,8 @@ from starwright.sources.feeds import Feed
 LINES_SCHEMA = "file_id bigint, line_no bigint, received_at timestamp_ntz, line_text string"
 SKIPPED, REJECTED, STAGED = "skipped", "rejected", "staged"
 
+_NULL_MARKER = r"\N"
+
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 _QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
 
@@ -99,21 +101,18 @@ def staged_rows(classified: DataFrame, feed: Feed, loaded_at: datetime | None =
     raw_fields = F.regexp_extract_all(F.concat(text, F.lit(feed.delimiter)), next_field, 1)
     fields = F.when(text.contains('"'), raw_fields).otherwise(F.split(text, delimiter))
     stamp = F.lit(str(loaded_at)).cast("timestamp_ntz") if loaded_at else F.col("received_at")
+    by_position = (f"get(values, {place}) as {name}" for place, name in enumerate(feed.columns))
     return (
         classified.where(F.col("outcome") == STAGED)
-        .select(fields.alias("fields"), stamp.alias(LOADED_AT))
-        .selectExpr(*(_field_value(*field) for field in enumerate(feed.columns)), LOADED_AT)
+        .select(F.transform(fields, _field_value).alias("values"), stamp.alias(LOADED_AT))
+        .selectExpr(*by_position, LOADED_AT)
     )
 
 
-def _field_value(position: int, name: str) -> str:
-    raw = f"get(fields, {position})"
-    unquoted = f"""replace(substring({raw}, 2, length({raw}) - 2), '""', '"')"""
-    return rf"""
-        CASE WHEN {raw} IN (r'\N', r'"\N"') THEN NULL
-             WHEN startswith({raw}, '"') THEN {unquoted}
-             ELSE {raw}
-        END AS {name}"""
+def _field_value(raw: Column) -> Column:
+    unquoted = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    is_null = raw.isin(_NULL_MARKER, f'"{_NULL_MARKER}"')
+    return F.when(is_null, None).when(raw.startswith('"'), unquoted).otherwise(raw)
 
 
 def received_rows(spark: SparkSession, source: str, feed: Feed) -> DataFrame:

@@ -67,20 +67,23 @@ class Snapshot:
             raise LookupError(f"the warehouse at {self.root} has no table {name}")
         table = self.tables[name]
         base = table.linked_path or files.join(self.root, name, table.slot)
-        appended = self._later(name, "rows", table.appends)
-        rows = self.spark.read.schema(StructType.fromJson(table.schema)).parquet(base, *appended)
+        schema = StructType.fromJson(table.schema)
+        rows = self._scan(schema, base)
+        if table.appends:
+            rows = rows.union(self._scan(schema, *self._later(name, "rows", table.appends)))
         if not table.change_sets:
             return rows
-        schema = StructType.fromJson(table.schema).add(CHANGE, "string").add(_CHANGE_SET, "integer")
-        changes = self.spark.read.schema(schema).parquet(
-            *self._later(name, "changes", table.change_sets)
-        )
+        schema = schema.add(CHANGE, "string").add(_CHANGE_SET, "integer")
+        changes = self._scan(schema, *self._later(name, "changes", table.change_sets))
         unchanged = rows.join(changes.select(table.key), table.key, "left_anti")
         if table.change_sets > 1:
             changes = keep_first(changes, [table.key], [F.desc(_CHANGE_SET)])
         changed = surviving_rows(changes).drop(_CHANGE_SET)
         return unchanged.select(*rows.columns).unionByName(changed)
 
+    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names)
+
     def _later(self, name: str, kind: str, count: int) -> list[str]:
         folder = files.join(self.root, name, self.tables[name].slot, "_later")
         return [files.join(folder, f"{kind}-{number}") for number in range(1, count + 1)]
@@ -93,10 +96,13 @@ class Transaction(Snapshot):
         super().__init__(base.spark, base.root, dict(base.tables), dict(base.notes))
         self.base = Snapshot(base.spark, base.root, dict(self.tables), dict(self.notes))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table."""
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make `rows` the whole table, with a folder per value of `partition_by` if given."""
         table = self._new_table(name, rows.schema)
-        stored = self._write(rows, files.join(self.root, name, table.slot))
+        if partition_by:
+            # Gathers each value into few files, while a hot value is still split over tasks.
+            rows = rows.hint("rebalance", partition_by)
+        stored = self._write(rows, files.join(self.root, name, table.slot), partition_by)
         self.tables[name] = table
         return stored
 
@@ -136,9 +142,9 @@ class Transaction(Snapshot):
         slot = "b" if name in self.base and self.base.tables[name].slot == "a" else "a"
         return StoredTable(schema.jsonValue(), self.notes.get("run", 0), slot)
 
-    def _write(self, rows: DataFrame, path: str) -> DataFrame:
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def _write(self, rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+        rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+        return self._scan(rows.schema, path)
 
 
 class Warehouse(Snapshot):

@@ -10,8 +10,7 @@ from starwright.campaign.kpis import conversion_by
 from starwright.functions.arithmetic import rounded_percent
 from starwright.operators.frames import stack
 from starwright.sources.warehouse import Transaction
-from starwright.streaming import runner
-from starwright.streaming.runner import Pace
+from starwright.streaming.runner import Pace, Upkeep, staged_stream
 
 CONVERSION = "conversion_by_month_and_channel"
 _GROUP = ("numero_mes", "tipo_contacto")
@@ -52,10 +51,9 @@ def _add_calls(work: Transaction, new_calls: DataFrame) -> None:
 def stream_campaign_conversion(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep conversion per month and channel current, counting a call once however often it comes."""
+    """Keep conversion per month and channel current, counting each distinct call once."""
     warehouse = Campaign.open_warehouse(spark, target)
-    calls = first_sightings(runner.staged_stream(spark, source, CONTACTS, pace))
-    with runner.on_disk_state(spark):
-        query = runner.start(CONVERSION, calls, warehouse, _add_calls, pace, "update")
-    runner.wait_for([query])
-    return warehouse.read(CONVERSION)
+    calls = first_sightings(staged_stream(spark, source, CONTACTS, pace))
+    return Upkeep(
+        warehouse, CONVERSION, calls, _add_calls, "update", state_per_record=True
+    ).run(pace)

@@ -9,7 +9,8 @@ from starwright.plans.expected_sql import classified_lines
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 
 LOAD_LOG = " UNION ALL ".join(
-    f"""SELECT '{feed.name}' AS feed, file_id, max(received_at) AS loaded_at, count(*) AS total_lines,
+    f"""SELECT '{feed.name}' AS feed, file_id, max(received_at) AS loaded_at,
+        count(*) AS total_lines,
         count(*) FILTER (outcome = 'skipped') AS skipped_lines,
         count(*) FILTER (outcome = 'rejected') AS rejected_lines,
         count(*) FILTER (outcome = 'staged') AS staged_rows

@@ -4,13 +4,14 @@ No job sets a watermark: a correction may come months late and must still count.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from starwright.operators.frames import literal_rows
 from starwright.runtime import files
 from starwright.sources import delimited
 from starwright.sources.feeds import Feed
@@ -61,58 +62,78 @@ def lines_stream(spark: SparkSession, source: str, feed: Feed, pace: Pace) -> Da
     return delimited.archived_lines(_reader(spark, pace), _as_pattern(feed.lines_path(source)))
 
 
-@contextmanager
-def on_disk_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep state in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _ON_DISK_STATE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _ON_DISK_STATE[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def start(
-    name: str,
-    stream: DataFrame,
-    warehouse: Warehouse,
-    apply: Callable[[Transaction, DataFrame], object],
-    pace: Pace,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Call `apply` on each micro-batch, in a transaction that also records the batch's number.
-
-    After a stop between that commit and Spark's own, the batch comes again and is recognised.
-    """
-    progress = f"last batch of {name}"
-
-    def apply_once(batch: DataFrame, number: int) -> None:
-        if number <= warehouse.notes.get(progress, -1):
+@dataclass(frozen=True)
+class Upkeep:
+    """A stream, and how `apply` brings each of its micro-batches into a stored `table`."""
+
+    warehouse: Warehouse
+    table: str
+    stream: DataFrame
+    apply: Callable[[Transaction, DataFrame], object]
+    output_mode: str = "append"
+    state_per_record: bool = False
+
+    def apply_once(self, batch: DataFrame, number: int) -> None:
+        """Apply a batch in a transaction that also records the batch's number.
+
+        After a stop between that commit and Spark's own, the batch comes again and is recognised.
+        """
+        progress = f"last batch of {self.table}"
+        if number <= self.warehouse.notes.get(progress, -1):
             # Spark saves a batch's state as its rows are read, so they are read all the same.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.transaction(f"{name} batch {number}") as work:
-            apply(work, batch)
+        with self.warehouse.transaction(f"{self.table} batch {number}") as work:
+            self.apply(work, batch)
             work.notes[progress] = number
 
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", files.join(warehouse.root, "_streams", name))
-        .foreachBatch(apply_once)
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Block until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    def start(self, pace: Pace) -> StreamingQuery:
+        """Start the stream, or resume it from its checkpoint inside the warehouse."""
+        spark, root = self.warehouse.spark, self.warehouse.root
+        trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+        with _unless_set(spark, _ON_DISK_STATE if self.state_per_record else {}):
+            return (
+                self.stream.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", files.join(root, "_streams", self.table))
+                .foreachBatch(self.apply_once)
+                .trigger(**trigger)
+                .start()
+            )
+
+    def result(self) -> DataFrame:
+        """The table as it stands; an empty one if nothing has ever arrived."""
+        if self.table not in self.warehouse:
+            with self.warehouse.transaction(f"{self.table} created") as work:
+                self.apply(work, literal_rows(work.spark, self.stream.schema, []))
+        return self.warehouse.read(self.table)
+
+    def run(self, pace: Pace) -> DataFrame:
+        """Run the stream until it ends, and return the table."""
+        run_together([self], pace)
+        return self.result()
+
+
+def run_together(streams: Iterable[Upkeep], pace: Pace) -> None:
+    """Run streams until all have ended. If one fails, stop the others and raise its error."""
+    running = []
     try:
+        for upkeep in streams:
+            running.append(upkeep.start(pace))
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in running:
             query.stop()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings that it lacks; a stream copies them as it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.changes import CHANGE, DELETE, UPDATE, surviving_rows, touched_values
-from starwright.operators.dedup import latest_copies, require_keys, winning_copy
+from starwright.operators.dedup import require_keys, winning_copy
 from starwright.operators.frames import stack, stack_named
 from starwright.operators.joins import having_keys
-from starwright.plans import sales_build, sales_merge
+from starwright.plans.sales_build import CLEAN_TABLES, FEEDS, store_tables
+from starwright.plans.sales_merge import merge_rows
 from starwright.runtime.parallel import for_each
 from starwright.sales import cleaning, kpis
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDERS
 from starwright.sources.feeds import Feed
 from starwright.sources.warehouse import Transaction
-from starwright.streaming import runner
-from starwright.streaming.runner import Pace
+from starwright.streaming.runner import Pace, Upkeep, staged_stream
 
 CURRENT_ORDERS = "current_orders"
 MONTHLY_REVENUE = "monthly_revenue"
@@ -46,26 +46,25 @@ def stream_clean_orders(
     """
     warehouse = Sales.open_warehouse(spark, target)
     winners = (
-        require_keys(runner.staged_stream(spark, source, ORDERS, pace), "order_id")
+        require_keys(staged_stream(spark, source, ORDERS, pace), "order_id")
         .groupBy("order_id")
         .agg(winning_copy(ORDERS.columns[1:]).alias("winner"))
         .select("order_id", "winner.*")
     )
-    with runner.on_disk_state(spark):
-        query = runner.start(CURRENT_ORDERS, winners, warehouse, _store_winners, pace, "update")
-    runner.wait_for([query])
-    return warehouse.read(CURRENT_ORDERS)
+    return Upkeep(
+        warehouse, CURRENT_ORDERS, winners, _store_winners, "update", state_per_record=True
+    ).run(pace)
 
 
 def _first_load(work: Transaction, received: Mapping[Feed, DataFrame]) -> None:
     """Start the tables that later batches are merged into."""
 
     def store(feed: Feed) -> None:
-        latest = work.replace(feed.staging_table, latest_copies(received[feed], feed.key))
-        work.replace(sales_build.CLEAN_TABLES[feed], cleaning.USABLE_ROWS[feed](latest))
+        work.append(feed.staging_table, received[feed])
+        store_tables(work, [CLEAN_TABLES[feed]])
 
     for_each(work.spark, received, store)
-    sales_build.store_tables(work, ["fact_sales"])
+    store_tables(work, ["fact_sales"])
 
 
 def _restated_months(months: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -86,17 +85,17 @@ def _restated_months(months: DataFrame, before: DataFrame, after: DataFrame) ->
 def _update_revenue(work: Transaction, batch: DataFrame) -> None:
     received = {
         feed: batch.where(F.col("feed") == feed.name).select(*feed.schema.names)
-        for feed in sales_build.FEEDS
+        for feed in FEEDS
     }
     if MONTHLY_REVENUE in work:
         before = work.read("fact_sales")
-        orders = touched_values(sales_merge.merge_rows(work, received)["fact_sales"], "order_id")
+        orders = touched_values(merge_rows(work, received)["fact_sales"], "order_id")
         after = work.read("fact_sales")
         months = _restated_months(
             work.read(MONTHLY_REVENUE), having_keys(before, orders), having_keys(after, orders)
         )
     else:
-        load = sales_merge.merge_rows if "fact_sales" in work else _first_load
+        load = merge_rows if "fact_sales" in work else _first_load
         load(work, received)
         months = kpis.monthly_totals(work.read("fact_sales"))
     work.replace(MONTHLY_REVENUE, months)
@@ -112,7 +111,5 @@ def stream_monthly_revenue(
     adjusted by the difference in the orders that it touched.
     """
     warehouse = Sales.open_warehouse(spark, target)
-    feeds = {feed.name: runner.staged_stream(spark, source, feed, pace) for feed in sales_build.FEEDS}
-    both = stack_named("feed", feeds)
-    runner.wait_for([runner.start(MONTHLY_REVENUE, both, warehouse, _update_revenue, pace)])
-    return warehouse.read(MONTHLY_REVENUE)
+    feeds = {feed.name: staged_stream(spark, source, feed, pace) for feed in FEEDS}
+    return Upkeep(warehouse, MONTHLY_REVENUE, stack_named("feed", feeds), _update_revenue).run(pace)

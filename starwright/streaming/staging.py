@@ -17,8 +17,9 @@ from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 from starwright.sources import delimited
 from starwright.sources.feeds import Feed
 from starwright.sources.warehouse import Transaction
-from starwright.streaming import runner
-from starwright.streaming.runner import Pace
+from starwright.streaming.runner import Pace, Upkeep, lines_stream, run_together, staged_stream
+
+LOAD_MONITOR = "load_monitor"
 
 
 def load_log_table(feed: Feed) -> str:
@@ -48,16 +49,17 @@ def stream_stage_files(
 ) -> DataFrame:
     """Stage order, line and call files as they arrive, each line once; return the load log."""
     sales, campaign = Sales.open_warehouse(spark, target), Campaign.open_warehouse(spark, target)
-    warehouses = {ORDERS: sales, ORDER_ITEMS: sales, CONTACTS: campaign}
-    streams = {feed: runner.lines_stream(spark, source, feed, pace) for feed in warehouses}
-    runner.wait_for(
-        [
-            runner.start(feed.staging_table, lines, warehouses[feed], partial(_stage_batch, feed), pace)
-            for feed, lines in streams.items()
-        ]
-    )
-    logs = {feed.name: stored.read(load_log_table(feed)) for feed, stored in warehouses.items()}
-    return stack_named("feed", logs)
+    streams = {
+        feed.name: Upkeep(
+            warehouse,
+            load_log_table(feed),
+            lines_stream(spark, source, feed, pace),
+            partial(_stage_batch, feed),
+        )
+        for feed, warehouse in {ORDERS: sales, ORDER_ITEMS: sales, CONTACTS: campaign}.items()
+    }
+    run_together(streams.values(), pace)
+    return stack_named("feed", {name: upkeep.result() for name, upkeep in streams.items()})
 
 
 def daily_load_quality(staged_orders: DataFrame) -> DataFrame:
@@ -77,12 +79,10 @@ def stream_load_monitor(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the volume and quality of each day's staged orders current, to spot a broken feed."""
-    table = "load_monitor"
-    warehouse = Sales.open_warehouse(spark, target)
-    days = daily_load_quality(runner.staged_stream(spark, source, ORDERS, pace))
-
-    def store(work: Transaction, all_days: DataFrame) -> None:
-        work.replace(table, all_days)
-
-    runner.wait_for([runner.start(table, days, warehouse, store, pace, "complete")])
-    return warehouse.read(table)
+    return Upkeep(
+        Sales.open_warehouse(spark, target),
+        LOAD_MONITOR,
+        daily_load_quality(staged_stream(spark, source, ORDERS, pace)),
+        lambda work, all_days: work.replace(LOAD_MONITOR, all_days),
+        output_mode="complete",
+    ).run(pace)

@@ -7,10 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from starwright.campaign.feeds import CONTACTS
-from starwright.sales.feeds import ORDER_ITEMS, ORDERS
+from tests.rows import FEEDS
 
-FEEDS = (ORDERS, ORDER_ITEMS, CONTACTS)
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -37,7 +35,7 @@ def run_sql(source: str, sql: str) -> Result:
                 connection.read_parquet(str(pattern)).create_view(table)
         relation = connection.sql(sql)
         kinds = [str(kind).lower() for kind in relation.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, kinds)]
+        columns = list(zip(relation.columns, (_SPARK_TYPES.get(kind, kind) for kind in kinds)))
         return Result(columns, relation.fetchall())
 
 
@@ -56,7 +54,7 @@ def assert_same(actual: Result, expected: Result) -> None:
     assert actual.columns == expected.columns, f"{actual.columns} != {expected.columns}"
     for got, wanted in zip(_in_order(actual.rows), _in_order(expected.rows)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual.rows) == len(expected.rows), f"{len(actual.rows)} != {len(expected.rows)} rows"
+    assert len(actual.rows) == len(expected.rows), f"{len(actual.rows)} != {len(expected.rows)}"
 
 
 def assert_matches_sql(frame: DataFrame, source: str, sql: str) -> None:
