@@ -24,6 +24,7 @@ from starwright.plans import (
 from starwright.plans.layers import run_layers, stopped_layer
 from starwright.quality import audits
 from starwright.quality import queries as quality_queries
+from starwright.runtime.parallel import for_each
 from starwright.runtime.session import build_session
 from starwright.sales import queries as sales_queries
 from starwright.sales.catalog import Sales
@@ -75,12 +76,25 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         _print(marts.build(work))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = SUBJECTS[args.subject].open_warehouse(spark, args.target)
+    merged = [name for name, table in warehouse.tables.items() if table.change_sets]
+    with warehouse.transaction("compact") as work:
+        for_each(spark, merged, work.compact)
+    _print({"compacted": merged})
+
+
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     status = {}
     for name, subject in SUBJECTS.items():
         warehouse = subject.open_warehouse(spark, args.target)
-        stopped_in, tables = stopped_layer(warehouse), sorted(warehouse.tables)
-        status[name] = {"stopped_in": stopped_in, "tables": tables, **warehouse.notes}
+        status[name] = {
+            "stopped_in": stopped_layer(warehouse),
+            "tables": sorted(warehouse.tables),
+            "outputs": {output: warehouse.output(output) for output in sorted(warehouse.outputs)},
+            "unused_folders": warehouse.unused_folders(),
+            **warehouse.notes,
+        }
     _print(status)
 
 
@@ -135,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--resume", action="store_true", help="keep the last run's finished layers")
     command("merge", _merge, "add new files to a warehouse", subject, source, target)
     command("export", _export, "export a warehouse's views and KPIs afresh", subject, target)
+    command("compact", _compact, "fold merged changes in, for faster reads", subject, target)
     command("status", _status, "show what is stored and where a build stopped", target)
     command("sql", _sql, "run SQL over the four views", source, result).add_argument("statement")
     command("list", None, "list the queries and jobs that 'run' accepts")

@@ -37,6 +37,11 @@ def surviving_rows(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(CHANGE) != DELETE).drop(CHANGE, PREVIOUS)
 
 
+def previous_rows(changes: DataFrame) -> DataFrame:
+    """The rows that a change set replaces or deletes."""
+    return changes.where(F.col(CHANGE) != INSERT).select(f"{PREVIOUS}.*")
+
+
 def touched_values(changes: DataFrame, column: str) -> DataFrame:
     """The distinct values of `column` in changed rows, before or after the change."""
     return changes.select(

@@ -4,8 +4,9 @@ Both checks count rows per key value with a partial aggregation and never join,
 no more than any other.
 """
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,17 @@ class Keys:
     primary: str
     foreign: Mapping[str, str] = field(default_factory=dict)
 
-    def parents_in(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Per foreign-key column, the rows of its parent, where that is one of `tables`."""
-        return {column: tables[name] for column, name in self.foreign.items() if name in tables}
+    def foreign_in(self, tables: Container[str]) -> list[tuple[str, str]]:
+        """The foreign keys whose parent is one of `tables`, as column and parent."""
+        return [(column, parent) for column, parent in self.foreign.items() if parent in tables]
+
+
+class KeyCheck(NamedTuple):
+    """Rows to check, their primary key, and the parent rows of each foreign-key column."""
+
+    rows: DataFrame
+    primary: str
+    parents: Mapping[str, DataFrame]
 
 
 def primary_key_report(rows: DataFrame, key: str) -> DataFrame:
@@ -68,21 +77,15 @@ def foreign_key_report(child: DataFrame, parents: Mapping[str, DataFrame]) -> Da
     )
 
 
-def enforce_keys(
-    checked: Mapping[str, DataFrame], keys: Mapping[str, Keys], parents: Mapping[str, DataFrame]
-) -> dict[str, int]:
-    """Check several tables in one Spark action; raise on a violation, else return their sizes.
-
-    Foreign keys are checked against those of their tables that are in `parents`.
-    """
+def enforce_keys(checks: Mapping[str, KeyCheck]) -> dict[str, int]:
+    """Check several tables in one Spark action; raise on a violation, else return their sizes."""
     findings = {}
-    for table, rows in checked.items():
-        primary = keys[table].primary
+    for table, (rows, primary, parents) in checks.items():
         rule = F.lit(f"primary key {table}.{primary}")
         reports = [primary_key_report(rows, primary).withColumn("rule", rule)]
-        if targets := keys[table].parents_in(parents):
+        if parents:
             reports.append(
-                foreign_key_report(rows, targets).select(
+                foreign_key_report(rows, parents).select(
                     F.concat(F.lit(f"foreign key {table}."), "child_column").alias("rule"),
                     F.col("orphan_rows").alias("broken_rows"),
                 )

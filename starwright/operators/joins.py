@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Spark broadcasts fewer keys than this as they are. The filter never has more than four million
+# words, and is of no use once there is a key for each of its bits.
+FEWEST_KEYS_TO_FILTER = 200_000
+_MAX_FILTER_WORDS = 2**22
+_MOST_KEYS_TO_FILTER = 64 * _MAX_FILTER_WORDS
+
 _HASH = "_key_hash"
 _KEY = "_key"
 
@@ -36,6 +42,24 @@ def skew_join(
     return joined.select(*left.columns, *added)
 
 
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of `keys` in all of that frame's columns."""
-    return skew_join(rows, keys, keys.columns, "left_semi")
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match a row of `keys`, and perhaps others: the input for an exact join.
+
+    A batch of keys is often too large to broadcast, yet tiny beside the table that it is looked up
+    in, and joining the two would shuffle that whole table. Here the keys set bits in a Bloom filter
+    of bounded size, one word per row, and the table is filtered as it is scanned. `keys` is read
+    twice, so it should be stored.
+    """
+    count = keys.count()
+    if not FEWEST_KEYS_TO_FILTER <= count <= _MOST_KEYS_TO_FILTER:
+        return rows
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 18), min(count // 4 + 1, _MAX_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({_HASH} >> {at}) & 63))" for at in (0, 6, 12)))
+
+    def placed(frame: DataFrame) -> DataFrame:
+        return frame.withColumns({_HASH: hashed, "_word": word})
+
+    words = placed(keys).groupBy("_word").agg(F.bit_or(bits).alias("_set"))
+    tested = placed(rows).join(F.broadcast(words), "_word")
+    return tested.where(F.col("_set").bitwiseAND(bits) == bits).select(*rows.columns)

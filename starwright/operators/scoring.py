@@ -66,8 +66,7 @@ def train(examples: Examples, path: str, penalty: float = 1e-3) -> None:
     regression = LogisticRegression(
         labelCol=examples.label, weightCol=_WEIGHT, regParam=penalty, tol=_TOLERANCE
     )
-    model = Pipeline(stages=[hasher, regression]).fit(stack([training, prior]))
-    model.write().overwrite().save(path)
+    Pipeline(stages=[hasher, regression]).fit(stack([training, prior])).save(path)
 
 
 def score(examples: Examples, path: str, name: str) -> DataFrame:

@@ -8,8 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from starwright.operators.constraints import Keys, enforce_keys
-from starwright.operators.joins import having_keys
+from starwright.operators.constraints import KeyCheck, Keys, enforce_keys
+from starwright.runtime.parallel import for_each
 from starwright.sources.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,8 +66,15 @@ def stopped_layer(warehouse: Snapshot) -> str | None:
 
 def check_tables(work: Transaction, keys: Mapping[str, Keys], tables: Collection[str]) -> Report:
     """Enforce the keys of whole tables as they were stored, and report their sizes."""
-    checked = {name: work.read(name) for name in tables}
-    return enforce_keys(checked, keys, _stored_parents(work, keys, tables))
+    checks = {
+        table: KeyCheck(
+            work.read(table),
+            keys[table].primary,
+            {column: work.read(parent) for column, parent in keys[table].foreign_in(work)},
+        )
+        for table in tables
+    }
+    return enforce_keys(checks)
 
 
 def check_written_rows(
@@ -77,15 +84,13 @@ def check_written_rows(
 
     All others were checked when they were written, so a large table is scanned but not shuffled.
     """
-    checked = {
-        name: having_keys(work.read(name), rows.select(keys[name].primary))
-        for name, rows in written.items()
-    }
-    enforce_keys(checked, keys, _stored_parents(work, keys, written))
 
+    def check(table: str) -> KeyCheck:
+        rows, primary = written[table], keys[table].primary
+        parents = {
+            column: work.look_up(parent, rows.select(column).distinct())
+            for column, parent in keys[table].foreign_in(work)
+        }
+        return KeyCheck(work.look_up(table, rows.select(primary)), primary, parents)
 
-def _stored_parents(
-    work: Transaction, keys: Mapping[str, Keys], tables: Collection[str]
-) -> dict[str, DataFrame]:
-    parents = {parent for name in tables for parent in keys[name].foreign.values()}
-    return {name: work.read(name) for name in parents if name in work}
+    enforce_keys(for_each(work.spark, written, check))

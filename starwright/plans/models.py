@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.campaign.catalog import Campaign
 from starwright.campaign.conversion_models import propensity_examples
 from starwright.operators import scoring
-from starwright.runtime import files
 from starwright.sales import estimates
 from starwright.sales.catalog import Sales
 from starwright.sales.risk import cancellation_examples
@@ -19,10 +18,10 @@ log = logging.getLogger(__name__)
 def _learn_and_score(
     warehouse: Warehouse, name: str, examples: scoring.Examples, column: str
 ) -> DataFrame:
-    """Store a model under `models/<name>`, its scores as a table, and their quality as a note."""
-    path = files.join(warehouse.root, "models", name)
-    scoring.train(examples, path)
+    """Store a model, its scores and their quality together, as output, table and note `name`."""
     with warehouse.transaction(name) as work:
+        path = work.replace_output(name)
+        scoring.train(examples, path)
         scores = work.replace(name, scoring.score(examples, path, column))
         work.notes[name] = scoring.held_out_quality(scores, examples.label, column)
     log.info("%s on held-out rows: %s", name, warehouse.notes[name])

@@ -140,7 +140,9 @@ def qa_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     facts = {"fact_sales": sales.fact_sales, "fact_contacts": campaign.fact_contacts}
     keys = sales_star.KEYS | campaign_star.KEYS
     reports = {
-        name: foreign_key_report(fact, keys[name].parents_in(parents))
+        name: foreign_key_report(
+            fact, {column: parents[parent] for column, parent in keys[name].foreign.items()}
+        )
         for name, fact in facts.items()
     }
     lines = foreign_key_report(sales.clean_order_items, {"order_id": sales.clean_orders})

@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The full URI of `path`, which means the same from any working directory."""
     file_system, location = _locate(spark, path)

@@ -1,23 +1,24 @@
 """A folder of Parquet tables that jobs change all at once or not at all.
 
-    <root>/_log/0000000007.json              what each table consists of after step 7
-    <root>/fact_sales/a, .../b               full contents; rebuilds use the two in turn
-    <root>/fact_sales/a/_later/rows-1        appended rows
-    <root>/fact_sales/a/_later/changes-1     a merged change set
+    <root>/_log/0000000007.json      the folders that make up each table after step 7
+    <root>/fact_sales/<id>/          full contents, appended rows or a change set
 
-A step writes only to folders that the latest log record doesn't name, and then adds a record.
-Until that moment readers see the old tables, and if the step stops, its files are ignored and later
-written over. Appends and merges write the new rows alone, whatever the size of the table.
+Every write goes to a new folder, and counts once a log record names it. Until then readers see the
+old tables, and if a step stops, what it wrote is ignored. Appends and merges write the new rows
+alone, whatever the size of the table. Nothing is ever overwritten or deleted: `unused_folders`
+tells a retention job what it may remove.
 
-One application writes to a warehouse at a time; its threads may work on different tables.
+Threads of one application may work on different tables. Of two applications that write at the same
+time, the one that commits second fails.
 """
 
 import json
 import threading
+import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,155 +27,190 @@ from pyspark.sql.types import StructType
 
 from starwright.operators.changes import CHANGE, surviving_rows
 from starwright.operators.dedup import keep_first
+from starwright.operators.joins import narrowed_to, skew_join
 from starwright.runtime import files
 
-# Every change set costs readers a little, so a table is rewritten once it has this many.
+# Every change set or append costs readers a little, so a table is rewritten once it has this many.
 MAX_CHANGE_SETS = 32
+MAX_APPENDS = 1000
 
+_LOG = "_log"
 _CHANGE_SET = "_change_set"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """What the log says about one table; `run` is the last build that wrote to it."""
+    """What the log says about one table; `run` is the build that last replaced it."""
 
     schema: dict
     run: int
-    slot: str
-    linked_path: str | None = None
-    appends: int = 0
-    change_sets: int = 0
+    base: str
+    partition_by: str | None = None
+    appends: list[str] = field(default_factory=list)
+    change_sets: list[str] = field(default_factory=list)
     key: str | None = None
 
 
 class Snapshot:
-    """A set of stored tables, and the notes that jobs keep beside them."""
+    """Stored `tables`, other `outputs` such as exports and models, and the jobs' own `notes`."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, tables: dict[str, StoredTable], notes: dict[str, Any]
-    ):
+    def __init__(self, spark: SparkSession, root: str, original: "Snapshot | None" = None):
         self.spark = spark
         self.root = root
-        self.tables = tables
-        self.notes = notes
+        self.tables: dict[str, StoredTable] = dict(original.tables) if original else {}
+        self.outputs: dict[str, str] = dict(original.outputs) if original else {}
+        self.notes: dict[str, Any] = dict(original.notes) if original else {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        if name not in self.tables:
+        return self._with_changes(name, self._unmerged(name))
+
+    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+        """The current rows that match a row of `keys`; the others are scanned but not shuffled."""
+        likely = self._with_changes(name, narrowed_to(self._unmerged(name), keys))
+        return skew_join(likely, keys, keys.columns, "left_semi")
+
+    def version_of(self, name: str) -> str:
+        """A token that changes whenever the table is written."""
+        table = self.tables[name]
+        return f"{table.base}+{len(table.appends)}+{len(table.change_sets)}"
+
+    def output(self, name: str) -> str:
+        """The folder of the current version of an export or a model."""
+        return self._path(self.outputs[name])
+
+    def _unmerged(self, name: str) -> DataFrame:
+        if name not in self:
             raise LookupError(f"the warehouse at {self.root} has no table {name}")
         table = self.tables[name]
-        base = table.linked_path or files.join(self.root, name, table.slot)
         schema = StructType.fromJson(table.schema)
-        rows = self._scan(schema, base)
-        if table.appends:
-            rows = rows.union(self._scan(schema, *self._later(name, "rows", table.appends)))
+        rows = self._scan(schema, table.base)
+        return rows.union(self._scan(schema, *table.appends)) if table.appends else rows
+
+    def _with_changes(self, name: str, rows: DataFrame) -> DataFrame:
+        table = self.tables[name]
         if not table.change_sets:
             return rows
-        schema = schema.add(CHANGE, "string").add(_CHANGE_SET, "integer")
-        changes = self._scan(schema, *self._later(name, "changes", table.change_sets))
+        schema = StructType.fromJson(table.schema).add(CHANGE, "string").add(_CHANGE_SET, "integer")
+        changes = self._scan(schema, *table.change_sets)
         unchanged = rows.join(changes.select(table.key), table.key, "left_anti")
-        if table.change_sets > 1:
+        if len(table.change_sets) > 1:
             changes = keep_first(changes, [table.key], [F.desc(_CHANGE_SET)])
-        changed = surviving_rows(changes).drop(_CHANGE_SET)
-        return unchanged.select(*rows.columns).unionByName(changed)
+        return surviving_rows(changes).drop(_CHANGE_SET).unionByName(unchanged)
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names)
+        rows = self.spark.read.schema(schema).parquet(*map(self._path, folders))
+        return rows.selectExpr(*schema.names)
 
-    def _later(self, name: str, kind: str, count: int) -> list[str]:
-        folder = files.join(self.root, name, self.tables[name].slot, "_later")
-        return [files.join(folder, f"{kind}-{number}") for number in range(1, count + 1)]
+    def _path(self, folder: str) -> str:
+        """Own folders are logged relative to the root, so it can move; linked ones as URIs."""
+        return folder if ":" in folder else files.join(self.root, folder)
 
 
 class Transaction(Snapshot):
     """One step's view of the warehouse, its own writes included. Writes return what they stored."""
 
-    def __init__(self, base: Snapshot):
-        super().__init__(base.spark, base.root, dict(base.tables), dict(base.notes))
-        self.base = Snapshot(base.spark, base.root, dict(self.tables), dict(self.notes))
-
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table, with a folder per value of `partition_by` if given."""
-        table = self._new_table(name, rows.schema)
         if partition_by:
             # Gathers each value into few files, while a hot value is still split over tasks.
             rows = rows.hint("rebalance", partition_by)
-        stored = self._write(rows, files.join(self.root, name, table.slot), partition_by)
-        self.tables[name] = table
-        return stored
+        folder = self._write(name, rows, partition_by)
+        self.tables[name] = self._new_table(rows.schema, folder, partition_by)
+        return self._scan(rows.schema, folder)
 
-    def link(self, name: str, path: str, schema: StructType) -> DataFrame:
+    def link(self, name: str, path: str, schema: StructType) -> None:
         """Make a Parquet table that lies elsewhere the whole table; it is only ever read."""
-        linked_path = files.absolute(self.spark, path)
-        self.tables[name] = replace(self._new_table(name, schema), linked_path=linked_path)
-        return self.read(name)
+        self.tables[name] = self._new_table(schema, files.absolute(self.spark, path))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table, creating it if need be."""
         if name not in self:
             return self.replace(name, rows)
-        appends = self.tables[name].appends + 1
-        stored = self._write(rows, self._later(name, "rows", appends)[-1])
-        self.tables[name] = replace(self.tables[name], appends=appends)
-        return stored
+        table = self._with_room(name)
+        folder = self._write(name, rows)
+        self.tables[name] = replace(table, appends=[*table.appends, folder])
+        return self._scan(rows.schema, folder)
 
     def merge(self, name: str, changes: DataFrame, key: str) -> DataFrame:
         """Apply a change set, with one row per non-null `key`, to an existing table."""
-        if self.tables[name].change_sets >= MAX_CHANGE_SETS:
-            self.compact(name)
-        number = self.tables[name].change_sets + 1
-        numbered = changes.withColumn(_CHANGE_SET, F.lit(number))
-        stored = self._write(numbered, self._later(name, "changes", number)[-1])
-        self.tables[name] = replace(self.tables[name], change_sets=number, key=key)
-        return stored.drop(_CHANGE_SET)
+        table = self._with_room(name)
+        folder = self._write(name, changes.withColumn(_CHANGE_SET, F.lit(len(table.change_sets))))
+        self.tables[name] = replace(table, change_sets=[*table.change_sets, folder], key=key)
+        return self._scan(changes.schema, folder)
 
     def compact(self, name: str) -> None:
-        """Fold a committed table's appends and change sets into one plain Parquet folder."""
-        if name in self.base and self.tables[name].slot == self.base.tables[name].slot:
-            self.replace(name, self.read(name))
+        """Fold a table's appends and change sets into one plain Parquet folder."""
+        self.replace(name, self.read(name), self.tables[name].partition_by)
+
+    def replace_output(self, name: str) -> str:
+        """A new folder for an export or a model, which takes the last one's place on commit."""
+        self.outputs[name] = _new_folder(name)
+        return self.output(name)
+
+    def _with_room(self, name: str) -> StoredTable:
+        table = self.tables[name]
+        if len(table.change_sets) >= MAX_CHANGE_SETS or len(table.appends) >= MAX_APPENDS:
+            self.compact(name)
+        return self.tables[name]
 
-    def _new_table(self, name: str, schema: StructType) -> StoredTable:
-        if not name.isidentifier():
-            raise ValueError(f"not a table name: {name!r}")
-        slot = "b" if name in self.base and self.base.tables[name].slot == "a" else "a"
-        return StoredTable(schema.jsonValue(), self.notes.get("run", 0), slot)
+    def _new_table(
+        self, schema: StructType, base: str, partition_by: str | None = None
+    ) -> StoredTable:
+        return StoredTable(schema.jsonValue(), self.notes.get("run", 0), base, partition_by)
 
-    def _write(self, rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-        rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-        return self._scan(rows.schema, path)
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = _new_folder(name)
+        rows.write.parquet(self._path(folder), partitionBy=partition_by)
+        return folder
 
 
 class Warehouse(Snapshot):
     """The tables under `root` as of the latest finished step; an empty folder has none."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, {}, {})
+        super().__init__(spark, root)
         self._lock = threading.Lock()
         self._version = self._latest_version()
         if self._version:
             record = json.loads(files.read_text(spark, self._record_path(self._version)))
             self.tables = {name: StoredTable(**table) for name, table in record["tables"].items()}
-            self.notes = record["notes"]
+            self.outputs, self.notes = record["outputs"], record["notes"]
 
     @contextmanager
     def transaction(self, step: str) -> Iterator[Transaction]:
-        """Change tables and notes; the changes count only if the block ends without an error."""
+        """Make changes that count only if the block ends without an error."""
         with self._lock:
-            work = Transaction(self)
+            start = Snapshot(self.spark, self.root, self)
+        work = Transaction(self.spark, self.root, start)
         yield work
         with self._lock:
-            tables = self.tables | _changed(work.tables, work.base.tables)
-            notes = self.notes | _changed(work.notes, work.base.notes)
+            tables = self.tables | _changed(work.tables, start.tables)
+            outputs = self.outputs | _changed(work.outputs, start.outputs)
+            notes = self.notes | _changed(work.notes, start.notes)
             listed = {name: asdict(table) for name, table in tables.items()}
-            record = json.dumps({"step": step, "notes": notes, "tables": listed})
-            files.create_text(self.spark, self._record_path(self._version + 1), record)
-            self._version, self.tables, self.notes = self._version + 1, tables, notes
+            record = {"step": step, "tables": listed, "outputs": outputs, "notes": notes}
+            files.create_text(self.spark, self._record_path(self._version + 1), json.dumps(record))
+            self.tables, self.outputs, self.notes = tables, outputs, notes
+            self._version += 1
+
+    def unused_folders(self) -> list[str]:
+        """Replaced versions and remains of stopped steps, which may go while no job is running."""
+        used = set(self.outputs.values())
+        for table in self.tables.values():
+            used.update([table.base, *table.appends, *table.change_sets])
+        return [
+            files.join(self.root, name, version)
+            for name in sorted({*self.tables, *self.outputs})
+            for version in files.names_in(self.spark, files.join(self.root, name))
+            if files.join(name, version) not in used
+        ]
 
     def _record_path(self, version: int) -> str:
-        return files.join(self.root, "_log", f"{version:010d}.json")
+        return files.join(self.root, _LOG, f"{version:010d}.json")
 
     def _latest_version(self) -> int:
         """Records have no gaps, so the last is found without listing a stream's long history."""
@@ -188,5 +224,11 @@ class Warehouse(Snapshot):
         return bisect_left(range(1, beyond), True, key=missing)
 
 
+def _new_folder(name: str) -> str:
+    if not name.isidentifier():
+        raise ValueError(f"not a table name: {name!r}")
+    return files.join(name, uuid.uuid4().hex)
+
+
 def _changed(current: dict, original: dict) -> dict:
     return {name: value for name, value in current.items() if original.get(name) != value}

@@ -5,12 +5,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.changes import CHANGE, DELETE, UPDATE, surviving_rows, touched_values
+from starwright.operators.changes import (
+    CHANGE,
+    DELETE,
+    UPDATE,
+    previous_rows,
+    surviving_rows,
+    touched_values,
+)
 from starwright.operators.dedup import require_keys, winning_copy
 from starwright.operators.frames import stack, stack_named
-from starwright.operators.joins import having_keys
 from starwright.plans.sales_build import CLEAN_TABLES, FEEDS, store_tables
 from starwright.plans.sales_merge import merge_rows
+from starwright.runtime import scratch
 from starwright.runtime.parallel import for_each
 from starwright.sales import cleaning, kpis
 from starwright.sales.catalog import Sales
@@ -22,6 +29,8 @@ from starwright.streaming.runner import Pace, Upkeep, staged_stream
 CURRENT_ORDERS = "current_orders"
 MONTHLY_REVENUE = "monthly_revenue"
 
+_FACT_SEEN = "fact behind monthly_revenue"
+
 
 def _store_winners(work: Transaction, winners: DataFrame) -> None:
     """Write each order's winning copy, or delete the order if that copy has no date."""
@@ -67,11 +76,16 @@ def _first_load(work: Transaction, received: Mapping[Feed, DataFrame]) -> None:
     store_tables(work, ["fact_sales"])
 
 
-def _restated_months(months: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Monthly totals with some orders' lines `before` taken back and their lines `after` added.
+def _restated_months(work: Transaction, fact_changes: DataFrame) -> DataFrame:
+    """The stored months, less what the touched orders gave before, plus what they give now.
 
     An order lies in one month, so its count adds up like the amounts do.
     """
+    orders = touched_values(fact_changes, "order_id")
+    after = scratch.materialize(work.look_up("fact_sales", orders))
+    unchanged = after.join(fact_changes, "order_item_id", "left_anti")
+    before = stack([unchanged, previous_rows(fact_changes)])
+    months = work.read(MONTHLY_REVENUE)
     totals = months.drop("sales_month").columns
     taken_back = kpis.monthly_totals(before).withColumns({name: -F.col(name) for name in totals})
     return (
@@ -84,21 +98,18 @@ def _restated_months(months: DataFrame, before: DataFrame, after: DataFrame) ->
 
 def _update_revenue(work: Transaction, batch: DataFrame) -> None:
     received = {
-        feed: batch.where(F.col("feed") == feed.name).select(*feed.schema.names)
-        for feed in FEEDS
+        feed: batch.where(F.col("feed") == feed.name).select(*feed.schema.names) for feed in FEEDS
     }
-    if MONTHLY_REVENUE in work:
-        before = work.read("fact_sales")
-        orders = touched_values(merge_rows(work, received)["fact_sales"], "order_id")
-        after = work.read("fact_sales")
-        months = _restated_months(
-            work.read(MONTHLY_REVENUE), having_keys(before, orders), having_keys(after, orders)
-        )
+    # A rebuild or a batch merge since the last micro-batch leaves the stored months out of date.
+    in_step = "fact_sales" in work and work.notes.get(_FACT_SEEN) == work.version_of("fact_sales")
+    if in_step:
+        months = _restated_months(work, merge_rows(work, received)["fact_sales"])
     else:
         load = merge_rows if "fact_sales" in work else _first_load
         load(work, received)
         months = kpis.monthly_totals(work.read("fact_sales"))
     work.replace(MONTHLY_REVENUE, months)
+    work.notes[_FACT_SEEN] = work.version_of("fact_sales")
 
 
 def stream_monthly_revenue(

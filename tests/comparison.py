@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from tests.rows import FEEDS
@@ -21,6 +22,12 @@ class Result:
         return [dict(zip(dict(self.columns), row)) for row in self.rows]
 
 
+def runs(*queries, on=("sample_source", "odd_source")):
+    """Repeat a test for each `query` on each `data` folder, and give it the `result`."""
+    cases = [(query, data) for query in queries for data in on]
+    return pytest.mark.parametrize(("query", "data"), cases, indirect=["data"])
+
+
 def collect(frame: DataFrame) -> Result:
     return Result(frame.dtypes, [tuple(row) for row in frame.collect()])
 

@@ -1,11 +1,13 @@
 """A shared session, and the source folders that tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from starwright.runtime.session import build_session
+from tests.comparison import Result, collect
 from tests.odd_rows import write_empty_source, write_odd_source
 
 
@@ -66,3 +68,31 @@ def source(tmp_path) -> str:
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def data(request) -> str:
+    """The source folder of a case that `runs` made."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """The module's selected `runs` cases, a few at a time: one small query leaves cores idle."""
+
+    def run(query, folder: str) -> Result:
+        return collect(query(spark.newSession(), folder))
+
+    cases = [
+        (item.callspec.params["query"], request.getfixturevalue(item.callspec.params["data"]))
+        for item in request.session.items
+        if item.path == request.path and "result" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, query, data) -> Result:
+    return started_queries.pop((query, data)).result()

@@ -7,6 +7,7 @@ import pytest
 
 from starwright import cli
 from starwright.campaign import queries as campaign
+from starwright.campaign.catalog import Campaign
 from starwright.operators.constraints import ConstraintViolation
 from starwright.plans import sales_build, self_service
 from starwright.plans.layers import Layer, LayerStopped, run_layers, stopped_layer
@@ -47,9 +48,10 @@ def test_stored_tables_answer_as_staging_does(spark, built, odd_source, query):
     assert_matches_sql(query(spark, built), odd_source, STATEMENTS[query])
 
 
-def test_kpis_are_exported_beside_the_views(built, odd_source):
-    assert {folder.name for folder in Path(built, "sales", "kpis").iterdir()} == {*sales_build.KPIS}
-    (file,) = Path(built, "campaign", "kpis", "overall_conversion").glob("*.csv")
+def test_kpis_are_exported_beside_the_views(spark, built, odd_source):
+    exported = {"vw_sales_analysis", "vw_customer_kpis", *sales_build.KPIS}
+    assert set(Sales.open_warehouse(spark, built).outputs) == exported
+    (file,) = Path(Campaign.open_warehouse(spark, built).output("overall_conversion")).glob("*.csv")
     expected = run_sql(odd_source, STATEMENTS[campaign.kpi_conversion_global]).records()[0]
     header, figures = file.read_text().splitlines()
     assert header == ",".join(expected)

@@ -1,10 +1,9 @@
 """What the one-row and fixed-row reports say when there is no data at all."""
 
-import pytest
-
 from starwright.campaign import queries as campaign
 from starwright.quality import queries as quality
 from starwright.sales import queries as sales
+from tests.comparison import runs
 
 EXPECTED = {
     sales.kpi_revenue_totals: [(None, None, None, None)],
@@ -20,22 +19,19 @@ EXPECTED = {
     quality.qa_sales_star_counts: [(0, 0, 0, 0)],
     quality.qa_campaign_star_counts: [(0, 0, 0, 12, 0, 0)],
 }
+CHECKS = {
+    quality.qa_foreign_keys: 8,
+    quality.qa_column_contracts: 72,
+    quality.qa_stage_reconciliation: 3,
+}
 
 
-@pytest.mark.parametrize("query", EXPECTED)
-def test_reports_over_no_rows(spark, empty_source, query):
-    assert query(spark, empty_source).collect() == EXPECTED[query]
+@runs(*EXPECTED, on=["empty_source"])
+def test_reports_over_no_rows(query, result):
+    assert result.rows == EXPECTED[query]
 
 
-@pytest.mark.parametrize(
-    ("query", "rows"),
-    [
-        (quality.qa_foreign_keys, 8),
-        (quality.qa_column_contracts, 72),
-        (quality.qa_stage_reconciliation, 3),
-    ],
-)
-def test_checks_report_zeros_rather_than_nothing(spark, empty_source, query, rows):
-    found = query(spark, empty_source).collect()
-    assert len(found) == rows
-    assert {value for row in found for value in row if not isinstance(value, str)} == {0}
+@runs(*CHECKS, on=["empty_source"])
+def test_checks_report_zeros_rather_than_nothing(query, result):
+    assert len(result.rows) == CHECKS[query]
+    assert {value for row in result.rows for value in row if not isinstance(value, str)} == {0}

@@ -13,21 +13,16 @@ from starwright.plans import models
 from starwright.sales import expected_sql as sales_sql
 from starwright.sales import queries as sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
-from tests.comparison import collect, run_sql
+from tests.comparison import Result, collect, run_sql, runs
 from tests.rows import add_staged, call, item, order
 
 
-@pytest.fixture(params=["sample_source", "odd_source"])
-def data(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def exact(source: str, sql: str) -> pd.DataFrame:
-    return pd.DataFrame(run_sql(source, sql).records())
+    return as_pandas(run_sql(source, sql))
 
 
-def result(frame) -> pd.DataFrame:
-    return pd.DataFrame(collect(frame).records())
+def as_pandas(result: Result) -> pd.DataFrame:
+    return pd.DataFrame(result.records())
 
 
 def standardised(values: np.ndarray) -> np.ndarray:
@@ -54,7 +49,8 @@ def assert_rank_is_near(values: pd.Series, estimate, level: float, error: float)
     assert (values <= estimate).sum() >= (level - error) * len(values) - 1
 
 
-def test_distinct_counts_are_within_five_percent_at_every_level(spark, data):
+@runs(models.approx_distinct_orders_rollup)
+def test_distinct_counts_are_within_five_percent_at_every_level(data, result):
     counts = run_sql(
         data,
         sales_sql.over_star(f"""
@@ -64,8 +60,7 @@ def test_distinct_counts_are_within_five_percent_at_every_level(spark, data):
     )
     expected = {row[:2]: row[2:] for row in counts.rows}
     levels = {"all": (0, 0), "category": (1, 0), "month": (0, 1), "category_month": (1, 1)}
-    rollup = models.approx_distinct_orders_rollup(spark, data).collect()
-    for level, category, month, revenue, *estimates in rollup:
+    for level, category, month, revenue, *estimates in result.rows:
         assert levels[level] == (category is not None, month is not None)
         exact_revenue, *exact_counts = expected.pop((category, month))
         assert revenue == exact_revenue
@@ -74,21 +69,22 @@ def test_distinct_counts_are_within_five_percent_at_every_level(spark, data):
     assert not expected
 
 
-def test_order_value_percentiles_are_close_in_rank(spark, data):
+@runs(sales.approx_order_value_percentiles)
+def test_order_value_percentiles_are_close_in_rank(data, result):
     sql = "SELECT segment, year, order_id, sum(net_revenue) AS v FROM lines WHERE is_valid_sale = 1"
     groups = exact(data, sales_sql.over_star(f"{sql} GROUP BY ALL")).groupby(["segment", "year"]).v
-    rows = sales.approx_order_value_percentiles(spark, data).collect()
-    assert len(rows) == groups.ngroups
-    for segment, year, orders, *estimates in rows:
+    assert len(result.rows) == groups.ngroups
+    for segment, year, orders, *estimates in result.rows:
         values = groups.get_group((segment, year))
         assert orders == len(values)
         for estimate, level in zip(estimates, (0.5, 0.9, 0.99), strict=True):
             assert_rank_is_near(values, estimate, level, error=0.002)
 
 
-def test_indicator_quartiles_are_close_in_rank_with_exact_totals(spark, data):
+@runs(campaign.approx_indicator_quartiles)
+def test_indicator_quartiles_are_close_in_rank_with_exact_totals(data, result):
     calls = exact(data, campaign_sql.CAMPAIGN_ANALYSIS)
-    rows = campaign.approx_indicator_quartiles(spark, data).collect()
+    rows = result.rows
     assert len({row[:2] for row in rows}) == len(rows) == 15
     for indicator, quartile, cut, contacts, conversions in rows:
         assert_rank_is_near(calls[indicator], cut, quartile / 4, error=0.005)
@@ -96,7 +92,8 @@ def test_indicator_quartiles_are_close_in_rank_with_exact_totals(spark, data):
         assert (contacts, conversions) == (len(up_to), up_to.es_conversion.sum())
 
 
-def test_clusters_equal_lloyds_method(spark, data):
+@runs(sales.customer_value_clusters)
+def test_clusters_equal_lloyds_method(data, result):
     customers = exact(data, sales_sql.CUSTOMER_KPIS).set_index("customer_id")
     axes = customers[["purchase_frequency_monthly", "lifetime_value"]].astype(float)
     points = standardised(np.log1p(axes.fillna(0).clip(lower=0).to_numpy()))
@@ -106,7 +103,7 @@ def test_clusters_equal_lloyds_method(spark, data):
         centres = np.array([points[clusters == number].mean(axis=0) for number in alive])
         clusters = alive[((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)]
 
-    found = result(sales.customer_value_clusters(spark, data)).set_index("customer_id")
+    found = as_pandas(result).set_index("customer_id")
     assert len(found) == len(customers)
     found, values = found.loc[customers.index], axes.lifetime_value.groupby(clusters)
     assert list(found.cluster) == list(clusters)
@@ -114,12 +111,12 @@ def test_clusters_equal_lloyds_method(spark, data):
     np.testing.assert_allclose(found.cluster_mean_value, values.transform("mean"), rtol=1e-9)
 
 
-def assert_least_squares(spark, source: str):
+def assert_least_squares(result: Result, source: str):
     days = pd.DatetimeIndex(exact(source, sales_sql.DIM_DATE).full_date)
     design = np.c_[np.arange(len(days)), np.eye(7)[days.weekday], np.eye(13)[days.month]]
     sql = "SELECT category, order_date, sum(net_revenue) AS v FROM lines WHERE is_valid_sale = 1"
     sold = exact(source, sales_sql.over_star(f"{sql} GROUP BY ALL"))
-    found = result(sales.daily_revenue_anomalies(spark, source)).sort_values("full_date")
+    found = as_pandas(result).sort_values("full_date")
     assert set(found.category) == set(sold.category)
     for category, rows in sold.groupby("category"):
         amounts = rows.set_index("order_date").v.reindex(days.date, fill_value=0)
@@ -134,21 +131,23 @@ def assert_least_squares(spark, source: str):
         assert list(series.anomaly) == list(labels)
 
 
-def test_expected_revenue_is_the_least_squares_fit(spark, data):
-    assert_least_squares(spark, data)
+@runs(sales.daily_revenue_anomalies)
+def test_expected_revenue_is_the_least_squares_fit(data, result):
+    assert_least_squares(result, data)
 
 
 @pytest.mark.parametrize("days", [["1-31"], ["1-30", "2-1", "2-3"]])
 def test_the_fit_holds_with_fewer_days_than_terms(spark, source, days):
     add_staged(source, ORDERS, [order(day, order_date=f"2024-{day}") for day in days])
     add_staged(source, ORDER_ITEMS, [item(day, day, quantity=str(len(day))) for day in days])
-    assert_least_squares(spark, source)
+    assert_least_squares(collect(sales.daily_revenue_anomalies(spark, source)), source)
 
 
-def test_factor_weights_minimise_the_penalised_loss(spark, data):
+@runs(campaign.conversion_driver_weights)
+def test_factor_weights_minimise_the_penalised_loss(data, result):
     calls = exact(data, campaign_sql.CAMPAIGN_ANALYSIS).dropna(subset=list(FACTORS))
     values, outcomes = calls[list(FACTORS)].to_numpy(float), calls.es_conversion.to_numpy()
-    found = result(campaign.conversion_driver_weights(spark, data))
+    found = as_pandas(result)
     assert tuple(found.iloc[:, 0]) == FACTORS
     np.testing.assert_allclose(found.iloc[:, 1:3].T, [values.mean(axis=0), values.std(axis=0)])
 
@@ -169,7 +168,7 @@ def test_weights_need_both_outcomes_and_ignore_constant_factors(spark, source, o
 
 
 def test_propensity_beats_group_rates_on_held_out_calls(spark, sample_source, target):
-    scores = result(models.conversion_propensity_scores(spark, sample_source, target))
+    scores = as_pandas(collect(models.conversion_propensity_scores(spark, sample_source, target)))
     calls = exact(sample_source, campaign_sql.CAMPAIGN_ANALYSIS)
     rows = scores.merge(calls, on=["contacto_id", "es_conversion"], validate="1:1")
     assert len(rows) == len(calls)
@@ -190,11 +189,12 @@ def test_propensity_ignores_held_out_outcomes_and_call_length(spark, source):
     assert 0 <= score < 0.02
 
 
-def test_risk_beats_group_rates_on_later_orders(spark, sample_source):
+@runs(models.order_cancellation_risk, on=["sample_source"])
+def test_risk_beats_group_rates_on_later_orders(data, result):
     sql = """SELECT DISTINCT order_id, order_date, segment, discount_pct,
         1 - is_valid_sale AS is_cancelled"""
-    orders = exact(sample_source, sales_sql.over_star(f"{sql} FROM lines"))
-    scores = result(models.order_cancellation_risk(spark, sample_source))
+    orders = exact(data, sales_sql.over_star(f"{sql} FROM lines"))
+    scores = as_pandas(result)
     rows = scores.merge(orders, on=["order_id", "is_cancelled"], validate="1:1")
     assert len(rows) == len(orders)
     days = pd.to_datetime(rows.order_date)
@@ -205,13 +205,10 @@ def test_risk_beats_group_rates_on_later_orders(spark, sample_source):
     assert area > group_mean_area(rows, "is_cancelled", ["segment", "discount_pct"])
 
 
-@pytest.mark.parametrize(
-    "job", [models.order_cancellation_risk, models.conversion_propensity_scores]
-)
-def test_scores_stay_calibrated_on_extreme_values(spark, odd_source, job):
-    rows = job(spark, odd_source).collect()
-    assert all(0 <= score <= 1 for *_, score in rows)
-    outcomes, scores = np.array([row[2:] for row in rows if not row.held_out]).T
+@runs(models.order_cancellation_risk, models.conversion_propensity_scores, on=["odd_source"])
+def test_scores_stay_calibrated_on_extreme_values(result):
+    assert all(0 <= score <= 1 for *_, score in result.rows)
+    outcomes, scores = np.array([rest for _, held_out, *rest in result.rows if not held_out]).T
     assert scores.mean() == pytest.approx(outcomes.mean(), abs=0.02)
 
 

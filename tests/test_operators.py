@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from starwright.operators import constraints, dedup, sketches
 from starwright.operators.changes import changes_between, touched_values
 from starwright.operators.components import groups_by_shared_value
-from starwright.operators.constraints import ConstraintViolation, Keys
+from starwright.operators.constraints import ConstraintViolation, KeyCheck
 from starwright.operators.dimensions import CombinationDimension
-from starwright.operators.joins import skew_join
+from starwright.operators.joins import FEWEST_KEYS_TO_FILTER, narrowed_to, skew_join
 from starwright.operators.ranking import equal_tiles, number_rows, top_dense_ranks
 from starwright.sales.feeds import ORDERS
 from tests.rows import order, staged, table
@@ -78,6 +78,17 @@ def test_skew_join_equals_a_plain_join(spark, how, nulls_match):
     assert bag(skew_join(left, right, ["j", "k"], how, nulls_match)) == bag(expected)
 
 
+def test_narrowing_keeps_every_match_and_few_other_rows(spark):
+    count = FEWEST_KEYS_TO_FILTER
+    rows = spark.range(5 * count).select("id", F.nullif("id", F.lit(7)).cast("string").alias("key"))
+    wanted = F.col("id") < count
+    likely = narrowed_to(rows, rows.where(wanted).select("key"))
+    matches, others = likely.agg(F.count_if(wanted), F.count_if(~wanted)).first()
+    assert likely.columns == rows.columns
+    assert matches == count
+    assert others < 0.02 * 4 * count
+
+
 def test_a_dimension_grows_without_renumbering(spark):
     dimension = CombinationDimension("id", ("a", "b"), sort_first=("b",))
     schema = "a string, b int"
@@ -115,9 +126,9 @@ def test_key_violations_are_counted_and_raised(spark):
     child = table(spark, "c int, p int", [(1, 1), (1, None), (None, 3), (4, 3), (5, 8)])
     report = constraints.foreign_key_report(child, {"p": parent})
     assert report.collect() == [("p", 5, 1, 3, 2)]
-    keys = {"child": Keys("c", {"p": "parent"}), "parent": Keys("p")}
+    checks = {"child": KeyCheck(child, "c", {"p": parent}), "parent": KeyCheck(parent, "p", {})}
     with pytest.raises(ConstraintViolation) as violation:
-        constraints.enforce_keys({"child": child, "parent": parent}, keys, {"parent": parent})
+        constraints.enforce_keys(checks)
     assert str(violation.value).split("; ") == [
         "3 rows break foreign key child.p",
         "3 rows break primary key child.c",

@@ -133,18 +133,36 @@ def test_change_sets_apply_in_order_and_are_folded_in(spark, target, monkeypatch
         with warehouse.transaction("merge") as work:
             work.merge("t", table(spark, "change string, k int, v string", changes), "k")
         assert contents(spark, target) == expected
-    assert warehouse.tables["t"].change_sets == 1
+    assert len(warehouse.tables["t"].change_sets) == 1
+
+
+def test_replaced_versions_stay_readable_until_their_owner_removes_them(spark, target):
+    warehouse = Warehouse(spark, target)
+    with warehouse.transaction("first") as work:
+        old_rows = work.replace("t", spark.range(1))
+        old_export = work.replace_output("t")
+        exports.export_csv(old_rows, old_export)
+    assert warehouse.unused_folders() == []
+    with warehouse.transaction("second") as work:
+        exports.export_csv(work.replace("t", spark.range(5, 6)), work.replace_output("t"))
+    assert exports.read_export(spark, warehouse.output("t"), old_rows.schema).collect() == [(5,)]
+    assert old_rows.collect() == [(0,)]
+    old_table = Path(old_rows.inputFiles()[0]).parent.name
+    unused = {Path(folder).name for folder in warehouse.unused_folders()}
+    assert unused == {old_table, Path(old_export).name}
 
 
 def test_the_latest_step_is_found_and_a_second_writer_is_refused(spark, target):
     warehouse, outdated = Warehouse(spark, target), Warehouse(spark, target)
+    with warehouse.transaction("table") as work:
+        work.replace("t", spark.range(1))
     for step in range(10):
         with warehouse.transaction("note") as work:
             work.notes["step"] = step
         assert Warehouse(spark, target).notes == {"step": step}
     with pytest.raises(FileExistsError), outdated.transaction("late") as work:
-        work.notes["step"] = -1
-    assert Warehouse(spark, target).notes == {"step": 9}
+        work.replace("t", spark.range(5, 6))
+    assert contents(spark, target) == [(0,)]
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

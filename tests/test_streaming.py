@@ -10,6 +10,7 @@ import pytest
 from starwright.campaign.feeds import CONTACTS
 from starwright.plans import expected_sql as plans_sql
 from starwright.plans.sales_build import clean_orders
+from starwright.plans.sales_merge import merge_files
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 from starwright.streaming.campaign import stream_campaign_conversion
@@ -17,7 +18,7 @@ from starwright.streaming.runner import Pace, Upkeep
 from starwright.streaming.sales import stream_clean_orders, stream_monthly_revenue
 from starwright.streaming.staging import stream_load_monitor, stream_stage_files
 from tests.comparison import assert_matches_sql
-from tests.rows import FEEDS, add_staged, order
+from tests.rows import FEEDS, add_received, add_staged, item, order
 from tests.statements import STATEMENTS
 
 READS = {
@@ -76,6 +77,16 @@ def test_a_batch_that_was_never_committed_is_applied_on_restart(spark, source, t
     assert [row.order_id for row in stream_clean_orders(spark, source, target).collect()] == ["1"]
 
 
+def test_monthly_revenue_notices_a_merge_between_two_batches(spark, source, target):
+    add_staged(source, ORDERS, [order("1")])
+    add_staged(source, ORDER_ITEMS, [item("1", "1")])
+    assert stream_monthly_revenue(spark, source, target).collect() == [("2024-01", 1, 1, 10)]
+    add_received(source, ORDERS, [order("1", loaded=1, order_date="2024-02-01")])
+    merge_files(Sales.open_warehouse(spark, target), source)
+    add_staged(source, ORDER_ITEMS, [item("2", "1")])
+    assert stream_monthly_revenue(spark, source, target).collect() == [("2024-02", 1, 2, 20)]
+
+
 def test_loose_files_are_staged_while_other_feeds_have_none(spark, source, target):
     for feed in FEEDS:
         Path(feed.files_path(source)).mkdir(parents=True)
