@@ -57,9 +57,13 @@ class Campaign(Catalog):
 
     @cached_property
     def vw_campaign_analysis(self) -> DataFrame:
-        if "fact_contacts" in self.warehouse:
-            return marts.analysis_from_star(self.fact_contacts, self.dimensions)
-        return marts.analysis_from_contacts(self.clean_contacts)
+        if "fact_contacts" not in self.warehouse:
+            return marts.analysis_from_contacts(self.clean_contacts)
+        dimensions = {
+            name: self.keyed(name, rows, star.DIMENSIONS[name].key)
+            for name, rows in self.dimensions.items()
+        }
+        return marts.analysis_from_star(self.fact_contacts, dimensions)
 
     @cached_property
     def calls(self) -> DataFrame:

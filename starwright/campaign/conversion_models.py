@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.campaign import star
-from starwright.functions.text import collation_key
 from starwright.operators.clustering import scales
 from starwright.operators.frames import literal_rows
 from starwright.operators.regression import logistic_weights
@@ -52,7 +51,7 @@ def propensity_examples(calls: DataFrame, hold_out_every: int = 5) -> Examples:
     """
     labels = ("grupo_etario", *star.PROFILE_ATTRIBUTES[1:], *star.CAMPAIGN_ATTRIBUTES)
     features = {
-        **{name: collation_key(F.ltrim(name)) for name in labels},
+        **{name: F.lower(F.trim(name)) for name in labels},
         "attempts": F.log1p("campana_actual_contactos"),
         "earlier_contacts": F.log1p("contactos_previos"),
         "is_new_client": F.col("es_cliente_nuevo").cast("double"),
@@ -61,5 +60,4 @@ def propensity_examples(calls: DataFrame, hold_out_every: int = 5) -> Examples:
         "confidence": F.col("indice_confianza_consumidor").cast("double") / 10,
     }
     held_out = F.col("contacto_id") % hold_out_every == 0
-    examples = Examples.select(calls, "contacto_id", "es_conversion", held_out, features)
-    return Examples(scratch.materialize(examples.rows), examples.key, examples.label)
+    return Examples.select(calls, "contacto_id", "es_conversion", held_out, features)

@@ -17,7 +17,7 @@ class Format(Protocol):
     has_range: ClassVar[bool]
 
     def well_formed(self, text: Column) -> Column:
-        """Whether the text has the right shape, whatever its size; null for null."""
+        """Whether the text has the right shape, whatever its size."""
 
     def parse(self, text: Column) -> Column:
         """The typed value, or null if the text is malformed or out of range."""
@@ -92,7 +92,7 @@ class Day:
     has_range: ClassVar[bool] = False
 
     def well_formed(self, text: Column) -> Column:
-        return F.when(text.isNotNull(), self.parse(text).isNotNull())
+        return self.parse(text).isNotNull()
 
     def parse(self, text: Column) -> Column:
         shaped = _spelled(text, "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")

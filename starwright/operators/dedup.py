@@ -67,9 +67,8 @@ def collated_records(staged: DataFrame) -> DataFrame:
         F.max(LOADED_AT).alias(LOADED_AT), F.count("*").alias("_copies")
     )
     # JSON keeps field borders and nulls apart, so the whole record can be folded as one text.
-    record_key = collation_key("_record").alias("_key")
-    spelled = spelled.withColumn("_record", F.to_json(F.array(*map(F.rtrim, texts))))
-    merged = spelled.groupBy(record_key).agg(
+    records = spelled.withColumn("_record", F.to_json(F.array(*map(F.rtrim, texts))))
+    merged = records.groupBy(collation_key("_record").alias("_key")).agg(
         winning_copy(texts).alias("survivor"),
         F.count("*").alias("spellings"),
         F.sum("_copies").alias("row_count"),

@@ -1,18 +1,15 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark broadcasts fewer keys than this as they are. The filter never has more than four million
-# words, and is of no use once there is a key for each of its bits.
-FEWEST_KEYS_TO_FILTER = 200_000
-_MAX_FILTER_WORDS = 2**22
-_MOST_KEYS_TO_FILTER = 64 * _MAX_FILTER_WORDS
+# 2^28 bits: about 3 in 100 other rows get through at 30 million keys, and a third at 100 million.
+_FILTER_WORDS = 2**22
 
 _HASH = "_key_hash"
-_KEY = "_key"
 
 
 def skew_join(
@@ -32,34 +29,28 @@ def skew_join(
 
     Nothing is hinted: Spark broadcasts a side only if its size is under the session's threshold.
     """
-    on = {_HASH: F.hash(*keys)}
-    if nulls_match:
-        on[_KEY] = F.struct(*keys)
-        joined = left.withColumns(on).join(right.withColumns(on).drop(*keys), [*on], how)
-    else:
-        joined = left.withColumns(on).join(right.withColumns(on), [*on, *keys], how)
-    added = [name for name in joined.columns if name not in (*on, *left.columns)]
-    return joined.select(*left.columns, *added)
+    renamed = {key: f"_right_{key}" for key in keys}
+    equals = F.equal_null if nulls_match else operator.eq
+    on = [F.hash(*keys) == F.hash(*renamed.values())]
+    on += [equals(F.col(key), F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All rows that match a row of `keys`, and perhaps others: the input for an exact join.
 
     A batch of keys is often too large to broadcast, yet tiny beside the table that it is looked up
-    in, and joining the two would shuffle that whole table. Here the keys set bits in a Bloom filter
-    of bounded size, one word per row, and the table is filtered as it is scanned. `keys` is read
-    twice, so it should be stored.
+    in, and joining the two would shuffle that whole table. Here each key sets three bits in one
+    word of a Bloom filter, and the table is filtered as it is scanned. Only words with a bit set
+    are broadcast: never more than there are keys, and never more than the filter's fixed size.
     """
-    count = keys.count()
-    if not FEWEST_KEYS_TO_FILTER <= count <= _MOST_KEYS_TO_FILTER:
-        return rows
     hashed = F.xxhash64(*keys.columns)
-    word = F.pmod(F.shiftright(hashed, 18), min(count // 4 + 1, _MAX_FILTER_WORDS))
+    word = F.expr(f"({_HASH} >> 18) & {_FILTER_WORDS - 1}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({_HASH} >> {at}) & 63))" for at in (0, 6, 12)))
-
-    def placed(frame: DataFrame) -> DataFrame:
-        return frame.withColumns({_HASH: hashed, "_word": word})
-
-    words = placed(keys).groupBy("_word").agg(F.bit_or(bits).alias("_set"))
-    tested = placed(rows).join(F.broadcast(words), "_word")
-    return tested.where(F.col("_set").bitwiseAND(bits) == bits).select(*rows.columns)
+    words = (
+        keys.select(hashed.alias(_HASH))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.withColumn(_HASH, hashed).join(F.broadcast(words), all_set, "left_semi").drop(_HASH)

@@ -5,12 +5,14 @@ once; a series' coefficients are then a fixed linear map of 20 sums, which Spark
 """
 
 import json
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.runtime import scratch
+from starwright.runtime.parallel import together
 
 # Terms of the model: the trend, then Monday to Sunday, then January to December.
 _FIRST_WEEKDAY, _FIRST_MONTH, _TERMS = 1, 8, 20
@@ -24,10 +26,13 @@ def seasonal_baseline(
     `observed` has at most one row per series and day; a missing day counts as 0. `calendar` has
     the column `day` and no gaps.
     """
-    observed = scratch.checkpoint(observed.select(series, day, value))
     number = F.unix_date(day)
     weekday, month = _FIRST_WEEKDAY + F.weekday(day), _FIRST_MONTH + F.month(day) - 1
-    first, last, solver = _design(calendar, number, weekday, month)
+    observed, (first, last, solver) = together(
+        observed.sparkSession,
+        partial(scratch.checkpoint, observed.select(series, day, value)),
+        partial(_design, calendar, number, weekday, month),
+    )
     time = (number - first) / max(last - first, 1)
 
     amount = F.col(value).cast("double")

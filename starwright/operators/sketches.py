@@ -35,7 +35,8 @@ def heavy_hitters(rows: DataFrame, key: str, weight: str, share: Decimal) -> Dat
     heavy, and at most 1 / `share` buckets can be, so only their keys are totalled in the second
     pass. No heavy key is missed, and the weights returned are exact.
     """
-    bucketed = rows.select(key, weight, F.pmod(F.xxhash64(key), WEIGHT_BUCKETS).alias("_bucket"))
+    bucket = F.xxhash64(key).bitwiseAND(WEIGHT_BUCKETS - 1)
+    bucketed = rows.select(key, weight, bucket.alias("_bucket"))
     heavy = F.col(weight) >= F.col("total") * share
     heavy_buckets = (
         bucketed.groupBy("_bucket")

@@ -51,7 +51,8 @@ def store_tables(work: Transaction, tables: Sequence[str]) -> None:
     def store(name: str) -> None:
         derive, inputs = _RECIPES[name]
         by_day = name == "fact_sales" and work.read(inputs[0]).count() >= LINES_WORTH_PARTITIONING
-        work.replace(name, derive(*map(work.read, inputs)), "order_date" if by_day else None)
+        rows = derive(*map(work.read, inputs))
+        work.replace(name, rows, built_from=inputs, partition_by="order_date" if by_day else None)
 
     for_each(work.spark, tables, store)
 

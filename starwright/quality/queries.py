@@ -14,7 +14,6 @@ from starwright.runtime import scratch
 from starwright.sales import star as sales_star
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
-from starwright.sales.marts import sales_analysis
 from starwright.sources import delimited
 from starwright.sources.feeds import Feed
 
@@ -167,7 +166,7 @@ def qa_kpis_against_dashboard(spark: SparkSession, source: str) -> DataFrame:
     fact = sales.fact_sales
     if "fact_sales" not in sales.warehouse:
         fact = scratch.materialize(fact)
-    lines = sales_analysis(fact, sales.dim_customers, sales.dim_products)
+    lines = sales.analysis_of(fact)
     return stack(
         [
             marts.sales_kpis_against_cards(fact, lines),

@@ -40,26 +40,26 @@ def key_conflicts(staged: DataFrame, key: str) -> DataFrame:
     return keys.where(missing | (F.col("row_count") > 1))
 
 
-def _breaches(field: Field) -> dict[str, Column]:
-    """The rules that a field's declaration implies, each as the condition that breaks it."""
+def _violations(field: Field) -> dict[str, Column]:
+    """The rules that a field's declaration implies, each as an aggregate that counts breaches."""
     text = F.col(field.name)
-    rules = {"too_long": F.length(text) > field.width}
+    rules = {"too_long": F.count_if(F.length(text) > field.width)}
     if field.required:
-        rules["required"] = is_blank(text)
+        rules["required"] = F.count_if(is_blank(text))
     if field.format:
-        well_formed = field.format.well_formed(text)
-        rules["malformed"] = ~is_blank(text) & ~well_formed
+        well_formed = F.count_if(field.format.well_formed(text))
+        rules["malformed"] = F.count_if(~is_blank(text)) - well_formed
         if field.format.has_range:
-            rules["out_of_range"] = well_formed & field.format.parse(text).isNull()
+            rules["out_of_range"] = well_formed - F.count(field.format.parse(text))
     return rules
 
 
 def column_violations(staged: DataFrame, feed: Feed) -> DataFrame:
     """Per column and rule, the number of staged values that break it, from one scan."""
     findings = [
-        F.struct(F.lit(field.name), F.lit(rule), F.count_if(broken))
+        F.struct(F.lit(field.name), F.lit(rule), count)
         for field in feed.fields
-        for rule, broken in _breaches(field).items()
+        for rule, count in _violations(field).items()
     ]
     counted = staged.agg(F.array(*findings).alias("findings"))
     return counted.select(F.inline("findings")).toDF("column_name", "rule", "violations")

@@ -49,7 +49,13 @@ class Sales(Catalog):
 
     @cached_property
     def vw_sales_analysis(self) -> DataFrame:
-        return marts.sales_analysis(self.fact_sales, self.dim_customers, self.dim_products)
+        return self.analysis_of(self.fact_sales)
+
+    def analysis_of(self, fact: DataFrame) -> DataFrame:
+        """The line-level mart over the given rows of the fact."""
+        customers = self.keyed("dim_customers", self.dim_customers, "customer_id")
+        products = self.keyed("dim_products", self.dim_products, "product_id")
+        return marts.sales_analysis(fact, customers, products)
 
     @cached_property
     def vw_customer_kpis(self) -> DataFrame:

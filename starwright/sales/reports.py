@@ -38,7 +38,7 @@ def category_month_matrix(lines: DataFrame) -> DataFrame:
 def best_sellers(lines: DataFrame, products: DataFrame, ranks: int = 5) -> DataFrame:
     """The highest dense ranks by units, overall and per country and year.
 
-    Names are looked up for the winners alone, which spares the lines a join.
+    Names are joined to the totals, which spares the lines a shuffle.
     """
     market = ["country", "year"]
     scope = F.when(F.grouping("year") == 1, "all").otherwise("country_year")
@@ -48,10 +48,9 @@ def best_sellers(lines: DataFrame, products: DataFrame, ranks: int = 5) -> DataF
         .groupingSets([["product_id"], [*market, "product_id"]], *market, "product_id")
         .agg(scope.alias("scope"), F.sum("units").alias("units"))
     )
-    best = top_dense_ranks(units, "units", "sales_rank", ranks, by=["scope", *market])
-    return best.join(products, "product_id").select(
-        "scope", *market, "sales_rank", "product_id", "product_name", "units"
-    )
+    named = units.join(products.select("product_id", "product_name"), "product_id")
+    best = top_dense_ranks(named, "units", "sales_rank", ranks, by=["scope", *market])
+    return best.select("scope", *market, "sales_rank", "product_id", "product_name", "units")
 
 
 def revenue_kept(lines: DataFrame) -> DataFrame:

@@ -35,6 +35,14 @@ class Catalog(ABC):
         """This subject's warehouse in `target`, or in a scratch folder for a trial run."""
         return Warehouse(spark, files.join(target or scratch.new_folder(spark), cls.subject))
 
+    def keyed(self, name: str, dimension: DataFrame, key: str) -> DataFrame:
+        """A dimension whose key the optimizer knows to be unique.
+
+        Only then can it drop the join from queries that read none of the attributes. A derived
+        dimension says so by its own aggregation; Parquet files can't.
+        """
+        return dimension.dropDuplicates([key]) if name in self.warehouse else dimension
+
     @abstractmethod
     def publish_views(self) -> dict[str, DataFrame]:
         """Make the subject's marts available to the session's SQL, and return them by name."""

@@ -13,10 +13,11 @@ time, the one that commits second fails.
 """
 
 import json
+import re
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -45,6 +46,7 @@ class StoredTable:
     schema: dict
     run: int
     base: str
+    built_from: list[str] = field(default_factory=list)
     partition_by: str | None = None
     appends: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
@@ -113,18 +115,25 @@ class Snapshot:
 class Transaction(Snapshot):
     """One step's view of the warehouse, its own writes included. Writes return what they stored."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, with a folder per value of `partition_by` if given."""
-        if partition_by:
-            # Gathers each value into few files, while a hot value is still split over tasks.
-            rows = rows.hint("rebalance", partition_by)
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        built_from: Sequence[str] = (),
+        partition_by: str | None = None,
+    ) -> DataFrame:
+        """Make `rows` the whole table, with a folder per value of `partition_by` if given.
+
+        The table is retired when one that it is `built_from` is replaced, so that a query never
+        mixes tables of two builds.
+        """
         folder = self._write(name, rows, partition_by)
-        self.tables[name] = self._new_table(rows.schema, folder, partition_by)
+        self._start_table(name, rows.schema, folder, built_from, partition_by)
         return self._scan(rows.schema, folder)
 
     def link(self, name: str, path: str, schema: StructType) -> None:
         """Make a Parquet table that lies elsewhere the whole table; it is only ever read."""
-        self.tables[name] = self._new_table(schema, files.absolute(self.spark, path))
+        self._start_table(name, schema, files.absolute(self.spark, path), (), None)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table, creating it if need be."""
@@ -144,7 +153,8 @@ class Transaction(Snapshot):
 
     def compact(self, name: str) -> None:
         """Fold a table's appends and change sets into one plain Parquet folder."""
-        self.replace(name, self.read(name), self.tables[name].partition_by)
+        folder = self._write(name, self.read(name), self.tables[name].partition_by)
+        self.tables[name] = replace(self.tables[name], base=folder, appends=[], change_sets=[])
 
     def replace_output(self, name: str) -> str:
         """A new folder for an export or a model, which takes the last one's place on commit."""
@@ -157,12 +167,28 @@ class Transaction(Snapshot):
             self.compact(name)
         return self.tables[name]
 
-    def _new_table(
-        self, schema: StructType, base: str, partition_by: str | None = None
-    ) -> StoredTable:
-        return StoredTable(schema.jsonValue(), self.notes.get("run", 0), base, partition_by)
+    def _start_table(
+        self,
+        name: str,
+        schema: StructType,
+        base: str,
+        built_from: Sequence[str],
+        partition_by: str | None,
+    ) -> None:
+        self._retire_dependants(name)
+        run = self.notes.get("run", 0)
+        self.tables[name] = StoredTable(schema.jsonValue(), run, base, [*built_from], partition_by)
+
+    def _retire_dependants(self, name: str) -> None:
+        for dependant, table in self.tables.copy().items():
+            if name in table.built_from:
+                self.tables.pop(dependant, None)
+                self._retire_dependants(dependant)
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        if partition_by:
+            # Gathers each value into few files, while a hot value is still split over tasks.
+            rows = rows.hint("rebalance", partition_by)
         folder = _new_folder(name)
         rows.write.parquet(self._path(folder), partitionBy=partition_by)
         return folder
@@ -188,9 +214,9 @@ class Warehouse(Snapshot):
         work = Transaction(self.spark, self.root, start)
         yield work
         with self._lock:
-            tables = self.tables | _changed(work.tables, start.tables)
-            outputs = self.outputs | _changed(work.outputs, start.outputs)
-            notes = self.notes | _changed(work.notes, start.notes)
+            tables = _rebased(work.tables, start.tables, self.tables)
+            outputs = _rebased(work.outputs, start.outputs, self.outputs)
+            notes = _rebased(work.notes, start.notes, self.notes)
             listed = {name: asdict(table) for name, table in tables.items()}
             record = {"step": step, "tables": listed, "outputs": outputs, "notes": notes}
             files.create_text(self.spark, self._record_path(self._version + 1), json.dumps(record))
@@ -204,9 +230,10 @@ class Warehouse(Snapshot):
             used.update([table.base, *table.appends, *table.change_sets])
         return [
             files.join(self.root, name, version)
-            for name in sorted({*self.tables, *self.outputs})
+            for name in files.names_in(self.spark, self.root)
+            if name != _LOG
             for version in files.names_in(self.spark, files.join(self.root, name))
-            if files.join(name, version) not in used
+            if re.fullmatch("[0-9a-f]{32}", version) and files.join(name, version) not in used
         ]
 
     def _record_path(self, version: int) -> str:
@@ -230,5 +257,8 @@ def _new_folder(name: str) -> str:
     return files.join(name, uuid.uuid4().hex)
 
 
-def _changed(current: dict, original: dict) -> dict:
-    return {name: value for name, value in current.items() if original.get(name) != value}
+def _rebased(edited: dict, original: dict, latest: dict) -> dict:
+    """`latest`, which other threads may have moved on, with the edits made since `original`."""
+    changed = {name: value for name, value in edited.items() if original.get(name) != value}
+    removed = original.keys() - edited.keys()
+    return {name: value for name, value in (latest | changed).items() if name not in removed}

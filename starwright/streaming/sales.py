@@ -26,6 +26,7 @@ from starwright.sources.feeds import Feed
 from starwright.sources.warehouse import Transaction
 from starwright.streaming.runner import Pace, Upkeep, staged_stream
 
+# Not `clean_orders`, which has to change in step with the tables that are built from it.
 CURRENT_ORDERS = "current_orders"
 MONTHLY_REVENUE = "monthly_revenue"
 

@@ -17,7 +17,7 @@ from starwright.sales import queries as sales
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 from starwright.sources.warehouse import Warehouse
-from tests.comparison import assert_matches_sql, run_sql
+from tests.comparison import assert_matches_sql, plan, run_sql
 from tests.rows import add_received, add_staged, item, order
 from tests.statements import STATEMENTS
 
@@ -48,6 +48,19 @@ def test_stored_tables_answer_as_staging_does(spark, built, odd_source, query):
     assert_matches_sql(query(spark, built), odd_source, STATEMENTS[query])
 
 
+@pytest.mark.parametrize(
+    ("query", "joins"),
+    [
+        (sales.report_sales_cards, 0),
+        (sales.report_category_month_matrix, 1),
+        (campaign.kpi_conversion_global, 0),
+        (campaign.kpi_conversion_by_channel, 1),
+    ],
+)
+def test_stored_dimensions_are_joined_only_if_they_are_read(spark, built, query, joins):
+    assert plan(query(spark, built)).count("Join") == joins
+
+
 def test_kpis_are_exported_beside_the_views(spark, built, odd_source):
     exported = {"vw_sales_analysis", "vw_customer_kpis", *sales_build.KPIS}
     assert set(Sales.open_warehouse(spark, built).outputs) == exported
@@ -120,6 +133,21 @@ def test_a_broken_key_stops_the_star_from_being_stored(spark, source, target):
     assert "fact_sales" not in Sales.open_warehouse(spark, target)
 
 
+def test_tables_built_from_a_replaced_one_are_retired(spark, target):
+    warehouse = Warehouse(spark, target)
+    lineage = {"staged": [], "other": [], "clean": ["staged"], "fact": ["clean", "other"]}
+    with warehouse.transaction("build") as work:
+        for name, inputs in lineage.items():
+            work.replace(name, spark.range(1), inputs)
+    with warehouse.transaction("same rows") as work:
+        work.compact("staged")
+    assert set(Warehouse(spark, target).tables) == set(lineage)
+    with warehouse.transaction("other rows") as work:
+        work.replace("staged", spark.range(2))
+    assert set(Warehouse(spark, target).tables) == {"staged", "other"}
+    assert len(warehouse.unused_folders()) == 4
+
+
 def test_a_rebuild_replaces_tables_and_exports(spark, tmp_path, target):
     for customer in ("old", "new"):
         source = str(tmp_path / customer)

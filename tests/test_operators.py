@@ -13,7 +13,7 @@ from starwright.operators.changes import changes_between, touched_values
 from starwright.operators.components import groups_by_shared_value
 from starwright.operators.constraints import ConstraintViolation, KeyCheck
 from starwright.operators.dimensions import CombinationDimension
-from starwright.operators.joins import FEWEST_KEYS_TO_FILTER, narrowed_to, skew_join
+from starwright.operators.joins import narrowed_to, skew_join
 from starwright.operators.ranking import equal_tiles, number_rows, top_dense_ranks
 from starwright.sales.feeds import ORDERS
 from tests.rows import order, staged, table
@@ -79,14 +79,14 @@ def test_skew_join_equals_a_plain_join(spark, how, nulls_match):
 
 
 def test_narrowing_keeps_every_match_and_few_other_rows(spark):
-    count = FEWEST_KEYS_TO_FILTER
+    count = 200_000
     rows = spark.range(5 * count).select("id", F.nullif("id", F.lit(7)).cast("string").alias("key"))
     wanted = F.col("id") < count
     likely = narrowed_to(rows, rows.where(wanted).select("key"))
     matches, others = likely.agg(F.count_if(wanted), F.count_if(~wanted)).first()
     assert likely.columns == rows.columns
     assert matches == count
-    assert others < 0.02 * 4 * count
+    assert others < 100
 
 
 def test_a_dimension_grows_without_renumbering(spark):

@@ -14,12 +14,7 @@ from starwright.quality import queries as quality
 from starwright.sales import queries as sales
 from starwright.sales.catalog import Sales
 from starwright.sales.expected_sql import FACT_SALES
-from tests.comparison import assert_matches_sql
-
-
-def plan(frame: DataFrame) -> str:
-    """The physical plan; after an action, the one that adaptive execution settled on."""
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.comparison import assert_matches_sql, plan
 
 
 def final_plan(frame: DataFrame) -> str:
