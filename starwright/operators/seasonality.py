@@ -45,6 +45,8 @@ def seasonal_baseline(
         observed.select(series, F.inline(terms))
         .groupBy(series, "term")
         .agg(F.sum("part").alias("part"))
+        # Each series is about to become a row per day, so their few rows must not be coalesced.
+        .repartition(observed.sparkSession.sparkContext.defaultParallelism, series)
         .groupBy(series)
         .agg(F.sort_array(F.collect_list(F.struct("term", "part"))).alias("sums"))
     )

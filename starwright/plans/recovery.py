@@ -81,7 +81,7 @@ def warehouse_resume_after_stop(
     The first run finishes both clean layers and is stopped with both stars half written. The
     second knows only what is in `target`: it keeps the clean layers and builds the stars whole.
     """
-    target = target or scratch.new_folder(spark)
+    target = target or scratch.new_folder(spark).path
 
     def drill(subject: type[Catalog]) -> None:
         staged, clean, star, _ = LAYERS[subject](source, already_staged=True)

@@ -65,10 +65,21 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder in `parent` that goes when the application ends."""
-    path = join(parent, f"starwright-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent`.
+
+    It is removed when the application ends or, if used in a `with` block, when that block does.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"starwright-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -1,6 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,18 +20,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession) -> str:
-    """An empty shared folder that lasts as long as the application."""
-    return files.create_temporary_folder(spark, shared_folder(spark))
+def new_folder(spark: SparkSession) -> files.TemporaryFolder:
+    """An empty shared folder that lasts no longer than the application."""
+    return files.TemporaryFolder(spark, shared_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into Parquet.
+def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Compute `rows` once, into Parquet `within` a scratch folder; by default a new one.
 
     Readers then scan only the columns they need, and joins are planned from the true size.
     """
     spark = rows.sparkSession
-    path = files.join(new_folder(spark), "rows")
+    path = files.join(within or new_folder(spark).path, uuid.uuid4().hex)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -33,7 +33,7 @@ class Catalog(ABC):
     @classmethod
     def open_warehouse(cls, spark: SparkSession, target: str | None) -> Warehouse:
         """This subject's warehouse in `target`, or in a scratch folder for a trial run."""
-        return Warehouse(spark, files.join(target or scratch.new_folder(spark), cls.subject))
+        return Warehouse(spark, files.join(target or scratch.new_folder(spark).path, cls.subject))
 
     def keyed(self, name: str, dimension: DataFrame, key: str) -> DataFrame:
         """A dimension whose key the optimizer knows to be unique.

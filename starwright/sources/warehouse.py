@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from starwright.operators.changes import CHANGE, surviving_rows
 from starwright.operators.dedup import keep_first
 from starwright.operators.joins import narrowed_to, skew_join
-from starwright.runtime import files
+from starwright.runtime import files, scratch
 
 # Every change set or append costs readers a little, so a table is rewritten once it has this many.
 MAX_CHANGE_SETS = 32
@@ -115,6 +115,14 @@ class Snapshot:
 class Transaction(Snapshot):
     """One step's view of the warehouse, its own writes included. Writes return what they stored."""
 
+    def __init__(self, start: Snapshot, scratch_folder: str):
+        super().__init__(start.spark, start.root, start)
+        self._scratch_folder = scratch_folder
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute an intermediate result once, and keep it until the step ends."""
+        return scratch.materialize(rows, self._scratch_folder)
+
     def replace(
         self,
         name: str,
@@ -211,8 +219,9 @@ class Warehouse(Snapshot):
         """Make changes that count only if the block ends without an error."""
         with self._lock:
             start = Snapshot(self.spark, self.root, self)
-        work = Transaction(self.spark, self.root, start)
-        yield work
+        with scratch.new_folder(self.spark) as scratch_folder:
+            work = Transaction(start, scratch_folder)
+            yield work
         with self._lock:
             tables = _rebased(work.tables, start.tables, self.tables)
             outputs = _rebased(work.outputs, start.outputs, self.outputs)

@@ -17,7 +17,6 @@ from starwright.operators.dedup import require_keys, winning_copy
 from starwright.operators.frames import stack, stack_named
 from starwright.plans.sales_build import CLEAN_TABLES, FEEDS, store_tables
 from starwright.plans.sales_merge import merge_rows
-from starwright.runtime import scratch
 from starwright.runtime.parallel import for_each
 from starwright.sales import cleaning, kpis
 from starwright.sales.catalog import Sales
@@ -83,7 +82,7 @@ def _restated_months(work: Transaction, fact_changes: DataFrame) -> DataFrame:
     An order lies in one month, so its count adds up like the amounts do.
     """
     orders = touched_values(fact_changes, "order_id")
-    after = scratch.materialize(work.look_up("fact_sales", orders))
+    after = work.hold(work.look_up("fact_sales", orders))
     unchanged = after.join(fact_changes, "order_item_id", "left_anti")
     before = stack([unchanged, previous_rows(fact_changes)])
     months = work.read(MONTHLY_REVENUE)

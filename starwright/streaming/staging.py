@@ -11,7 +11,6 @@ from starwright.functions.text import is_blank
 from starwright.operators.changes import as_updates
 from starwright.operators.dedup import LOADED_AT
 from starwright.operators.frames import stack, stack_named
-from starwright.runtime import scratch
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 from starwright.sources import delimited
@@ -39,7 +38,7 @@ def _stage_batch(feed: Feed, work: Transaction, lines: DataFrame) -> None:
         work.replace(log, pieces)
         return
     counts = [F.sum(name).alias(name) for name in pieces.drop("file_id", LOADED_AT).columns]
-    pieces = scratch.materialize(pieces)
+    pieces = work.hold(pieces)
     earlier = work.look_up(log, pieces.select("file_id"))
     whole = stack([earlier, pieces]).groupBy("file_id")
     work.merge(log, as_updates(whole.agg(F.max(LOADED_AT).alias(LOADED_AT), *counts)), "file_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starwright.campaign.feeds import CONTACTS
 from starwright.plans.staging import load_order_items_csv
-from starwright.runtime import scratch
+from starwright.runtime import files, scratch
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS
 from starwright.sources import delimited, exports
@@ -165,6 +165,15 @@ def test_the_latest_step_is_found_and_a_second_writer_is_refused(spark, target):
     assert contents(spark, target) == [(0,)]
 
 
+def test_a_step_leaves_no_scratch_behind(spark, target):
+    with Warehouse(spark, target).transaction("step") as work:
+        held = work.hold(spark.range(1))
+        work.replace("t", held)
+        assert files.exists(spark, held.inputFiles()[0])
+    assert not files.exists(spark, held.inputFiles()[0])
+    assert contents(spark, target) == [(0,)]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     def session(settings: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
