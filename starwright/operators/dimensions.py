@@ -1,18 +1,27 @@
-"""The three kinds of dimension: latest values, attribute combinations and the calendar."""
+"""The three kinds of dimension: latest values, attribute combinations and the calendar.
+
+Texts compare exactly. With `collated`, case, accents and trailing spaces are ignored.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key, date_parts
+from starwright.functions.text import collation_key
+from starwright.operators.dedup import keep_first
 from starwright.operators.joins import skew_join
 from starwright.operators.ranking import number_rows
 
 
 def latest_values(
-    rows: DataFrame, key: str, recency: Sequence[str], attributes: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    recency: Sequence[str],
+    attributes: Sequence[str],
+    collated: bool = False,
 ) -> DataFrame:
     """One row per non-null key, with the attributes of its row that is greatest in `recency`.
 
@@ -20,6 +29,9 @@ def latest_values(
     this is reduced map-side, loses the attributes that a query doesn't read, and tells the
     optimizer that the key is unique.
     """
+    if collated:
+        folded = rows.withColumn("_folded", collation_key(key))
+        return latest_values(folded, "_folded", recency, [key, *attributes]).drop("_folded")
     latest = F.struct(*recency)
     return (
         rows.where(F.col(key).isNotNull())
@@ -38,13 +50,15 @@ class CombinationDimension:
     """Distinct combinations of `attributes`, each with a gapless surrogate `key`.
 
     Keys ascend by the attributes in `sort_first` and then by the others; null is a value like any
-    other. `enrich` adds columns that follow from the attributes.
+    other. `enrich` adds columns that follow from the attributes. If `collated`, a combination
+    keeps the spelling that sorts first when it is added.
     """
 
     key: str
     attributes: tuple[str, ...]
     sort_first: tuple[str, ...] = ()
     enrich: Callable[[DataFrame], DataFrame] | None = None
+    collated: bool = False
 
     def build(self, rows: DataFrame) -> DataFrame:
         """The combinations in `rows`, numbered from 1."""
@@ -52,17 +66,36 @@ class CombinationDimension:
 
     def additions(self, dimension: DataFrame, rows: DataFrame) -> DataFrame:
         """The combinations in `rows` that `dimension` lacks, numbered on from its highest key."""
-        seen = rows.select(*self.attributes).distinct()
-        unknown = skew_join(seen, dimension, self.attributes, "left_anti", nulls_match=True)
-        return self._numbered(unknown, after=highest_key(dimension, self.key))
+        seen = rows.select(*self.attributes).distinct().withColumn("_as_seen", F.struct("*"))
+        unknown = skew_join(
+            self._comparable(seen),
+            self._comparable(dimension),
+            self.attributes,
+            "left_anti",
+            nulls_match=True,
+        )
+        return self._numbered(unknown.select("_as_seen.*"), highest_key(dimension, self.key))
 
     def look_up(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Swap the attributes of `rows` for their key; rows with a null attribute drop out."""
-        keys = dimension.select(self.key, *self.attributes)
-        return skew_join(rows, keys, self.attributes).drop(*self.attributes)
+        keys = self._comparable(dimension).select(self.key, *self.attributes)
+        return skew_join(self._comparable(rows), keys, self.attributes).drop(*self.attributes)
+
+    def _compared(self, rows: DataFrame) -> dict[str, Column]:
+        """What each attribute is matched and sorted by."""
+        types = dict(rows.dtypes)
+        return {
+            name: collation_key(name) if self.collated and types[name] == "string" else F.col(name)
+            for name in self.sort_first + self.attributes
+        }
+
+    def _comparable(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._compared(rows)) if self.collated else rows
 
     def _numbered(self, combinations: DataFrame, after: int) -> DataFrame:
-        order = dict.fromkeys(self.sort_first + self.attributes)
+        order = list(self._compared(combinations).values())
+        if self.collated:
+            combinations = keep_first(combinations, order, self.attributes)
         numbered = number_rows(combinations.orderBy(*order), self.key, after)
         return self.enrich(numbered) if self.enrich else numbered
 

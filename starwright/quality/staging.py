@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.text import is_blank, or_default
-from starwright.operators.dedup import LOADED_AT, text_columns
-from starwright.operators.frames import side_by_side
+from starwright.operators.dedup import (
+    LOADED_AT,
+    counted_records,
+    distinct_records,
+    require_keys,
+    text_columns,
+)
+from starwright.operators.frames import row_counts
 from starwright.sources.feeds import Feed, Field
 
 
@@ -23,12 +29,11 @@ def key_conflicts(staged: DataFrame, key: str) -> DataFrame:
     above 1, only the tie-break picks the winner. A version is in the latest load exactly if its own
     last load is that one, so nested aggregates suffice, and no key's rows have to meet in one task.
     """
-    others = [name for name in text_columns(staged) if name != key]
-    versions = staged.groupBy(or_default(key, None).alias("key_value"), *others).agg(
-        F.count("*").alias("row_count"), F.max(LOADED_AT).alias(LOADED_AT)
-    )
-    loads = versions.groupBy("key_value", LOADED_AT).agg(
-        F.sum("row_count").alias("row_count"), F.count("*").alias("versions")
+    keyed = staged.withColumn("key_value", or_default(key, None)).drop(key)
+    loads = (
+        counted_records(keyed)
+        .groupBy("key_value", LOADED_AT)
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
     )
     missing = F.col("key_value").isNull()
     keys = loads.groupBy("key_value").agg(
@@ -67,20 +72,10 @@ def column_violations(staged: DataFrame, feed: Feed) -> DataFrame:
 
 def reconciliation(staged: DataFrame, clean: DataFrame, feed: Feed) -> DataFrame:
     """One row that accounts for every staged row: keyless, superseded, invalid or clean."""
-    identity = or_default(feed.key, None) if feed.key else F.struct(*feed.columns)
-    copies = staged.groupBy(identity.alias("identity")).count()
-    counted = F.col("identity").isNotNull()
-    figures = side_by_side(
-        [
-            copies.agg(
-                F.sum("count").alias("staged_rows"),
-                F.sum(F.when(counted, F.col("count"))).alias("keyed_rows"),
-                F.count_if(counted).alias("records"),
-            ),
-            clean.agg(F.count("*").alias("clean_rows")),
-        ]
-    )
-    return figures.fillna(0).selectExpr(
+    keyed = require_keys(staged, feed.key) if feed.key else staged
+    records = keyed.select(feed.key).distinct() if feed.key else distinct_records(staged)
+    steps = {"staged_rows": staged, "keyed_rows": keyed, "records": records, "clean_rows": clean}
+    return row_counts(steps).selectExpr(
         "staged_rows",
         "staged_rows - keyed_rows as blank_key_rows",
         "keyed_rows - records as superseded_rows",

@@ -27,19 +27,24 @@ _NULL_MARKER = r"\N"
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 _QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
 
-# The CSV source as a splittable line reader that skips each file's header: quoting is off, and the
-# separator is made of Unicode noncharacters.
+# The CSV source as a splittable line reader that skips each file's header. Its special characters
+# can't be turned off, so they are set to Unicode noncharacters, which no text contains.
 _WHOLE_LINES = {
     "header": True,
-    "lineSep": "\n",
-    "quote": "",
-    "sep": "\ufdd0\ufdd1",
     "encoding": "UTF-8",
+    "lineSep": "\n",
+    "sep": "\ufdd0",
+    "quote": "\ufdd1",
+    "escape": "\ufdd1",
+    "comment": "\ufdd2",
 }
 
 
 def file_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The data lines of a folder of files, received when their file was last modified (UTC)."""
+    """The data lines of a folder of files, received when their file was last modified (UTC).
+
+    Lines of nothing but white space and control characters are passed over, also before the header.
+    """
     lines = reader.schema("line_text string").options(**_WHOLE_LINES).csv(folder)
     modified = F.unix_micros("_metadata.file_modification_time")
     epoch = F.expr("timestamp_ntz '1970-01-01 00:00:00'")

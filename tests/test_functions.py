@@ -107,7 +107,7 @@ def test_date_parts_hold_for_a_day_that_the_time_zone_skipped(spark):
 CENTS = st.integers(-(10**30), 10**30) | st.integers(-2000, 2000)
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(CENTS, CENTS), min_size=40, max_size=80))
 @example([(2300, 160), (-2300, 160), (49_999_999, 10**10), (5, 1000), (1, 0), (0, 0)])
 def test_ratios_equal_exact_fractions_rounded_once(spark, pairs):

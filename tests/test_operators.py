@@ -12,7 +12,7 @@ from starwright.operators import constraints, dedup, sketches
 from starwright.operators.changes import changes_between, touched_values
 from starwright.operators.components import groups_by_shared_value
 from starwright.operators.constraints import ConstraintViolation, KeyCheck
-from starwright.operators.dimensions import CombinationDimension
+from starwright.operators.dimensions import CombinationDimension, latest_values
 from starwright.operators.joins import narrowed_to, skew_join
 from starwright.operators.ranking import equal_tiles, number_rows, top_dense_ranks
 from starwright.sales.feeds import ORDERS
@@ -98,6 +98,26 @@ def test_a_dimension_grows_without_renumbering(spark):
     assert sorted(dimension.additions(stored, later).collect()) == [(4, "x", None), (5, "", 9)]
 
 
+def test_collated_keys_are_one_key_in_the_latest_spelling(spark):
+    rows = staged(spark, ORDERS, [order("É1"), order("e1 ", loaded=1), order("e2")])
+    latest = Counter([("e1",), ("e2",)])
+    assert bag(dedup.latest_copies(rows, "order_id", collated=True).select("order_id")) == latest
+    as_staged = Counter([("e1 ",), ("e2",)])
+    assert bag(dedup.distinct_records(rows, collated=True).select("order_id")) == as_staged
+    assert bag(latest_values(rows, "order_id", ["loaded_at"], [], collated=True)) == as_staged
+
+
+def test_a_collated_dimension_gives_all_spellings_one_key(spark):
+    dimension = CombinationDimension("id", ("job", "age"), collated=True)
+    schema = "job string, age int"
+    rows = table(spark, schema, [("café", 9), ("CAFE ", 9), ("Zoo", 9), ("cafe", 10)])
+    stored = dimension.build(rows)
+    assert sorted(stored.collect()) == [(1, "CAFE ", 9), (2, "cafe", 10), (3, "Zoo", 9)]
+    assert bag(dimension.look_up(rows, stored)) == Counter([(1,), (1,), (2,), (3,)])
+    later = table(spark, schema, [("zoo", 9), ("Bár", 9), ("bar", 9)])
+    assert dimension.additions(stored, later).collect() == [(4, "Bár", 9)]
+
+
 def test_changes_tell_null_from_empty_and_skip_equal_rows(spark):
     before = table(spark, "k int, v string", [(1, None), (2, None), (3, "gone")])
     after = table(spark, "k int, v string", [(1, None), (2, ""), (4, "new")])

@@ -57,7 +57,7 @@ def test_a_huge_line_is_parsed_whole(spark):
 FIELDS = st.none() | st.text('a é;,"\\\r\t', max_size=5)
 
 
-@settings(max_examples=4, deadline=None, database=None)
+@settings(max_examples=4, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(*[FIELDS] * 21), min_size=3, max_size=8))
 def test_any_written_line_reads_back(spark, rows):
     lines = [as_line(CONTACTS, dict(zip(CONTACTS.columns, row))) for row in rows]
@@ -87,6 +87,14 @@ def test_a_folder_of_files_is_staged_stamped_and_replaced(spark, source, target)
     assert report == {"stg_order_items": {"staged_rows": 3002, "rejected_lines": 1}}
 
 
+def test_lines_of_loose_files_arrive_unchanged(spark, tmp_path):
+    awkward = 'a ,"\\\r#\x00'
+    lines = ["".join(letters) for letters in product(awkward, repeat=3) if max(letters) > " "]
+    (tmp_path / "lines.csv").write_bytes("\n".join(["header", *lines]).encode())
+    read = delimited.file_lines(spark.read, str(tmp_path)).collect()
+    assert Counter(row.line_text for row in read) == Counter(lines)
+
+
 def test_exports_read_back_exactly(spark, target):
     awkward = 'a ,"\\\r\n#\x00\ufeff'
     texts = ["".join(letters) for size in range(4) for letters in product(awkward, repeat=size)]
