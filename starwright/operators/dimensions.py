@@ -101,9 +101,17 @@ class CombinationDimension:
 
 
 def calendar(rows: DataFrame, day: str) -> DataFrame:
-    """Every day from the first to the last `day`; four-digit years bound it at 3.7 million."""
+    """Every day from the first to the last `day`.
+
+    Two mistyped years can make that millions of days, so they are generated a year at a time.
+    """
     span = rows.agg(F.min(day).alias("first"), F.max(day).alias("last"))
-    days = span.select(F.explode(F.sequence("first", "last")).alias("full_date"))
+    years = span.withColumn("year", F.explode(F.sequence(F.year("first"), F.year("last"))))
+    start = F.greatest("first", F.make_date("year", F.lit(1), F.lit(1)))
+    end = F.least("last", F.make_date("year", F.lit(12), F.lit(31)))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    by_century = years.repartition(min(tasks, 100), F.floor(F.col("year") / 100))
+    days = by_century.select(F.explode(F.sequence(start, end)).alias("full_date"))
     return days.select(date_key("full_date").alias("date_id"), "full_date").withColumns(
         date_parts("full_date")
     )

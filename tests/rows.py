@@ -79,7 +79,10 @@ def as_line(feed: Feed, row: Mapping) -> str:
 
 def _add_part(folder: str, part: pa.Table) -> None:
     Path(folder).mkdir(parents=True, exist_ok=True)
-    pq.write_table(part, Path(folder, f"{uuid.uuid4().hex}.parquet"))
+    name = f"{uuid.uuid4().hex}.parquet"
+    # Hidden until it is whole, since a running stream may be watching.
+    pq.write_table(part, Path(folder, f".{name}"))
+    Path(folder, f".{name}").rename(Path(folder, name))
 
 
 def add_staged(source: str, feed: Feed, rows: Sequence[dict]) -> None:

@@ -71,6 +71,14 @@ def test_kpis_are_exported_beside_the_views(spark, built, odd_source):
     assert figures == ",".join(map(str, expected.values()))
 
 
+def test_a_second_export_takes_the_place_of_the_first(spark, built, capsys):
+    first = Sales.open_warehouse(spark, built)
+    cli.main(["export", "sales", "--target", built], spark)
+    assert json.loads(capsys.readouterr().out) == first.notes["finished"]["mart"]
+    replaced = {first.output(name) for name in first.outputs}
+    assert set(Sales.open_warehouse(spark, built).unused_folders()) == replaced
+
+
 def test_analysts_can_bind_parameters(spark, built, odd_source):
     sql = "SELECT count(*) FROM vw_customer_kpis WHERE segment = :segment"
     customers = run_sql(odd_source, STATEMENTS[sales.vw_customer_kpis]).records()

@@ -70,6 +70,13 @@ def test_the_calendar_includes_days_without_orders(sales_of):
     assert days[1][2:] == (2024, 1, 2, "February", 29, "Thursday")
 
 
+def test_the_calendar_is_gregorian_across_centuries(sales_of):
+    first, last = date(1499, 12, 31), date(1701, 1, 2)
+    sales = sales_of([order("1", order_date=str(first)), order("2", order_date=str(last))])
+    days = sorted(day.toordinal() for (day,) in sales.dim_date.select("full_date").collect())
+    assert days == list(range(first.toordinal(), last.toordinal() + 1))
+
+
 def test_customer_activity_counts_all_orders_and_value_only_valid_ones(sales_of):
     orders = [
         order("1", order_date="2024-01-01"),

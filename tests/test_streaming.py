@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from starwright.plans.sales_merge import merge_files
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 from starwright.streaming.campaign import stream_campaign_conversion
-from starwright.streaming.runner import Pace, Upkeep
+from starwright.streaming.runner import Pace, Upkeep, staged_stream
 from starwright.streaming.sales import stream_clean_orders, stream_monthly_revenue
 from starwright.streaming.staging import stream_load_monitor, stream_stage_files
 from tests.comparison import assert_matches_sql
@@ -87,6 +88,23 @@ def test_monthly_revenue_notices_a_merge_between_two_batches(spark, source, targ
     assert stream_monthly_revenue(spark, source, target).collect() == [("2024-02", 1, 2, 20)]
 
 
+def test_a_running_stream_picks_up_files_as_they_come(spark, source, target):
+    pace, warehouse = Pace(every="200 milliseconds"), Sales.open_warehouse(spark, target)
+    add_staged(source, ORDERS, [order("1")])
+    orders = staged_stream(spark, source, ORDERS, pace)
+    upkeep = Upkeep(warehouse, "seen", orders, lambda work, batch: work.append("seen", batch))
+    running = upkeep.start(pace)
+    try:
+        running.processAllAvailable()
+        add_staged(source, ORDERS, [order("2")])
+        deadline = time.monotonic() + 120
+        while upkeep.result().count() < 2 and time.monotonic() < deadline:
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sorted(row.order_id for row in upkeep.result().collect()) == ["1", "2"]
+
+
 def test_loose_files_are_staged_while_other_feeds_have_none(spark, source, target):
     for feed in FEEDS:
         Path(feed.files_path(source)).mkdir(parents=True)
