@@ -21,10 +21,16 @@ def groups_by_shared_value(rows: DataFrame, member: str, value: str) -> DataFram
     holders = scratch.checkpoint(rows.select(F.col(member).alias("high"), value).distinct())
     least = holders.groupBy(value).agg(F.min("high").alias("low"), F.count("*").alias("_holders"))
     linked = skew_join(holders, least.where("_holders > 1"), [value])
-    edges = scratch.checkpoint(linked.select("high", "low").where("high != low").distinct())
+    edges = stars(linked.select("high", "low").where("high != low").distinct())
+    return edges.select(F.col("high").alias(member), F.col("low").alias("group_id"))
+
+
+def stars(edges: DataFrame) -> DataFrame:
+    """Edges (`high` > `low`), rewired so that each leads to the least node of its component."""
+    edges = scratch.checkpoint(edges)
     while not _only_stars(edges):
         edges = scratch.checkpoint(_small_star(_large_star(edges)))
-    return edges.select(F.col("high").alias(member), F.col("low").alias("group_id"))
+    return edges
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -40,31 +40,55 @@ def parent(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).getParent().toString()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The contents of a small UTF-8 file."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name; fail if that name is taken."""
+    file_system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise FileExistsError(new_path)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The contents of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all; fail if it exists."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all; fail if it exists."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, location):
         raise FileExistsError(path)
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, as `create_bytes` does."""
+    create_bytes(spark, path, text.encode())
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in `parent`.
 
