@@ -7,9 +7,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starwright.llm import bpe, decontamination, importance, secret_scan, url_filter
+from starwright.llm import (
+    bpe,
+    decontamination,
+    divergence,
+    importance,
+    near_duplicates,
+    repeated_passages,
+    secret_scan,
+    site_style_tree,
+    tasks,
+    url_filter,
+    warc,
+)
+from starwright.llm.content_archive import ContentArchive
 from starwright.operators.frames import literal_rows
-from starwright.runtime import files
+from starwright.operators.joins import skew_join
+from starwright.runtime import files, scratch
 
 # The crawl policy: verdict, host and path of each rule.
 URL_RULES = (
@@ -45,6 +59,20 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def passage_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Each document without the passages that it repeats from earlier ones, and where those were."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, source, "documents"))
+    return cut.select(
+        "doc_id",
+        (F.col("n_repeated_words") > 0).alias("has_repeat"),
+        "n_repeated_words",
+        "n_removed_words",
+        F.array_sort(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
+        "passages",
+        F.col("deduplicated_text").alias("text"),
+    )
+
+
 def quality_sample(spark: SparkSession, source: str) -> DataFrame:
     """Each document's importance weight towards the well-labelled ones, and whether it is kept."""
     docs = read_table(spark, source, "documents")
@@ -52,6 +80,53 @@ def quality_sample(spark: SparkSession, source: str) -> DataFrame:
     return importance.resample(docs, model).select("doc_id", "log_weight", "gumbel_key", "kept")
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of each page, without its site's template."""
+    extracted = site_style_tree.extract_main_text(read_table(spark, source, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's quality measures, its distances from its language, and whether it is kept."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text", "lang")
+    judged = divergence.apply_quality_rules(docs, divergence.language_references(docs))
+    return judged.drop("text", "lang")
+
+
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicates.group_near_duplicates(read_table(spark, source, "documents"))
+
+
+def archive_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Archive all pages by content, export that as WARC files, and list what those files hold."""
+    headers = F.col("headers")
+    with scratch.new_folder(spark) as work:
+        records = warc.response_records(read_table(spark, source, "pages"))
+        archive = ContentArchive.store(records, files.join(work, "archive"), F.col("page_id"))
+        warc.write_warc(archive.with_revisits(), files.join(work, "export"))
+        listing = warc.read_warc(spark, files.join(work, "export")).select(
+            warc.header_field(headers, warc.PAGE_ID).cast("long").alias("page_id"),
+            F.octet_length("payload").cast("long").alias("payload_bytes"),
+            warc.header_field(headers, "WARC-Payload-Digest").alias("digest"),
+            warc.header_field(headers, "WARC-Type").alias("record_type"),
+            warc.header_field(headers, "WARC-Record-ID").alias("record_id"),
+            warc.header_field(headers, "WARC-Refers-To").alias("original"),
+        )
+        listing = tasks.stored(listing)
+    responses = listing.where("record_type = 'response'")
+    originals = responses.selectExpr("record_id as original", "page_id as refers_to", "payload_bytes")
+    revisits = listing.where("record_type = 'revisit'").drop("payload_bytes")
+    resolved = skew_join(revisits, originals.distinct(), ["original"], "left")
+    return responses.unionByName(resolved, allowMissingColumns=True).select(
+        "page_id",
+        "payload_bytes",
+        F.substring_index("digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     """The secrets in each document: counts and a digest of the known shapes, and all spans."""
     scanned = secret_scan.scan_secrets(read_table(spark, source, "documents"))
