@@ -121,7 +121,8 @@ class Encoder:
         ids = self._reduce(data, offsets, 1 << int(np.diff(offsets).max() - 1).bit_length())
         listed = pc.index_in(pieces, self._tokens)
         whole = pc.indices_nonzero(listed.is_valid()).to_numpy()
-        self._place(ids, offsets[whole], offsets[whole + 1], self._ids[listed.drop_null().to_numpy()])
+        own_ids = self._ids[listed.drop_null().to_numpy()]
+        self._place(ids, offsets[whole], offsets[whole + 1], own_ids)
         tokens = np.flatnonzero(ids != _INSIDE)
         return pa.ListArray.from_arrays(np.searchsorted(tokens, offsets), ids[tokens])
 

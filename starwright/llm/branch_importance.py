@@ -57,9 +57,10 @@ def _drop_furniture(branches: list[Branch]) -> None:
 
 
 def _weigh(branch: Branch) -> None:
-    """The composite importance of a branch, and its information: text that varies and isn't links."""
+    """A branch's composite importance, and its information: varying text outside links."""
     children = branch.children = [child for child in branch.children if child.kept]
-    own = (branch.chars - branch.link_chars) * max(branch.content_importance, _LEAST_CONTENT_IMPORTANCE)
+    variety = max(branch.content_importance, _LEAST_CONTENT_IMPORTANCE)
+    own = (branch.chars - branch.link_chars) * variety
     branch.size = branch.chars + sum(child.size for child in children)
     branch.information = own + sum(child.information for child in children)
     branch.landmarks = {branch.role} & {Role.TITLE, Role.MAIN, Role.ARTICLE}
@@ -67,8 +68,8 @@ def _weigh(branch: Branch) -> None:
     below = own + sum(child.size * child.importance for child in children)
     branch.importance = below / branch.size if branch.size else 0.0
     if children and branch.pages > 1:
-        inherited = _ATTENUATION**branch.styles
-        branch.importance = (1 - inherited) * branch.style_importance + inherited * branch.importance
+        share = _ATTENUATION**branch.styles
+        branch.importance = (1 - share) * branch.style_importance + share * branch.importance
 
 
 def _dominant_box(region: Branch) -> Branch | None:

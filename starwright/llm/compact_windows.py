@@ -2,8 +2,8 @@
 
 The root of the Cartesian tree over a text's token hashes is their minimum, and its subtrees are the
 trees of the tokens on either side. Every passage that includes a node's token and stays within its
-subtree has that token as its min-hash. Only subtrees of at least t tokens hold passages of length t,
-and a text of n tokens is expected to have about 2n / t of those.
+subtree has that token as its min-hash. Only subtrees of at least t tokens hold passages of length
+t, and a text of n tokens is expected to have about 2n / t of those.
 """
 
 import numpy as np

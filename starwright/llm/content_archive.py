@@ -87,7 +87,8 @@ class ContentArchive:
         all stay responses, and revisits refer to the one with the least headers.
         """
         headers = self._table("headers")
-        eligible = F.col("record_type").eqNullSafe("response") & (F.col("payload_bytes") >= min_bytes)
+        is_response = F.col("record_type").eqNullSafe("response")
+        eligible = is_response & (F.col("payload_bytes") >= min_bytes)
         place = F.struct(F.col("position").isNull(), "position", "headers")
         groups = headers.where(eligible).groupBy("address")
         firsts = groups.agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -20,7 +20,9 @@ _SYMBOLS = "#*$%&|<>"
 # The character classes besides blanks and "all others". Letters of scripts without case count as
 # small letters.
 _SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_CAPITALS, _DIGITS, _PUNCTUATION = r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:!?'"()\p{Pd}\p{Pi}\p{Pf}¿¡、。，"""
+_CAPITALS = r"\p{Lu}\p{Lt}"
+_DIGITS = r"\p{N}"
+_PUNCTUATION = r""".,;:!?'"()\p{Pd}\p{Pi}\p{Pf}¿¡、。，"""
 _CLASS_COUNT = 6
 
 _REPEAT_WINDOW = 5
@@ -83,10 +85,11 @@ def _word_counts(words: Column, common: Column) -> Column:
     """How often each of the `common` words occurs, and last, how many other words there are."""
     longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
     short = _let(longest, lambda size: F.filter(words, lambda word: F.octet_length(word) <= size))
-    counts = _let(
-        short,
-        lambda few: F.transform(common, lambda word: F.size(few) - F.size(F.array_remove(few, word))),
-    )
+
+    def count_in(few: Column) -> Column:
+        return F.transform(common, lambda word: F.size(few) - F.size(F.array_remove(few, word)))
+
+    counts = _let(short, count_in)
     return _let(counts, lambda known: F.array_append(known, F.size(words) - _total(known, "int")))
 
 
@@ -149,7 +152,8 @@ def _class_references(docs: DataFrame) -> DataFrame:
     text, size = F.col("text"), F.length("text")
     word_chars = size - F.size(F.split(text, f"[{_BLANK}]")) + 1
     counts = _let(_unusual_characters(text), lambda few: _class_counts(size, word_chars, few))
-    rows = docs.where(text != "").select("lang", F.explode(F.array(_shares(counts))).alias("shares"))
+    shares = F.explode(F.array(_shares(counts))).alias("shares")
+    rows = docs.where(text != "").select("lang", shares)
     medians = (F.median(F.round(1000 * F.col("shares")[n])) for n in range(_CLASS_COUNT))
     return (
         rows.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
@@ -172,10 +176,11 @@ def _word_references(docs: DataFrame, common_words: int) -> DataFrame:
     listed = top.agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("top"))
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     top_counts = F.col("top")["count"]
+    others = F.col("total") - _total(top_counts, "long")
     return listed.join(totals, "lang").select(
         "lang",
         F.col("top")["word"].alias("common_words"),
-        F.array_append(top_counts, F.col("total") - _total(top_counts, "long")).alias("word_counts"),
+        F.array_append(top_counts, others).alias("word_counts"),
     )
 
 
@@ -193,7 +198,8 @@ def language_references(docs: DataFrame, common_words: int = 24, min_docs: int =
 def _measures(text: Column, reference: Column, limits: Limits) -> Column:
     def measure(words: Column, unusual: Column, word_chars: Column) -> Column:
         size = F.length(text)
-        by_class = jensen_shannon(_class_counts(size, word_chars, unusual), reference["class_counts"])
+        classes = _class_counts(size, word_chars, unusual)
+        by_class = jensen_shannon(classes, reference["class_counts"])
         by_word = jensen_shannon(
             _word_counts(words, reference["common_words"]), reference["word_counts"]
         )
@@ -219,8 +225,9 @@ def _measures(text: Column, reference: Column, limits: Limits) -> Column:
 
 
 def _too_far(distance: str, limit: float, bins: Column | int, size: Column) -> Column:
-    """By chance, n draws over b bins have a squared distance near b / 5.5n; allow four times that."""
-    return F.coalesce(F.col(distance) ** 2 > limit**2 + F.try_divide(F.lit(0.7) * bins, size), F.lit(False))
+    """By chance, n draws over b bins have a squared distance near b / 5.5n; allow it fourfold."""
+    chance = F.try_divide(F.lit(0.7) * bins, size)
+    return F.coalesce(F.col(distance) ** 2 > limit**2 + chance, F.lit(False))
 
 
 def apply_quality_rules(
@@ -248,13 +255,15 @@ def apply_quality_rules(
         f"{name}.common_words",
         f"{name}.word_counts",
     )
-    measured = tasks.with_fields(joined, _measures(F.coalesce("text", F.lit("")), reference, limits))
+    measured = tasks.with_fields(
+        joined, _measures(F.coalesce("text", F.lit("")), reference, limits)
+    )
 
-    words, bins = F.col("n_words"), F.size(f"{name}.word_counts")
+    words, chars, bins = F.col("n_words"), F.length("text"), F.size(f"{name}.word_counts")
     failed = (words < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * words
     )
-    odd_characters = _too_far("char_distance", limits.max_char_distance, _CLASS_COUNT, F.length("text"))
+    odd_characters = _too_far("char_distance", limits.max_char_distance, _CLASS_COUNT, chars)
     odd_words = _too_far("word_distance", limits.max_word_distance, bins, words)
     verdicts = {"base_failed": failed, "kept": ~(failed | odd_characters | odd_words)}
     return measured.withColumns(verdicts).drop(name)

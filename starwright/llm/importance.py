@@ -70,7 +70,7 @@ class ImportanceModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, is_target: Column, smoothing: float = 100) -> "ImportanceModel":
-        """Count the features of every `text`, and of those for which `is_target` holds, in one scan.
+        """Count the features of every `text`, and of those where `is_target`, in one scan.
 
         Both models are mixed with the same share of the uniform distribution, worth `smoothing`
         target counts per bucket, so a rare feature is evidence for neither. Without any target text
@@ -162,10 +162,11 @@ def resample(
     with a log weight above `implausible`. The sample then is a filter, which leaves a clean corpus
     whole. A smaller `k` selects the most target-like text for a budget.
 
-    A null or empty text carries no evidence and has weight 1; texts of any length are weighed whole.
-    Rows with the same id, null or not, draw the same noise. Repeated rows therefore tie, and a tie
-    for the last place keeps all its rows. Columns of the three names are replaced, and an empty
-    table gives no rows. Texts are never shuffled: they are weighed again as the result is read.
+    A null or empty text carries no evidence and has weight 1; texts of any length are weighed
+    whole. Rows with the same id, null or not, draw the same noise. Repeated rows therefore tie, and
+    a tie for the last place keeps all its rows. Columns of the three names are replaced, and an
+    empty table gives no rows. Texts are never shuffled: they are weighed again as the result is
+    read.
     """
     weights = tasks.stored(model.weigh(docs).select("doc_id", "log_weight"))
     if k is None:

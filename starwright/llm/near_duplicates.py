@@ -5,9 +5,9 @@ A bucket of banded sketches may hold a third of the corpus, so its pairs are nev
 1. Exact copies become one node before anything else.
 2. Each node is verified against the pivot of each of its buckets, the member that collides most
    overall. That joins up the bulk of every group with work in proportion to its size.
-3. A bucket whose other members now share a component can hold no further link that matters. Nodes of
-   the remaining buckets go through a prefix filter, which is lossless, and only pairs that it admits
-   between different components are verified.
+3. A bucket whose other members now share a component can hold no further link that matters. Nodes
+   of the remaining buckets go through a prefix filter, which is lossless, and only pairs that it
+   admits between different components are verified.
 """
 
 from collections.abc import Iterator
@@ -34,10 +34,10 @@ _LINKS = pa.schema({"high": pa.int64(), "low": pa.int64()})
 class Similarity:
     """Two texts are linked if their shingle sets have a Jaccard similarity of `percent` or more.
 
-    Words are split at ASCII white space, with A-Z lower-cased. A shingle is `shingle_words` of them,
-    or the whole of a shorter text. A pair of similarity s shares no bucket with probability about
-    (1 - s^`band_width`)^`bands`: by default, 3 in 10 million at the threshold and less above it.
-    `links_per_task` bounds the links that one task contracts at a time.
+    Words are split at ASCII white space, with A-Z lower-cased. A shingle is `shingle_words` of
+    them, or the whole of a shorter text. A pair of similarity s shares no bucket with probability
+    about (1 - s^`band_width`)^`bands`: by default, 3 in 10 million at the threshold and less above
+    it. `links_per_task` bounds the links that one task contracts at a time.
     """
 
     percent: int = 85
@@ -110,7 +110,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 def _contracted(batches: list[pa.RecordBatch]) -> dict:
     """Some links, replaced by a link from each of their nodes to the least that it reaches."""
     links = pa.Table.from_batches(batches)
-    nodes, ends = np.unique([links["high"].to_numpy(), links["low"].to_numpy()], return_inverse=True)
+    nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
     roots = np.arange(len(nodes))
     while (roots[ends[0]] != roots[ends[1]]).any():
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
@@ -143,11 +143,15 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
+def _crosses_components() -> Column:
+    return (F.min("component") < F.max("component")).alias("crosses")
+
+
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """(`node`, `component`) of nodes that share a bucket with an untested node of another."""
     followers = _with_component(members.where("node != pivot"), components)
-    spread = followers.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    mixed = skew_join(followers, spread.where("mixed").drop("mixed"), ["bucket"], "left_semi")
+    spread = followers.groupBy("bucket").agg(_crosses_components())
+    mixed = skew_join(followers, spread.where("crosses"), ["bucket"], "left_semi")
     return mixed.select("node", "component").distinct()
 
 
@@ -155,16 +159,15 @@ def _prefix_pairs(texts: DataFrame, similarity: Similarity, work: str) -> DataFr
     """All pairs of nodes of different components that could be linked, by position and size.
 
     Order shingles from common to rare. If the rarest that two sets share is the r-th of one, they
-    share at most r, so the other has at most `reach` shingles. Nodes are matched to whole classes of
-    one component and size first, so a large group costs one row for each node that it can't admit.
+    share at most r, so the other has at most `reach` shingles. Nodes are matched to whole classes
+    of one component and size first, so a large group costs one row for each node that it can't
+    admit.
     """
     percent = similarity.percent
     hashed = tasks.batch_function(texts.sparkSession, similarity.tokens, pa.list_(pa.int64()))
-    tokens = texts.select("node", "component", "n_shingles", F.explode(hashed("text")).alias("token"))
-    frequencies = tokens.groupBy("token").agg(
-        F.count("*").alias("frequency"), (F.min("component") < F.max("component")).alias("crosses")
-    )
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "token"))
+    tokens = texts.withColumn("token", F.explode(hashed("text"))).drop("text")
+    frequencies = tokens.groupBy("token").agg(F.count("*").alias("uses"), _crosses_components())
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "token"))
     prefixes = tasks.stored(
         skew_join(tokens, frequencies.where("crosses"), ["token"])
         .withColumn("rank", rank.cast("long"))
@@ -185,7 +188,9 @@ def _prefix_pairs(texts: DataFrame, similarity: Similarity, work: str) -> DataFr
     return pairs.select("node", "other_node")
 
 
-def _linked_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity, work: str) -> DataFrame:
+def _linked_nodes(
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, work: str
+) -> DataFrame:
     members = _bucket_members(nodes, work)
     wanted = nodes.select("digest", "node", "n_shingles").join(members, "node", "left_semi")
     found = skew_join(docs.select(_digest().alias("digest"), "text"), wanted, ["digest"])
@@ -241,7 +246,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     keys = ["doc_id", digest]
     report = report.where("component is not null").withColumnRenamed("digest", digest)
     winners = report.where("kept").groupBy("component", "doc_id")
-    tied = tasks.stored(winners.agg(F.min(digest).alias(digest), F.count("*").alias("n")).where("n > 1"))
+    tied = winners.agg(F.min(digest).alias(digest), F.count("*").alias("n")).where("n > 1")
+    tied = tasks.stored(tied)
     in_tie = skew_join(report, tied.select("component"), ["component"], "left_semi")
     set_aside = tasks.stored(report.where("not kept").union(in_tie).select(*keys).distinct())
 

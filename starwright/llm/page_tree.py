@@ -80,12 +80,13 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role, bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [*values.get("class", "").split(), *values.get("id", "").split()]
     telling = " ".join(name for name in names if not _STATE_CLASS.match(name))
+    words = map(str.lower, _NAME_WORD.findall(telling))
     aria = values.get("role", "").lower()
     is_header = tag == "header" or any(map(_PAGE_HEADER.fullmatch, names))
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
     if hidden or is_header or tag in _FURNITURE or aria in _FURNITURE_ROLES:
         role = Role.FURNITURE
-    elif tag == "form" or _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(telling))):
+    elif tag == "form" or _FURNITURE_WORDS.intersection(words):
         role = Role.SUSPECT
     elif "main" in (tag, aria) or "article" in (tag, aria):
         role = Role.ARTICLE if "article" in (tag, aria) else Role.MAIN
@@ -133,8 +134,8 @@ class Page:
     """The `nodes` of a page, parents first, and its `blocks` in order.
 
     A node's key is the same on every page of the site that has it. Siblings with one label share a
-    node, as the paragraphs of an article do. Unnamed `div` and `td` have only their position to tell
-    them apart, so theirs is part of the key.
+    node, as the paragraphs of an article do. Unnamed `div` and `td` have only their position to
+    tell them apart, so theirs is part of the key.
     """
 
     def __init__(self, site: str, markup: str):
@@ -185,10 +186,12 @@ class Page:
         self._stack.append(element)
 
     def _close(self, tag: str) -> None:
-        depths = self._depths[tag]
-        if tag in _BLOCKS and (depths or tag == "p") and not self._stack[-1].unread:
-            self._end_block()
-        if depths and (tag in _BLOCKS or tag in _UNREAD or depths[-1] > self._stack[-1].block_depth):
+        """End the innermost such element; a misplaced inline end tag never ends a block."""
+        top, depths = self._stack[-1], self._depths[tag]
+        if not depths:
+            if tag == "p" and not top.unread:
+                self._end_block()
+        elif tag in _BLOCKS or tag in _UNREAD or depths[-1] > top.block_depth:
             if tag in _BLOCKS and not self._stack[depths[-1]].unread:
                 self._end_block()
             self._pop_to(depths[-1])

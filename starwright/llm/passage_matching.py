@@ -98,10 +98,12 @@ def match_passages(
     total, length = len(own.shingles), own.length
     runs, similarities = _similar_runs(own, source, percent)
     sides = (
-        side.sorted_keys(side.window_sums(side.shingles), side.window_words) for side in (own, source)
+        side.sorted_keys(side.window_sums(side.shingles), side.window_words)
+        for side in (own, source)
     )
     partners = _partners(*sides, total, reuse=True)
-    missed = np.flatnonzero((partners != _UNMATCHED) & ~covered(runs[0], runs[1] - length + 1, total))
+    in_runs = covered(runs[0], runs[1] - length + 1, total)
+    missed = np.flatnonzero((partners != _UNMATCHED) & ~in_runs)
     breaks = (np.diff(missed) > 1) | (np.abs(np.diff(partners[missed])) > length)
     verbatim = _runs(missed, partners, breaks)[:4] + np.array([[0], [length - 1]] * 2)
     windows = own.starts(own.window_words)

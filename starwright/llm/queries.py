@@ -60,7 +60,7 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, source: str) -> DataFrame:
-    """Each document without the passages that it repeats from earlier ones, and where those were."""
+    """Each document without the passages that it repeats from earlier ones, and their places."""
     cut = repeated_passages.remove_repeated_passages(read_table(spark, source, "documents"))
     return cut.select(
         "doc_id",
@@ -83,7 +83,8 @@ def quality_sample(spark: SparkSession, source: str) -> DataFrame:
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of each page, without its site's template."""
     extracted = site_style_tree.extract_main_text(read_table(spark, source, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    length = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", length.alias("n_chars"))
 
 
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
@@ -115,7 +116,9 @@ def archive_round_trip(spark: SparkSession, source: str) -> DataFrame:
         )
         listing = tasks.stored(listing)
     responses = listing.where("record_type = 'response'")
-    originals = responses.selectExpr("record_id as original", "page_id as refers_to", "payload_bytes")
+    originals = responses.selectExpr(
+        "record_id as original", "page_id as refers_to", "payload_bytes"
+    )
     revisits = listing.where("record_type = 'revisit'").drop("payload_bytes")
     resolved = skew_join(revisits, originals.distinct(), ["original"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True).select(

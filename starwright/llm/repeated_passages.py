@@ -2,7 +2,7 @@
 
 1. Under each of a few hash functions, a text's passages are grouped into compact windows.
 2. Windows whose min-hash occurs once are dropped. Each other window is paired with the earliest of
-   its min-hash alone, so a passage in a billion documents makes a billion pairs and not their square.
+   its min-hash alone, so a passage in a billion documents makes only a billion pairs.
 3. An interval join along each document finds the passages whose windows, under enough of the hash
    functions, lead to the same place of the same source. Both excerpts are cut out and verified.
 4. The earliest window may share only part of a passage, and so hide its true source. Passages that
@@ -79,7 +79,8 @@ class PassageRule:
         length = self.min_words - self.shingle_words + 1
         for batch in batches:
             words = Words(batch["text"])
-            shingles, ends = words.grams(self.shingle_words), words.first[1:] - self.shingle_words + 1
+            shingles = words.grams(self.shingle_words)
+            ends = words.first[1:] - self.shingle_words + 1
             for function, seed in enumerate(seeds(self.hash_functions)):
                 hashes = mix(shingles ^ seed)
                 values, firsts, lasts = compact_windows(hashes, words.first[:-1], ends, length)
@@ -118,8 +119,9 @@ class PassageRule:
             )
 
             pair = pc.list_parent_indices(batch["contested"]).to_numpy()
+            shift = own.words.offsets[pair] - base[pair]
             firsts, lasts = (
-                np.searchsorted(own.words.starts, at.to_numpy() - base[pair] + own.words.offsets[pair])
+                np.searchsorted(own.words.starts, at.to_numpy() + shift)
                 for at in batch["contested"].flatten().flatten()
             )
             remaining = unmatched[covered(firsts, lasts, len(own.shingles))[unmatched]]
@@ -272,7 +274,9 @@ def _cut(text: bytes, marks: list[dict]) -> tuple:
     for mark in marks:
         by_source[mark["source_id"]].append((mark["start"], mark["end"]))
     originals = by_source.pop(None, [])
-    copies = sorted((*span, id_) for id_, found in by_source.items() for span in spans.merged(found))
+    copies = sorted(
+        (*span, id_) for id_, found in by_source.items() for span in spans.merged(found)
+    )
     removed = [(start, end) for start, end, _ in copies]
     points = spans.in_code_points(text, removed)
 

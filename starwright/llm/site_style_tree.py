@@ -31,7 +31,9 @@ _UNSEEN_PAGES = 2
 _NODE = pa.struct({"key": pa.int64(), "parent": pa.int32(), "role": pa.int8()})
 # A node's style if `chars` is 0, or else one of its blocks of text.
 _FEATURE = pa.struct({name: pa.int64() for name in ("key", "value", "chars", "link_chars")})
-_OUTLINE = pa.struct({"layout": pa.int64(), "nodes": pa.list_(_NODE), "features": pa.list_(_FEATURE)})
+_OUTLINE = pa.struct(
+    {"layout": pa.int64(), "nodes": pa.list_(_NODE), "features": pa.list_(_FEATURE)}
+)
 _BLOCK = pa.struct({"node": pa.int32(), "text": pa.string()})
 _CONTENT = pa.struct({"layout": pa.int64(), "blocks": pa.list_(_BLOCK)})
 
@@ -78,9 +80,9 @@ def outline_pages(pages: DataFrame) -> DataFrame:
 def style_tree(outlines: DataFrame) -> DataFrame:
     """One row for each node `key` of each site, with its importances from 0 to 1.
 
-    For a node on m pages, `style_importance` is the entropy, to base m, of its sequences of children.
-    A block of text on n of them has entropy log n to that base, and `content_importance` is 1 less
-    the mean of that over the node's characters.
+    For a node on m pages, `style_importance` is the entropy, to base m, of its sequences of
+    children. A block of text on n of them has entropy log n to that base, and `content_importance`
+    is 1 less the mean of that over the node's characters.
     """
     features = outlines.select(F.inline("features")).groupBy("key", "value")
     counted = features.agg(

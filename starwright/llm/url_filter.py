@@ -34,7 +34,7 @@ def _look_up(names: tuple[str, ...], digests: pa.Array, strings: pa.Array) -> pa
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """Rules stored in `folder`: as a digest array, and as a table for lists too long to hand out."""
+    """Rules stored in `folder`: as a digest array, and as a table to join in its place."""
 
     spark: SparkSession
     folder: str
@@ -99,13 +99,13 @@ class RuleIndex:
     def judge(
         self, pages: DataFrame, unlisted: str = "allow", max_mapped_bytes: int = 8 << 30
     ) -> DataFrame:
-        """Every row with the `host` and `path` of its `url`, the `rule` that decides, and `verdict`.
+        """Every row with the `host` and `path` of its `url`, the deciding `rule`, and `verdict`.
 
-        A rule fits its host and all subdomains, if the path starts with the rule's. The longest rule
-        wins, and of two as long, that with the longer host. Where none fits, `rule` is null and the
-        verdict is `unlisted`; so it is for a null or empty url, or one without `://`, whose host and
-        path are empty. URLs may have any length, repeated rows get the same answer, and columns of
-        the four names are replaced.
+        A rule fits its host and all subdomains, if the path starts with the rule's. The longest
+        rule wins, and of two as long, that with the longer host. Where none fits, `rule` is null
+        and the verdict is `unlisted`; so it is for a null or empty url, or one without `://`, whose
+        host and path are empty. URLs may have any length, repeated rows get the same answer, and
+        columns of the four names are replaced.
 
         An array of up to `max_mapped_bytes` is copied to each executor's disk. A larger one stays
         where it is, and the same answers come from a join.

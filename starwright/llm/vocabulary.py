@@ -55,7 +55,9 @@ def _class_table() -> np.ndarray:
     everything = np.arange(len(table), dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     ranks = {bytes([byte]): byte for byte in range(256)}
     for kind, pattern in _CLASSES.items():
-        sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        sieve = tiktoken.Encoding(
+            "sieve", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
         table[_code_points(bytes(sieve.encode_ordinary(everything)).decode())] = kind
     return table
 

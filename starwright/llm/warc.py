@@ -25,7 +25,8 @@ _HTTP_RESPONSE = "application/http; msgtype=response"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # The digits of Spark's base conversion, and those of RFC 4648's base32.
-_RADIX_32, _BASE_32 = (string.digits + string.ascii_uppercase)[:32], string.ascii_uppercase + "234567"
+_RADIX_32 = (string.digits + string.ascii_uppercase)[:32]
+_BASE_32 = string.ascii_uppercase + "234567"
 
 _RECORDS = pa.schema(
     {"file": pa.string(), "offset": pa.int64(), "headers": pa.binary(), "payload": pa.binary()}
@@ -63,7 +64,8 @@ def response_records(pages: DataFrame, crawled_at: str = UNKNOWN_DATE) -> DataFr
     """(`page_id`, `headers`, `payload`): a response record for each page, its `html` in UTF-8.
 
     Null `html` is an empty payload, a null `url` is `about:blank`, and line breaks in a URL are
-    percent-encoded. A record's id is derived from its page, so repeated rows give identical records.
+    percent-encoded. A record's id is derived from its page, so repeated rows give identical
+    records.
     """
     url = F.coalesce("url", F.lit("about:blank"))
     for character in _CRLF:
@@ -112,7 +114,7 @@ def revisit_headers(headers: Column, original: Column, digest: Column) -> Column
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Write `records` to a new folder of `.warc.gz` files, one per task, each compressed as a whole.
+    """Write `records` to a new folder of `.warc.gz` files, each compressed as a whole.
 
     Spark's text writer passes bytes through as they are, and commits a file only if its task ends.
     """
@@ -171,6 +173,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     One task streams each file, so memory is bounded by the largest record. Records are cut by their
     declared lengths, whatever a payload holds. A damaged or truncated file fails the job.
     """
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    lines = spark.read.text(
+        folder, lineSep="\n", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
     pieces = lines.selectExpr("_metadata.file_path as file", "cast(value as binary) as line")
     return tasks.map_batches(pieces, _parse, _RECORDS)

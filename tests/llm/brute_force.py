@@ -91,7 +91,10 @@ def base_measures(text: str | None) -> tuple:
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     counts = Counter(windows(words, 5))
     repeats = {
-        at + step for at, each in enumerate(windows(words, 5)) if counts[each] > 1 for step in range(5)
+        at + step
+        for at, each in enumerate(windows(words, 5))
+        if counts[each] > 1
+        for step in range(5)
     }
     return (
         len(words),
@@ -105,8 +108,11 @@ def base_measures(text: str | None) -> tuple:
 
 def shaped_secrets(text: str | None) -> list[tuple]:
     """(kind, start, end) of the secrets of known shapes."""
-    assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    shapes = [("assign", assigned, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    names = "password|passwd|secret|token|api_?key"
+    assigned = rf"""(?ai)({names})["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    shapes = [
+        ("assign", assigned, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
+    ]
     found = [
         (kind, *match.span(group))
         for kind, pattern, group, least in shapes
