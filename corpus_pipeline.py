@@ -2,13 +2,11 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the source folder,
 which also holds `labels` and `benchmark`. All but the last return the columns they were given, with
-extra columns untouched whatever their names. An empty table passes through every stage, and texts of
-any length are processed whole.
+extra columns untouched whatever their names. An empty table passes through every stage, and texts
+of any length are processed whole.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm import bpe, decontamination, importance, near_duplicates, secret_scan, tasks
@@ -21,10 +19,6 @@ def _boxed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
-def _filtered(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
-    return mark(_boxed(docs)).where(keep).select("row.*")
-
-
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resampling towards the well-labelled ones draws.
 
@@ -32,7 +26,7 @@ def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     document is labelled good. Repeated rows stay or go together.
     """
     model = importance.fit_to_labels(docs, read_table(spark, sf_dir, "labels"))
-    return _filtered(docs, lambda rows: importance.resample(rows, model), F.col("kept"))
+    return importance.resample(_boxed(docs), model).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +43,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts stay, and repeated rows stay or go together.
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
-    return _filtered(
-        docs, lambda rows: decontamination.mark_contamination(rows, benchmark), ~F.col("contaminated")
-    )
+    marked = decontamination.mark_contamination(_boxed(docs), benchmark)
+    return marked.where("not contaminated").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +55,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     text = F.col("redacted_text")
     redacted = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
-        redacted = redacted.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+        length = F.length(text).cast(docs.schema["n_chars"].dataType)
+        redacted = redacted.withField("n_chars", length)
     row = F.when(F.size("secrets") > 0, redacted).otherwise(F.col("row"))
     return secret_scan.scan_secrets(_boxed(docs)).select(row.alias("row")).select("row.*")
 
