@@ -68,6 +68,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Numbers and classes that describe one page, as in "post-1234 tag-sport", and not its template.
+_SERIAL_IN_CLASS, _SERIAL_IN_ID = re.compile("[0-9]{3,}"), re.compile("[-_][0-9]+|[0-9]{2,}")
 _STATE_CLASS = re.compile("(?:has|no|is|tag|category)[-_]|(?:.*[-_])?with(?:out)?[-_]")
 _PAGE_HEADER = re.compile("(?:(?:site|page|top|main)[-_]?)?header", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -78,7 +80,8 @@ _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 def _describe(tag: str, attributes: str) -> tuple[str, Role, bool]:
     """An element's label in the site's tree, its role, and whether it heads a page or article."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = [*values.get("class", "").split(), *values.get("id", "").split()]
+    classes = _SERIAL_IN_CLASS.sub("", values.get("class", ""))
+    names = sorted(f"{classes} {_SERIAL_IN_ID.sub('', values.get('id', ''))}".split())
     telling = " ".join(name for name in names if not _STATE_CLASS.match(name))
     words = map(str.lower, _NAME_WORD.findall(telling))
     aria = values.get("role", "").lower()
@@ -96,8 +99,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role, bool]:
         role = Role.STYLED_PROSE if values.get("class") else Role.PROSE
     else:
         role = Role.BOX
-    label = f"{tag}.{re.sub('[0-9]+', '', names[0])}" if names else tag
-    return label, role, is_header and not hidden
+    return f"{tag} {telling}".strip(), role, is_header and not hidden
 
 
 @dataclass(slots=True)

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from starwright.llm.words import GOLDEN, Words, borders, mix, ranges
+from starwright.llm.words import GOLDEN, Words, mix, ranges
 
 _UNMATCHED = -1
 

@@ -61,7 +61,8 @@ def test_text_unlike_its_language_is_dropped(spark, references):
     }
     rows = apply_quality_rules(corpus(spark, cases), references).collect()
     assert {(row.lang, row.text): row.kept for row in rows} == cases
-    assert sum(row.word_distance is None for row in rows) == 3
+    for row in rows:
+        assert (row.word_distance is None) == (row.lang in (None, "xx") or row.n_words == 20)
 
 
 def test_the_distance_is_the_root_of_the_divergence_in_bits(spark):
