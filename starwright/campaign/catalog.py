@@ -1,5 +1,6 @@
 """The campaign tables and views of a source folder, by name."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,15 @@ from starwright.operators.frames import computed_once, row_counts
 from starwright.runtime.parallel import for_each
 from starwright.sources.catalog import Catalog, stored_or_derived
 
+# The names under which the two marts are published.
+CALLS_VIEW, SEGMENTS_VIEW = "vw_analisis_campanas", "vw_kpis_clientes"
+
 
 class Campaign(Catalog):
     """The lineage of the campaign warehouse, from staging to its two views."""
 
     subject = "campaign"
+    lineage = (CONTACTS.staging_table, *star.KEYS)
 
     @stored_or_derived
     def stg_contacts(self) -> DataFrame:
@@ -22,19 +27,21 @@ class Campaign(Catalog):
 
     @stored_or_derived
     def clean_contacts(self) -> DataFrame:
-        return cleaning.clean_contacts(self.stg_contacts)
+        return cleaning.clean_contacts(self.stg_contacts, collated=self.settings.collated)
 
     @cached_property
     def contacts(self) -> DataFrame:
         """Clean calls for queries that don't show ids: `call_order` stands in for the id."""
         if "clean_contacts" in self.warehouse:
             return self.clean_contacts.withColumnRenamed("contacto_id", "call_order")
-        return cleaning.unnumbered_contacts(self.stg_contacts)
+        return cleaning.unnumbered_contacts(self.stg_contacts, self.settings.collated)
 
     def dimension(self, name: str) -> DataFrame:
-        """One combination dimension. Copies add no combination, so they needn't be removed."""
+        """One combination dimension. Exact copies add none, so they needn't be removed."""
         if name in self.warehouse:
             return self.warehouse.read(name)
+        if self.settings.collated:
+            return star.dimension(name, collated=True).build(self.contacts)
         return star.DIMENSIONS[name].build(cleaning.typed_contacts(self.stg_contacts))
 
     @stored_or_derived
@@ -46,36 +53,52 @@ class Campaign(Catalog):
         """All three combination dimensions, by table name."""
         if "fact_contacts" in self.warehouse:
             return {name: self.warehouse.read(name) for name in star.DIMENSIONS}
-        contacts = self.clean_contacts
+        contacts, collated = self.clean_contacts, self.settings.collated
         return for_each(
-            self.spark, star.DIMENSIONS, lambda name: star.DIMENSIONS[name].build(contacts)
+            self.spark, star.DIMENSIONS, lambda name: star.dimension(name, collated).build(contacts)
         )
 
     @stored_or_derived
     def fact_contacts(self) -> DataFrame:
-        return star.fact_contacts(self.clean_contacts, self.dimensions)
+        return star.fact_contacts(self.clean_contacts, self.dimensions, self.settings.collated)
 
     @cached_property
     def vw_campaign_analysis(self) -> DataFrame:
-        if "fact_contacts" not in self.warehouse:
-            return marts.analysis_from_contacts(self.clean_contacts)
-        dimensions = {
-            name: self.keyed(name, rows, star.DIMENSIONS[name].key)
-            for name, rows in self.dimensions.items()
-        }
-        return marts.analysis_from_star(self.fact_contacts, dimensions)
+        if (stored := self._stored_mart(star.DIMENSIONS)) is not None:
+            return stored
+        return marts.analysis_from_contacts(self.clean_contacts)
 
-    @cached_property
-    def calls(self) -> DataFrame:
-        """The call-level mart for queries that don't show ids: `call_order` stands in."""
+    def _stored_mart(self, dimensions: Collection[str]) -> DataFrame | None:
+        if CALLS_VIEW in self.warehouse:
+            return self.warehouse.read(CALLS_VIEW)
         if "fact_contacts" in self.warehouse:
-            return self.vw_campaign_analysis.withColumnRenamed("contacto_id", "call_order")
+            joined = {name: self.warehouse.read(name) for name in dimensions}
+            return marts.analysis_from_star(self.fact_contacts, joined)
+        return None
+
+    def calls_with(self, *columns: str) -> DataFrame:
+        """The call-level mart with no more dimensions than it takes to have `columns`.
+
+        It is for queries that don't show ids: `call_order` stands in.
+        """
+        wanted = {name.lower() for name in columns}
+        needed = [name for name in star.DIMENSIONS if wanted & star.dimension_columns(name)]
+        if (stored := self._stored_mart(needed)) is not None:
+            return stored.withColumnRenamed("contacto_id", "call_order")
         parsed = computed_once(self.contacts, ["edad", *star.INDICATORS])
-        return marts.analysis_from_contacts(parsed, "call_order")
+        unneeded = set().union(*map(star.dimension_columns, star.DIMENSIONS.keys() - needed))
+        return marts.analysis_from_contacts(parsed, "call_order").drop(*unneeded)
+
+    @cached_property
+    def calls(self) -> DataFrame:
+        """As `calls_with`, with every dimension."""
+        return self.calls_with(*(each.attributes[0] for each in star.DIMENSIONS.values()))
 
     @cached_property
     def vw_profile_kpis(self) -> DataFrame:
-        return marts.profile_kpis(self.calls)
+        if SEGMENTS_VIEW in self.warehouse:
+            return self.warehouse.read(SEGMENTS_VIEW)
+        return marts.profile_kpis(self.calls_with(*marts.SEGMENT))
 
     def star_sizes(self) -> DataFrame:
         """One row with the sizes of the four dimensions, the fact and the clean table."""
@@ -91,8 +114,8 @@ class Campaign(Catalog):
         )
 
     def publish_views(self) -> dict[str, DataFrame]:
-        """Make both marts available to the session's SQL, the second on top of the first."""
-        self.vw_campaign_analysis.createOrReplaceTempView("vw_analisis_campanas")
-        segments = marts.profile_kpis(self.spark.table("vw_analisis_campanas"))
-        segments.createOrReplaceTempView("vw_kpis_clientes")
-        return {"vw_analisis_campanas": self.vw_campaign_analysis, "vw_kpis_clientes": segments}
+        """Make both marts available to the session's SQL under their stable names."""
+        views = {CALLS_VIEW: self.vw_campaign_analysis, SEGMENTS_VIEW: self.vw_profile_kpis}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return views

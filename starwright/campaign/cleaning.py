@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.campaign.feeds import CONTACTS
 from starwright.functions.recoding import flag, relabel, split_sentinel
-from starwright.functions.text import as_code
+from starwright.functions.text import as_code, collation_key
 from starwright.operators.dedup import LOADED_AT, distinct_records
 from starwright.operators.ranking import number_rows
 
@@ -67,12 +67,23 @@ def typed_contacts(records: DataFrame, *leading: Column) -> DataFrame:
     return records.select(*leading, *(rule.alias(name) for name, rule in contact_rules().items()))
 
 
-def clean_contacts(staged: DataFrame, after: int = 0) -> DataFrame:
+def clean_contacts(staged: DataFrame, after: int = 0, collated: bool = False) -> DataFrame:
     """One typed row per distinct call, numbered on from `after` by load time and then text."""
-    ordered = distinct_records(staged).orderBy(*CALL_ORDER)
+    ordered = distinct_records(staged, collated).orderBy(*CALL_ORDER)
     return number_rows(typed_contacts(ordered), "contacto_id", after)
 
 
-def unnumbered_contacts(staged: DataFrame) -> DataFrame:
+def unnumbered_contacts(staged: DataFrame, collated: bool = False) -> DataFrame:
     """Clean calls without the sort that numbers them; `call_order` sorts as the id would."""
-    return typed_contacts(distinct_records(staged), F.struct(*CALL_ORDER).alias("call_order"))
+    records = distinct_records(staged, collated)
+    return typed_contacts(records, F.struct(*CALL_ORDER).alias("call_order"))
+
+
+def call_identity(collated: bool = False) -> Column:
+    """A text that two staged rows share exactly if they are copies of one call.
+
+    It is a digest after two indicators that move with time, so calls of one week sort together.
+    """
+    texts = {name: collation_key(name) if collated else F.col(name) for name in CONTACTS.columns}
+    era = (F.left(texts[name], F.lit(7)) for name in ("nr_employed", "euribor3m"))
+    return F.concat_ws("|", *era, F.sha2(F.to_json(F.array(*texts.values())), 256))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starwright.campaign.marts import SEGMENT, conversion_totals
 from starwright.functions.arithmetic import fraction, rounded_mean
-from starwright.operators.ranking import equal_tiles
+from starwright.operators.ranking import equal_tiles, tile_totals
 
 EURIBOR, CONFIDENCE = "tasa_euribor_3m", "indice_confianza_consumidor"
 ATTEMPTS = "campana_actual_contactos"
@@ -36,9 +36,9 @@ def conversion_by_tile(calls: DataFrame, indicator: str, label: str, tiles: int
     Equal values can straddle groups; `call_order` then decides. `label` names the columns.
     """
     tile = f"cuartil_{label}"
-    tiled = equal_tiles(calls, indicator, "call_order", tile, tiles, [indicator, "es_conversion"])
+    totals = tile_totals(calls, indicator, "call_order", tile, tiles, "es_conversion")
     extremes = F.min(indicator).alias(f"{label}_min"), F.max(indicator).alias(f"{label}_max")
-    return tiled.groupBy(tile).agg(*extremes, *conversion_totals()).orderBy(tile)
+    return totals.groupBy(tile).agg(*extremes, *conversion_totals(F.sum("rows"))).orderBy(tile)
 
 
 def euribor_quartiles(calls: DataFrame) -> DataFrame:

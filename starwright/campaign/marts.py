@@ -20,17 +20,16 @@ SEGMENT = ("trabajo", "nivel_educativo", "grupo_etario", "estado_civil")
 
 
 def _labelled(calls: DataFrame, identity: str) -> DataFrame:
-    """The mart's columns, from calls that have all dimension attributes and `fecha_id`."""
+    """The mart's columns, from calls that have `fecha_id` and the attributes of any dimensions."""
     months = star.month_attributes(F.col("fecha_id"))
     outcome = F.when(F.col("es_conversion") == 1, CONVERSION).otherwise(NO_CONVERSION)
+    labels = "edad", "grupo_etario", *star.PROFILE_ATTRIBUTES[1:], *star.CAMPAIGN_ATTRIBUTES
+    available = set(calls.columns).__contains__
     return calls.select(
         identity,
-        "edad",
-        "grupo_etario",
-        *star.PROFILE_ATTRIBUTES[1:],
-        *star.CAMPAIGN_ATTRIBUTES,
+        *filter(available, labels),
         *(value.alias(name) for name, value in months.items()),
-        *star.INDICATORS,
+        *filter(available, star.INDICATORS),
         *star.MEASURES,
         outcome.alias("es_campana_exitosa"),
         DURATION_BANDS.label(F.col("duracion_segundos")).alias("categoria_duracion_llamada"),
@@ -38,9 +37,9 @@ def _labelled(calls: DataFrame, identity: str) -> DataFrame:
 
 
 def analysis_from_star(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """The call-level mart, by looking up each key of a stored fact."""
-    for name, dimension in star.DIMENSIONS.items():
-        fact = skew_join(fact, dimensions[name], [dimension.key], "left")
+    """The call-level mart, by looking a stored fact's keys up in those `dimensions` it is given."""
+    for name, rows in dimensions.items():
+        fact = skew_join(fact, rows, [star.DIMENSIONS[name].key], "left")
     return _labelled(fact, "contacto_id")
 
 
@@ -51,9 +50,9 @@ def analysis_from_contacts(contacts: DataFrame, identity: str = "contacto_id") -
     return _labelled(calls.withColumns(derived | star.derived_measures()), identity)
 
 
-def conversion_totals() -> list[Column]:
-    """Aggregates over calls: their number, their conversions, and the exact rate in percent."""
-    calls, conversions = F.count("*"), F.sum("es_conversion")
+def conversion_totals(calls: Column | None = None) -> list[Column]:
+    """Aggregates: the number of `calls` (by default, rows), conversions, and the exact rate."""
+    calls, conversions = F.count("*") if calls is None else calls, F.sum("es_conversion")
     return [
         calls.alias("total_contactos"),
         conversions.alias("total_conversiones"),

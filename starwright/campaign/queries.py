@@ -1,13 +1,15 @@
 """Read-only campaign queries over a source folder, which holds staged calls or a warehouse."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.campaign import conversion_models, estimates, kpis, reports
 from starwright.campaign.catalog import Campaign
-from starwright.campaign.measures import CAMPAIGN_MEASURES, PREVIOUS_OUTCOME, measures_cube
-from starwright.operators.measures import Selection, Slicers, matches
+from starwright.campaign.marts import SEGMENT
+from starwright.campaign.measures import CAMPAIGN_MEASURES, PREVIOUS_OUTCOME, SLICERS, measures_cube
+from starwright.campaign.star import INDICATORS, PROFILE_ATTRIBUTES
+from starwright.operators.measures import Selection, Slicers, matches, selected_columns
 
 # The dashboard's saved selections; the last shows what cards read when nothing matches.
 SAVED_SELECTIONS = {
@@ -21,8 +23,38 @@ SAVED_SELECTIONS = {
 }
 
 
-def _calls(spark: SparkSession, source: str, slicers: Slicers | None = None) -> DataFrame:
-    return Campaign(spark, source).calls.where(matches(slicers or {}))
+def _calls(
+    spark: SparkSession, source: str, *columns: str, slicers: Slicers | None = None
+) -> DataFrame:
+    """The sliced mart, with the dimensions that hold `columns`."""
+    slicers = slicers or {}
+    return Campaign(spark, source).calls_with(*columns, *slicers).where(matches(slicers))
+
+
+def _measures(
+    spark: SparkSession,
+    source: str,
+    names: Sequence[str],
+    by: Sequence[str],
+    slicers: Slicers | None,
+) -> DataFrame:
+    calls = _calls(spark, source, PREVIOUS_OUTCOME, *by, *(slicers or {}))
+    return CAMPAIGN_MEASURES.evaluate(calls, names, by, slicers)
+
+
+def _over_calls(kpi: Callable[..., DataFrame], *columns: str) -> Callable[[Campaign], DataFrame]:
+    return lambda campaign: kpi(campaign.calls_with(*columns))
+
+
+# The KPIs of a catalog, under the names of their exports.
+KPIS = {
+    "overall_conversion": _over_calls(kpis.overall_conversion),
+    "conversion_by_channel": _over_calls(kpis.conversion_by_channel, "tipo_contacto"),
+    "euribor_quartiles": _over_calls(kpis.euribor_quartiles, kpis.EURIBOR),
+    "confidence_quartiles": _over_calls(kpis.confidence_quartiles, kpis.CONFIDENCE),
+    "top_profiles": lambda campaign: kpis.top_profiles(campaign.vw_profile_kpis),
+    "duration_by_outcome": _over_calls(kpis.duration_by_outcome),
+}
 
 
 def dim_client_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -57,52 +89,52 @@ def vw_profile_kpis(spark: SparkSession, source: str) -> DataFrame:
 
 def kpi_conversion_global(spark: SparkSession, source: str) -> DataFrame:
     """The campaign's overall conversion rate."""
-    return kpis.overall_conversion(_calls(spark, source))
+    return KPIS["overall_conversion"](Campaign(spark, source))
 
 
 def kpi_conversion_by_channel(spark: SparkSession, source: str) -> DataFrame:
     """Conversion per contact channel, best first."""
-    return kpis.conversion_by_channel(_calls(spark, source))
+    return KPIS["conversion_by_channel"](Campaign(spark, source))
 
 
 def kpi_conversion_by_previous_outcome(spark: SparkSession, source: str) -> DataFrame:
     """Conversion by how the client's previous campaign ended."""
-    return kpis.conversion_by(_calls(spark, source), PREVIOUS_OUTCOME)
+    return kpis.conversion_by(_calls(spark, source, PREVIOUS_OUTCOME), PREVIOUS_OUTCOME)
 
 
 def kpi_conversion_by_weekday(spark: SparkSession, source: str) -> DataFrame:
     """Conversion by the weekday of the call."""
-    return kpis.conversion_by(_calls(spark, source), "dia_semana")
+    return kpis.conversion_by(_calls(spark, source, "dia_semana"), "dia_semana")
 
 
 def kpi_euribor_quartiles(spark: SparkSession, source: str) -> DataFrame:
     """Conversion in four equal groups of calls, from low interest rates to high."""
-    return kpis.euribor_quartiles(_calls(spark, source))
+    return KPIS["euribor_quartiles"](Campaign(spark, source))
 
 
 def kpi_confidence_quartiles(spark: SparkSession, source: str) -> DataFrame:
     """Conversion in four equal groups of calls, from low consumer confidence to high."""
-    return kpis.confidence_quartiles(_calls(spark, source))
+    return KPIS["confidence_quartiles"](Campaign(spark, source))
 
 
 def kpi_top_profiles(spark: SparkSession, source: str) -> DataFrame:
     """The five best-converting client segments that have at least 30 calls."""
-    return kpis.top_profiles(Campaign(spark, source).vw_profile_kpis)
+    return KPIS["top_profiles"](Campaign(spark, source))
 
 
 def kpi_duration_by_outcome(spark: SparkSession, source: str) -> DataFrame:
     """How long calls last that convert, and calls that don't."""
-    return kpis.duration_by_outcome(_calls(spark, source))
+    return KPIS["duration_by_outcome"](Campaign(spark, source))
 
 
 def top_profiles_by_euribor_quartile(spark: SparkSession, source: str) -> DataFrame:
     """The best-converting segments at each level of interest rates, with their lift."""
-    return kpis.top_profiles_by_euribor_quartile(_calls(spark, source))
+    return kpis.top_profiles_by_euribor_quartile(_calls(spark, source, kpis.EURIBOR, *SEGMENT))
 
 
 def conversion_by_attempt_limit(spark: SparkSession, source: str) -> DataFrame:
     """Whether calling again pays: conversions won and effort spent within each limit."""
-    return kpis.conversion_by_attempt_limit(_calls(spark, source))
+    return kpis.conversion_by_attempt_limit(_calls(spark, source, "tipo_contacto"))
 
 
 def measure_contacts(
@@ -112,7 +144,7 @@ def measure_contacts(
     slicers: Slicers | None = None,
 ) -> DataFrame:
     """Calls under any grouping and slicers; by default per quarter and channel."""
-    return CAMPAIGN_MEASURES.evaluate(_calls(spark, source), ["total_contactos"], by, slicers)
+    return _measures(spark, source, ["total_contactos"], by, slicers)
 
 
 def measure_conversions(
@@ -122,7 +154,7 @@ def measure_conversions(
     slicers: Slicers | None = None,
 ) -> DataFrame:
     """Conversions under any grouping and slicers; by default per age band and marital status."""
-    return CAMPAIGN_MEASURES.evaluate(_calls(spark, source), ["total_conversiones"], by, slicers)
+    return _measures(spark, source, ["total_conversiones"], by, slicers)
 
 
 def measure_conversion_ratio(
@@ -132,7 +164,7 @@ def measure_conversion_ratio(
     slicers: Slicers | None = None,
 ) -> DataFrame:
     """Conversions per call under any grouping and slicers; by default by contact history."""
-    return CAMPAIGN_MEASURES.evaluate(_calls(spark, source), ["conversion_ratio"], by, slicers)
+    return _measures(spark, source, ["conversion_ratio"], by, slicers)
 
 
 def measure_mean_duration(
@@ -142,7 +174,7 @@ def measure_mean_duration(
     slicers: Slicers | None = None,
 ) -> DataFrame:
     """Mean call minutes under any grouping and slicers; by default per job."""
-    return CAMPAIGN_MEASURES.evaluate(_calls(spark, source), ["mean_minutes"], by, slicers)
+    return _measures(spark, source, ["mean_minutes"], by, slicers)
 
 
 def measure_prior_success_ratio(
@@ -152,7 +184,7 @@ def measure_prior_success_ratio(
     slicers: Slicers | None = None,
 ) -> DataFrame:
     """Conversion after an earlier success, under any grouping and slicers; by default per month."""
-    return CAMPAIGN_MEASURES.evaluate(_calls(spark, source), ["prior_success_ratio"], by, slicers)
+    return _measures(spark, source, ["prior_success_ratio"], by, slicers)
 
 
 def slice_campaign(
@@ -162,48 +194,50 @@ def slice_campaign(
     measures: Sequence[str] | None = None,
 ) -> DataFrame:
     """The campaign measures for several choices of slicers and grouping, in one pass."""
-    calls = _calls(spark, source)
-    return CAMPAIGN_MEASURES.evaluate_selections(calls, selections or SAVED_SELECTIONS, measures)
+    selections = selections or SAVED_SELECTIONS
+    calls = _calls(spark, source, PREVIOUS_OUTCOME, *selected_columns(selections))
+    return CAMPAIGN_MEASURES.evaluate_selections(calls, selections, measures)
 
 
 def campaign_measures_cube(spark: SparkSession, source: str) -> DataFrame:
     """The campaign measures, precomputed for every single-value setting of the four slicers."""
-    return measures_cube(_calls(spark, source))
+    return measures_cube(_calls(spark, source, *SLICERS))
 
 
 def report_campaign_cards(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """The overview cards: calls, conversions, rate, mean length and rate after a success."""
-    return CAMPAIGN_MEASURES.evaluate(_calls(spark, source), slicers=slicers)
+    return _measures(spark, source, (), (), slicers)
 
 
 def report_monthly_conversion(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """Calls and conversion per month, in calendar order."""
-    return reports.monthly_conversion(_calls(spark, source, slicers))
+    return reports.monthly_conversion(_calls(spark, source, slicers=slicers))
 
 
 def report_macro_trend(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """Monthly conversion against the interest rate and consumer confidence."""
-    return reports.macro_trend(_calls(spark, source, slicers))
+    return reports.macro_trend(_calls(spark, source, *INDICATORS, slicers=slicers))
 
 
 def report_conversion_by_job_education(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """Conversion per job and, separately, per level of education."""
-    return reports.conversion_by_each(_calls(spark, source, slicers), "trabajo", "nivel_educativo")
+    labels = "trabajo", "nivel_educativo"
+    return reports.conversion_by_each(_calls(spark, source, *labels, slicers=slicers), *labels)
 
 
 def report_effort_scatter(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """Conversion per number of attempts and band of call length."""
-    calls = _calls(spark, source, slicers)
+    calls = _calls(spark, source, slicers=slicers)
     return reports.conversion_ratio_by(calls, kpis.ATTEMPTS, reports.DURATION_BAND)
 
 
@@ -211,14 +245,14 @@ def report_effort_matrix(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """Conversion with attempts as rows and bands of call length as columns."""
-    return reports.effort_matrix(_calls(spark, source, slicers))
+    return reports.effort_matrix(_calls(spark, source, slicers=slicers))
 
 
 def report_weekday_channel(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """Conversion per weekday and channel."""
-    calls = _calls(spark, source, slicers)
+    calls = _calls(spark, source, "dia_semana", "tipo_contacto", slicers=slicers)
     return reports.conversion_ratio_by(calls, "dia_semana", "tipo_contacto")
 
 
@@ -226,7 +260,7 @@ def report_loan_heatmap(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """Conversion by mortgage and personal loan."""
-    return reports.loan_heatmap(_calls(spark, source, slicers))
+    return reports.loan_heatmap(_calls(spark, source, *PROFILE_ATTRIBUTES, slicers=slicers))
 
 
 def report_profile_table(spark: SparkSession, source: str) -> DataFrame:
@@ -236,9 +270,9 @@ def report_profile_table(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_indicator_quartiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimated quartile cut points of the five indicators, with conversion up to each."""
-    return estimates.indicator_quartiles(_calls(spark, source))
+    return estimates.indicator_quartiles(_calls(spark, source, *INDICATORS))
 
 
 def conversion_driver_weights(spark: SparkSession, source: str) -> DataFrame:
     """How much call length, effort, history, age and the economy each weigh on conversion."""
-    return conversion_models.factor_weights(_calls(spark, source))
+    return conversion_models.factor_weights(_calls(spark, source, *conversion_models.FACTORS))

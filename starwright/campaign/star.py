@@ -1,6 +1,7 @@
 """The campaign star: a fact at call grain, three combination dimensions and the months."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,6 +82,17 @@ KEYS = {
 }
 
 
+def dimension(name: str, collated: bool = False) -> CombinationDimension:
+    """One of `DIMENSIONS`, comparing texts as a build's settings ask."""
+    return replace(DIMENSIONS[name], collated=collated)
+
+
+def dimension_columns(name: str) -> set[str]:
+    """The columns that the call-level mart takes from one of `DIMENSIONS`."""
+    attributes = set(DIMENSIONS[name].attributes)
+    return attributes | {"grupo_etario"} if "edad" in attributes else attributes
+
+
 def call_month() -> Column:
     """The month number of a clean call, or null if its month code is unknown."""
     return month_number(as_code("mes"))
@@ -126,10 +138,12 @@ def dim_month(spark: SparkSession) -> DataFrame:
     return months.withColumns({"mes": month_name(month, MONTH_CODES), **month_attributes(month)})
 
 
-def fact_contacts(contacts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def fact_contacts(
+    contacts: DataFrame, dimensions: Mapping[str, DataFrame], collated: bool = False
+) -> DataFrame:
     """Each call as four keys and its measures; one with a `loss_reason` gives no row."""
     calls = contacts.withColumns({"fecha_id": call_month(), **derived_measures()})
     calls = calls.where(F.col("fecha_id").isNotNull())
-    for name, dimension in DIMENSIONS.items():
-        calls = dimension.look_up(calls, dimensions[name])
+    for name in DIMENSIONS:
+        calls = dimension(name, collated).look_up(calls, dimensions[name])
     return calls.select("contacto_id", *KEYS["fact_contacts"].foreign, *MEASURES)

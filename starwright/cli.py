@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from starwright.plans import (
     campaign_append,
     campaign_build,
     models,
+    publishing,
     recovery,
     sales_build,
     sales_merge,
@@ -28,6 +30,7 @@ from starwright.runtime.parallel import for_each
 from starwright.runtime.session import build_session
 from starwright.sales import queries as sales_queries
 from starwright.sales.catalog import Sales
+from starwright.settings import FACT_PERIODS, Settings
 from starwright.streaming import campaign as campaign_streams
 from starwright.streaming import sales as sales_streams
 from starwright.streaming import staging as staging_streams
@@ -59,8 +62,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     subject = SUBJECTS[args.subject]
-    layers = recovery.LAYERS[subject](args.source, args.already_staged)
-    _print(run_layers(subject.open_warehouse(spark, args.target), layers, args.resume))
+    chosen = {each.name: getattr(args, each.name) for each in fields(Settings)}
+    chosen = {name: value for name, value in chosen.items() if value is not None}
+    warehouse = subject.open_warehouse(spark, args.target)
+    settings = replace(warehouse.settings, **chosen) if chosen else None
+    layers = recovery.LAYERS[subject](args.source, args.already_staged, settings)
+    _print(run_layers(warehouse, layers, args.resume))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,13 +79,12 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     subject = SUBJECTS[args.subject]
     *_, marts = recovery.LAYERS[subject](args.target)
-    with subject.open_warehouse(spark, args.target).transaction(marts.name) as work:
-        _print(marts.build(work))
+    _print(publishing.export(subject.open_warehouse(spark, args.target), marts))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = SUBJECTS[args.subject].open_warehouse(spark, args.target)
-    merged = [name for name, table in warehouse.tables.items() if table.change_sets]
+    merged = args.table or [name for name, table in warehouse.tables.items() if table.change_sets]
     with warehouse.transaction("compact") as work:
         for_each(spark, merged, work.compact)
     _print({"compacted": merged})
@@ -91,6 +97,11 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
         status[name] = {
             "stopped_in": stopped_layer(warehouse),
             "tables": sorted(warehouse.tables),
+            "uncompacted_writes": {
+                name: writes
+                for name, table in sorted(warehouse.tables.items())
+                if (writes := len(table.change_sets) + len(table.appends))
+            },
             "outputs": {output: warehouse.output(output) for output in sorted(warehouse.outputs)},
             "unused_folders": warehouse.unused_folders(),
             **warehouse.notes,
@@ -104,9 +115,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"no job is named {args.name}; 'starwright list' shows them all")
     slicers = {}
     for column, _, value in (slicer.partition("=") for slicer in args.slicer):
-        slicers.setdefault(column, []).append(value)
+        slicers.setdefault(column, []).append(None if value == r"\N" else value)
     pace = Pace(args.every) if args.every else None
     offered = {"target": args.target, "by": args.by, "slicers": slicers, "pace": pace}
+    offered["table"] = args.table
     options = {name: value for name, value in offered.items() if value}
     if unusable := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unusable))}")
@@ -147,9 +159,19 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, "rebuild a warehouse", subject, source, target)
     build.add_argument("--already-staged", action="store_true", help="start from staging tables")
     build.add_argument("--resume", action="store_true", help="keep the last run's finished layers")
+    build.add_argument(
+        "--void-statuses", nargs="+", type=str.lower, help="order statuses that void a sale"
+    )
+    build.add_argument(
+        "--collated",
+        action=argparse.BooleanOptionalAction,
+        help="tell records apart without regard to case, accents or trailing spaces",
+    )
+    build.add_argument("--fact-period", choices=FACT_PERIODS, help="partitions of the sales fact")
     command("merge", _merge, "add new files to a warehouse", subject, source, target)
     command("export", _export, "export a warehouse's views and KPIs afresh", subject, target)
-    command("compact", _compact, "fold merged changes in, for faster reads", subject, target)
+    compact = command("compact", _compact, "fold changes in, for faster reads", subject, target)
+    compact.add_argument("--table", action="append", help="default: all that have been merged into")
     command("status", _status, "show what is stored and where a build stopped", target)
     command("sql", _sql, "run SQL over the four views", source, result).add_argument("statement")
     command("list", None, "list the queries and jobs that 'run' accepts")
@@ -157,7 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name")
     run.add_argument("--target", help="where a job stores its tables; a scratch folder if omitted")
     run.add_argument("--by", action="append", metavar="COLUMN", help="group a measure")
-    run.add_argument("--slicer", action="append", default=[], metavar="COLUMN=VALUE")
+    run.add_argument(
+        "--slicer", action="append", default=[], metavar="COLUMN=VALUE", help=r"\N selects nulls"
+    )
+    run.add_argument("--table", help="the staging table to preview")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '5 minutes'")
     return parser
 

@@ -4,6 +4,8 @@ A change set has a `change` column ('insert', 'update' or 'delete') followed by
 columns, which hold the new row, or the old one for a delete.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,13 @@ def previous_rows(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(CHANGE) != INSERT).select(f"{PREVIOUS}.*")
 
 
+def visible_changes(changes: DataFrame, hidden: Sequence[str]) -> DataFrame:
+    """A change set without old rows, `hidden` columns or updates of those columns alone."""
+    shown = changes.drop(CHANGE, PREVIOUS, *hidden).columns
+    same = F.struct(*shown) == F.struct(*(F.col(PREVIOUS)[name].alias(name) for name in shown))
+    return changes.where((F.col(CHANGE) != UPDATE) | ~same).select(CHANGE, *shown)
+
+
 def touched_values(changes: DataFrame, column: str) -> DataFrame:
     """The distinct values of `column` in changed rows, before or after the change."""
     return changes.select(

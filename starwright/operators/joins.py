@@ -6,11 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 2^28 bits: about 3 in 100 other rows get through at 30 million keys, and a third at 100 million.
-_FILTER_WORDS = 2**22
-
-_HASH = "_key_hash"
-
 
 def skew_join(
     left: DataFrame,
@@ -34,23 +29,3 @@ def skew_join(
     on = [F.hash(*keys) == F.hash(*renamed.values())]
     on += [equals(F.col(key), F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
-
-
-def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows that match a row of `keys`, and perhaps others: the input for an exact join.
-
-    A batch of keys is often too large to broadcast, yet tiny beside the table that it is looked up
-    in, and joining the two would shuffle that whole table. Here each key sets three bits in one
-    word of a Bloom filter, and the table is filtered as it is scanned. Only words with a bit set
-    are broadcast: never more than there are keys, and never more than the filter's fixed size.
-    """
-    hashed = F.xxhash64(*keys.columns)
-    word = F.expr(f"({_HASH} >> 18) & {_FILTER_WORDS - 1}")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(({_HASH} >> {at}) & 63))" for at in (0, 6, 12)))
-    words = (
-        keys.select(hashed.alias(_HASH))
-        .groupBy(word.alias("_word"))
-        .agg(F.bit_or(bits).alias("_bits"))
-    )
-    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.withColumn(_HASH, hashed).join(F.broadcast(words), all_set, "left_semi").drop(_HASH)

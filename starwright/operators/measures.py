@@ -16,11 +16,17 @@ _SELECTED = "_selected"
 
 
 def matches(slicers: Slicers) -> Column:
-    """Whether a row has exactly one of the listed values in every sliced column."""
+    """Whether a row has exactly one of the listed values in every sliced column.
+
+    `None` among the values selects nulls.
+    """
     for column, values in slicers.items():
         if isinstance(values, str):
             raise TypeError(f"slicer {column} needs a list of values, not the text {values!r}")
-    conditions = (F.col(column).isin(*values) for column, values in slicers.items())
+    conditions = (
+        F.col(column).isin(*values) | (F.col(column).isNull() & F.lit(None in values))
+        for column, values in slicers.items()
+    )
     return reduce(operator.and_, conditions, F.lit(True))
 
 
@@ -32,6 +38,11 @@ class Selection:
     by: str | None = None
 
 
+def selected_columns(selections: Mapping[str, Selection]) -> list[str]:
+    """The columns that any of `selections` slices or groups by."""
+    return [name for each in selections.values() for name in (*each.slicers, each.by) if name]
+
+
 @dataclass(frozen=True)
 class MeasureSet:
     """The measures of one mart.

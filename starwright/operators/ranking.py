@@ -48,6 +48,15 @@ def number_rows(ordered: DataFrame, name: str, after: int = 0) -> DataFrame:
     return placed.select((F.col(_POSITION) + (after + 1)).alias(name), *ordered.columns)
 
 
+def _tile_at(position: Column, total: Column, tiles: int) -> Column:
+    """The tile of a zero-based position among `total` rows; the first tiles take the remainder."""
+    if tiles < 1:
+        raise ValueError(f"tiles must be at least 1, not {tiles}")
+    size, larger_tiles = F.call_function("div", total.cast("long"), F.lit(tiles)), total % tiles
+    ends = {tile: tile * size + F.least(F.lit(tile), larger_tiles) for tile in range(1, tiles + 1)}
+    return F.coalesce(*(F.when(position < end, tile) for tile, end in ends.items()))
+
+
 def equal_tiles(
     rows: DataFrame, value: str, tie_break: str, name: str, tiles: int, keep: Sequence[str]
 ) -> DataFrame:
@@ -56,14 +65,44 @@ def equal_tiles(
     Rows with a null value take no part and get a null tile. The tie-break is part of the sort
     key, so a value that most rows share is spread over many tasks.
     """
-    if tiles < 1:
-        raise ValueError(f"tiles must be at least 1, not {tiles}")
     ordered = rows.orderBy(F.asc_nulls_last(value), tie_break)
     placed, total = _with_positions(ordered.select(*dict.fromkeys([value, *keep])), F.col(value))
-    size, larger_tiles = divmod(total, tiles)
-    ends = {tile: tile * size + min(tile, larger_tiles) for tile in range(1, tiles + 1)}
-    candidates = [F.when(F.col(_POSITION) < end, tile) for tile, end in ends.items()]
-    return placed.select(*keep, F.coalesce(*candidates).alias(name))
+    return placed.select(*keep, _tile_at(F.col(_POSITION), F.lit(total), tiles).alias(name))
+
+
+def tile_totals(
+    rows: DataFrame, value: str, tie_break: str, name: str, tiles: int, amount: str
+) -> DataFrame:
+    """The number of `rows` and the sum of `amount`, per tile of `equal_tiles` and `value`.
+
+    For a `value` whose type allows few distinct values, which one window puts in order. Their
+    totals place the borders, and only the rows of a value that straddles one are sorted.
+    """
+    sums = F.count("*").alias("rows"), F.sum(amount).alias(amount)
+    in_order = Window.orderBy(F.asc_nulls_last(value))
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {
+        _POSITION: F.sum("rows").over(in_order) - F.col("rows"),
+        "_total": F.sum(F.when(F.col(value).isNotNull(), F.col("rows"))).over(everything),
+    }
+    totals = scratch.materialize(rows.groupBy(value).agg(*sums).withColumns(places))
+    first, last = (
+        _tile_at(F.col(_POSITION) + offset, F.col("_total"), tiles)
+        for offset in (0, F.col("rows") - 1)
+    )
+    whole = totals.where(first.eqNullSafe(last)).select(first.alias(name), value, "rows", amount)
+    straddling = totals.where(first != last).collect()
+    if not straddling:
+        return whole
+
+    tied = rows.where(F.col(value).isin([each[value] for each in straddling]))
+    placed, _ = _with_positions(tied.orderBy(value, tie_break).select(value, amount), F.lit(1))
+    shifts, tied_before = [], 0
+    for each in sorted(straddling):
+        shifts.append(F.when(F.col(value) == each[value], each[_POSITION] - tied_before))
+        tied_before += each["rows"]
+    tile = _tile_at(F.col(_POSITION) + F.coalesce(*shifts), F.lit(straddling[0]["_total"]), tiles)
+    return whole.union(placed.groupBy(tile, value).agg(*sums))
 
 
 def top_dense_ranks(

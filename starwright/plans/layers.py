@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from starwright.operators.constraints import KeyCheck, Keys, enforce_keys
+from starwright.operators.key_sets import KeySet
 from starwright.runtime.parallel import for_each
 from starwright.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -19,10 +20,14 @@ Report = dict[str, Any]
 
 @dataclass(frozen=True)
 class Layer:
-    """A step that writes tables from those of earlier layers, and reports a few figures."""
+    """A step that writes tables from those of earlier layers, and reports a few figures.
+
+    `scope` says which tables it makes, and from what, where its name doesn't.
+    """
 
     name: str
     build: Callable[[Transaction], Report]
+    scope: str = ""
 
 
 class LayerStopped(RuntimeError):
@@ -38,15 +43,17 @@ def run_layers(
 ) -> dict[str, Report]:
     """Build `layers` in order, and return each one's report.
 
-    With `resume`, the layers that the previous run finished are left untouched.
+    With `resume`, the layers that the previous run finished are left untouched, up to the first
+    that it ran with another scope: over other tables, from another source or with other settings.
     """
-    names = [layer.name for layer in layers]
-    finished = warehouse.notes.get("finished", {}) if resume else {}
-    finished = {name: finished[name] for name in takewhile(finished.__contains__, names)}
+    plan = {layer.name: layer.scope for layer in layers}
+    done, planned = (warehouse.notes.get(n, {}) if resume else {} for n in ("finished", "planned"))
+    kept = takewhile(lambda name: name in done and planned[name] == plan[name], plan)
+    finished = {name: done[name] for name in kept}
     if resume and (stopped := stopped_layer(warehouse)):
         log.info("%s: resuming at the %s layer", warehouse.root, stopped)
     with warehouse.transaction("start") as work:
-        work.notes.update(run=work.notes.get("run", 0) + 1, planned=names, finished=finished)
+        work.notes.update(run=work.notes.get("run", 0) + 1, planned=plan, finished=finished)
     for layer in layers[len(finished) :]:
         try:
             with warehouse.transaction(layer.name) as work:
@@ -82,15 +89,15 @@ def check_written_rows(
 ) -> None:
     """Enforce keys on the stored rows that share a key with rows just appended or merged.
 
-    All others were checked when they were written, so a large table is scanned but not shuffled.
+    All others were checked when they were written, so only the ranges of those keys are read.
     """
 
     def check(table: str) -> KeyCheck:
         rows, primary = written[table], keys[table].primary
         parents = {
-            column: work.look_up(parent, rows.select(column).distinct())
+            column: KeySet(rows.select(column)).matching(work.read(parent))
             for column, parent in keys[table].foreign_in(work)
         }
-        return KeyCheck(work.look_up(table, rows.select(primary)), primary, parents)
+        return KeyCheck(KeySet(rows.select(primary)).matching(work.read(table)), primary, parents)
 
     enforce_keys(for_each(work.spark, written, check))

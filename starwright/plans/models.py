@@ -50,6 +50,6 @@ def approx_distinct_orders_rollup(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Store a summary per category and month; estimate distinct orders and customers from them."""
-    summaries = estimates.category_month_summaries(Sales(spark, source).vw_sales_analysis)
+    summaries = estimates.category_month_summaries(Sales(spark, source).lines("category"))
     with Sales.open_warehouse(spark, target).transaction("summaries") as work:
         return estimates.distinct_rollup(work.replace("category_month_summaries", summaries))

@@ -4,6 +4,7 @@ Each job replaces its tables in `target`; without one it makes a trial run in a
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,50 +12,46 @@ from starwright.operators.frames import row_counts
 from starwright.plans import publishing, staging
 from starwright.plans.layers import Layer, Report, check_tables, run_layers
 from starwright.runtime.parallel import for_each, together
-from starwright.sales import cleaning, kpis, star
+from starwright.sales import cleaning, star
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
+from starwright.sales.queries import KPIS
+from starwright.settings import Settings
 from starwright.sources.feeds import Feed
-from starwright.sources.warehouse import Transaction, Warehouse
+from starwright.sources.warehouse import Layout, Transaction, Warehouse
 
 FEEDS = (ORDERS, ORDER_ITEMS)
 CLEAN_TABLES = {ORDERS: "clean_orders", ORDER_ITEMS: "clean_order_items"}
 STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "fact_sales")
 
-# From this size on the fact is stored by day, so that a filter on any part of the date skips files.
-# Below it, a file per day would cost more to open than to read.
-LINES_WORTH_PARTITIONING = 500_000_000
-
-# How each table is made, and from which stored tables.
-_RECIPES = {
-    "clean_orders": (cleaning.clean_orders, ["stg_orders"]),
-    "clean_order_items": (cleaning.clean_order_items, ["stg_order_items"]),
-    "dim_customers": (star.dim_customers, ["clean_orders"]),
-    "dim_products": (star.dim_products, ["clean_order_items", "clean_orders"]),
-    "dim_date": (star.dim_date, ["clean_orders"]),
-    "fact_sales": (star.fact_sales, ["clean_order_items", "clean_orders"]),
-}
-
-KPIS = {
-    "revenue_totals": lambda sales: kpis.revenue_totals(sales.fact_sales),
-    "average_order_value": lambda sales: kpis.average_order_value(sales.fact_sales),
-    "sales_volume": lambda sales: kpis.sales_volume(sales.fact_sales),
-    "cancellation_rate": lambda sales: kpis.cancellation_rate(sales.fact_sales),
-    "top_products": lambda sales: kpis.top_products(sales.fact_sales, sales.dim_products),
-    "monthly_growth": lambda sales: kpis.monthly_growth(sales.fact_sales),
-}
 
+def _store(work: Transaction, name: str) -> None:
+    """Each table is sorted by its key, which lets a merge skip all but the ranges it touches."""
+    settings, layout = work.settings, Layout(sort_by=star.KEYS[name].primary)
+    if name == "fact_sales":
+        inputs = ["clean_order_items", "clean_orders"]
+        rows = star.stored_fact(*map(work.read, inputs), settings.fact_period)
+        hidden = ("product_name", "category", star.PERIOD)
+        layout = replace(layout, partition_by=star.PERIOD, hidden=hidden)
+    elif name == "dim_date":
+        inputs, rows = ["clean_orders"], star.dim_date(work.read("clean_orders"))
+    elif dimension := star.STORED_DIMENSIONS.get(name):
+        inputs = [dimension.source]
+        rows = dimension.winners(work.read(dimension.source, hidden=True))
+        layout = replace(layout, hidden=dimension.recency)
+    else:
+        (feed,) = (feed for feed, table in CLEAN_TABLES.items() if table == name)
+        latest = cleaning.winning_copies(work.read(feed.staging_table), feed, settings.collated)
+        inputs, rows = [feed.staging_table], cleaning.USABLE_ROWS[feed](latest)
+        work.settle(feed.staging_table)
+    work.replace(name, rows, inputs, layout)
 
-def store_tables(work: Transaction, tables: Sequence[str]) -> None:
-    """Replace tables that don't depend on each other, all at once."""
-
-    def store(name: str) -> None:
-        derive, inputs = _RECIPES[name]
-        by_day = name == "fact_sales" and work.read(inputs[0]).count() >= LINES_WORTH_PARTITIONING
-        rows = derive(*map(work.read, inputs))
-        work.replace(name, rows, built_from=inputs, partition_by="order_date" if by_day else None)
 
-    for_each(work.spark, tables, store)
+def store_tables(work: Transaction, tables: Sequence[str]) -> None:
+    """Replace tables of one layer, all at once. Products wait for the fact, to share its join."""
+    for_each(work.spark, set(tables) - {"dim_products"}, lambda name: _store(work, name))
+    if "dim_products" in tables:
+        _store(work, "dim_products")
 
 
 def clean_layer(feeds: Sequence[Feed] = FEEDS) -> Layer:
@@ -74,7 +71,7 @@ def clean_layer(feeds: Sequence[Feed] = FEEDS) -> Layer:
         )
         return counts | sizes
 
-    return Layer("clean", build)
+    return Layer("clean", build, ", ".join(tables))
 
 
 def star_layer(tables: Sequence[str] = STAR_TABLES) -> Layer:
@@ -84,13 +81,18 @@ def star_layer(tables: Sequence[str] = STAR_TABLES) -> Layer:
         store_tables(work, tables)
         return check_tables(work, star.KEYS, tables)
 
-    return Layer("star", build)
+    return Layer("star", build, ", ".join(tables))
+
+
+MART_LAYER = publishing.mart_layer(Sales, KPIS)
 
 
-def layers(source: str, already_staged: bool = False) -> list[Layer]:
+def layers(
+    source: str, already_staged: bool = False, settings: Settings | None = None
+) -> list[Layer]:
     """The four layers of a full build, from the files or else the staging tables in `source`."""
-    first = staging.from_tables if already_staged else staging.from_files
-    return [first(source, FEEDS), clean_layer(), star_layer(), publishing.mart_layer(Sales, KPIS)]
+    first = staging.first_layer(source, FEEDS, already_staged, settings)
+    return [first, clean_layer(), star_layer(), MART_LAYER]
 
 
 def build_from_staged(
@@ -138,20 +140,29 @@ def sales_star_build(spark: SparkSession, source: str, target: str | None = None
 
 
 def sales_marts_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build from staged rows, export views and KPIs, and return the exports' control totals."""
+    """Export the views and KPIs of the stored star, and return the exports' control totals.
+
+    No stored table changes. Those that `target` lacks are first built from the rows staged in
+    `source`.
+    """
     warehouse = Sales.open_warehouse(spark, target)
-    run_layers(warehouse, layers(source, already_staged=True))
+    build_missing(warehouse, source, FEEDS, STAR_TABLES)
+    publishing.export(warehouse, MART_LAYER)
     amounts = {"vw_sales_analysis": "net_revenue", "vw_customer_kpis": "lifetime_value"}
     return publishing.export_totals(Sales.stored_in(warehouse), amounts)
 
 
 def sales_warehouse_rebuild(
-    spark: SparkSession, source: str, target: str | None = None, resume: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    resume: bool = False,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Rebuild everything from received files, and return the customer mart as it was exported.
 
     With `resume`, a stopped build goes on from the layer in which it stopped.
     """
     warehouse = Sales.open_warehouse(spark, target)
-    run_layers(warehouse, layers(source), resume)
+    run_layers(warehouse, layers(source, settings=settings), resume)
     return publishing.exported_views(Sales.stored_in(warehouse))["vw_customer_kpis"]

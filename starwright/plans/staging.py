@@ -1,6 +1,8 @@
 """The staging layer: received files as all-text tables, stamped with their load time."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,16 +17,59 @@ from starwright.runtime import files
 from starwright.runtime.parallel import for_each
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
+from starwright.settings import Settings
 from starwright.sources import delimited
 from starwright.sources.feeds import Feed
 from starwright.sources.warehouse import Transaction, Warehouse
 
 
+class StagingConflict(RuntimeError):
+    """Two jobs would stage the same files in one table."""
+
+
+def _batch_sources(feed: Feed) -> str:
+    """The note that lists the sources whose files batch jobs have put in the feed's staging."""
+    return f"files loaded into {feed.staging_table}"
+
+
+def append_received(work: Transaction, feed: Feed, rows: DataFrame, source: str | None) -> None:
+    """Stage rows that this step also cleans, and note that they came from the files in `source`."""
+    staged = work.append(feed.staging_table, rows)
+    if source and not staged.isEmpty():
+        sources = {*work.notes.get(_batch_sources(feed), []), files.absolute(work.spark, source)}
+        work.notes[_batch_sources(feed)] = sorted(sources)
+
+
+def append_streamed(work: Transaction, feed: Feed, rows: DataFrame, source: str) -> None:
+    """Stage rows for the next build, merge or append to clean; refuse if that would double any."""
+    if files.absolute(work.spark, source) in work.notes.get(_batch_sources(feed), []):
+        raise StagingConflict(
+            f"a batch job has already staged files of {source} in {feed.staging_table} of "
+            f"{work.root}; give the stream a folder or a target of its own"
+        )
+    work.append(feed.staging_table, rows, pending=True)
+
+
+def first_layer(
+    source: str, feeds: Sequence[Feed], already_staged: bool, settings: Settings | None
+) -> Layer:
+    """The staging layer of a full build, which also notes `settings`; None keeps the last ones."""
+    layer = (from_tables if already_staged else from_files)(source, feeds)
+    if settings is None:
+        return layer
+
+    def build(work: Transaction) -> Report:
+        work.notes["settings"] = asdict(settings)
+        return layer.build(work)
+
+    return Layer(layer.name, build, f"{layer.scope} with {json.dumps(asdict(settings))}")
+
+
 def from_files(source: str, feeds: Sequence[Feed], loaded_at: datetime | None = None) -> Layer:
     """A layer that replaces each feed's staging table with the files received in `source`.
 
     Rows are stamped with `loaded_at` if it is given, else with the time their file came in. Lines
-    are counted by outcome while they are written, so the files are read once.
+    are counted by outcome while they are written, and files with hidden names are reported.
     """
 
     def stage(work: Transaction, feed: Feed) -> Report:
@@ -32,13 +77,16 @@ def from_files(source: str, feeds: Sequence[Feed], loaded_at: datetime | None =
         lines = delimited.classify_lines(delimited.received_lines(work.spark, source, feed), feed)
         lines = lines.observe(counts, *delimited.line_counts())
         work.replace(feed.staging_table, delimited.staged_rows(lines, feed, loaded_at))
-        return {name: counts.get[name] for name in ("staged_rows", "rejected_lines")}
+        work.notes[_batch_sources(feed)] = [files.absolute(work.spark, source)]
+        report = {name: counts.get[name] for name in ("staged_rows", "rejected_lines")}
+        unread = delimited.unread_files(work.spark, source, feed)
+        return report | {"unread_files": unread} if unread else report
 
     def build(work: Transaction) -> Report:
         reports = for_each(work.spark, feeds, lambda feed: stage(work, feed))
         return {feed.staging_table: report for feed, report in reports.items()}
 
-    return Layer("staging", build)
+    return Layer("staging", build, f"{_names(feeds)} from the files in {source}")
 
 
 def from_tables(source: str, feeds: Sequence[Feed]) -> Layer:
@@ -54,9 +102,14 @@ def from_tables(source: str, feeds: Sequence[Feed]) -> Layer:
             linked = feeds
         for feed in linked:
             work.link(feed.staging_table, feed.staged_path(source), feed.schema)
+            work.notes.pop(_batch_sources(feed), None)
         return {feed.staging_table: {"linked": feed.staged_path(source)} for feed in linked}
 
-    return Layer("staging", build)
+    return Layer("staging", build, f"{_names(feeds)} from the tables in {source}")
+
+
+def _names(feeds: Sequence[Feed]) -> str:
+    return ", ".join(feed.staging_table for feed in feeds)
 
 
 def _load(warehouse: Warehouse, source: str, feed: Feed, loaded_at: datetime | None) -> DataFrame:

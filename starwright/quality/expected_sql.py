@@ -17,7 +17,8 @@ LOAD_COUNTS = _all_of(
     for table in ("stg_orders", "stg_order_items", "stg_contacts")
 )
 REJECTED_LINES = _all_of(
-    f"""SELECT '{feed.name}' AS feed, file_id, received_at, text AS line_text
+    f"""SELECT '{feed.name}' AS feed, file_id, NULL::VARCHAR AS file_name, line_no,
+        received_at, text AS line_text
     FROM ({classified_lines(feed)}) WHERE outcome = 'rejected'"""
     for feed in (ORDERS, ORDER_ITEMS, CONTACTS)
 )

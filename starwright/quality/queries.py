@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starwright.campaign import star as campaign_star
 from starwright.campaign.catalog import Campaign
 from starwright.campaign.feeds import CONTACTS
+from starwright.campaign.measures import PREVIOUS_OUTCOME
 from starwright.operators.constraints import foreign_key_report
 from starwright.operators.dedup import collated_records
 from starwright.operators.frames import stack, stack_named
@@ -37,18 +38,27 @@ def qa_load_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def qa_rejected_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Every received line that loading rejects for its quoting, to send back to the supplier."""
+    """Every received line that loading rejects for its quoting, to send back to the supplier.
+
+    Archived lines have no `file_name`, and lines beyond a loose file's first split no `line_no`.
+    """
     lines = {
         feed.name: delimited.classify_lines(delimited.received_lines(spark, source, feed), feed)
         for feed in (ORDERS, ORDER_ITEMS, CONTACTS)
     }
     rejected = stack_named("feed", lines).where(F.col("outcome") == delimited.REJECTED)
-    return rejected.select("feed", "file_id", "received_at", "line_text")
+    return rejected.select("feed", "file_id", "file_name", "line_no", "received_at", "line_text")
 
 
-def qa_preview(spark: SparkSession, source: str, rows: int = 10) -> DataFrame:
-    """The first staged calls in a repeatable order, for a look at a load."""
-    return staging.preview(Campaign(spark, source).stg_contacts, rows)
+def qa_preview(
+    spark: SparkSession, source: str, rows: int = 10, table: str = CONTACTS.staging_table
+) -> DataFrame:
+    """The first rows of a staging table in a repeatable order, for a look at a load."""
+    subjects = {ORDERS: Sales, ORDER_ITEMS: Sales, CONTACTS: Campaign}
+    by_table = {feed.staging_table: subject for feed, subject in subjects.items()}
+    if table not in by_table:
+        raise ValueError(f"no staging table is named {table}; choose from {[*by_table]}")
+    return staging.preview(getattr(by_table[table](spark, source), table), rows)
 
 
 def qa_stage_reconciliation(spark: SparkSession, source: str) -> DataFrame:
@@ -166,10 +176,10 @@ def qa_kpis_against_dashboard(spark: SparkSession, source: str) -> DataFrame:
     fact = sales.fact_sales
     if "fact_sales" not in sales.warehouse:
         fact = scratch.materialize(fact)
-    lines = sales.analysis_of(fact)
+    lines, calls = sales.analysis_of(fact), Campaign(spark, source).calls_with(PREVIOUS_OUTCOME)
     return stack(
         [
             marts.sales_kpis_against_cards(fact, lines),
-            marts.campaign_kpis_against_cards(Campaign(spark, source).calls),
+            marts.campaign_kpis_against_cards(calls),
         ]
     )

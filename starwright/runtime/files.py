@@ -1,5 +1,6 @@
 """Small-file access through Hadoop, so that any location Spark can write to will do."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,27 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches just `path`."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
+def hidden_in(spark: SparkSession, folder: str) -> list[str]:
+    """What Spark's readers pass over below `folder`, because its name starts with `_` or `.`.
+
+    Empty files, such as markers, and checksum files hold no records and aren't listed.
+    """
+    found, level = [], as_pattern(folder)
+    file_system, _ = _locate(spark, folder)
+    while file_system.globStatus(_locate(spark, join(level, "*"))[1]):
+        for entry in file_system.globStatus(_locate(spark, join(level, "[_.]*"))[1]):
+            path = entry.getPath().toString()
+            if not path.endswith(".crc") and (entry.isDirectory() or entry.getLen()):
+                found.append(path)
+        level = join(level, "*")
+    return found
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The full URI of `path`, which means the same from any working directory."""
     file_system, location = _locate(spark, path)
@@ -47,9 +69,10 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder another name; fail if that name is taken."""
+    """Give a file or folder another path; fail if that path is taken."""
     file_system, location = _locate(spark, path)
     _, new_location = _locate(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
     if file_system.exists(new_location) or not file_system.rename(location, new_location):
         raise FileExistsError(new_path)
 

@@ -1,6 +1,6 @@
 """The sales tables and views of a source folder, by name."""
 
-from functools import cached_property
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -9,11 +9,16 @@ from starwright.sales import cleaning, marts, star
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 from starwright.sources.catalog import Catalog, stored_or_derived
 
+# The clean orders that a stream keeps. `clean_orders` itself has to change in step with the tables
+# that are built from it.
+CURRENT_ORDERS = "current_orders"
+
 
 class Sales(Catalog):
     """The lineage of the sales warehouse, from staging to its two views."""
 
     subject = "sales"
+    lineage = (ORDERS.staging_table, ORDER_ITEMS.staging_table, CURRENT_ORDERS, *star.KEYS)
 
     @stored_or_derived
     def stg_orders(self) -> DataFrame:
@@ -25,11 +30,17 @@ class Sales(Catalog):
 
     @stored_or_derived
     def clean_orders(self) -> DataFrame:
-        return cleaning.clean_orders(self.stg_orders)
+        if CURRENT_ORDERS in self.warehouse and ORDERS.staging_table not in self.warehouse:
+            return self.current_orders
+        return cleaning.clean_orders(self.stg_orders, self.settings.collated)
+
+    @stored_or_derived
+    def current_orders(self) -> DataFrame:
+        return self.clean_orders
 
     @stored_or_derived
     def clean_order_items(self) -> DataFrame:
-        return cleaning.clean_order_items(self.stg_order_items)
+        return cleaning.clean_order_items(self.stg_order_items, self.settings.collated)
 
     @stored_or_derived
     def dim_customers(self) -> DataFrame:
@@ -47,19 +58,38 @@ class Sales(Catalog):
     def fact_sales(self) -> DataFrame:
         return star.fact_sales(self.clean_order_items, self.clean_orders)
 
-    @cached_property
-    def vw_sales_analysis(self) -> DataFrame:
-        return self.analysis_of(self.fact_sales)
+    def orders_with_lines(self) -> DataFrame:
+        """At least one row of each order in the fact, with its `order_id` and `status`."""
+        if "fact_sales" in self.warehouse:
+            return self.fact_sales
+        ordered = self.clean_order_items.select("order_id").distinct()
+        return self.clean_orders.join(ordered, "order_id", "left_semi")
 
-    def analysis_of(self, fact: DataFrame) -> DataFrame:
-        """The line-level mart over the given rows of the fact."""
-        customers = self.keyed("dim_customers", self.dim_customers, "customer_id")
-        products = self.keyed("dim_products", self.dim_products, "product_id")
-        return marts.sales_analysis(fact, customers, products)
+    @stored_or_derived
+    def vw_sales_analysis(self) -> DataFrame:
+        return self.lines(*marts.SALES_ANALYSIS_COLUMNS)
+
+    def lines(self, *columns: str) -> DataFrame:
+        """The line-level mart, joined to no more dimensions than it takes to have `columns`."""
+        if "vw_sales_analysis" in self.warehouse:
+            return self.vw_sales_analysis
+        if "fact_sales" in self.warehouse:
+            return self.analysis_of(self.warehouse.read("fact_sales", hidden=True), columns)
+        return self.analysis_of(self.fact_sales, columns)
+
+    def analysis_of(self, fact: DataFrame, columns: Collection[str] = ()) -> DataFrame:
+        """As `lines`, over the given rows of the fact."""
+        wanted = {name.lower() for name in columns}
+        return marts.sales_analysis(
+            fact,
+            self.dim_customers if wanted & {*star.CUSTOMER_ATTRIBUTES} else None,
+            self.dim_products if wanted & {"product_name", "category"} else None,
+            self.settings.void_statuses,
+        )
 
-    @cached_property
+    @stored_or_derived
     def vw_customer_kpis(self) -> DataFrame:
-        return marts.customer_kpis(self.dim_customers, self.clean_orders, self.fact_sales)
+        return marts.customer_kpis(self.clean_orders, self.fact_sales, self.settings.void_statuses)
 
     def star_sizes(self) -> DataFrame:
         """One row with the sizes of the three dimensions and the fact."""

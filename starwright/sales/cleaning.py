@@ -10,9 +10,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.text import or_default, sentence_case
+from starwright.functions.text import collation_key, or_default, sentence_case
 from starwright.operators.dedup import latest_copies, require_keys
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
+from starwright.sources.feeds import Feed
 
 # What stands in for a blank segment, status, category and email address.
 NO_SEGMENT = "sin segmento"
@@ -76,11 +77,19 @@ def usable_order_items(latest: DataFrame) -> DataFrame:
 USABLE_ROWS = {ORDERS: usable_orders, ORDER_ITEMS: usable_order_items}
 
 
-def clean_orders(staged: DataFrame) -> DataFrame:
+def winning_copies(staged: DataFrame, feed: Feed, collated: bool = False) -> DataFrame:
+    """The latest copy of each record. If `collated`, ids are folded, so that later joins agree."""
+    if collated:
+        ids = [name for name in feed.columns if name.endswith("_id")]
+        staged = staged.withColumns({name: collation_key(name) for name in ids})
+    return latest_copies(staged, feed.key)
+
+
+def clean_orders(staged: DataFrame, collated: bool = False) -> DataFrame:
     """One row per order, from its latest staged copy."""
-    return usable_orders(latest_copies(staged, ORDERS.key))
+    return usable_orders(winning_copies(staged, ORDERS, collated))
 
 
-def clean_order_items(staged: DataFrame) -> DataFrame:
+def clean_order_items(staged: DataFrame, collated: bool = False) -> DataFrame:
     """One row per line, from its latest staged copy, even if its order hasn't arrived."""
-    return usable_order_items(latest_copies(staged, ORDER_ITEMS.key))
+    return usable_order_items(winning_copies(staged, ORDER_ITEMS, collated))

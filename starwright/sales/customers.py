@@ -1,5 +1,7 @@
 """Who the valuable customers are: quartiles, clusters, cohorts and repeat sign-ups."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from starwright.operators.ranking import equal_tiles
 from starwright.runtime import scratch
 from starwright.sales.cleaning import has_imputed_email
 from starwright.sales.star import is_valid_sale
+from starwright.settings import VOID_STATUSES
 
 FREQUENCY, VALUE = "purchase_frequency_monthly", "lifetime_value"
 
@@ -52,14 +55,16 @@ def value_clusters(customer_kpis: DataFrame, max_iterations: int = 20) -> DataFr
     )
 
 
-def cohort_value(customer_kpis: DataFrame, fact: DataFrame) -> DataFrame:
+def cohort_value(
+    customer_kpis: DataFrame, fact: DataFrame, void_statuses: Collection[str] = VOID_STATUSES
+) -> DataFrame:
     """How buyers and value build up, month by month, after each month's first orders."""
     cohorts = customer_kpis.select(
         "customer_id", month_index("first_order_date").alias("cohort_month")
     )
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_customers"))
     customer_months = (
-        fact.where(is_valid_sale())
+        fact.where(is_valid_sale(void_statuses))
         .groupBy("customer_id", month_index("order_date").alias("month"))
         .agg(F.sum("net_revenue").alias("net_revenue"))
     )

@@ -1,5 +1,6 @@
 """Sales figures from bounded summaries, for where an exact count or sort isn't worth its cost."""
 
+from collections.abc import Collection
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from starwright.functions.arithmetic import money_sum
 from starwright.functions.dates import month_index, month_label
 from starwright.operators import sketches
 from starwright.sales.star import is_valid_sale
+from starwright.settings import VOID_STATUSES
 
 
 def category_month_summaries(lines: DataFrame) -> DataFrame:
@@ -49,8 +51,12 @@ def order_value_percentiles(lines: DataFrame, accuracy: int = 10_000) -> DataFra
     return percentiles.withColumnRenamed("row_count", "total_orders")
 
 
-def leading_products(fact: DataFrame, share: Decimal = Decimal("0.005")) -> DataFrame:
+def leading_products(
+    fact: DataFrame,
+    share: Decimal = Decimal("0.005"),
+    void_statuses: Collection[str] = VOID_STATUSES,
+) -> DataFrame:
     """The products with at least `share` of all valid units, without totalling every product."""
-    sold = fact.where(is_valid_sale() & F.col("product_id").isNotNull())
+    sold = fact.where(is_valid_sale(void_statuses) & F.col("product_id").isNotNull())
     heavy = sketches.heavy_hitters(sold, "product_id", "quantity", share)
     return heavy.toDF("product_id", "approx_units", "total_units")

@@ -9,7 +9,8 @@ from starwright.functions.arithmetic import money_sum, rounded_ratio
 from starwright.functions.dates import date_parts
 from starwright.functions.recoding import flag
 from starwright.operators.joins import skew_join
-from starwright.sales.star import VOID_STATUSES, is_valid_sale
+from starwright.sales.star import ORDER_RECENCY, PERIOD, is_valid_sale
+from starwright.settings import VOID_STATUSES
 
 # The columns of the line-level mart, in the order that dashboards expect.
 SALES_ANALYSIS_COLUMNS = (
@@ -20,42 +21,48 @@ SALES_ANALYSIS_COLUMNS = (
     "quantity", "unit_price", "discount_pct", "gross_revenue", "discount_amount", "net_revenue",
     "status", "is_valid_sale",
 )
+_MONTHLY = ("year", "quarter", "month", "month_name")
 
 
 def sales_analysis(
     fact: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
+    customers: DataFrame | None,
+    products: DataFrame | None,
     void_statuses: Collection[str] = VOID_STATUSES,
 ) -> DataFrame:
     """Each line that has a customer and a product, with their latest details; voided ones too.
 
-    Every non-null key of the fact is in its dimension, so left joins give the same rows as inner
-    ones, and the optimizer can drop a dimension that a report doesn't read. Calendar attributes
-    are cheaper to compute than to look up.
+    Every non-null key of the fact is in its dimension, so leaving a dimension out changes only the
+    columns. Calendar attributes are cheaper to compute than to look up. Those of a whole month
+    follow from the folder of a stored line, so that a slicer on them skips the other folders.
     """
     lines = fact.where("customer_id is not null and product_id is not null")
-    lines = skew_join(lines, products.drop("unit_price"), ["product_id"], "left")
-    lines = skew_join(lines, customers, ["customer_id"], "left")
+    lines = lines.drop("product_name", "category")
+    if products is not None:
+        lines = skew_join(lines, products.drop("unit_price"), ["product_id"], "left")
+    if customers is not None:
+        lines = skew_join(lines, customers, ["customer_id"], "left")
     derived = {**date_parts("order_date"), "is_valid_sale": flag(is_valid_sale(void_statuses))}
-    return lines.withColumns(derived).select(*SALES_ANALYSIS_COLUMNS)
+    if PERIOD in fact.columns:
+        derived |= {name: part for name, part in date_parts(PERIOD).items() if name in _MONTHLY}
+    lines = lines.withColumns(derived)
+    return lines.select(*(name for name in SALES_ANALYSIS_COLUMNS if name in lines.columns))
 
 
 def customer_kpis(
-    customers: DataFrame,
-    orders: DataFrame,
-    fact: DataFrame,
-    void_statuses: Collection[str] = VOID_STATUSES,
+    orders: DataFrame, fact: DataFrame, void_statuses: Collection[str] = VOID_STATUSES
 ) -> DataFrame:
-    """Per customer: activity over all their orders, and value over their valid lines.
+    """Per customer: latest details and activity from their orders, and value from valid lines.
 
-    Orders and lines are reduced to one row per customer before any join, so the joins are one to
-    one however much a single customer buys.
+    Orders and lines are reduced to one row per customer before the join, so it is one to one
+    however much a single customer buys.
     """
+    details = ("first_name", "last_name", "segment", "country")
     activity = (
         orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
+            *(F.max_by(name, F.struct(*ORDER_RECENCY)).alias(name) for name in details),
             F.count("*").alias("total_orders"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
@@ -68,21 +75,10 @@ def customer_kpis(
     )
     lifespan = F.datediff("last_order_date", "first_order_date")
     frequency = rounded_ratio(F.col("total_orders") * 30, lifespan).cast("decimal(22,2)")
-    return (
-        activity.join(customers, "customer_id", "left")
-        .join(spending, "customer_id", "left")
-        .select(
-            "customer_id",
-            "first_name",
-            "last_name",
-            "segment",
-            "country",
-            "total_orders",
-            "first_order_date",
-            "last_order_date",
-            lifespan.alias("customer_lifespan_days"),
-            F.coalesce("spent", F.expr("0.00")).alias("lifetime_value"),
-            rounded_ratio("spent", "sales").alias("avg_order_value"),
-            frequency.alias("purchase_frequency_monthly"),
-        )
+    return activity.join(spending, "customer_id", "left").select(
+        *activity.columns,
+        lifespan.alias("customer_lifespan_days"),
+        F.coalesce("spent", F.expr("0.00")).alias("lifetime_value"),
+        rounded_ratio("spent", "sales").alias("avg_order_value"),
+        frequency.alias("purchase_frequency_monthly"),
     )

@@ -1,13 +1,13 @@
 """Read-only sales queries over a source folder, which holds staging tables or a built warehouse."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.operators.measures import Selection, Slicers, matches
+from starwright.operators.measures import Selection, Slicers, matches, selected_columns
 from starwright.sales import anomalies, customers, estimates, kpis, reports
 from starwright.sales.catalog import Sales
-from starwright.sales.measures import SALES_MEASURES, measures_cube
+from starwright.sales.measures import SALES_MEASURES, SLICERS, measures_cube
 
 # The dashboard's saved selections; the last shows what cards read when nothing matches.
 SAVED_SELECTIONS = {
@@ -24,8 +24,42 @@ SAVED_SELECTIONS = {
 }
 
 
-def _lines(spark: SparkSession, source: str, slicers: Slicers | None = None) -> DataFrame:
-    return Sales(spark, source).vw_sales_analysis.where(matches(slicers or {}))
+def _lines(
+    spark: SparkSession, source: str, *columns: str, slicers: Slicers | None = None
+) -> DataFrame:
+    """The sliced mart, with the dimensions that hold `columns`."""
+    slicers = slicers or {}
+    return Sales(spark, source).lines(*columns, *slicers).where(matches(slicers))
+
+
+def _measure(
+    spark: SparkSession, source: str, name: str, by: Sequence[str], slicers: Slicers | None
+) -> DataFrame:
+    return SALES_MEASURES.evaluate(_lines(spark, source, *by, slicers=slicers), [name], by)
+
+
+def _over_fact(kpi: Callable[..., DataFrame]) -> Callable[[Sales], DataFrame]:
+    return lambda sales: kpi(sales.fact_sales, void_statuses=sales.settings.void_statuses)
+
+
+def _cancellation_rate(sales: Sales) -> DataFrame:
+    return kpis.cancellation_rate(sales.orders_with_lines(), sales.settings.void_statuses)
+
+
+def _top_products(sales: Sales, ranks: int = 5) -> DataFrame:
+    void_statuses = sales.settings.void_statuses
+    return kpis.top_products(sales.fact_sales, sales.dim_products, ranks, void_statuses)
+
+
+# The KPIs of a catalog, under the names of their exports.
+KPIS = {
+    "revenue_totals": _over_fact(kpis.revenue_totals),
+    "average_order_value": _over_fact(kpis.average_order_value),
+    "sales_volume": _over_fact(kpis.sales_volume),
+    "cancellation_rate": _cancellation_rate,
+    "top_products": _top_products,
+    "monthly_growth": _over_fact(kpis.monthly_growth),
+}
 
 
 def dim_customers(spark: SparkSession, source: str) -> DataFrame:
@@ -60,33 +94,32 @@ def vw_customer_kpis(spark: SparkSession, source: str) -> DataFrame:
 
 def kpi_revenue_totals(spark: SparkSession, source: str) -> DataFrame:
     """What discounts and cancellations leave of gross revenue."""
-    return kpis.revenue_totals(Sales(spark, source).fact_sales)
+    return KPIS["revenue_totals"](Sales(spark, source))
 
 
 def kpi_average_order_value(spark: SparkSession, source: str) -> DataFrame:
     """The mean net revenue of a valid order."""
-    return kpis.average_order_value(Sales(spark, source).fact_sales)
+    return KPIS["average_order_value"](Sales(spark, source))
 
 
 def kpi_sales_volume(spark: SparkSession, source: str) -> DataFrame:
     """The orders, units and distinct products of valid sales."""
-    return kpis.sales_volume(Sales(spark, source).fact_sales)
+    return KPIS["sales_volume"](Sales(spark, source))
 
 
 def kpi_cancellation_rate(spark: SparkSession, source: str) -> DataFrame:
     """The percentage of orders that were cancelled or returned."""
-    return kpis.cancellation_rate(Sales(spark, source).fact_sales)
+    return KPIS["cancellation_rate"](Sales(spark, source))
 
 
 def kpi_top_products(spark: SparkSession, source: str, ranks: int = 5) -> DataFrame:
     """The best-selling products by valid units, ties included."""
-    sales = Sales(spark, source)
-    return kpis.top_products(sales.fact_sales, sales.dim_products, ranks)
+    return _top_products(Sales(spark, source), ranks)
 
 
 def kpi_monthly_growth(spark: SparkSession, source: str) -> DataFrame:
     """Valid net revenue per month, with its running total and month-on-month growth."""
-    return kpis.monthly_growth(Sales(spark, source).fact_sales)
+    return KPIS["monthly_growth"](Sales(spark, source))
 
 
 def measure_net_revenue(
@@ -96,7 +129,7 @@ def measure_net_revenue(
     slicers: Slicers | None = None,
 ) -> DataFrame:
     """Net revenue under any grouping and slicers; by default per year and order status."""
-    return reports.revenue_by(_lines(spark, source, slicers), *by)
+    return reports.revenue_by(_lines(spark, source, *by, slicers=slicers), *by)
 
 
 def measure_order_count(
@@ -106,7 +139,7 @@ def measure_order_count(
     slicers: Slicers | None = None,
 ) -> DataFrame:
     """Distinct orders under any grouping and slicers; by default per category they touch."""
-    return SALES_MEASURES.evaluate(_lines(spark, source), ["total_orders"], by, slicers)
+    return _measure(spark, source, "total_orders", by, slicers)
 
 
 def measure_order_value(
@@ -116,7 +149,7 @@ def measure_order_value(
     slicers: Slicers | None = None,
 ) -> DataFrame:
     """Net revenue per order under any grouping and slicers; by default per country and year."""
-    return SALES_MEASURES.evaluate(_lines(spark, source), ["avg_order_value"], by, slicers)
+    return _measure(spark, source, "avg_order_value", by, slicers)
 
 
 def measure_cancellation_ratio(
@@ -126,7 +159,7 @@ def measure_cancellation_ratio(
     slicers: Slicers | None = None,
 ) -> DataFrame:
     """The share of voided orders under any grouping and slicers; by default per discount."""
-    return SALES_MEASURES.evaluate(_lines(spark, source), ["cancellation_ratio"], by, slicers)
+    return _measure(spark, source, "cancellation_ratio", by, slicers)
 
 
 def slice_sales(
@@ -136,56 +169,57 @@ def slice_sales(
     measures: Sequence[str] | None = None,
 ) -> DataFrame:
     """The sales measures for several choices of slicers and grouping, in one pass."""
-    lines = _lines(spark, source)
-    return SALES_MEASURES.evaluate_selections(lines, selections or SAVED_SELECTIONS, measures)
+    selections = selections or SAVED_SELECTIONS
+    lines = _lines(spark, source, *selected_columns(selections))
+    return SALES_MEASURES.evaluate_selections(lines, selections, measures)
 
 
 def sales_measures_cube(spark: SparkSession, source: str) -> DataFrame:
     """The sales measures, precomputed for every single-value setting of the five slicers."""
-    return measures_cube(_lines(spark, source))
+    return measures_cube(_lines(spark, source, *SLICERS))
 
 
 def report_sales_cards(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """The overview cards: net revenue, orders, average ticket and cancellation ratio."""
-    return SALES_MEASURES.evaluate(_lines(spark, source, slicers))
+    return SALES_MEASURES.evaluate(_lines(spark, source, slicers=slicers))
 
 
 def report_revenue_over_time(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """The revenue trend at year, quarter, month and day level."""
-    return reports.revenue_over_time(_lines(spark, source, slicers))
+    return reports.revenue_over_time(_lines(spark, source, slicers=slicers))
 
 
 def report_revenue_by_segment(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """Net revenue per customer segment, going by each customer's latest segment."""
-    return reports.revenue_by(_lines(spark, source, slicers), "segment")
+    return measure_net_revenue(spark, source, ["segment"], slicers)
 
 
 def report_revenue_by_geography(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """Net revenue per country and city, going by each customer's latest address."""
-    return reports.revenue_by(_lines(spark, source, slicers), "country", "city")
+    return measure_net_revenue(spark, source, ["country", "city"], slicers)
 
 
 def report_category_month_matrix(
     spark: SparkSession, source: str, slicers: Slicers | None = None
 ) -> DataFrame:
     """Net revenue with categories as rows and the twelve months as columns."""
-    return reports.category_month_matrix(_lines(spark, source, slicers))
+    return reports.category_month_matrix(_lines(spark, source, "category", slicers=slicers))
 
 
 def report_top_products(
     spark: SparkSession, source: str, slicers: Slicers | None = None, ranks: int = 5
 ) -> DataFrame:
     """The best-selling products by units, overall and per country and year."""
-    sales = Sales(spark, source)
-    lines = sales.vw_sales_analysis.where(matches(slicers or {}))
+    sales, slicers = Sales(spark, source), slicers or {}
+    lines = sales.lines("country", *slicers).where(matches(slicers))
     return reports.best_sellers(lines, sales.dim_products, ranks)
 
 
@@ -196,18 +230,19 @@ def report_customer_value(spark: SparkSession, source: str) -> DataFrame:
 
 def revenue_kept_by_category_month(spark: SparkSession, source: str) -> DataFrame:
     """The revenue that survives discounts and cancellations, per category and month."""
-    return reports.revenue_kept(_lines(spark, source))
+    return reports.revenue_kept(_lines(spark, source, "category"))
 
 
 def revenue_by_collated_labels(spark: SparkSession, source: str) -> DataFrame:
     """Sales per segment and category, with spellings of one label taken together."""
-    return reports.revenue_by_collated_labels(_lines(spark, source))
+    return reports.revenue_by_collated_labels(_lines(spark, source, "segment", "category"))
 
 
 def customer_cohort_value(spark: SparkSession, source: str) -> DataFrame:
     """Repeat buying and value per customer, by the month of the first order."""
     sales = Sales(spark, source)
-    return customers.cohort_value(sales.vw_customer_kpis, sales.fact_sales)
+    void_statuses = sales.settings.void_statuses
+    return customers.cohort_value(sales.vw_customer_kpis, sales.fact_sales, void_statuses)
 
 
 def customer_identity_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -224,14 +259,14 @@ def customer_value_clusters(spark: SparkSession, source: str) -> DataFrame:
 def daily_revenue_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Each category's daily revenue, flagged where trend, weekday and season don't explain it."""
     sales = Sales(spark, source)
-    return anomalies.daily_revenue_anomalies(sales.vw_sales_analysis, sales.dim_date)
+    return anomalies.daily_revenue_anomalies(sales.lines("category"), sales.dim_date)
 
 
 def approx_order_value_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimates of the median and upper tail of order value, which the average hides."""
-    return estimates.order_value_percentiles(_lines(spark, source))
+    return estimates.order_value_percentiles(_lines(spark, source, "segment"))
 
 
 def approx_top_products(spark: SparkSession, source: str) -> DataFrame:
     """The products with half a percent or more of valid units."""
-    return estimates.leading_products(Sales(spark, source).fact_sales)
+    return _over_fact(estimates.leading_products)(Sales(spark, source))

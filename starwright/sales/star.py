@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,7 @@ from starwright.functions.dates import date_key
 from starwright.operators.constraints import Keys
 from starwright.operators.dimensions import calendar, latest_values
 from starwright.operators.joins import skew_join
-
-# The statuses that void a sale. Any other, 'refunded' and 'pending' included, is a valid sale.
-VOID_STATUSES = ("cancelled", "returned", "cancelado", "devuelto")
+from starwright.settings import VOID_STATUSES
 
 CUSTOMER_ATTRIBUTES = (
     "first_name", "last_name", "email", "city", "country", "signup_date", "segment",
@@ -23,6 +22,9 @@ PRODUCT_ATTRIBUTES = ("product_name", "category", "unit_price")
 ORDER_RECENCY = ("order_date", "order_id")
 SALE_RECENCY = ("order_date", "order_item_id")
 
+# The first day of the month, or the day, in whose folder the stored fact has a line.
+PERIOD = "order_period"
+
 KEYS = {
     "clean_orders": Keys("order_id"),
     "clean_order_items": Keys("order_item_id"),
@@ -36,6 +38,27 @@ KEYS = {
 }
 
 
+class LatestValues(NamedTuple):
+    """A dimension that takes each key's `attributes` from its most recent row of table `source`."""
+
+    source: str
+    key: str
+    recency: tuple[str, str]
+    attributes: tuple[str, ...]
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The dimension with the date and id of each winning row, for later rows to beat."""
+        return latest_values(rows, self.key, self.recency, self.attributes + self.recency)
+
+
+STORED_DIMENSIONS = {
+    "dim_customers": LatestValues(
+        "clean_orders", "customer_id", ORDER_RECENCY, CUSTOMER_ATTRIBUTES
+    ),
+    "dim_products": LatestValues("fact_sales", "product_id", SALE_RECENCY, PRODUCT_ATTRIBUTES),
+}
+
+
 def is_valid_sale(void_statuses: Collection[str] = VOID_STATUSES) -> Column:
     """Whether a row's order still stands."""
     return ~F.col("status").isin(*void_statuses)
@@ -57,8 +80,19 @@ def dim_date(orders: DataFrame) -> DataFrame:
     return calendar(orders, "order_date")
 
 
-def fact_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each line that has an order, with its gross revenue, discount and net revenue.
+def period_start(period: str) -> Column:
+    """The first day of the "month" or "day" of a row's order."""
+    return F.col("order_date") if period == "day" else F.trunc("order_date", period)
+
+
+def stored_fact(items: DataFrame, orders: DataFrame, period: str) -> DataFrame:
+    """The fact with its `PERIOD`, and with all that it takes to derive products from it alone."""
+    fact = fact_sales(items, orders, "product_name", "category")
+    return fact.withColumn(PERIOD, period_start(period))
+
+
+def fact_sales(items: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
+    """Each line that has an order, with its gross revenue, discount, net revenue and `carried`.
 
     Discount and net are each rounded from exact terms, so net can be a cent away from gross minus
     discount: 10.10 at 5 percent gives 0.51 and 9.60.
@@ -78,4 +112,5 @@ def fact_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
         "discount_pct",
         *(F.round(exact, 2).cast("decimal(22,2)").alias(name) for name, exact in amounts.items()),
         "status",
+        *carried,
     )

@@ -19,11 +19,14 @@ class Catalog(ABC):
     """
 
     subject: ClassVar[str]
+    # The stored tables that the subject's views may read, directly or through others.
+    lineage: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, source: str, warehouse: Snapshot | None = None):
         self.spark = spark
         self.source = source
         self.warehouse = warehouse or self.open_warehouse(spark, source)
+        self.settings = self.warehouse.settings
 
     @classmethod
     def stored_in(cls, warehouse: Snapshot) -> Self:
@@ -33,15 +36,8 @@ class Catalog(ABC):
     @classmethod
     def open_warehouse(cls, spark: SparkSession, target: str | None) -> Warehouse:
         """This subject's warehouse in `target`, or in a scratch folder for a trial run."""
-        return Warehouse(spark, files.join(target or scratch.new_folder(spark).path, cls.subject))
-
-    def keyed(self, name: str, dimension: DataFrame, key: str) -> DataFrame:
-        """A dimension whose key the optimizer knows to be unique.
-
-        Only then can it drop the join from queries that read none of the attributes. A derived
-        dimension says so by its own aggregation; Parquet files can't.
-        """
-        return dimension.dropDuplicates([key]) if name in self.warehouse else dimension
+        root = files.join(target or scratch.new_folder(spark).path, cls.subject)
+        return Warehouse(spark, root, is_trial=not target)
 
     @abstractmethod
     def publish_views(self) -> dict[str, DataFrame]:

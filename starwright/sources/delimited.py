@@ -8,6 +8,7 @@ Fields are cut with built-in pattern functions rather than `from_csv`, which rep
 silently and reads an empty field as null.
 """
 
+import logging
 import re
 from datetime import datetime
 
@@ -19,48 +20,70 @@ from starwright.operators.dedup import LOADED_AT
 from starwright.runtime import files
 from starwright.sources.feeds import Feed
 
+log = logging.getLogger(__name__)
+
 LINES_SCHEMA = "file_id bigint, line_no bigint, received_at timestamp_ntz, line_text string"
 SKIPPED, REJECTED, STAGED = "skipped", "rejected", "staged"
 
 _NULL_MARKER = r"\N"
+_IN_FIRST_SPLIT = "in_first_split"
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 _QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
 
-# The CSV source as a splittable line reader that skips each file's header. Its special characters
-# can't be turned off, so they are set to Unicode noncharacters, which no text contains.
-_WHOLE_LINES = {
-    "header": True,
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "sep": "\ufdd0",
-    "quote": "\ufdd1",
-    "escape": "\ufdd1",
-    "comment": "\ufdd2",
-}
-
 
-def file_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The data lines of a folder of files, received when their file was last modified (UTC).
+def raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Every line of every file below `folder`, received when its file was last modified (UTC).
 
-    Lines of nothing but white space and control characters are passed over, also before the header.
+    Only a line feed ends a line. Bytes that aren't UTF-8 become replacement characters.
     """
-    lines = reader.schema("line_text string").options(**_WHOLE_LINES).csv(folder)
+    lines = reader.options(lineSep="\n", recursiveFileLookup=True).text(folder)
     modified = F.unix_micros("_metadata.file_modification_time")
     epoch = F.expr("timestamp_ntz '1970-01-01 00:00:00'")
     return lines.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.lit(False).alias("is_header"),
+        F.col("_metadata.file_path").alias("file_name"),
+        (F.col("_metadata.file_block_start") == 0).alias(_IN_FIRST_SPLIT),
         F.timestamp_add("MICROSECOND", modified, epoch).alias("received_at"),
-        F.coalesce("line_text", F.lit("")).alias("line_text"),
+        F.make_valid_utf8("value").alias("line_text"),
+    )
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """A batch of raw or archived lines with their `line_no`; null beyond a file's first split.
+
+    A task reads a split's lines in order, so line 1 is the first of the split that starts at byte
+    0. A scan of its own finds that line's serial number, which spares the lines a shuffle. It is
+    broadcast: one number per file, far less than the list of files that Spark already holds.
+    """
+    if _IN_FIRST_SPLIT not in lines.columns:
+        return lines
+    spark = lines.sparkSession
+    # Both scans must cut the files alike, even if executors come or go while they are planned.
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    lines = lines.withColumn("_serial", F.monotonically_increasing_id())
+    firsts = lines.where(_IN_FIRST_SPLIT).groupBy("file_name").agg(F.min("_serial").alias("_first"))
+    line_no = F.when(F.col(_IN_FIRST_SPLIT), F.col("_serial") - F.col("_first") + 1)
+    return lines.join(F.broadcast(firsts), "file_name", "left").select(
+        "file_id", "file_name", line_no.alias("line_no"), "received_at", "line_text"
     )
 
 
 def archived_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines in a Parquet archive of files, in the same shape as `file_lines`."""
+    """The lines in a Parquet archive of files, which knows them by id alone."""
     lines = reader.schema(LINES_SCHEMA).parquet(path)
-    is_header = (F.col("line_no") == 1).alias("is_header")
-    return lines.select("file_id", is_header, "received_at", "line_text")
+    no_name = F.lit(None).cast("string").alias("file_name")
+    return lines.select("file_id", no_name, "line_no", "received_at", "line_text")
+
+
+def unread_files(spark: SparkSession, source: str, feed: Feed) -> list[str]:
+    """Warn of, and return, the feed's files with hidden names, which Spark never reads."""
+    hidden = files.hidden_in(spark, feed.files_path(source))
+    if hidden:
+        log.warning("not loaded, as their names start with _ or a dot: %s", ", ".join(hidden))
+    return hidden
 
 
 def has_received(spark: SparkSession, source: str, feed: Feed) -> bool:
@@ -72,7 +95,7 @@ def has_received(spark: SparkSession, source: str, feed: Feed) -> bool:
 def received_lines(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     """The feed's folder of delimited files if `source` has one, otherwise its archive of lines."""
     if files.exists(spark, feed.files_path(source)):
-        return file_lines(spark.read, feed.files_path(source))
+        return numbered(raw_lines(spark.read, feed.files_path(source)))
     return archived_lines(spark.read, feed.lines_path(source))
 
 
@@ -87,7 +110,7 @@ def classify_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     field = f'(?:{_QUOTED_FIELD}|(?!")[^{delimiter}]*+)'
     sound = ~text.contains('"') | text.rlike(rf"^{field}(?:{delimiter}{field})*+\z")
     outcome = (
-        F.when(F.col("is_header") | (F.trim(text) == ""), SKIPPED)
+        F.when(F.col("line_no").eqNullSafe(1) | (F.trim(text) == ""), SKIPPED)
         .when(sound, STAGED)
         .otherwise(REJECTED)
     )
@@ -122,6 +145,7 @@ def _field_value(raw: Column) -> Column:
 
 def received_rows(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     """The feed's received files as staging rows."""
+    unread_files(spark, source, feed)
     return staged_rows(classify_lines(received_lines(spark, source, feed), feed), feed)
 
 

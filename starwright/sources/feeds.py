@@ -2,7 +2,7 @@
 
 A source folder may hold any of these per feed, shown here for orders:
 
-    orders/                     delimited files as they were received
+    orders/                     delimited files as they were received, in any subfolders
     order_csv_lines.parquet     the same, archived with one row per line of a file
     stg_orders.parquet          rows that are already staged
 """

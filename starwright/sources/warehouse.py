@@ -2,11 +2,12 @@
 
     <root>/_log/0000000007.json      the folders that make up each table after step 7
     <root>/fact_sales/<id>/          full contents, appended rows or a change set
+    <root>/top_products/current/     the latest version of an export or a model, for any reader
 
 Every write goes to a new folder, and counts once a log record names it. Until then readers see the
 old tables, and if a step stops, what it wrote is ignored. Appends and merges write the new rows
-alone, whatever the size of the table. Nothing is ever overwritten or deleted: `unused_folders`
-tells a retention job what it may remove.
+alone, whatever the size of the table; `compact` folds them in, as a step of its own. Nothing is
+ever overwritten or deleted: `unused_folders` tells a retention job what it may remove.
 
 Threads of one application may work on different tables. Of two applications that write at the same
 time, the one that commits second fails.
@@ -17,41 +18,65 @@ import re
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.operators.changes import CHANGE, surviving_rows
 from starwright.operators.dedup import keep_first
-from starwright.operators.joins import narrowed_to, skew_join
+from starwright.operators.frames import stack
+from starwright.operators.key_sets import KeySet
 from starwright.runtime import files, scratch
-
-# Every change set or append costs readers a little, so a table is rewritten once it has this many.
-MAX_CHANGE_SETS = 32
-MAX_APPENDS = 1000
+from starwright.settings import Settings
 
 _LOG = "_log"
 _CHANGE_SET = "_change_set"
+_CURRENT = "current"
+# Holds the versions of outputs that aren't current yet, or any more.
+_OTHER_OUTPUTS = "other_outputs"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's files: each sorted by one column, in a folder per value of another, if given.
+
+    `hidden` columns are stored for the jobs that maintain the table, and left out for readers.
+    """
+
+    sort_by: str | None = None
+    partition_by: str | None = None
+    hidden: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """What the log says about one table; `run` is the build that last replaced it."""
+    """What the log says about one table; `run` is the build that last replaced it.
+
+    `compacted` names the folder of each partition that no longer lies in `base`. The last `pending`
+    of the `appends` haven't yet reached the tables that are built from this one.
+    """
 
     schema: dict
     run: int
     base: str
     built_from: list[str] = field(default_factory=list)
-    partition_by: str | None = None
+    layout: Layout = Layout()
+    is_copy: bool = False
+    compacted: dict[str, str] = field(default_factory=dict)
     appends: list[str] = field(default_factory=list)
+    pending: int = 0
     change_sets: list[str] = field(default_factory=list)
     key: str | None = None
 
+    def in_partitions(self, values: Sequence[str]) -> Column:
+        """Whether a row lies in one of these partitions."""
+        return F.col(self.layout.partition_by).cast("string").isin(*values)
+
 
 class Snapshot:
     """Stored `tables`, other `outputs` such as exports and models, and the jobs' own `notes`."""
@@ -59,6 +84,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str, original: "Snapshot | None" = None):
         self.spark = spark
         self.root = root
+        self.is_trial: bool = original.is_trial if original else False
         self.tables: dict[str, StoredTable] = dict(original.tables) if original else {}
         self.outputs: dict[str, str] = dict(original.outputs) if original else {}
         self.notes: dict[str, Any] = dict(original.notes) if original else {}
@@ -66,39 +92,51 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        return self._with_changes(name, self._unmerged(name))
+    @property
+    def settings(self) -> Settings:
+        """How the warehouse was built."""
+        return Settings.noted_in(self.notes)
+
+    def read(self, name: str, hidden: bool = False) -> DataFrame:
+        """The current rows of a table, with its `hidden` columns if asked for."""
+        if name not in self:
+            raise LookupError(f"the warehouse at {self.root} has no table {name}")
+        table = self.tables[name]
+        rows = self._rows(table)
+        return rows if hidden else rows.drop(*table.layout.hidden)
 
-    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
-        """The current rows that match a row of `keys`; the others are scanned but not shuffled."""
-        likely = self._with_changes(name, narrowed_to(self._unmerged(name), keys))
-        return skew_join(likely, keys, keys.columns, "left_semi")
+    def settled_and_pending(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """A table's rows in two: those that the tables built from it know of, and the others."""
+        table = self.tables[name]
+        cut = len(table.appends) - table.pending
+        settled = self._rows(replace(table, appends=table.appends[:cut]))
+        pending = table.appends[cut:]
+        return settled, self._scan(settled.schema, *pending) if pending else settled.limit(0)
 
     def version_of(self, name: str) -> str:
         """A token that changes whenever the table is written."""
         table = self.tables[name]
-        return f"{table.base}+{len(table.appends)}+{len(table.change_sets)}"
+        folded = sorted({table.base, *table.compacted.values()})
+        return "+".join([*folded, *table.appends[-1:], *table.change_sets[-1:]])
 
     def output(self, name: str) -> str:
-        """The folder of the current version of an export or a model."""
+        """The fixed folder of an export or a model, which holds only its current version."""
         return self._path(self.outputs[name])
 
-    def _unmerged(self, name: str) -> DataFrame:
-        if name not in self:
-            raise LookupError(f"the warehouse at {self.root} has no table {name}")
-        table = self.tables[name]
+    def _rows(self, table: StoredTable) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        rows = self._scan(schema, table.base)
-        return rows.union(self._scan(schema, *table.appends)) if table.appends else rows
-
-    def _with_changes(self, name: str, rows: DataFrame) -> DataFrame:
-        table = self.tables[name]
+        base = self._scan(schema, table.base)
+        parts = [base.where(~table.in_partitions([*table.compacted])) if table.compacted else base]
+        for folder in sorted(set(table.compacted.values())):
+            values = [value for value, home in table.compacted.items() if home == folder]
+            parts.append(self._scan(schema, folder).where(table.in_partitions(values)))
+        if table.appends:
+            parts.append(self._scan(schema, *table.appends))
         if not table.change_sets:
-            return rows
-        schema = StructType.fromJson(table.schema).add(CHANGE, "string").add(_CHANGE_SET, "integer")
+            return stack(parts)
+        schema = schema.add(CHANGE, "string").add(_CHANGE_SET, "integer")
         changes = self._scan(schema, *table.change_sets)
-        unchanged = rows.join(changes.select(table.key), table.key, "left_anti")
+        unchanged = stack(parts).join(changes.select(table.key), table.key, "left_anti")
         if len(table.change_sets) > 1:
             changes = keep_first(changes, [table.key], [F.desc(_CHANGE_SET)])
         return surviving_rows(changes).drop(_CHANGE_SET).unionByName(unchanged)
@@ -113,10 +151,15 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """One step's view of the warehouse, its own writes included. Writes return what they stored."""
+    """One step's view of the warehouse, its own writes included. Writes return what they stored.
+
+    Actions in `after_commit` run once the step counts.
+    """
 
     def __init__(self, start: Snapshot, scratch_folder: str):
         super().__init__(start.spark, start.root, start)
+        self.drafts: dict[str, str] = {}
+        self.after_commit: list[Callable[[], object]] = []
         self._scratch_folder = scratch_folder
 
     def hold(self, rows: DataFrame) -> DataFrame:
@@ -128,90 +171,123 @@ class Transaction(Snapshot):
         name: str,
         rows: DataFrame,
         built_from: Sequence[str] = (),
-        partition_by: str | None = None,
+        layout: Layout = Layout(),
+        is_copy: bool = False,
     ) -> DataFrame:
-        """Make `rows` the whole table, with a folder per value of `partition_by` if given.
+        """Make `rows` the whole table.
 
         The table is retired when one that it is `built_from` is replaced, so that a query never
-        mixes tables of two builds.
+        mixes tables of two builds. No job keeps a copy up to date, so any such write retires that.
         """
-        folder = self._write(name, rows, partition_by)
-        self._start_table(name, rows.schema, folder, built_from, partition_by)
+        folder = self._write(name, rows, layout)
+        self._start(
+            name, rows.schema, folder, built_from=[*built_from], layout=layout, is_copy=is_copy
+        )
         return self._scan(rows.schema, folder)
 
     def link(self, name: str, path: str, schema: StructType) -> None:
         """Make a Parquet table that lies elsewhere the whole table; it is only ever read."""
-        self._start_table(name, schema, files.absolute(self.spark, path), (), None)
+        self._start(name, schema, files.absolute(self.spark, path))
+
+    def append(self, name: str, rows: DataFrame, pending: bool = False) -> DataFrame:
+        """Add `rows` to a table, creating it if need be.
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table, creating it if need be."""
+        They are `pending` if this step doesn't pass them on to the tables built from this one.
+        Otherwise it has to pass on any that were pending before, too.
+        """
         if name not in self:
             return self.replace(name, rows)
-        table = self._with_room(name)
-        folder = self._write(name, rows)
-        self.tables[name] = replace(table, appends=[*table.appends, folder])
+        table = self.tables[name]
+        folder = self._write(name, rows, Layout(table.layout.sort_by))
+        self._change(name, appends=[*table.appends, folder], pending=pending * (table.pending + 1))
         return self._scan(rows.schema, folder)
 
+    def settle(self, name: str) -> None:
+        """Note that all of a table's rows have reached the tables that are built from it."""
+        self.tables[name] = replace(self.tables[name], pending=0)
+
     def merge(self, name: str, changes: DataFrame, key: str) -> DataFrame:
         """Apply a change set, with one row per non-null `key`, to an existing table."""
-        table = self._with_room(name)
-        folder = self._write(name, changes.withColumn(_CHANGE_SET, F.lit(len(table.change_sets))))
-        self.tables[name] = replace(table, change_sets=[*table.change_sets, folder], key=key)
+        earlier = self.tables[name].change_sets
+        folder = self._write(
+            name, changes.withColumn(_CHANGE_SET, F.lit(len(earlier))), Layout(key)
+        )
+        self._change(name, change_sets=[*earlier, folder], key=key)
         return self._scan(changes.schema, folder)
 
     def compact(self, name: str) -> None:
-        """Fold a table's appends and change sets into one plain Parquet folder."""
-        folder = self._write(name, self.read(name), self.tables[name].partition_by)
-        self.tables[name] = replace(self.tables[name], base=folder, appends=[], change_sets=[])
+        """Fold settled appends and change sets in; of a partitioned table, rewrite only theirs."""
+        table = self.tables[name]
+        rows, _ = self.settled_and_pending(name)
+        pending = table.appends[len(table.appends) - table.pending :]
+        if table.layout.partition_by:
+            touched = self._touched_partitions(table)
+            folder = self._write(name, rows.where(table.in_partitions(touched)), table.layout)
+            table = replace(table, compacted=table.compacted | dict.fromkeys(touched, folder))
+        else:
+            table = replace(table, base=self._write(name, rows, table.layout))
+        self.tables[name] = replace(table, appends=pending, change_sets=[])
 
     def replace_output(self, name: str) -> str:
         """A new folder for an export or a model, which takes the last one's place on commit."""
-        self.outputs[name] = _new_folder(name)
-        return self.output(name)
+        self.outputs[name] = files.join(name, _CURRENT)
+        self.drafts[name] = self._path(_new_folder(_OTHER_OUTPUTS))
+        return self.drafts[name]
 
-    def _with_room(self, name: str) -> StoredTable:
-        table = self.tables[name]
-        if len(table.change_sets) >= MAX_CHANGE_SETS or len(table.appends) >= MAX_APPENDS:
-            self.compact(name)
-        return self.tables[name]
-
-    def _start_table(
-        self,
-        name: str,
-        schema: StructType,
-        base: str,
-        built_from: Sequence[str],
-        partition_by: str | None,
-    ) -> None:
+    def _touched_partitions(self, table: StoredTable) -> list[str]:
+        """Those that rows were written to since the last compaction, or moved out of."""
+        schema = StructType.fromJson(table.schema)
+        written = self._scan(schema, *table.appends, *table.change_sets)
+        if table.key:
+            unmerged = self._rows(replace(table, change_sets=[]))
+            written = stack([written, KeySet(written.select(table.key)).matching(unmerged)])
+        values = written.select(F.col(table.layout.partition_by).cast("string")).distinct()
+        return [value for (value,) in values.collect()]
+
+    def _start(self, name: str, schema: StructType, base: str, **details) -> None:
         self._retire_dependants(name)
-        run = self.notes.get("run", 0)
-        self.tables[name] = StoredTable(schema.jsonValue(), run, base, [*built_from], partition_by)
+        self.tables[name] = StoredTable(
+            schema.jsonValue(), self.notes.get("run", 0), base, **details
+        )
+
+    def _change(self, name: str, **details) -> None:
+        self._retire_dependants(name, only_copies=True)
+        self.tables[name] = replace(self.tables[name], **details)
 
-    def _retire_dependants(self, name: str) -> None:
+    def _retire_dependants(self, name: str, only_copies: bool = False) -> None:
         for dependant, table in self.tables.copy().items():
-            if name in table.built_from:
+            if name in table.built_from and (table.is_copy or not only_copies):
                 self.tables.pop(dependant, None)
                 self._retire_dependants(dependant)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        if partition_by:
+    def _write(self, name: str, rows: DataFrame, layout: Layout) -> str:
+        if layout.partition_by:
             # Gathers each value into few files, while a hot value is still split over tasks.
-            rows = rows.hint("rebalance", partition_by)
+            rows = rows.hint("rebalance", layout.partition_by)
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [layout.partition_by, layout.sort_by]))
         folder = _new_folder(name)
-        rows.write.parquet(self._path(folder), partitionBy=partition_by)
+        rows.write.parquet(self._path(folder), partitionBy=layout.partition_by)
         return folder
 
 
 class Warehouse(Snapshot):
-    """The tables under `root` as of the latest finished step; an empty folder has none."""
+    """The tables under `root` as of the latest finished step; an empty folder has none.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A trial warehouse lasts no longer than the application, so nothing outside it may point to it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, is_trial: bool = False):
         super().__init__(spark, root)
+        self.is_trial = is_trial
         self._lock = threading.Lock()
         self._version = self._latest_version()
         if self._version:
             record = json.loads(files.read_text(spark, self._record_path(self._version)))
-            self.tables = {name: StoredTable(**table) for name, table in record["tables"].items()}
+            self.tables = {
+                name: StoredTable(**table | {"layout": Layout(**table["layout"])})
+                for name, table in record["tables"].items()
+            }
             self.outputs, self.notes = record["outputs"], record["notes"]
 
     @contextmanager
@@ -223,20 +299,27 @@ class Warehouse(Snapshot):
             work = Transaction(start, scratch_folder)
             yield work
         with self._lock:
+            path = self._record_path(self._version + 1)
+            if files.exists(self.spark, path):
+                raise FileExistsError(f"another application has written {path}")
+            for name, draft in work.drafts.items():
+                self._put_in_place(draft, work.output(name))
             tables = _rebased(work.tables, start.tables, self.tables)
             outputs = _rebased(work.outputs, start.outputs, self.outputs)
             notes = _rebased(work.notes, start.notes, self.notes)
             listed = {name: asdict(table) for name, table in tables.items()}
             record = {"step": step, "tables": listed, "outputs": outputs, "notes": notes}
-            files.create_text(self.spark, self._record_path(self._version + 1), json.dumps(record))
+            files.create_text(self.spark, path, json.dumps(record))
             self.tables, self.outputs, self.notes = tables, outputs, notes
             self._version += 1
+        for action in work.after_commit:
+            action()
 
     def unused_folders(self) -> list[str]:
         """Replaced versions and remains of stopped steps, which may go while no job is running."""
-        used = set(self.outputs.values())
+        used = set()
         for table in self.tables.values():
-            used.update([table.base, *table.appends, *table.change_sets])
+            used.update([table.base, *table.compacted.values(), *table.appends, *table.change_sets])
         return [
             files.join(self.root, name, version)
             for name in files.names_in(self.spark, self.root)
@@ -245,6 +328,12 @@ class Warehouse(Snapshot):
             if re.fullmatch("[0-9a-f]{32}", version) and files.join(name, version) not in used
         ]
 
+    def _put_in_place(self, draft: str, current: str) -> None:
+        """Whole folders are renamed, so a reader never finds files of two versions together."""
+        if files.exists(self.spark, current):
+            files.rename(self.spark, current, self._path(_new_folder(_OTHER_OUTPUTS)))
+        files.rename(self.spark, draft, current)
+
     def _record_path(self, version: int) -> str:
         return files.join(self.root, _LOG, f"{version:010d}.json")
 

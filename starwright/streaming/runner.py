@@ -3,7 +3,8 @@
 No job sets a watermark: a correction may come months late and must still count.
 """
 
-import re
+import hashlib
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +27,10 @@ _ON_DISK_STATE = {
 }
 
 
+class StreamOutOfStep(RuntimeError):
+    """A stream's checkpoint and its stored table don't belong together."""
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream advances.
@@ -47,7 +52,7 @@ def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
 def _as_pattern(path: str) -> str:
     """A pattern for just this table. A stream can't start from a single file, but can from that."""
     folder, _, name = path.rpartition("/")
-    return files.join(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", folder), f"{{{name}}}")
+    return files.join(files.as_pattern(folder), f"{{{name}}}")
 
 
 def staged_stream(spark: SparkSession, source: str, feed: Feed, pace: Pace) -> DataFrame:
@@ -56,9 +61,10 @@ def staged_stream(spark: SparkSession, source: str, feed: Feed, pace: Pace) -> D
 
 
 def lines_stream(spark: SparkSession, source: str, feed: Feed, pace: Pace) -> DataFrame:
-    """The lines of a feed's received files, loose or archived, as they arrive."""
+    """The lines of a feed's received files, loose or archived, each batch yet to be numbered."""
     if files.exists(spark, feed.files_path(source)):
-        return delimited.file_lines(_reader(spark, pace), feed.files_path(source))
+        delimited.unread_files(spark, source, feed)
+        return delimited.raw_lines(_reader(spark, pace), feed.files_path(source))
     return delimited.archived_lines(_reader(spark, pace), _as_pattern(feed.lines_path(source)))
 
 
@@ -73,28 +79,50 @@ class Upkeep:
     output_mode: str = "append"
     state_per_record: bool = False
 
+    @property
+    def checkpoint(self) -> str:
+        """The folder in which Spark keeps the stream's progress and state."""
+        return files.join(self.warehouse.root, "_streams", self.table)
+
+    def _identify(self, number: int) -> dict:
+        """What tells a batch from all others: its stream, its number and its planned input."""
+        metadata, offsets = (
+            files.read_bytes(self.warehouse.spark, files.join(self.checkpoint, name))
+            for name in ("metadata", f"offsets/{number}")
+        )
+        plan = hashlib.sha256(offsets).hexdigest()
+        return {"stream": json.loads(metadata)["id"], "number": number, "plan": plan}
+
     def apply_once(self, batch: DataFrame, number: int) -> None:
-        """Apply a batch in a transaction that also records the batch's number.
+        """Apply a batch in a transaction that also records which batch it was.
 
         After a stop between that commit and Spark's own, the batch comes again and is recognised.
+        Any batch but that one and the next is refused, as going on would lose or double rows.
         """
-        progress = f"last batch of {self.table}"
-        if number <= self.warehouse.notes.get(progress, -1):
+        progress, this = f"last batch of {self.table}", self._identify(number)
+        last = self.warehouse.notes.get(progress) if self.table in self.warehouse else None
+        if this == last:
             # Spark saves a batch's state as its rows are read, so they are read all the same.
             batch.write.format("noop").mode("append").save()
             return
+        expected = (last["stream"], last["number"] + 1) if last else (this["stream"], 0)
+        if (this["stream"], number) != expected:
+            raise StreamOutOfStep(
+                f"the checkpoint {self.checkpoint} is out of step with the stored {self.table}; "
+                "restore the two together, or stream into a new target"
+            )
         with self.warehouse.transaction(f"{self.table} batch {number}") as work:
             self.apply(work, batch)
-            work.notes[progress] = number
+            work.notes[progress] = this
 
     def start(self, pace: Pace) -> StreamingQuery:
         """Start the stream, or resume it from its checkpoint inside the warehouse."""
-        spark, root = self.warehouse.spark, self.warehouse.root
+        spark = self.warehouse.spark
         trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
         with _unless_set(spark, _ON_DISK_STATE if self.state_per_record else {}):
             return (
                 self.stream.writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", files.join(root, "_streams", self.table))
+                .option("checkpointLocation", self.checkpoint)
                 .foreachBatch(self.apply_once)
                 .trigger(**trigger)
                 .start()

@@ -15,18 +15,17 @@ from starwright.operators.changes import (
 )
 from starwright.operators.dedup import require_keys, winning_copy
 from starwright.operators.frames import stack, stack_named
+from starwright.operators.key_sets import KeySet
 from starwright.plans.sales_build import CLEAN_TABLES, FEEDS, store_tables
-from starwright.plans.sales_merge import merge_rows
+from starwright.plans.sales_merge import fact_around, merge_rows
 from starwright.runtime.parallel import for_each
 from starwright.sales import cleaning, kpis
-from starwright.sales.catalog import Sales
+from starwright.sales.catalog import CURRENT_ORDERS, Sales
 from starwright.sales.feeds import ORDERS
 from starwright.sources.feeds import Feed
 from starwright.sources.warehouse import Transaction
 from starwright.streaming.runner import Pace, Upkeep, staged_stream
 
-# Not `clean_orders`, which has to change in step with the tables that are built from it.
-CURRENT_ORDERS = "current_orders"
 MONTHLY_REVENUE = "monthly_revenue"
 
 _FACT_SEEN = "fact behind monthly_revenue"
@@ -51,7 +50,8 @@ def stream_clean_orders(
     """Keep a table of clean orders current from staged orders, and return it.
 
     The stream's state holds each order's winning raw copy, usable or not. So a batch costs in
-    proportion to its own size, and the stored table is written without being read.
+    proportion to its own size, and the stored table is written without being read. Queries on a
+    `target` without staged orders take it for the clean orders.
     """
     warehouse = Sales.open_warehouse(spark, target)
     winners = (
@@ -81,8 +81,9 @@ def _restated_months(work: Transaction, fact_changes: DataFrame) -> DataFrame:
 
     An order lies in one month, so its count adds up like the amounts do.
     """
-    orders = touched_values(fact_changes, "order_id")
-    after = work.hold(work.look_up("fact_sales", orders))
+    orders = KeySet(touched_values(fact_changes, "order_id"))
+    fact = fact_around(work, touched_values(fact_changes, "order_date"))
+    after = work.hold(orders.matching(fact))
     unchanged = after.join(fact_changes, "order_item_id", "left_anti")
     before = stack([unchanged, previous_rows(fact_changes)])
     months = work.read(MONTHLY_REVENUE)

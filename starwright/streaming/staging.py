@@ -11,6 +11,8 @@ from starwright.functions.text import is_blank
 from starwright.operators.changes import as_updates
 from starwright.operators.dedup import LOADED_AT
 from starwright.operators.frames import stack, stack_named
+from starwright.operators.key_sets import KeySet
+from starwright.plans.staging import append_streamed
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 from starwright.sources import delimited
@@ -26,20 +28,20 @@ def load_log_table(feed: Feed) -> str:
     return f"load_log_{feed.name}"
 
 
-def _stage_batch(feed: Feed, work: Transaction, lines: DataFrame) -> None:
+def _stage_batch(source: str, feed: Feed, work: Transaction, lines: DataFrame) -> None:
     """Append a batch's rows, and add its counts to those of any earlier pieces of its files."""
-    classified = delimited.classify_lines(lines, feed)
-    work.append(feed.staging_table, delimited.staged_rows(classified, feed))
+    classified = delimited.classify_lines(delimited.numbered(lines), feed)
+    append_streamed(work, feed, delimited.staged_rows(classified, feed), source)
     pieces = classified.groupBy("file_id").agg(
         F.max("received_at").alias(LOADED_AT), *delimited.line_counts()
     )
     log = load_log_table(feed)
     if log not in work:
-        work.replace(log, pieces)
+        work.replace(log, pieces, built_from=[feed.staging_table])
         return
     counts = [F.sum(name).alias(name) for name in pieces.drop("file_id", LOADED_AT).columns]
     pieces = work.hold(pieces)
-    earlier = work.look_up(log, pieces.select("file_id"))
+    earlier = KeySet(pieces.select("file_id")).matching(work.read(log))
     whole = stack([earlier, pieces]).groupBy("file_id")
     work.merge(log, as_updates(whole.agg(F.max(LOADED_AT).alias(LOADED_AT), *counts)), "file_id")
 
@@ -47,14 +49,18 @@ def _stage_batch(feed: Feed, work: Transaction, lines: DataFrame) -> None:
 def stream_stage_files(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Stage order, line and call files as they arrive, each line once; return the load log."""
+    """Stage order, line and call files as they arrive, each line once; return the load log.
+
+    The rows are added to whatever else is staged in `target`, and the next build, merge or append
+    cleans them. If a batch job has staged files of the same `source` there, the stream refuses.
+    """
     sales, campaign = Sales.open_warehouse(spark, target), Campaign.open_warehouse(spark, target)
     streams = {
         feed.name: Upkeep(
             warehouse,
             load_log_table(feed),
             lines_stream(spark, source, feed, pace),
-            partial(_stage_batch, feed),
+            partial(_stage_batch, source, feed),
         )
         for feed, warehouse in {ORDERS: sales, ORDER_ITEMS: sales, CONTACTS: campaign}.items()
     }

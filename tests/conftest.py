@@ -12,7 +12,7 @@ from tests.odd_rows import write_empty_source, write_odd_source
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
@@ -23,6 +23,7 @@ def spark():
             ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with daylight saving, so that any use of the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,7 @@
 """Full builds: what they store, what they replace, and how they resume."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -58,7 +59,32 @@ def test_stored_tables_answer_as_staging_does(spark, built, odd_source, query):
     ],
 )
 def test_stored_dimensions_are_joined_only_if_they_are_read(spark, built, query, joins):
-    assert plan(query(spark, built)).count("Join") == joins
+    planned = plan(query(spark, built))
+    assert planned.count("Join") == joins
+    assert not re.search(r"Aggregate\(keys?=\[(customer|product|campana)_id", planned)
+
+
+def test_a_year_slicer_skips_the_other_months_of_the_fact(spark, built):
+    sliced = plan(sales.report_sales_cards(spark, built, {"year": [2024]}))
+    assert re.search(r"PartitionFilters: \[[^\]]*year\(order_period", sliced)
+
+
+def test_a_build_joins_lines_to_orders_once(spark, built):
+    tables = Sales.open_warehouse(spark, built).tables
+    assert [name for name in tables if "clean_order_items" in tables[name].built_from] == [
+        "fact_sales"
+    ]
+
+
+def test_another_session_finds_all_four_views(spark, built, odd_source):
+    queries = (
+        sales.vw_sales_analysis,
+        sales.vw_customer_kpis,
+        campaign.vw_campaign_analysis,
+        campaign.vw_profile_kpis,
+    )
+    for view, query in zip(self_service.VIEWS, queries, strict=True):
+        assert_matches_sql(spark.newSession().table(view), odd_source, STATEMENTS[query])
 
 
 def test_kpis_are_exported_beside_the_views(spark, built, odd_source):
@@ -75,8 +101,9 @@ def test_a_second_export_takes_the_place_of_the_first(spark, built, capsys):
     first = Sales.open_warehouse(spark, built)
     cli.main(["export", "sales", "--target", built], spark)
     assert json.loads(capsys.readouterr().out) == first.notes["finished"]["mart"]
-    replaced = {first.output(name) for name in first.outputs}
-    assert set(Sales.open_warehouse(spark, built).unused_folders()) == replaced
+    second = Sales.open_warehouse(spark, built)
+    assert (second.tables, second.outputs) == (first.tables, first.outputs)
+    assert len(second.unused_folders()) == len(first.outputs)
 
 
 def test_analysts_can_bind_parameters(spark, built, odd_source):
@@ -162,7 +189,12 @@ def test_a_rebuild_replaces_tables_and_exports(spark, tmp_path, target):
         add_received(source, ORDERS, [order(customer, customer_id=customer)])
         add_received(source, ORDER_ITEMS, [item(customer, customer)])
         sales_build.sales_warehouse_rebuild(spark, source, target)
+    current = Path(target, "sales", "vw_customer_kpis", "current").glob("*.csv")
+    lines = [line for file in current for line in file.read_text().splitlines()[1:]]
+    assert [line.split(",")[0] for line in lines] == ["new"]
+
+    add_received(source, ORDERS, [order("later", customer_id="not read again")], file_id=2)
     session = spark.newSession()
-    exported = sales_build.sales_warehouse_rebuild(session, "not needed", target, resume=True)
+    exported = sales_build.sales_warehouse_rebuild(session, source, target, resume=True)
     assert [row.customer_id for row in exported.collect()] == ["new"]
     assert [row.order_id for row in session.table("vw_sales_analysis").collect()] == ["new"]

@@ -9,11 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starwright.operators import constraints, dedup, sketches
+from starwright.operators import key_sets
 from starwright.operators.changes import changes_between, touched_values
 from starwright.operators.components import groups_by_shared_value
 from starwright.operators.constraints import ConstraintViolation, KeyCheck
 from starwright.operators.dimensions import CombinationDimension, latest_values
-from starwright.operators.joins import narrowed_to, skew_join
+from starwright.operators.joins import skew_join
 from starwright.operators.ranking import equal_tiles, number_rows, top_dense_ranks
 from starwright.sales.feeds import ORDERS
 from tests.rows import order, staged, table
@@ -78,15 +79,14 @@ def test_skew_join_equals_a_plain_join(spark, how, nulls_match):
     assert bag(skew_join(left, right, ["j", "k"], how, nulls_match)) == bag(expected)
 
 
-def test_narrowing_keeps_every_match_and_few_other_rows(spark):
-    count = 200_000
-    rows = spark.range(5 * count).select("id", F.nullif("id", F.lit(7)).cast("string").alias("key"))
-    wanted = F.col("id") < count
-    likely = narrowed_to(rows, rows.where(wanted).select("key"))
-    matches, others = likely.agg(F.count_if(wanted), F.count_if(~wanted)).first()
-    assert likely.columns == rows.columns
-    assert matches == count
-    assert others < 100
+@pytest.mark.parametrize("broadcast_bytes", [0, key_sets.MAX_BROADCAST_BYTES])
+def test_a_key_set_finds_exactly_its_rows(spread_out, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(key_sets, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    key = "case id when 0 then null when 7 then '' when 14 then 'é😀' else string(id % 3500) end"
+    rows = spread_out.range(7000).selectExpr("id", f"{key} as key")
+    found = key_sets.KeySet(rows.where("id % 7 = 0").select("key")).matching(rows)
+    assert sorted(row.id for row in found.collect()) == list(range(7, 7000, 7))
+    assert key_sets.KeySet(rows.where("id = 0").select("key")).matching(rows).isEmpty()
 
 
 def test_a_dimension_grows_without_renumbering(spark):

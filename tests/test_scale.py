@@ -3,18 +3,19 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.campaign import queries as campaign
+from starwright.operators import ranking
 from starwright.operators.dimensions import latest_values
 from starwright.operators.joins import skew_join
-from starwright.plans import sales_build
+from starwright.operators.key_sets import KeySet
 from starwright.quality import queries as quality
 from starwright.sales import queries as sales
 from starwright.sales.catalog import Sales
-from starwright.sales.expected_sql import FACT_SALES
-from tests.comparison import assert_matches_sql, plan
+from starwright.sources.warehouse import Layout, Warehouse
+from tests.comparison import plan
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -42,14 +43,30 @@ def test_copies_are_dropped_before_the_shuffle(spark, odd_source):
     assert re.search("WindowGroupLimit .* Partial", below_the_shuffle)
 
 
-def test_a_large_fact_is_stored_by_day_and_a_year_slicer_skips_days(
-    spark, odd_source, target, monkeypatch
-):
-    monkeypatch.setattr(sales_build, "LINES_WORTH_PARTITIONING", 100)
-    warehouse = sales_build.build_from_staged(spark, odd_source, target, star_tables=["fact_sales"])
-    assert_matches_sql(warehouse.read("fact_sales"), odd_source, FACT_SALES)
-    sliced = plan(sales.report_sales_cards(spark, target, {"year": [2024]}))
-    assert re.search(r"PartitionFilters: \[[^\]]*year\(order_date", sliced)
+def test_a_batch_of_keys_is_pushed_to_the_scan_as_ranges(spark, target):
+    with Warehouse(spark, target).transaction("history") as work:
+        keys = spark.range(100_000, 400_000, numPartitions=1).selectExpr("string(id) as key")
+        history = work.replace("t", keys, layout=Layout(sort_by="key"))
+    recent = spark.range(399_000, 400_000, 2).selectExpr("string(id) as key")
+    found = KeySet(recent).matching(history)
+    assert len(found.collect()) == 500
+    assert "GreaterThanOrEqual(key,399" in plan(found)
+
+
+def test_only_calls_on_a_border_are_sorted_for_quartiles(spark, monkeypatch):
+    with_positions, sorted_rows = ranking._with_positions, []
+
+    def counting(ordered: DataFrame, counted):
+        sorted_rows.append(ordered.count())
+        return with_positions(ordered, counted)
+
+    monkeypatch.setattr(ranking, "_with_positions", counting)
+    rows = spark.range(1003).selectExpr("id", "nullif(id % 143, 0) as value", "id % 5 as amount")
+    totals = ranking.tile_totals(rows, "value", "id", "tile", 4, "amount")
+    tile = F.ntile(4).over(Window.partitionBy(F.isnull("value")).orderBy("value", "id"))
+    tiled = rows.withColumn("tile", F.when(F.isnotnull("value"), tile)).groupBy("tile", "value")
+    assert set(totals.collect()) == set(tiled.agg(F.count("*"), F.sum("amount")).collect())
+    assert 0 < sum(sorted_rows) <= 3 * 7
 
 
 def test_a_view_reads_each_staging_table_once(spread_out, odd_source):

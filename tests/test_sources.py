@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 
 from starwright.campaign.feeds import CONTACTS
 from starwright.plans.staging import load_order_items_csv
+from starwright.quality.queries import qa_rejected_lines
 from starwright.runtime import files, scratch
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS
 from starwright.sources import delimited, exports
-from starwright.sources.warehouse import Warehouse
+from starwright.sources.warehouse import Layout, Warehouse
 from tests.odd_rows import TEXTS
-from tests.rows import as_line, night, table
+from tests.rows import FEEDS, add_lines, as_line, night, table
 
 
 def parsed(spark, feed, texts: list[str]) -> Counter:
-    schema = "is_header boolean, received_at timestamp_ntz, line_text string"
-    lines = table(spark, schema, [(False, night(0), text) for text in texts])
+    schema = "line_no bigint, received_at timestamp_ntz, line_text string"
+    lines = table(spark, schema, [(2, night(0), text) for text in texts])
     rows = delimited.staged_rows(delimited.classify_lines(lines, feed), feed)
     return Counter(tuple(row) for row in rows.drop("loaded_at").collect())
 
@@ -87,12 +88,52 @@ def test_a_folder_of_files_is_staged_stamped_and_replaced(spark, source, target)
     assert report == {"stg_order_items": {"staged_rows": 3002, "rejected_lines": 1}}
 
 
-def test_lines_of_loose_files_arrive_unchanged(spark, tmp_path):
-    awkward = 'a ,"\\\r#\x00'
-    lines = ["".join(letters) for letters in product(awkward, repeat=3) if max(letters) > " "]
-    (tmp_path / "lines.csv").write_bytes("\n".join(["header", *lines]).encode())
-    read = delimited.file_lines(spark.read, str(tmp_path)).collect()
-    assert Counter(row.line_text for row in read) == Counter(lines)
+def test_the_same_bytes_give_the_same_lines_loose_and_archived(spark, tmp_path):
+    # Corrupted on purpose for the test: control characters, noncharacters and broken quoting.
+    awkward = 'a ,"\\\r#\x00\t\ufdd0\ufdd2'
+    contents = {
+        "split over tasks.csv": ["header", *map("".join, product(awkward, repeat=3))],
+        "blank first line.csv": ["", "A1,7", "A2,7"],
+        "2024/week=1/nested.csv": ["h", "h", "", "\t"],
+        "only a header.csv": ["h"],
+    }
+    loose, archive = str(tmp_path / "loose"), str(tmp_path / "archive")
+    for file_id, (name, lines) in enumerate(contents.items()):
+        file = Path(ORDER_ITEMS.files_path(loose), name)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes("\n".join(lines).encode())
+        numbered = [(file_id, number, night(0), line) for number, line in enumerate(lines, 1)]
+        add_lines(archive, ORDER_ITEMS, numbered)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+
+    def outcomes(source: str) -> Counter:
+        lines = delimited.received_lines(session, source, ORDER_ITEMS)
+        classified = delimited.classify_lines(lines, ORDER_ITEMS)
+        return Counter(classified.select("line_text", "outcome").collect())
+
+    assert outcomes(loose) == outcomes(archive)
+
+
+def test_files_with_hidden_names_are_reported(spark, source, target):
+    folder = Path(ORDER_ITEMS.files_path(source))
+    (folder / "late").mkdir(parents=True)
+    (folder / "_SUCCESS").touch()
+    for name in ("a.csv", "_z.csv", "late/.y.csv"):
+        (folder / name).write_text("header\n1,1\n")
+    assert load_order_items_csv(spark, source, target).count() == 1
+    report = Sales.open_warehouse(spark, target).notes["finished"]["staging"]["stg_order_items"]
+    assert [Path(path).name for path in report["unread_files"]] == ["_z.csv", ".y.csv"]
+
+
+def test_a_rejected_line_names_its_file_and_its_place(spark, source):
+    for feed in FEEDS:
+        Path(feed.files_path(source)).mkdir(parents=True)
+    # The third line is corrupted on purpose for the test.
+    Path(ORDER_ITEMS.files_path(source), "monday.csv").write_text('"header\n1,1\n2,"open\n')
+    (line,) = qa_rejected_lines(spark, source).collect()
+    assert (Path(line.file_name).name, line.line_no, line.line_text) == ("monday.csv", 3, '2,"open')
 
 
 def test_exports_read_back_exactly(spark, target):
@@ -127,8 +168,7 @@ def test_a_write_that_dies_halfway_leaves_every_table_as_it_was(spark, target):
     assert contents(spark, target) == [(0,), (1,), (9,)]
 
 
-def test_change_sets_apply_in_order_and_are_folded_in(spark, target, monkeypatch):
-    monkeypatch.setattr("starwright.sources.warehouse.MAX_CHANGE_SETS", 2)
+def test_change_sets_apply_in_order_and_are_folded_in_on_request(spark, target):
     warehouse = Warehouse(spark, target)
     with warehouse.transaction("base") as work:
         work.replace("t", table(spark, "k int, v string", [(1, "a"), (2, "b")]))
@@ -141,23 +181,45 @@ def test_change_sets_apply_in_order_and_are_folded_in(spark, target, monkeypatch
         with warehouse.transaction("merge") as work:
             work.merge("t", table(spark, "change string, k int, v string", changes), "k")
         assert contents(spark, target) == expected
-    assert len(warehouse.tables["t"].change_sets) == 1
+    assert len(warehouse.tables["t"].change_sets) == 3
+    with warehouse.transaction("compact") as work:
+        work.compact("t")
+    assert not warehouse.tables["t"].change_sets
+    assert contents(spark, target) == expected
+
+
+def test_compaction_rewrites_only_the_partitions_that_changed(spark, target):
+    warehouse, rows = Warehouse(spark, target), [(1, "a"), (2, "b"), (3, "c"), (4, "c")]
+    with warehouse.transaction("base") as work:
+        work.replace("t", table(spark, "k int, v string", rows), layout=Layout("k", "v"))
+    base = warehouse.tables["t"].base
+    steps = [
+        (("update", 1, "b"), [(1, "b"), (2, "b"), (3, "c"), (4, "c")]),
+        (("delete", 2, "b"), [(1, "b"), (3, "c"), (4, "c")]),
+    ]
+    for change, expected in steps:
+        with warehouse.transaction("merge and compact") as work:
+            work.merge("t", table(spark, "change string, k int, v string", [change]), "k")
+            work.compact("t")
+        assert contents(spark, target) == expected
+        assert (warehouse.tables["t"].base, {*warehouse.tables["t"].compacted}) == (
+            base, {"a", "b"}
+        )
 
 
 def test_replaced_versions_stay_readable_until_their_owner_removes_them(spark, target):
     warehouse = Warehouse(spark, target)
     with warehouse.transaction("first") as work:
         old_rows = work.replace("t", spark.range(1))
-        old_export = work.replace_output("t")
-        exports.export_csv(old_rows, old_export)
+        exports.export_csv(old_rows, work.replace_output("t"))
     assert warehouse.unused_folders() == []
     with warehouse.transaction("second") as work:
         exports.export_csv(work.replace("t", spark.range(5, 6)), work.replace_output("t"))
     assert exports.read_export(spark, warehouse.output("t"), old_rows.schema).collect() == [(5,)]
     assert old_rows.collect() == [(0,)]
-    old_table = Path(old_rows.inputFiles()[0]).parent.name
-    unused = {Path(folder).name for folder in warehouse.unused_folders()}
-    assert unused == {old_table, Path(old_export).name}
+    old_export, old_table = warehouse.unused_folders()
+    assert Path(old_table).name == Path(old_rows.inputFiles()[0]).parent.name
+    assert exports.read_export(spark, old_export, old_rows.schema).collect() == [(0,)]
 
 
 def test_the_latest_step_is_found_and_a_second_writer_is_refused(spark, target):

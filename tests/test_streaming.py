@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import time
 from pathlib import Path
 
@@ -65,6 +66,10 @@ def test_a_batch_that_comes_again_after_a_stop_counts_once(
     if stream is stream_stage_files:
         assert_matches_sql(Sales(spark, target).stg_orders, odd_source, plans_sql.LOADED_ORDERS)
 
+    copy = shutil.copytree(target, f"{target} copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(Exception, match="out of step"):
+        stream(spark, source, copy, pace)
+
 
 def test_a_batch_that_was_never_committed_is_applied_on_restart(spark, source, target, monkeypatch):
     def stop(*_):
