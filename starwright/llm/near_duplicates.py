@@ -10,6 +10,7 @@ A bucket of banded sketches may hold a third of the corpus, so its pairs are nev
    admits between different components are verified.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.llm import tasks
-from starwright.llm.similarity_sketch import band_keys, shingle_sets, sketch
+from starwright.llm.similarity_sketch import MAX_BINS, band_keys, shingle_sets, sketch
 from starwright.llm.words import as_bytes, borders
 from starwright.operators.components import stars
 from starwright.operators.joins import skew_join
@@ -35,17 +36,29 @@ class Similarity:
     """Two texts are linked if their shingle sets have a Jaccard similarity of `percent` or more.
 
     Words are split at ASCII white space, with A-Z lower-cased. A shingle is `shingle_words` of
-    them, or the whole of a shorter text. A pair of similarity s shares no bucket with probability
-    about (1 - s^`band_width`)^`bands`: by default, 3 in 10 million at the threshold and less above
-    it. `links_per_task` bounds the links that one task contracts at a time.
+    them, or the whole of a shorter text. Sketches get as many bands of `band_width` bins as it
+    takes for a pair right at the threshold to share no bucket with a chance of at most `max_miss`.
+    `links_per_task` bounds the links that one task contracts at a time.
     """
 
-    percent: int = 85
+    percent: int = 80
     shingle_words: int = 5
-    bands: int = 32
     band_width: int = 6
+    max_miss: float = 3e-7
     links_per_task: int = 1_000_000
 
+    def __post_init__(self):
+        if not 0 < self.percent <= 100:
+            raise ValueError(f"percent must lie between 1 and 100, not {self.percent}")
+        if self.bands * self.band_width > MAX_BINS:
+            raise ValueError(f"a threshold of {self.percent} percent needs a smaller band_width")
+
+    @property
+    def bands(self) -> int:
+        """How many buckets each text is put in."""
+        miss_one = 1 - (self.percent / 100) ** self.band_width
+        return math.ceil(math.log(self.max_miss, miss_one)) if miss_one else 1
+
     def sketches(self, texts: pa.Array) -> pa.Array:
         """The size of each text's set, and its bucket in each band."""
         elements, counts = shingle_sets(texts, self.shingle_words)

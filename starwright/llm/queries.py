@@ -95,8 +95,9 @@ def quality_rules(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's group of near duplicates, and whether it is the one that stays."""
-    return near_duplicates.group_near_duplicates(read_table(spark, source, "documents"))
+    """Each document's group of texts linked at a similarity of 0.85, and whether it stays."""
+    docs = read_table(spark, source, "documents")
+    return near_duplicates.group_near_duplicates(docs, near_duplicates.Similarity(percent=85))
 
 
 def archive_round_trip(spark: SparkSession, source: str) -> DataFrame:

@@ -16,6 +16,7 @@ EMPTY = np.uint64(2**64 - 1)
 
 # A value is its round in the high bits, then a hash.
 _ROUND_BITS = 12
+MAX_BINS = 2 ** (_ROUND_BITS - 1) - 1
 # Rounds are run several at a time while that takes no more hashes than this.
 _HASHES_PER_STEP = 1 << 16
 
@@ -34,7 +35,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def sketch(elements: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
     """A row of `bins` values for each set of `counts` elements; all `EMPTY` for an empty set."""
-    if not 0 < 2 * bins < 1 << _ROUND_BITS:
+    if not 0 < bins <= MAX_BINS:
         raise ValueError(f"a sketch can't have {bins} bins")
     sketches = np.full((len(counts), bins), EMPTY)
     round_seeds, width, half = seeds(2 * bins), np.uint64(bins), np.uint64(32)

@@ -50,7 +50,7 @@ def shingles(text: str | None) -> set[tuple]:
     return set(windows(words, min(5, len(words)))) if words else set()
 
 
-def near_duplicate_report(rows: list[tuple], percent: int = 85) -> Counter:
+def near_duplicate_report(rows: list[tuple], percent: int) -> Counter:
     """(doc_id, n_shingles, component_id, kept) of each row, from all pairs."""
     sets, group = [shingles(text) for _, text in rows], list(range(len(rows)))
     for one, two in combinations(range(len(rows)), 2):

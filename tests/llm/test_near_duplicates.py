@@ -3,14 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starwright.llm import similarity_sketch
-from starwright.llm.near_duplicates import (
-    Similarity,
-    drop_near_duplicates,
-    group_near_duplicates,
-)
+from starwright.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tests.llm import brute_force
 from tests.llm.corpus import bag, documents, edited, prose, with_clashes
 
@@ -56,25 +53,24 @@ def tangled_rows() -> list[tuple]:
     return [*rows, rows[0], (None, template), (None, prose(6, 50)), (7, prose(7, 50))]
 
 
-@pytest.mark.parametrize("links_per_task", [1_000_000, 150])
-def test_groups_equal_those_of_all_pairs(spark, links_per_task):
+@pytest.mark.parametrize("similarity", [Similarity(85), Similarity(80, links_per_task=150)])
+def test_groups_equal_those_of_all_pairs(spark, similarity):
     rows = tangled_rows()
     docs = with_clashes(documents(spark, rows), "node", "digest", "n_shingles", "kept")
-    report = group_near_duplicates(docs, Similarity(links_per_task=links_per_task))
-    assert bag(report, *report.columns) == brute_force.near_duplicate_report(rows)
+    report = group_near_duplicates(docs, similarity)
+    expected = brute_force.near_duplicate_report(rows, similarity.percent)
+    assert bag(report, *report.columns) == expected
 
 
 def test_a_bucket_of_everything_is_resolved_exactly(spark):
     class OneBucket(Similarity):
         def sketches(self, texts):
             real = super().sketches(texts)
-            buckets = real.field("buckets").take(np.zeros(len(texts), int))
-            zeros = type(buckets).from_arrays(buckets.offsets, np.zeros(len(texts), np.int64))
-            return type(real).from_arrays([real.field("n_shingles"), zeros], type=real.type)
+            return pa.array([row | {"buckets": [0]} for row in real.to_pylist()], real.type)
 
     rows = tangled_rows()
-    report = group_near_duplicates(documents(spark, rows), OneBucket(bands=1))
-    assert bag(report, *report.columns) == brute_force.near_duplicate_report(rows)
+    report = group_near_duplicates(documents(spark, rows), OneBucket(85))
+    assert bag(report, *report.columns) == brute_force.near_duplicate_report(rows, 85)
 
 
 def test_one_whole_row_of_each_group_stays(spark):
