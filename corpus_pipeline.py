@@ -6,12 +6,15 @@ extra columns untouched whatever their names. An empty table passes through ever
 of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm import bpe, decontamination, importance, near_duplicates, secret_scan, tasks
 from starwright.llm.queries import read_table
 from starwright.runtime import scratch
+from starwright.runtime.session import build_session
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -30,7 +33,7 @@ def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies.
+    """Keep the document with the least id of each group linked at a similarity of 0.8.
 
     Of repeated rows one stays, and a null id loses to any other. Texts without words all stay.
     """
@@ -88,3 +91,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = tasks.stored(stage(spark, docs, sf_dir), work)
         return tasks.stored(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--source", required=True, help="folder of Parquet tables")
+    parser.add_argument("--output", required=True, help="new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.source).write.parquet(args.output)
