@@ -1,11 +1,25 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import operator
+import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Beyond this many shuffle partitions, Spark reports average sizes unless it is told otherwise.
+_PARTITIONS_WITH_EXACT_SIZES = 2000
+
+
+def _warn_if_hot_keys_stay_whole(spark: SparkSession) -> None:
+    setting = spark.conf.get
+    switches = "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"
+    if "false" in map(setting, switches):
+        warnings.warn("without adaptive skew joins, one task gets all rows of a hot key")
+    elif int(setting("spark.sql.shuffle.partitions")) > _PARTITIONS_WITH_EXACT_SIZES:
+        if float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) <= 0:
+            warnings.warn("set spark.shuffle.accurateBlockSkewedFactor, or hot keys may go unseen")
+
 
 def skew_join(
     left: DataFrame,
@@ -24,6 +38,7 @@ def skew_join(
 
     Nothing is hinted: Spark broadcasts a side only if its size is under the session's threshold.
     """
+    _warn_if_hot_keys_stay_whole(left.sparkSession)
     renamed = {key: f"_right_{key}" for key in keys}
     equals = F.equal_null if nulls_match else operator.eq
     on = [F.hash(*keys) == F.hash(*renamed.values())]

@@ -38,6 +38,12 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(spread_out)
     assert "skew=true" in regrouped(skew_join(fact, dimension, ["key"]))
 
 
+def test_a_session_that_cannot_split_hot_keys_is_warned(spread_out):
+    spread_out.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    with pytest.warns(UserWarning, match="hot key"):
+        skew_join(spread_out.range(1), spread_out.range(1), ["id"])
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, odd_source):
     below_the_shuffle = plan(Sales(spark, odd_source).clean_orders).split("Exchange")[1]
     assert re.search("WindowGroupLimit .* Partial", below_the_shuffle)
