@@ -10,10 +10,11 @@ and nothing outside the window can change. Otherwise the window grows on the sid
 """
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -25,8 +26,15 @@ from starwright.llm.vocabulary import broadcast_ranks, split_pieces
 from starwright.llm.words import borders, ranges, slices
 
 _LEAF_BYTES, _LEAF_TOKENS = 4, 256
-_MEMO_ENTRIES, _MEMO_WINDOW_BYTES = 400_000, 64
-_INSIDE = -1
+# Windows up to this long are merged side by side; longer ones need a heap to stay n log n.
+_SHORT_WINDOW = 32
+_INSIDE, _NO_MERGE = -1, np.iinfo(np.int32).max
+
+
+def _contents(strings: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a whole array, and the borders of its strings in them."""
+    offsets = borders(pc.binary_length(strings).to_numpy())
+    return np.frombuffer(strings.buffers()[2], np.uint8), offsets
 
 
 class Encoder:
@@ -42,9 +50,17 @@ class Encoder:
         self._ids = np.fromiter(ranks.values(), np.int32)
         self._sizes = np.zeros(self._ids.max() + 1, np.int64)
         self._sizes[self._ids] = pc.binary_length(self._tokens)
-        self._memo: dict[bytes, tuple[int, ...]] = {}
-
-    def merge(self, data: bytes) -> tuple[int, ...]:
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        merges = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self._pairs = pd.Index(merges.keys(), np.int64)
+        self._merged = np.array([*merges.values(), _NO_MERGE])
+
+    def _merge_long(self, data: bytes) -> list[int]:
         """The definition of BPE: merge the neighbours of least rank, leftmost first."""
         size = len(data)
         following, preceding = list(range(1, size + 2)), list(range(-1, size))
@@ -63,20 +79,46 @@ class Encoder:
                 following[start], following[middle], preceding[end] = end, 0, start
                 offer(preceding[start], end)
                 offer(start, following[end])
-        ids = tuple(self._ranks[data[at : following[at]]] for at in range(size) if following[at])
-        if size <= _MEMO_WINDOW_BYTES:
-            if len(self._memo) == _MEMO_ENTRIES:
-                self._memo.clear()
-            self._memo[data] = ids
-        return ids
+        return [self._ranks[data[at : following[at]]] for at in range(size) if following[at]]
+
+    def _merge(self, windows: pa.LargeBinaryArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of windows and a matrix of their ids, for all that end with as many tokens.
+
+        The windows that have n tokens form a matrix, and each row makes its best merge at once. It
+        then joins the windows of n - 1 tokens, or is done if it has no merge left.
+        """
+        data, offsets = _contents(windows)
+        sizes = np.diff(offsets)
+        for number in np.flatnonzero(sizes > _SHORT_WINDOW):
+            yield np.array([number]), np.array([self._merge_long(windows[number].as_py())])
+        widest = min(sizes.max(), _SHORT_WINDOW)
+        numbers, ids = np.empty(0, np.int64), np.empty((0, widest), np.int64)
+        for width in range(widest, 0, -1):
+            fresh = np.flatnonzero(sizes == width)
+            unmerged = self._byte_ids[data[offsets[fresh, None] + np.arange(width)]]
+            numbers, ids = np.concatenate([numbers, fresh]), np.concatenate([ids, unmerged])
+            if width == 1:
+                break
+            pairs = ids[:, :-1] << 32 | ids[:, 1:]
+            merged = self._merged[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
+            at = merged.argmin(axis=1)
+            best = np.arange(len(ids)), at
+            done = merged[best] == _NO_MERGE
+            yield numbers[done], ids[done]
+            ids = np.where(np.arange(width - 1) < at[:, None], ids[:, :-1], ids[:, 1:])
+            ids[best] = merged[best]
+            numbers, ids = numbers[~done], ids[~done]
+        yield numbers, ids
 
     def _windows(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
         """The encodings of disjoint windows of `data`, each distinct one merged once."""
         with_gaps = slices(data, np.column_stack([starts, ends]).ravel())
         windows = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
-        distinct = windows.dictionary.to_numpy(zero_copy_only=False)
-        encodings = [self._memo.get(window) or self.merge(window) for window in distinct]
-        return pa.array(encodings, pa.list_(pa.int32())).take(windows.indices)
+        numbers, matrices = zip(*self._merge(windows.dictionary), strict=True)
+        heights, widths = np.array([ids.shape for ids in matrices]).T
+        flat = np.concatenate([ids.ravel() for ids in matrices])
+        encodings = pa.ListArray.from_arrays(borders(np.repeat(widths, heights)), flat)
+        return encodings.take(np.argsort(np.concatenate(numbers))[windows.indices])
 
     def _place(self, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, new: np.ndarray):
         """Let the tokens `new`, in order, fill the windows from `starts` to `ends`."""
@@ -116,8 +158,7 @@ class Encoder:
 
     def _encode_pieces(self, pieces: pa.LargeBinaryArray) -> pa.ListArray:
         """The ids of each piece; one that is a token is that token, whatever merging would give."""
-        offsets = borders(pc.binary_length(pieces).to_numpy())
-        data = np.frombuffer(pieces.buffers()[2], np.uint8)
+        data, offsets = _contents(pieces)
         ids = self._reduce(data, offsets, 1 << int(np.diff(offsets).max() - 1).bit_length())
         listed = pc.index_in(pieces, self._tokens)
         whole = pc.indices_nonzero(listed.is_valid()).to_numpy()
