@@ -81,7 +81,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role, bool]:
     """An element's label in the site's tree, its role, and whether it heads a page or article."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = _SERIAL_IN_CLASS.sub("", values.get("class", ""))
-    names = sorted(f"{classes} {_SERIAL_IN_ID.sub('', values.get('id', ''))}".split())
+    # A heading's id is usually its own text, as in "related-work".
+    element_id = "" if tag in _HEADINGS else _SERIAL_IN_ID.sub("", values.get("id", ""))
+    names = sorted(f"{classes} {element_id}".split())
     telling = " ".join(name for name in names if not _STATE_CLASS.match(name))
     words = map(str.lower, _NAME_WORD.findall(telling))
     aria = values.get("role", "").lower()

@@ -70,6 +70,7 @@ def test_articles_are_extracted_whole_and_alone(spark):
         *[("http://same.example/", named_template(article(2)), article(2))] * 3,
         ("http://long.example/", named_template(long_article), long_article),
         (None, named_template(article(3)), article(3)),
+        ("http://paper.example/", '<h2 id="related-work">a</h2><p>b', ["a", "b"]),
         ("no host", "just text", ["just text"]),
         ("http://tie.example/", "<div><p>one</p></div><div><p>two</p></div>", ["one", "two"]),
         ("http://deep.example/", "<div>" * 3000 + "down", ["down"]),
