@@ -30,6 +30,9 @@ from starwright.runtime import scratch
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "buckets": pa.list_(pa.int64())})
 _LINKS = pa.schema({"high": pa.int64(), "low": pa.int64()})
 
+_PARITY_WORDS = 8
+_CLASS_SALTS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -72,6 +75,14 @@ class Similarity:
         elements, counts = shingle_sets(texts, self.shingle_words)
         return pa.ListArray.from_arrays(borders(counts), elements.view(np.int64))
 
+    def parities(self, texts: pa.Array) -> pa.Array:
+        """A bitmap in which each shingle flips one bit: sets differ in no fewer than theirs do."""
+        elements, counts = shingle_sets(texts, self.shingle_words)
+        offsets, width = np.arange(len(counts) + 1) * _PARITY_WORDS, 64 * _PARITY_WORDS
+        bits = np.repeat(64 * offsets[:-1], counts) + elements.view(np.int64) % width
+        flips = np.bincount(bits, minlength=width * len(counts))
+        return pa.ListArray.from_arrays(offsets, np.packbits(flips & 1).view(np.int64))
+
     def linked(self, texts: pa.Array, others: pa.Array) -> pa.Array:
         """Whether each pair is similar enough, by the full sets of its actual words."""
 
@@ -172,32 +183,41 @@ def _prefix_pairs(texts: DataFrame, similarity: Similarity, work: str) -> DataFr
     """All pairs of nodes of different components that could be linked, by position and size.
 
     Order shingles from common to rare. If the rarest that two sets share is the r-th of one, they
-    share at most r, so the other has at most `reach` shingles. Nodes are matched to whole classes
-    of one component and size first, so a large group costs one row for each node that it can't
-    admit.
+    share at most r, so the other has at most `reach` shingles. Nodes are matched to salted classes
+    of one component and size first, so a large group is passed over whole by each node that it
+    can't admit. Within a class, the join lets through only pairs whose parities are close enough.
     """
     percent = similarity.percent
     hashed = tasks.batch_function(texts.sparkSession, similarity.tokens, pa.list_(pa.int64()))
     tokens = texts.withColumn("token", F.explode(hashed("text"))).drop("text")
     frequencies = tokens.groupBy("token").agg(F.count("*").alias("uses"), _crosses_components())
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "token"))
-    prefixes = tasks.stored(
+    prefixes = (
         skew_join(tokens, frequencies.where("crosses"), ["token"])
         .withColumn("rank", rank.cast("long"))
         .where(f"100 * rank >= {percent} * n_shingles")
-        .selectExpr(*tokens.columns, f"rank * {100 + percent} div {percent} - n_shingles as reach"),
-        work,
+        .selectExpr(*tokens.columns, f"rank * {100 + percent} div {percent} - n_shingles as reach")
     )
-    smaller = prefixes.where("reach >= n_shingles").withColumnsRenamed(
-        {name: f"other_{name}" for name in ("node", "component", "n_shingles", "reach")}
+    parities = tasks.batch_function(texts.sparkSession, similarity.parities, pa.list_(pa.int64()))
+    bitmaps = texts.select("node", parities("text").alias("bits"))
+    prefixes = tasks.stored(prefixes.join(bitmaps, "node"), work)
+
+    smaller = prefixes.where("reach >= n_shingles").select(
+        "token",
+        F.pmod(F.hash("node"), F.lit(_CLASS_SALTS)).alias("salt"),
+        *(F.col(name).alias(f"other_{name}") for name in prefixes.drop("token").columns),
     )
-    class_key = ["token", "other_component", "other_n_shingles"]
+    class_key = ["token", "salt", "other_component", "other_n_shingles"]
     classes = smaller.groupBy(*class_key).agg(F.max("other_reach").alias("class_reach"))
     admitted = skew_join(prefixes, classes, ["token"]).where(
         "component != other_component"
         " and other_n_shingles <= least(n_shingles, reach) and n_shingles <= class_reach"
     )
-    pairs = skew_join(admitted, smaller, class_key).where("n_shingles <= other_reach")
+    differing = " + ".join(f"bit_count(bits[{n}] ^ other_bits[{n}])" for n in range(_PARITY_WORDS))
+    pairs = skew_join(admitted, smaller, class_key).where(
+        "n_shingles <= other_reach"
+        f" and {100 + percent} * ({differing}) <= {100 - percent} * (n_shingles + other_n_shingles)"
+    )
     return pairs.select("node", "other_node")
 
 
