@@ -76,7 +76,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
-@lru_cache(maxsize=1 << 12)
+@lru_cache(maxsize=512)
 def _describe(tag: str, attributes: str) -> tuple[str, Role, bool]:
     """An element's label in the site's tree, its role, and whether it heads a page or article."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

@@ -306,6 +306,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     Only repeats across documents count. Null, empty and short texts stay as they are, as do rows
     without an id, and texts of any length are searched whole. Repeated rows are one document and
     get the same answer; different texts with one id are ordered by a hash. No rows give no rows.
+
+    `doc_id` is an integer. `docs` is read three times, and should be a stored table.
     """
     doc, marks = tasks.spare_name(), tasks.spare_name()
     both_ends = find_passages(docs, rule).selectExpr(
