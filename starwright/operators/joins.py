@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import operator
+import uuid
 import warnings
 from collections.abc import Sequence
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 # Beyond this many shuffle partitions, Spark reports average sizes unless it is told otherwise.
 _PARTITIONS_WITH_EXACT_SIZES = 2000
 
+# Marks the right side's keys during a join, under names that no input can have.
+_RIGHT = f"_right_{uuid.uuid4().hex[:8]}_"
+
 
 def _warn_if_hot_keys_stay_whole(spark: SparkSession) -> None:
     setting = spark.conf.get
@@ -39,7 +43,7 @@ def skew_join(
     Nothing is hinted: Spark broadcasts a side only if its size is under the session's threshold.
     """
     _warn_if_hot_keys_stay_whole(left.sparkSession)
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: f"{_RIGHT}{key}" for key in keys}
     equals = F.equal_null if nulls_match else operator.eq
     on = [F.hash(*keys) == F.hash(*renamed.values())]
     on += [equals(F.col(key), F.col(other)) for key, other in renamed.items()]

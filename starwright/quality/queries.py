@@ -40,7 +40,7 @@ def qa_load_counts(spark: SparkSession, source: str) -> DataFrame:
 def qa_rejected_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every received line that loading rejects for its quoting, to send back to the supplier.
 
-    Archived lines have no `file_name`, and lines beyond a loose file's first split no `line_no`.
+    An archive knows files by their id alone, so its lines have no `file_name`.
     """
     lines = {
         feed.name: delimited.classify_lines(delimited.received_lines(spark, source, feed), feed)

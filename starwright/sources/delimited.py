@@ -12,7 +12,7 @@ import logging
 import re
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -26,7 +26,7 @@ LINES_SCHEMA = "file_id bigint, line_no bigint, received_at timestamp_ntz, line_
 SKIPPED, REJECTED, STAGED = "skipped", "rejected", "staged"
 
 _NULL_MARKER = r"\N"
-_IN_FIRST_SPLIT = "in_first_split"
+_SPLIT = "split_start"
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
@@ -44,30 +44,33 @@ def raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     return lines.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_name"),
-        (F.col("_metadata.file_block_start") == 0).alias(_IN_FIRST_SPLIT),
+        F.col("_metadata.file_block_start").alias(_SPLIT),
         F.timestamp_add("MICROSECOND", modified, epoch).alias("received_at"),
         F.make_valid_utf8("value").alias("line_text"),
     )
 
 
 def numbered(lines: DataFrame) -> DataFrame:
-    """A batch of raw or archived lines with their `line_no`; null beyond a file's first split.
+    """A batch of raw or archived lines, each with its `line_no` in its file.
 
-    A task reads a split's lines in order, so line 1 is the first of the split that starts at byte
-    0. A scan of its own finds that line's serial number, which spares the lines a shuffle. It is
-    broadcast: one number per file, far less than the list of files that Spark already holds.
+    A task reads a split's lines in order and gives them serial numbers. A scan of its own counts
+    them, which spares the lines a shuffle. One shift per split is broadcast: less than the list of
+    splits that Spark already holds.
     """
-    if _IN_FIRST_SPLIT not in lines.columns:
+    if _SPLIT not in lines.columns:
         return lines
     spark = lines.sparkSession
     # Both scans must cut the files alike, even if executors come or go while they are planned.
     if spark.conf.get(_MIN_SPLITS, None) is None:
         spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
     lines = lines.withColumn("_serial", F.monotonically_increasing_id())
-    firsts = lines.where(_IN_FIRST_SPLIT).groupBy("file_name").agg(F.min("_serial").alias("_first"))
-    line_no = F.when(F.col(_IN_FIRST_SPLIT), F.col("_serial") - F.col("_first") + 1)
-    return lines.join(F.broadcast(firsts), "file_name", "left").select(
-        "file_id", "file_name", line_no.alias("line_no"), "received_at", "line_text"
+    splits = lines.groupBy("file_id", _SPLIT).agg(
+        F.max("_serial").alias("last"), F.count("*").alias("lines")
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy(_SPLIT))
+    shifts = splits.select("file_id", _SPLIT, (lines_so_far - F.col("last")).alias("shift"))
+    return lines.join(F.broadcast(shifts), ["file_id", _SPLIT], "left").selectExpr(
+        "file_id", "file_name", "_serial + shift as line_no", "received_at", "line_text"
     )
 
 

@@ -88,6 +88,7 @@ class Snapshot:
         self.tables: dict[str, StoredTable] = dict(original.tables) if original else {}
         self.outputs: dict[str, str] = dict(original.outputs) if original else {}
         self.notes: dict[str, Any] = dict(original.notes) if original else {}
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -142,8 +143,12 @@ class Snapshot:
         return surviving_rows(changes).drop(_CHANGE_SET).unionByName(unchanged)
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*map(self._path, folders))
-        return rows.selectExpr(*schema.names)
+        """Own folders never change, so their files are listed once however often they are read."""
+        key = (*folders, *schema.names)
+        if key not in self._scans or ":" in folders[0]:
+            rows = self.spark.read.schema(schema).parquet(*map(self._path, folders))
+            self._scans[key] = rows.selectExpr(*schema.names)
+        return self._scans[key]
 
     def _path(self, folder: str) -> str:
         """Own folders are logged relative to the root, so it can move; linked ones as URIs."""
@@ -218,8 +223,10 @@ class Transaction(Snapshot):
     def compact(self, name: str) -> None:
         """Fold settled appends and change sets in; of a partitioned table, rewrite only theirs."""
         table = self.tables[name]
-        rows, _ = self.settled_and_pending(name)
         pending = table.appends[len(table.appends) - table.pending :]
+        if pending == table.appends and not table.change_sets:
+            return
+        rows, _ = self.settled_and_pending(name)
         if table.layout.partition_by:
             touched = self._touched_partitions(table)
             folder = self._write(name, rows.where(table.in_partitions(touched)), table.layout)

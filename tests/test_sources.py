@@ -111,7 +111,7 @@ def test_the_same_bytes_give_the_same_lines_loose_and_archived(spark, tmp_path):
     def outcomes(source: str) -> Counter:
         lines = delimited.received_lines(session, source, ORDER_ITEMS)
         classified = delimited.classify_lines(lines, ORDER_ITEMS)
-        return Counter(classified.select("line_text", "outcome").collect())
+        return Counter(classified.select("line_no", "line_text", "outcome").collect())
 
     assert outcomes(loose) == outcomes(archive)
 
