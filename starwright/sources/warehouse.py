@@ -224,7 +224,7 @@ class Transaction(Snapshot):
         """Fold settled appends and change sets in; of a partitioned table, rewrite only theirs."""
         table = self.tables[name]
         pending = table.appends[len(table.appends) - table.pending :]
-        if pending == table.appends and not table.change_sets:
+        if table.layout.partition_by and not table.appends and not table.change_sets:
             return
         rows, _ = self.settled_and_pending(name)
         if table.layout.partition_by:
