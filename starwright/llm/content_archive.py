@@ -7,7 +7,8 @@ Copies of a payload are reduced before the shuffle, and the joins that put recor
 can split a hot address, so one payload may be that of any share of the records.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,11 @@ def _address(payload: Column) -> Column:
 
 @dataclass(frozen=True)
 class ContentArchive:
-    """The archive in `folder`."""
+    """The archive in `folder`, or its part whose addresses start with one of `first_bytes`."""
 
     spark: SparkSession
     folder: str
+    first_bytes: range = range(256)
 
     @classmethod
     def store(cls, records: DataFrame, folder: str, position: Column) -> "ContentArchive":
@@ -64,7 +66,9 @@ class ContentArchive:
         return archive
 
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(files.join(self.folder, name))
+        low, high = bytes([self.first_bytes[0]]), bytes([self.first_bytes[-1]]).ljust(32, b"\xff")
+        rows = self.spark.read.parquet(files.join(self.folder, name))
+        return rows.where(F.col("address").between(low, high))
 
     def _with_payloads(self, headers: DataFrame) -> DataFrame:
         joined = skew_join(headers, self._table("payloads"), ["address"], "left")
@@ -97,3 +101,18 @@ class ContentArchive:
         rewritten = warc.revisit_headers(F.col("headers"), F.col("first.headers"), F.col("digest"))
         revisits = paired.where(later).select("position", rewritten, F.lit(b""))
         return self._with_payloads(paired.where(~later)).union(revisits)
+
+    def export(self, folder: str, min_bytes: int = 0, passes: int = 2) -> None:
+        """Write the records of `with_revisits` as WARC files, in new subfolders of `folder`.
+
+        A payload and all its records share an address, so ranges of addresses are independent. Each
+        of up to 256 `passes` scans the archive for one range, and needs only that share of the disk
+        space for its shuffle.
+        """
+        if not 0 < passes <= len(self.first_bytes):
+            raise ValueError(f"passes must lie between 1 and {len(self.first_bytes)}, not {passes}")
+        cuts = [len(self.first_bytes) * number // passes for number in range(passes + 1)]
+        for start, end in pairwise(cuts):
+            part = replace(self, first_bytes=self.first_bytes[start:end])
+            name = f"{part.first_bytes[0]:02x}-{part.first_bytes[-1]:02x}"
+            warc.write_warc(part.with_revisits(min_bytes), files.join(folder, name))

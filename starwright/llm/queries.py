@@ -106,7 +106,7 @@ def archive_round_trip(spark: SparkSession, source: str) -> DataFrame:
     with scratch.new_folder(spark) as work:
         records = warc.response_records(read_table(spark, source, "pages"))
         archive = ContentArchive.store(records, files.join(work, "archive"), F.col("page_id"))
-        warc.write_warc(archive.with_revisits(), files.join(work, "export"))
+        archive.export(files.join(work, "export"))
         listing = warc.read_warc(spark, files.join(work, "export")).select(
             warc.header_field(headers, warc.PAGE_ID).cast("long").alias("page_id"),
             F.octet_length("payload").cast("long").alias("payload_bytes"),

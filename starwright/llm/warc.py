@@ -120,7 +120,9 @@ def write_warc(records: DataFrame, folder: str) -> None:
     """
     spark = records.sparkSession
     writer = records.select(F.concat("headers", "payload").cast("string")).write
-    writer.option("zlib.compress.level", "BEST_SPEED").text(folder, "gzip", lineSep=_BLANK_LINE)
+    writer = writer.option("zlib.compress.level", "BEST_SPEED")
+    with tasks.freeing_shuffles(spark):
+        writer.text(folder, "gzip", lineSep=_BLANK_LINE)
     for name in files.names_in(spark, folder):
         if name.endswith(".txt.gz"):
             renamed = name.replace(".txt.gz", ".warc.gz")
