@@ -104,6 +104,14 @@ def _digest() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
+def _hashed(keys: DataFrame) -> DataFrame:
+    """Distinct narrow keys, to be joined to the corpus by hashing each partition of them.
+
+    They grow with the corpus and so aren't broadcast, and the texts needn't be sorted.
+    """
+    return keys.hint("shuffle_hash")
+
+
 def _bucket_members(nodes: DataFrame, work: str) -> DataFrame:
     """(`bucket`, `node`, `pivot`) for every bucket with more than one node."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
@@ -226,7 +234,7 @@ def _linked_nodes(
 ) -> DataFrame:
     members = _bucket_members(nodes, work)
     wanted = nodes.select("digest", "node", "n_shingles").join(members, "node", "left_semi")
-    found = skew_join(docs.select(_digest().alias("digest"), "text"), wanted, ["digest"])
+    found = skew_join(docs.select(_digest().alias("digest"), "text"), _hashed(wanted), ["digest"])
     texts = tasks.stored(found.drop("digest").distinct(), work)
 
     to_pivots = members.where("node != pivot").select("node", "pivot")
@@ -285,6 +293,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     set_aside = tasks.stored(report.where("not kept").union(in_tie).select(*keys).distinct())
 
     docs = docs.withColumn(digest, _digest())
-    untied = skew_join(docs, set_aside, keys, "left_anti", nulls_match=True)
+    untied = skew_join(docs, _hashed(set_aside), keys, "left_anti", nulls_match=True)
     one_each = skew_join(docs, tied.select(*keys), keys, "left_semi", nulls_match=True)
     return untied.union(one_each.dropDuplicates(keys)).drop(digest)
