@@ -26,10 +26,16 @@ CALL_ORDER = (LOADED_AT, *CONTACTS.columns)
 
 
 @cache
-def contact_rules() -> Mapping[str, Column]:
-    """How each column of a clean call follows from a staged one."""
+def contact_rules(collated: bool = False) -> Mapping[str, Column]:
+    """How each column of a clean call follows from a staged one.
+
+    Codes match without case or trailing spaces and, if `collated`, without accents.
+    """
+    code = collation_key if collated else as_code
 
     def labelled(column: str) -> Column:
+        if collated:
+            return F.when(code(column) == UNKNOWN, NO_INFORMATION).otherwise(F.col(column))
         return relabel(F.col(column), UNKNOWN, NO_INFORMATION)
 
     days_since = CONTACTS.parse("pdays")
@@ -58,25 +64,26 @@ def contact_rules() -> Mapping[str, Column]:
         "tasa_euribor_3m": CONTACTS.parse("euribor3m"),
         "numero_empleados": CONTACTS.parse("nr_employed"),
         "y_original": F.col("y"),
-        "es_conversion": flag(as_code("y") == CONVERTED),
+        "es_conversion": flag(code("y") == CONVERTED),
     }
 
 
-def typed_contacts(records: DataFrame, *leading: Column) -> DataFrame:
+def typed_contacts(records: DataFrame, *leading: Column, collated: bool = False) -> DataFrame:
     """The call rules applied to staged records, after any `leading` columns."""
-    return records.select(*leading, *(rule.alias(name) for name, rule in contact_rules().items()))
+    rules = contact_rules(collated)
+    return records.select(*leading, *(rule.alias(name) for name, rule in rules.items()))
 
 
 def clean_contacts(staged: DataFrame, after: int = 0, collated: bool = False) -> DataFrame:
     """One typed row per distinct call, numbered on from `after` by load time and then text."""
     ordered = distinct_records(staged, collated).orderBy(*CALL_ORDER)
-    return number_rows(typed_contacts(ordered), "contacto_id", after)
+    return number_rows(typed_contacts(ordered, collated=collated), "contacto_id", after)
 
 
 def unnumbered_contacts(staged: DataFrame, collated: bool = False) -> DataFrame:
     """Clean calls without the sort that numbers them; `call_order` sorts as the id would."""
     records = distinct_records(staged, collated)
-    return typed_contacts(records, F.struct(*CALL_ORDER).alias("call_order"))
+    return typed_contacts(records, F.struct(*CALL_ORDER).alias("call_order"), collated=collated)
 
 
 def call_identity(collated: bool = False) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import MONTH_CODES, month_name, month_number
 from starwright.functions.recoding import Bands
-from starwright.functions.text import as_code
+from starwright.functions.text import as_code, collation_key
 from starwright.operators.constraints import Keys
 from starwright.operators.dimensions import CombinationDimension
 
@@ -93,9 +93,9 @@ def dimension_columns(name: str) -> set[str]:
     return attributes | {"grupo_etario"} if "edad" in attributes else attributes
 
 
-def call_month() -> Column:
+def call_month(collated: bool = False) -> Column:
     """The month number of a clean call, or null if its month code is unknown."""
-    return month_number(as_code("mes"))
+    return month_number(collation_key("mes") if collated else as_code("mes"))
 
 
 def month_attributes(month: Column) -> dict[str, Column]:
@@ -142,7 +142,7 @@ def fact_contacts(
     contacts: DataFrame, dimensions: Mapping[str, DataFrame], collated: bool = False
 ) -> DataFrame:
     """Each call as four keys and its measures; one with a `loss_reason` gives no row."""
-    calls = contacts.withColumns({"fecha_id": call_month(), **derived_measures()})
+    calls = contacts.withColumns({"fecha_id": call_month(collated), **derived_measures()})
     calls = calls.where(F.col("fecha_id").isNotNull())
     for name in DIMENSIONS:
         calls = dimension(name, collated).look_up(calls, dimensions[name])

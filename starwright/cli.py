@@ -15,6 +15,7 @@ from starwright.operators.frames import row_counts
 from starwright.plans import (
     campaign_append,
     campaign_build,
+    dashboard,
     models,
     publishing,
     recovery,
@@ -37,11 +38,10 @@ from starwright.streaming import staging as staging_streams
 from starwright.streaming.runner import Pace
 
 SUBJECTS = {subject.subject: subject for subject in (Sales, Campaign)}
-_ADD_FILES = {Sales: sales_merge.merge_files, Campaign: campaign_append.append_files}
 _JOB_MODULES = (
     sales_queries, campaign_queries, quality_queries, audits,
     staging, sales_build, campaign_build, sales_merge, campaign_append, recovery,
-    self_service, models, staging_streams, sales_streams, campaign_streams,
+    dashboard, self_service, models, staging_streams, sales_streams, campaign_streams,
 )
 
 
@@ -72,10 +72,14 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     subject = SUBJECTS[args.subject]
-    changed = _ADD_FILES[subject](subject.open_warehouse(spark, args.target), args.source)
+    changed = dashboard.ADD_FILES[subject](subject.open_warehouse(spark, args.target), args.source)
     _print(row_counts(changed).first().asDict())
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    _print(dashboard.refresh(dashboard.open_both(spark, args.target), args.source))
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     subject = SUBJECTS[args.subject]
     *_, marts = recovery.LAYERS[subject](args.target)
@@ -169,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     build.add_argument("--fact-period", choices=FACT_PERIODS, help="partitions of the sales fact")
     command("merge", _merge, "add new files to a warehouse", subject, source, target)
+    command("refresh", _refresh, "add new files to both warehouses, and export", source, target)
     command("export", _export, "export a warehouse's views and KPIs afresh", subject, target)
     compact = command("compact", _compact, "fold changes in, for faster reads", subject, target)
     compact.add_argument("--table", action="append", help="default: all that have been merged into")

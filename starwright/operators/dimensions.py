@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key, date_parts
 from starwright.functions.text import collation_key
-from starwright.operators.dedup import keep_first
 from starwright.operators.joins import skew_join
 from starwright.operators.ranking import number_rows
+from starwright.runtime import scratch
 
 
 def latest_values(
@@ -50,8 +50,8 @@ class CombinationDimension:
     """Distinct combinations of `attributes`, each with a gapless surrogate `key`.
 
     Keys ascend by the attributes in `sort_first` and then by the others; null is a value like any
-    other. `enrich` adds columns that follow from the attributes. If `collated`, a combination
-    keeps the spelling that sorts first when it is added.
+    other. `enrich` adds columns that follow from the attributes. If `collated`, each label has one
+    spelling throughout: the most frequent when it is first added, and of those the least.
     """
 
     key: str
@@ -62,25 +62,35 @@ class CombinationDimension:
 
     def build(self, rows: DataFrame) -> DataFrame:
         """The combinations in `rows`, numbered from 1."""
-        return self._numbered(rows.select(*self.attributes).distinct(), after=0)
+        return self._numbered(self._combinations(rows), after=0)
 
     def additions(self, dimension: DataFrame, rows: DataFrame) -> DataFrame:
         """The combinations in `rows` that `dimension` lacks, numbered on from its highest key."""
-        seen = rows.select(*self.attributes).distinct().withColumn("_as_seen", F.struct("*"))
-        unknown = skew_join(
-            self._comparable(seen),
-            self._comparable(dimension),
-            self.attributes,
-            "left_anti",
-            nulls_match=True,
-        )
-        return self._numbered(unknown.select("_as_seen.*"), highest_key(dimension, self.key))
+        seen = self._combinations(rows, dimension)
+        unknown = skew_join(seen, dimension, self.attributes, "left_anti", nulls_match=True)
+        return self._numbered(unknown, highest_key(dimension, self.key))
 
     def look_up(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Swap the attributes of `rows` for their key; rows with a null attribute drop out."""
         keys = self._comparable(dimension).select(self.key, *self.attributes)
         return skew_join(self._comparable(rows), keys, self.attributes).drop(*self.attributes)
 
+    def _combinations(self, rows: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
+        """The distinct combinations in `rows`. Collated labels keep a spelling in `dimension`."""
+        if not self.collated:
+            return rows.select(*self.attributes).distinct()
+        respelled = counted = scratch.materialize(rows.groupBy(*self.attributes).count())
+        for name in (name for name, kind in counted.dtypes if kind == "string"):
+            uses = counted.groupBy(name).agg((-F.sum("count")).alias("_rank"))
+            if dimension is not None:
+                uses = uses.unionByName(dimension.select(name).distinct(), allowMissingColumns=True)
+            usual = uses.groupBy(collation_key(name).alias("_key")).agg(
+                F.min_by(name, F.struct("_rank", name)).alias(name)
+            )
+            keyed = respelled.withColumn("_key", collation_key(name)).drop(name)
+            respelled = skew_join(keyed, usual, ["_key"], "left")
+        return respelled.select(*self.attributes).distinct()
+
     def _compared(self, rows: DataFrame) -> dict[str, Column]:
         """What each attribute is matched and sorted by."""
         types = dict(rows.dtypes)
@@ -94,8 +104,6 @@ class CombinationDimension:
 
     def _numbered(self, combinations: DataFrame, after: int) -> DataFrame:
         order = list(self._compared(combinations).values())
-        if self.collated:
-            combinations = keep_first(combinations, order, self.attributes)
         numbered = number_rows(combinations.orderBy(*order), self.key, after)
         return self.enrich(numbered) if self.enrich else numbered
 

@@ -12,7 +12,7 @@ from starwright.operators.frames import row_counts
 from starwright.plans import publishing, staging
 from starwright.plans.layers import Layer, Report, check_tables, run_layers
 from starwright.runtime.parallel import for_each, together
-from starwright.sales import cleaning, star
+from starwright.sales import cleaning, history, star
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 from starwright.sales.queries import KPIS
@@ -24,6 +24,9 @@ FEEDS = (ORDERS, ORDER_ITEMS)
 CLEAN_TABLES = {ORDERS: "clean_orders", ORDER_ITEMS: "clean_order_items"}
 STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "fact_sales")
 
+# The column whose sum tells that a view arrived whole.
+CONTROL_AMOUNTS = {"vw_sales_analysis": "net_revenue", "vw_customer_kpis": "lifetime_value"}
+
 
 def _store(work: Transaction, name: str) -> None:
     """Each table is sorted by its key, which lets a merge skip all but the ranges it touches."""
@@ -139,6 +142,19 @@ def sales_star_build(spark: SparkSession, source: str, target: str | None = None
     return Sales.stored_in(build_from_staged(spark, source, target)).star_sizes()
 
 
+def customer_history_build(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Store and return each customer's dated segments and addresses, with the sales under each."""
+    sales = Sales(spark, source)
+    void_statuses = sales.settings.void_statuses
+    versions = history.customer_history(sales.clean_orders, sales.fact_sales, void_statuses)
+    with Sales.open_warehouse(spark, target).transaction("history") as work:
+        stored = work.replace("customer_history", versions, Sales.lineage, is_copy=True)
+        history.enforce_unbroken(stored)
+    return stored
+
+
 def sales_marts_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export the views and KPIs of the stored star, and return the exports' control totals.
 
@@ -148,8 +164,7 @@ def sales_marts_export(spark: SparkSession, source: str, target: str | None = No
     warehouse = Sales.open_warehouse(spark, target)
     build_missing(warehouse, source, FEEDS, STAR_TABLES)
     publishing.export(warehouse, MART_LAYER)
-    amounts = {"vw_sales_analysis": "net_revenue", "vw_customer_kpis": "lifetime_value"}
-    return publishing.export_totals(Sales.stored_in(warehouse), amounts)
+    return publishing.export_totals(Sales.stored_in(warehouse), CONTROL_AMOUNTS)
 
 
 def sales_warehouse_rebuild(
@@ -157,7 +172,7 @@ def sales_warehouse_rebuild(
     source: str,
     target: str | None = None,
     resume: bool = False,
-    settings: Settings | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Rebuild everything from received files, and return the customer mart as it was exported.
 

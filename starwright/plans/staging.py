@@ -62,7 +62,8 @@ def first_layer(
         work.notes["settings"] = asdict(settings)
         return layer.build(work)
 
-    return Layer(layer.name, build, f"{layer.scope} with {json.dumps(asdict(settings))}")
+    unusual = "" if settings == Settings() else f" with {json.dumps(asdict(settings))}"
+    return Layer(layer.name, build, layer.scope + unusual)
 
 
 def from_files(source: str, feeds: Sequence[Feed], loaded_at: datetime | None = None) -> Layer:

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from starwright.operators.frames import row_counts
-from starwright.sales import cleaning, marts, star
+from starwright.sales import cleaning, history, marts, star
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 from starwright.sources.catalog import Catalog, stored_or_derived
 
@@ -91,6 +91,11 @@ class Sales(Catalog):
     def vw_customer_kpis(self) -> DataFrame:
         return marts.customer_kpis(self.clean_orders, self.fact_sales, self.settings.void_statuses)
 
+    @stored_or_derived
+    def customer_history(self) -> DataFrame:
+        void_statuses = self.settings.void_statuses
+        return history.customer_history(self.clean_orders, self.fact_sales, void_statuses)
+
     def star_sizes(self) -> DataFrame:
         """One row with the sizes of the three dimensions and the fact."""
         return row_counts(

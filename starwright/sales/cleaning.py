@@ -61,28 +61,31 @@ def has_imputed_email() -> Column:
     return F.col("email").endswith(IMPUTED_EMAIL_DOMAIN)
 
 
-def usable_orders(latest: DataFrame) -> DataFrame:
+def usable_orders(latest: DataFrame, *carried: str) -> DataFrame:
     """Typed orders that have a date, without which they can't be placed in any report."""
     columns = (rule.alias(name) for name, rule in order_rules().items())
-    return latest.select("order_id", *columns).where(F.col("order_date").isNotNull())
+    return latest.select("order_id", *columns, *carried).where(F.col("order_date").isNotNull())
 
 
-def usable_order_items(latest: DataFrame) -> DataFrame:
+def usable_order_items(latest: DataFrame, *carried: str) -> DataFrame:
     """Typed lines that name an order and a positive quantity; any price is accepted."""
     columns = (rule.alias(name) for name, rule in order_item_rules().items())
-    typed = require_keys(latest, "order_id").select("order_item_id", "order_id", *columns)
+    typed = require_keys(latest, "order_id").select("order_item_id", "order_id", *columns, *carried)
     return typed.where(F.col("quantity").isNotNull())
 
 
 USABLE_ROWS = {ORDERS: usable_orders, ORDER_ITEMS: usable_order_items}
 
 
+def comparable_ids(staged: DataFrame, feed: Feed, collated: bool) -> DataFrame:
+    """Staged rows with their ids folded if `collated`, so that all later joins agree."""
+    ids = [name for name in feed.columns if name.endswith("_id")]
+    return staged.withColumns({name: collation_key(name) for name in ids}) if collated else staged
+
+
 def winning_copies(staged: DataFrame, feed: Feed, collated: bool = False) -> DataFrame:
-    """The latest copy of each record. If `collated`, ids are folded, so that later joins agree."""
-    if collated:
-        ids = [name for name in feed.columns if name.endswith("_id")]
-        staged = staged.withColumns({name: collation_key(name) for name in ids})
-    return latest_copies(staged, feed.key)
+    """The latest copy of each record."""
+    return latest_copies(comparable_ids(staged, feed, collated), feed.key)
 
 
 def clean_orders(staged: DataFrame, collated: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.measures import Selection, Slicers, matches, selected_columns
-from starwright.sales import anomalies, customers, estimates, kpis, reports
+from starwright.sales import anomalies, baskets, customers, estimates, history, kpis, reports
 from starwright.sales.catalog import Sales
 from starwright.sales.measures import SALES_MEASURES, SLICERS, measures_cube
 
@@ -238,6 +238,17 @@ def revenue_by_collated_labels(spark: SparkSession, source: str) -> DataFrame:
     return reports.revenue_by_collated_labels(_lines(spark, source, "segment", "category"))
 
 
+def revenue_restatements(spark: SparkSession, source: str) -> DataFrame:
+    """How late, corrected and cancelled orders restated each month's revenue at each month end."""
+    sales = Sales(spark, source)
+    return history.revenue_restatements(sales.stg_orders, sales.stg_order_items, sales.settings)
+
+
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """The products that share three or more valid orders, with confidence and lift, for offers."""
+    return _over_fact(baskets.bought_together)(Sales(spark, source))
+
+
 def customer_cohort_value(spark: SparkSession, source: str) -> DataFrame:
     """Repeat buying and value per customer, by the month of the first order."""
     sales = Sales(spark, source)

@@ -35,9 +35,12 @@ class Catalog(ABC):
 
     @classmethod
     def open_warehouse(cls, spark: SparkSession, target: str | None) -> Warehouse:
-        """This subject's warehouse in `target`, or in a scratch folder for a trial run."""
+        """This subject's warehouse in `target`, or in a scratch folder for a trial run.
+
+        A trial warehouse ends with the application, so it registers no lasting views.
+        """
         root = files.join(target or scratch.new_folder(spark).path, cls.subject)
-        return Warehouse(spark, root, is_trial=not target)
+        return Warehouse(spark, root, spark.catalog.currentDatabase() if target else None)
 
     @abstractmethod
     def publish_views(self) -> dict[str, DataFrame]:

@@ -84,7 +84,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str, original: "Snapshot | None" = None):
         self.spark = spark
         self.root = root
-        self.is_trial: bool = original.is_trial if original else False
+        self.database: str | None = original.database if original else None
         self.tables: dict[str, StoredTable] = dict(original.tables) if original else {}
         self.outputs: dict[str, str] = dict(original.outputs) if original else {}
         self.notes: dict[str, Any] = dict(original.notes) if original else {}
@@ -281,12 +281,12 @@ class Transaction(Snapshot):
 class Warehouse(Snapshot):
     """The tables under `root` as of the latest finished step; an empty folder has none.
 
-    A trial warehouse lasts no longer than the application, so nothing outside it may point to it.
+    Its exports are registered as lasting views in `database`, if there is one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, is_trial: bool = False):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         super().__init__(spark, root)
-        self.is_trial = is_trial
+        self.database = database
         self._lock = threading.Lock()
         self._version = self._latest_version()
         if self._version:

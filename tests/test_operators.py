@@ -112,7 +112,7 @@ def test_a_collated_dimension_gives_all_spellings_one_key(spark):
     schema = "job string, age int"
     rows = table(spark, schema, [("café", 9), ("CAFE ", 9), ("Zoo", 9), ("cafe", 10)])
     stored = dimension.build(rows)
-    assert sorted(stored.collect()) == [(1, "CAFE ", 9), (2, "cafe", 10), (3, "Zoo", 9)]
+    assert sorted(stored.collect()) == [(1, "CAFE ", 9), (2, "CAFE ", 10), (3, "Zoo", 9)]
     assert bag(dimension.look_up(rows, stored)) == Counter([(1,), (1,), (2,), (3,)])
     later = table(spark, schema, [("zoo", 9), ("Bár", 9), ("bar", 9)])
     assert dimension.additions(stored, later).collect() == [(4, "Bár", 9)]
