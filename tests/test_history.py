@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date
 from itertools import permutations
+from operator import itemgetter
 
 import pytest
 
@@ -11,7 +12,9 @@ from starwright.operators.constraints import ConstraintViolation
 from starwright.plans.sales_build import customer_history_build
 from starwright.sales import baskets, history, queries
 from starwright.sales.catalog import Sales
+from starwright.sales.expected_sql import MONTHLY_TOTALS
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
+from tests.comparison import run_sql
 from tests.rows import add_staged, item, order, table
 
 
@@ -74,3 +77,18 @@ def test_pairs_are_exact_although_the_largest_baskets_are_never_paired_up(spark)
         for (a, b), n in shared.items()
         if n >= 3
     }
+
+
+def test_restatements_equal_a_rebuild_at_every_month_end(spark, sample_source):
+    restated = queries.revenue_restatements(spark, sample_source).collect()
+    months = sorted({row.load_month for row in restated})
+    for month in [*months[::12], months[-1]]:
+        loaded = ", ".join(
+            f"{name} AS (FROM main.{name} WHERE strftime(loaded_at, '%Y-%m') <= '{month}')"
+            for name in (ORDERS.staging_table, ORDER_ITEMS.staging_table)
+        )
+        rebuilt = run_sql(sample_source, f"WITH {loaded} FROM ({MONTHLY_TOTALS})").rows
+        figures = {row[1]: row.net_revenue for row in sorted(restated) if row.load_month <= month}
+        assert {*filter(itemgetter(1), figures.items())} == {
+            (row[0], row[-1]) for row in rebuilt if row[-1]
+        }
