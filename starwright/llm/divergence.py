@@ -5,6 +5,7 @@ rates. Symbol noise, shouting, keyword lists and mislabelled text don't. Each do
 histograms are compared with its language's by Jensen-Shannon distance, within its own row.
 """
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from starwright.llm import tasks
 from starwright.operators.joins import skew_join
 
-_BLANK = r"\x20\x09-\x0D"
+# Java tests a class of listed characters with one look-up, but tries its ranges one by one.
+_BLANK = r" \t\n\x0B\f\r"
 _SYMBOLS = "#*$%&|<>"
 
 # The character classes besides blanks and "all others". Letters of scripts without case count as
@@ -64,9 +66,14 @@ def _count_characters(text: Column, character_class: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
 
 
-def _unusual_characters(text: Column) -> Column:
-    """`text` without blanks and small letters, which leaves little for other patterns to read."""
-    return F.regexp_replace(text, f"[{_BLANK}{_SMALL_LETTERS}]+", "")
+def _thinned(text: Column) -> Column:
+    """`text` without spaces and a-z, which leaves little for slower patterns to read."""
+    return F.regexp_replace(text, f"[ {string.ascii_lowercase}]+", "")
+
+
+def _unusual_characters(thinned: Column) -> Column:
+    """All that is neither a blank nor a small letter."""
+    return F.regexp_replace(thinned, f"[{_BLANK}{_SMALL_LETTERS}]+", "")
 
 
 def _class_counts(size: Column, word_chars: Column, unusual: Column) -> Column:
@@ -98,34 +105,62 @@ def _duplicate_lines(text: Column) -> Column:
     return _let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """The words in windows that occur twice or more: sorting brings equal windows together.
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The `values` that share their `key` with another; sorting must bring equal keys together."""
 
-    Most texts have no two windows with even the same hash, and are spared the sort.
-    """
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _REPEAT_WINDOW)))
+    def next_to_a_twin(ordered: Column) -> Column:
+        def has_twin(each: Column, at: Column) -> Column:
+            before, after = key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))
+            return (key(each) == before) | (key(each) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(values), next_to_a_twin)
+
+
+def _suspect_starts(words: Column) -> Column:
+    """The starts, from 1, of windows whose first four words hash like another window's."""
+    position_bits = 31
+
+    def doubled(hashes: Column, step: int, count: Column) -> Column:
+        return _let(
+            hashes,
+            lambda each: F.zip_with(
+                F.slice(each, 1, count),
+                F.slice(each, step + 1, count),
+                lambda first, second: first.bitwiseXOR(F.shiftleft(second, step)),
+            ),
+        )
+
+    def placed(hashed: Column, at: Column) -> Column:
+        return F.shiftleft(hashed, position_bits).bitwiseOR(at + 1)
+
+    def suspects(hashes: Column) -> Column:
+        twins = _with_twins(F.transform(hashes, placed), lambda x: F.shiftright(x, position_bits))
+        starts = F.transform(twins, lambda x: x.bitwiseAND(2**position_bits - 1).cast("int"))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, F.array()).otherwise(starts)
+
+    pairs = doubled(F.transform(words, lambda word: F.xxhash64(word)), 1, F.size(words) - 1)
+    return _let(doubled(pairs, 2, F.size(words) - _REPEAT_WINDOW + 1), suspects)
+
+
+def _repeated_words(words: Column) -> Column:
+    """The words in windows that occur twice or more. Hashes find suspects; their words decide."""
 
     def window(start: Column) -> Column:
         spelled = F.array_join(F.slice(words, start, _REPEAT_WINDOW), " ")
         return F.struct(spelled.alias("words"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(each: Column, at: Column) -> Column:
-            before, after = F.get(windows, at - 1), F.get(windows, at + 1)
-            return (each["words"] == before["words"]) | (each["words"] == after["words"])
-
-        return F.sort_array(F.filter(windows, has_twin)["start"])
-
     def words_covered(found: Column) -> Column:
         def added(start: Column, at: Column) -> Column:
             return F.least(start - F.get(found, at - 1), F.lit(_REPEAT_WINDOW))
 
         return _total(F.transform(found, added), "int")
 
-    counted = _let(_let(F.sort_array(F.transform(starts, window)), repeated_starts), words_covered)
-    all_differ = F.size(F.array_distinct(hashes)) == F.size(words) - _REPEAT_WINDOW + 1
-    return F.when(F.size(words) <= _REPEAT_WINDOW, 0).when(all_differ, 0).otherwise(counted)
+    repeats = _with_twins(F.transform(_suspect_starts(words), window), lambda each: each["words"])
+    counted = _let(F.sort_array(repeats["start"]), words_covered)
+    return F.when(F.size(words) <= _REPEAT_WINDOW, 0).otherwise(counted)
 
 
 def _shares(counts: Column) -> Column:
@@ -150,8 +185,14 @@ def jensen_shannon(counts: Column, other_counts: Column) -> Column:
 def _class_references(docs: DataFrame) -> DataFrame:
     """Each class's median share in thousandths, by language and, under null, for all together."""
     text, size = F.col("text"), F.length("text")
-    word_chars = size - F.size(F.split(text, f"[{_BLANK}]")) + 1
-    counts = _let(_unusual_characters(text), lambda few: _class_counts(size, word_chars, few))
+
+    def count(thinned: Column) -> Column:
+        word_chars = F.length(F.replace(text, F.lit(" "))) - _count_characters(thinned, _BLANK)
+        return _let(
+            word_chars, lambda chars: _class_counts(size, chars, _unusual_characters(thinned))
+        )
+
+    counts = _let(_thinned(text), count)
     shares = F.explode(F.array(_shares(counts))).alias("shares")
     rows = docs.where(text != "").select("lang", shares)
     medians = (F.median(F.round(1000 * F.col("shares")[n])) for n in range(_CLASS_COUNT))
@@ -162,13 +203,14 @@ def _class_references(docs: DataFrame) -> DataFrame:
     )
 
 
-def _word_references(docs: DataFrame, common_words: int) -> DataFrame:
-    """Each language's commonest words in small letters, with their counts and that of the rest."""
+def _word_references(docs: DataFrame, common_words: int, word_chars: int) -> DataFrame:
+    """Each language's commonest function words, with their counts and that of all the rest."""
     rows = docs.where("lang is not null").select(
         "lang", F.explode(F.array(_words(F.col("text")))).alias("words")
     )
     varied = rows.where(F.size(F.array_distinct("words")) >= _MIN_DISTINCT_SHARE * F.size("words"))
-    counts = varied.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    short = F.when(F.length("word") <= word_chars, F.col("word")).otherwise("").alias("word")
+    counts = varied.select("lang", F.explode("words").alias("word")).groupBy("lang", short).count()
     is_plain = F.col("word").rlike(f"^[{_SMALL_LETTERS}]+$")
     by_count = Window.partitionBy("lang").orderBy(is_plain.desc(), F.desc("count"), "word")
     top = counts.withColumn("rank", F.row_number().over(by_count))
@@ -184,15 +226,21 @@ def _word_references(docs: DataFrame, common_words: int) -> DataFrame:
     )
 
 
-def language_references(docs: DataFrame, common_words: int = 24, min_docs: int = 10) -> DataFrame:
+def language_references(
+    docs: DataFrame, common_words: int = 24, word_chars: int = 5, min_docs: int = 10
+) -> DataFrame:
     """The usual histograms of each `lang` with `min_docs` or more, learnt from every `text`.
 
+    The word histogram has a bin for each of the `common_words` commonest function words, taken to
+    be those of up to `word_chars` small letters, and one for all other words.
+
     `docs` may be trusted text, or the raw corpus itself: medians keep junk from shifting the
     character classes while it is a minority. The row with a null `lang` has the classes of all
     languages together, and no words.
     """
     classes = _class_references(docs).where(F.col("n_docs") >= min_docs)
-    return tasks.stored(classes.join(_word_references(docs, common_words), "lang", "left"))
+    words = _word_references(docs, common_words, word_chars)
+    return tasks.stored(classes.join(words, "lang", "left"))
 
 
 def _measures(text: Column, reference: Column, limits: Limits) -> Column:
@@ -218,7 +266,7 @@ def _measures(text: Column, reference: Column, limits: Limits) -> Column:
 
     def of_words(words: Column) -> Column:
         word_chars = F.length(F.array_join(words, "")).alias("word_chars")
-        parts = F.struct(_unusual_characters(text).alias("unusual"), word_chars)
+        parts = F.struct(_unusual_characters(_thinned(text)).alias("unusual"), word_chars)
         return _let(parts, lambda part: measure(words, part["unusual"], part["word_chars"]))
 
     return _let(_words(text), of_words)
