@@ -51,12 +51,22 @@ class WuManber:
         for at in range(self.last_block + 1):
             self.shifts[self._slots(items, starts + at)] = min(self.last_block - at, 255)
 
-        keys, owners = self._keys(items, starts), items.text_of(starts)
+        keys = self._keys(items, starts)
         order = np.argsort(keys, kind="stable")
-        repeated = (np.diff(keys[order]) == 0) & (np.diff(owners[order]) == 0)
-        order = order[np.concatenate([[True], ~repeated])]
-        self.keys = keys[order]
-        self.patterns = np.column_stack([starts, sizes, owners])[order].astype(np.int32)
+        patterns = np.column_stack([starts, sizes, items.text_of(starts)])[order].astype(np.int32)
+        repeats = self._repeats(keys[order], patterns)
+        self.keys = np.delete(keys[order], repeats)
+        self.patterns = np.delete(patterns, repeats, axis=0)
+
+    def _repeats(self, keys: np.ndarray, patterns: np.ndarray) -> list[int]:
+        """The patterns with the item and words of the one before; equal keys don't prove that."""
+        starts, sizes, owners = patterns.T
+
+        def spelled(at: int) -> list[bytes]:
+            return self.items.spelled(starts[at], sizes[at])
+
+        suspects = np.flatnonzero((np.diff(keys) == 0) & (np.diff(owners) == 0)) + 1
+        return [at for at in suspects.tolist() if spelled(at) == spelled(at - 1)]
 
     def _slots(self, words: Words, blocks: np.ndarray) -> np.ndarray:
         return hash_runs(words.hashes, blocks, self.block) & self.slot_mask

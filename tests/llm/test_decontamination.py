@@ -32,6 +32,16 @@ def test_most_places_are_skipped_but_no_occurrence():
     assert len(index.searches[0].stops(Words(texts))) < 2 * len(texts)
 
 
+def test_windows_of_one_item_that_share_a_bucket_are_all_found():
+    windows = [f"{prose(0, 10)} x{n} y{n} z{n}" for n in range(1000)]
+    index = BenchmarkIndex(["0"], [" ".join(windows)], 13)
+    assert index.hits(pa.array(windows)).field("n_hit").to_pylist() == [13] * len(windows)
+
+
+def test_a_window_that_an_item_repeats_is_compared_once():
+    assert len(BenchmarkIndex(["0"], ["again and " * 500], 13).searches[0].patterns) == 2
+
+
 ITEMS = [
     (10, prose(1, 30)),
     (9, prose(1, 13)),
