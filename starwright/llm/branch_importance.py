@@ -13,6 +13,8 @@ _LEAST_CONTENT_IMPORTANCE = 0.02
 _LANDMARK_WEIGHT = 4
 # A branch is the way to the main text if it has this many times the information of the rest.
 _DOMINANCE = 2
+# A list is a menu if more than this share of its text, over the whole site, is in links.
+_MENU_LINK_SHARE = 0.9
 
 _PLAIN = (Role.PROSE, Role.TITLE)
 
@@ -34,6 +36,7 @@ class Branch:
     landmarks: set[int] = field(default_factory=set)
     all_chars: float = 0.0
     size: float = 0.0
+    linked: float = 0.0
     information: float = 0.0
     importance: float = 0.0
     kept: bool = True
@@ -43,6 +46,11 @@ class Branch:
         signs = (Role.TITLE in self.landmarks) + bool(self.landmarks - {Role.TITLE})
         return (self.information + signs) * _LANDMARK_WEIGHT**signs
 
+    def is_plain_text(self) -> bool:
+        """Whether it is a heading, or a paragraph or list without a class that isn't a menu."""
+        is_menu = self.children and self.linked > _MENU_LINK_SHARE * self.size
+        return self.role in _PLAIN and (not is_menu or Role.TITLE in self.landmarks)
+
 
 def _drop_furniture(branches: list[Branch]) -> None:
     """Drop what markup calls furniture, unless only its name does and it wraps the main text."""
@@ -62,6 +70,7 @@ def _weigh(branch: Branch) -> None:
     variety = max(branch.content_importance, _LEAST_CONTENT_IMPORTANCE)
     own = (branch.chars - branch.link_chars) * variety
     branch.size = branch.chars + sum(child.size for child in children)
+    branch.linked = branch.link_chars + sum(child.linked for child in children)
     branch.information = own + sum(child.information for child in children)
     branch.landmarks = {branch.role} & {Role.TITLE, Role.MAIN, Role.ARTICLE}
     branch.landmarks.update(*(child.landmarks for child in children))
@@ -93,7 +102,7 @@ def prune(branches: list[Branch], min_importance: float) -> list[bool]:
     From the root down, the branch with most of the information is followed, and the boxes beside it
     go, unless they hold the title. Within the region so reached, a branch goes if its importance is
     under `min_importance` times the region's. Plain paragraphs and headings there always stay, as
-    does a branch with most of the region's text, however many pages repeat it.
+    does a branch with most of the region's text, however many pages repeat it. Lists of links go.
     """
     for branch in branches[1:]:
         branches[branch.parent].children.append(branch)
@@ -113,7 +122,8 @@ def prune(branches: list[Branch], min_importance: float) -> list[bool]:
     while pending:
         for child in pending.pop().children:
             is_bulk = 2 * child.size > region.size
-            child.kept = child.role in _PLAIN or is_bulk or child.importance >= floor
+            is_important = child.role not in _PLAIN and child.importance >= floor
+            child.kept = child.is_plain_text() or is_bulk or is_important
             if is_bulk:
                 pending.append(child)
 

@@ -52,12 +52,22 @@ _ENDED_BY = {
 _FURNITURE_ROLES = _names(
     "navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form"
 )
-_FURNITURE_WORDS = _names(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner"
-    " nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar masthead footer"
+_ADVERT_WORDS = _names(
+    "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo banner"
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | _names(
+    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar masthead footer"
     " sidebar aside widget related share sharing social newsletter subscribe signup login"
     " notice cookie cookies consent popup modal copyright comment comments reply replies disqus"
 )
+# The headings with which boxes of reader comments and of teasers commonly open.
+_FURNITURE_HEADING = re.compile(
+    r"""\s*+<h[2-6][^<>]*+>[\s\d]*+
+        (?: (?:readers?\s)?comments? | kommentare? | commentaires? | comentarios?
+          | leave\sa\s(?:reply|comment) | related\s(?:articles|posts|stories) | read\snext )
+        [\s\d():]*+</h""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -104,6 +114,14 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role, bool]:
     return f"{tag} {telling}".strip(), role, is_header and not hidden
 
 
+@lru_cache(maxsize=512)
+def _is_unread_inline(tag: str, attributes: str) -> bool:
+    """Whether an inline element is hidden or an advert. A paid link is part of its sentence."""
+    label, role, is_header = _describe(tag, attributes)
+    is_advert = tag != "a" and _ADVERT_WORDS.intersection(map(str.lower, _NAME_WORD.findall(label)))
+    return bool(is_advert) or (role == Role.FURNITURE and not is_header)
+
+
 @dataclass(slots=True)
 class Node:
     """The elements of a page at one place of the site's tree; `style` labels their children."""
@@ -161,7 +179,8 @@ class Page:
             if closing:
                 self._close(tag)
             elif tag not in _RAW_TEXT:
-                self._open(tag, attributes)
+                announced = tag in _BOXES and bool(_FURNITURE_HEADING.match(markup, position))
+                self._open(tag, attributes, announced)
             elif not attributes.endswith("/"):
                 position = _RAW_END[tag].search(markup, position).end()
         self._text(markup[position:])
@@ -200,19 +219,18 @@ class Page:
                 self._end_block()
             self._pop_to(depths[-1])
 
-    def _open(self, tag: str, attributes: str) -> None:
+    def _open(self, tag: str, attributes: str, announced: bool) -> None:
+        """Start an element; it is `announced` as furniture if it opens with such a heading."""
         top = self._stack[-1]
         if tag in _BLOCKS and not top.unread:
-            self._open_block(tag, attributes)
+            self._open_block(tag, attributes, announced)
         elif tag == "br":
             self._text(" ")
         elif tag not in _VOID and not (tag in _UNREAD and attributes.endswith("/")):
-            may_hide = "hidden" in attributes or "none" in attributes
-            hidden = may_hide and _describe(tag, attributes)[1] == Role.FURNITURE
-            unread = top.unread or hidden or tag in _UNREAD
+            unread = top.unread or tag in _UNREAD or _is_unread_inline(tag, attributes)
             self._push(_Open(tag, top.node, top.block_depth, unread, top.in_link or tag == "a"))
 
-    def _open_block(self, tag: str, attributes: str) -> None:
+    def _open_block(self, tag: str, attributes: str, announced: bool) -> None:
         self._end_block()
         holder = self._stack[self._stack[-1].block_depth]
         while holder.tag == "p" or holder.tag in _ENDED_BY.get(tag, ()):
@@ -224,6 +242,8 @@ class Page:
         label, role, is_header = _describe(tag, attributes)
         if is_header and parent.in_article:
             role = Role.BOX
+        elif announced and role == Role.BOX:
+            role = Role.SUSPECT
         parent.style.append(label)
         if label in ("div", "td"):
             holder.seen = holder.seen or Counter()

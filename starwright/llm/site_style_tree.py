@@ -2,7 +2,8 @@
 
 The pages of a host are merged into one tree. A node whose layout and text are the same on all pages
 is template, and one where they vary is content; entropy measures both. Adverts and comments vary
-too, so markup that names furniture and the amount of text in a branch count as well.
+too, so markup that names furniture and the amount of text in a branch count as well. A notice that
+shares its node with the article's paragraphs is told apart by being on nearly all of their pages.
 
 The tree is a table with a row per node, built by aggregation, so no task ever holds a site. Pages
 with the same nodes share a layout, and each layout is pruned once.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm import tasks
 from starwright.llm.branch_importance import Branch, prune
-from starwright.llm.page_tree import Page
+from starwright.llm.page_tree import Block, Page
 from starwright.llm.urls import host_of
 from starwright.llm.words import as_bytes
 from starwright.operators.joins import skew_join
@@ -27,6 +28,8 @@ from starwright.runtime import scratch
 # Content entropy is taken as if so many more pages had other text, so that what two or three pages
 # share isn't yet a template.
 _UNSEEN_PAGES = 2
+# A block is a fixed part of its node if it is on this share of the node's pages, and on so many.
+_FIXED_SHARE, _FIXED_PAGES = 0.9, 8
 
 _NODE = pa.struct({"key": pa.int64(), "parent": pa.int32(), "role": pa.int8()})
 # A node's style if `chars` is 0, or else one of its blocks of text.
@@ -34,12 +37,17 @@ _FEATURE = pa.struct({name: pa.int64() for name in ("key", "value", "chars", "li
 _OUTLINE = pa.struct(
     {"layout": pa.int64(), "nodes": pa.list_(_NODE), "features": pa.list_(_FEATURE)}
 )
-_BLOCK = pa.struct({"node": pa.int32(), "text": pa.string()})
+_BLOCK = pa.struct({"node": pa.int32(), "value": pa.int64(), "text": pa.string()})
 _CONTENT = pa.struct({"layout": pa.int64(), "blocks": pa.list_(_BLOCK)})
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+def _hash(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
+
+
+def _value(page: Page, block: Block) -> int:
+    """Stands for a block's text at its node, and for no text at any other."""
+    return _hash(block.text, page.nodes[block.node].key)
 
 
 def _pages(hosts: pa.Array, markups: pa.Array) -> Iterator[tuple[int, Page]]:
@@ -55,7 +63,7 @@ def _outlines(hosts: pa.Array, markups: pa.Array) -> pa.Array:
     for layout, page in _pages(hosts, markups):
         chars, link_chars = Counter(), Counter()
         for block in page.blocks:
-            feature = page.nodes[block.node].key, _hash(block.text)
+            feature = page.nodes[block.node].key, _value(page, block)
             chars[feature] += len(block.text)
             link_chars[feature] += block.link_chars
         styles = [(node.key, ~_hash(" ".join(node.style)), 0, 0) for node in page.nodes]
@@ -66,8 +74,10 @@ def _outlines(hosts: pa.Array, markups: pa.Array) -> pa.Array:
 
 
 def _contents(hosts: pa.Array, markups: pa.Array) -> pa.Array:
-    pages = _pages(hosts, markups)
-    rows = [(layout, [(block.node, block.text) for block in page.blocks]) for layout, page in pages]
+    rows = [
+        (layout, [(block.node, _value(page, block), block.text) for block in page.blocks])
+        for layout, page in _pages(hosts, markups)
+    ]
     return pa.array(rows, _CONTENT)
 
 
@@ -77,6 +87,14 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     return pages.select(F.inline(F.array(outline(host_of(F.col("url")), "html")))).distinct()
 
 
+def _counted_features(outlines: DataFrame) -> DataFrame:
+    """Each `value` of each node `key`, with the number `n` of its pages and its characters."""
+    features = outlines.select(F.inline("features")).groupBy("key", "value")
+    return features.agg(
+        F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("chars", "link_chars"))
+    )
+
+
 def style_tree(outlines: DataFrame) -> DataFrame:
     """One row for each node `key` of each site, with its importances from 0 to 1.
 
@@ -84,10 +102,6 @@ def style_tree(outlines: DataFrame) -> DataFrame:
     children. A block of text on n of them has entropy log n to that base, and `content_importance`
     is 1 less the mean of that over the node's characters.
     """
-    features = outlines.select(F.inline("features")).groupBy("key", "value")
-    counted = features.agg(
-        F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("chars", "link_chars"))
-    )
     n, chars, is_style = F.col("n"), F.col("chars"), F.col("chars") == 0
     pages = F.sum(F.when(is_style, n))
     style_entropy = F.log(pages) - F.sum(F.when(is_style, n * F.log(n))) / pages
@@ -96,7 +110,7 @@ def style_tree(outlines: DataFrame) -> DataFrame:
         "style_importance": F.when(pages > 1, style_entropy / F.log(pages)).otherwise(1.0),
         "content_importance": 1 - text_entropy / F.log(pages + _UNSEEN_PAGES),
     }
-    return counted.groupBy("key").agg(
+    return _counted_features(outlines).groupBy("key").agg(
         pages.alias("pages"),
         F.count_if(is_style).alias("styles"),
         *(F.round(value, 6).alias(name) for name, value in importances.items()),
@@ -104,12 +118,26 @@ def style_tree(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _pruned_layouts(outlines: DataFrame, min_importance: float) -> DataFrame:
-    """Each `layout` with whether to `keep` the text of each of its nodes."""
+def _fixed_blocks(outlines: DataFrame, tree: DataFrame) -> DataFrame:
+    """The values of the `fixed` blocks of each node `key` whose text mostly varies.
+
+    They are on nearly all of the node's pages, so there are hardly more of them than one page has.
+    Where they are most of the text, the pages are copies of one article, and none is listed.
+    """
+    common = _counted_features(outlines).where((F.col("n") >= _FIXED_PAGES) & (F.col("chars") > 0))
+    nodes = tree.where(F.col("pages") >= _FIXED_PAGES)
+    sized = skew_join(common, nodes.selectExpr("key", "pages", "chars * pages as total"), ["key"])
+    by_node = sized.where(F.col("n") >= _FIXED_SHARE * F.col("pages")).groupBy("key", "total")
+    listed = by_node.agg(F.collect_list("value").alias("fixed"), F.sum("chars").alias("chars"))
+    return listed.where("2 * chars < total").select("key", "fixed")
+
+
+def _pruned_layouts(outlines: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
+    """Each `layout` with whether to `keep` the text of each node, and its `fixed` blocks."""
     layouts = outlines.select("layout", "nodes").distinct()
     nodes = layouts.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*")
-    weighed = skew_join(nodes, style_tree(outlines), ["key"])
-    branch = F.struct(*weighed.drop("layout", "pos", "key").columns).alias("branch")
+    weighed = skew_join(nodes, tree.join(_fixed_blocks(outlines, tree), "key", "left"), ["key"])
+    branch = F.struct(*weighed.drop("layout", "pos", "key", "fixed").columns).alias("branch")
     in_order = F.sort_array(F.collect_list(F.struct("pos", branch)))["branch"]
 
     def decide(trees: pa.Array) -> pa.Array:
@@ -117,8 +145,9 @@ def _pruned_layouts(outlines: DataFrame, min_importance: float) -> DataFrame:
         return pa.array([prune(each, min_importance) for each in branches], pa.list_(pa.bool_()))
 
     keep = tasks.batch_function(outlines.sparkSession, decide, pa.list_(pa.bool_()))
-    trees = weighed.groupBy("layout").agg(in_order.alias("branches"))
-    return trees.select("layout", keep("branches").alias("keep"))
+    fixed = F.flatten(F.collect_list("fixed"))
+    trees = weighed.groupBy("layout").agg(in_order.alias("branches"), fixed.alias("fixed"))
+    return trees.select("layout", keep("branches").alias("keep"), "fixed")
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = 0.3) -> DataFrame:
@@ -133,12 +162,18 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.3) -> DataFram
     Pages are parsed twice, so that their text is never stored in between.
     """
     spark = pages.sparkSession
-    content, layout, keep = (tasks.spare_name() for _ in range(3))
+    content, layout, keep, fixed = (tasks.spare_name() for _ in range(4))
     with scratch.new_folder(spark) as work:
         outlines = tasks.stored(outline_pages(pages), work)
-        layouts = tasks.stored(_pruned_layouts(outlines, min_importance)).toDF(layout, keep)
+        tree = tasks.stored(style_tree(outlines), work)
+        pruned = _pruned_layouts(outlines, tree, min_importance)
+        layouts = tasks.stored(pruned).toDF(layout, keep, fixed)
     parse = tasks.batch_function(spark, _contents, _CONTENT)
     parsed = tasks.with_fields(pages, F.struct(parse(host_of(F.col("url")), "html").alias(content)))
     decided = skew_join(parsed.withColumn(layout, F.col(content).layout), layouts, [layout], "left")
-    blocks = F.filter(F.col(content).blocks, lambda block: F.get(keep, block.node))
-    return decided.withColumn("text", F.array_join(blocks.text, "\n\n")).drop(content, layout, keep)
+    blocks = F.filter(
+        F.col(content).blocks,
+        lambda block: F.get(keep, block.node) & ~F.array_contains(fixed, block.value),
+    )
+    extracted = decided.withColumn("text", F.array_join(blocks.text, "\n\n"))
+    return extracted.drop(content, layout, keep, fixed)

@@ -20,6 +20,7 @@ from tests.llm.corpus import bag, pages, prose, with_clashes
         ("<div title='a > b'>1 < 2<hr>3</div>4</p>5", ["1 < 2", "3", "4", "5"]),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul><td>e<td>f", [*"abcdef"]),
         ("<p>a<button><div>x</button><svg/>b<span hidden><span>y</span>z</span>c", ["abc"]),
+        ('<p>a <span class="ad">x</span><a class="sponsored">b</a> <i class=comment>c', ["a b c"]),
         ("<b><p>a</b>b</p>c<!-- never closed <p>d", ["ab", "c"]),
     ],
 )
@@ -84,6 +85,37 @@ def test_articles_are_extracted_whole_and_alone(spark):
     assert bag(extracted, "url", "text", "layout") == expected
 
 
+# Furniture beside or among the article's own paragraphs. `other` varies from page to page.
+CLOSE_TEMPLATES = {
+    "flat": '<p><a href="/">Home</a> | About</p>{text}<p>All rights reserved</p>',
+    "notice": "<article>{text}<p>Get more stories like this one by mail</p></article>",
+    "teasers": '<article>{text}<ul><li><a href="/1">{teaser}</a><li><a>Next</a></ul></article>',
+    "advert": '<article>{text}<ins class="adsbygoogle">{other}</ins></article>',
+    "inside": "<article><section>{text}</section><section><h3>2 Comments</h3>{other}</section>",
+    "beside": "<main><div>{text}</div><div><h2>Kommentare (2)</h2>{other}{other}</div></main>",
+}
+
+
+def test_furniture_close_to_the_article_goes(spark):
+    rows, expected = [], Counter()
+    for site, template in CLOSE_TEMPLATES.items():
+        for seed in range(10):
+            text, other = paragraphs(article(seed)), paragraphs(article(seed + 50))
+            markup = template.format(text=text, other=other, teaser=prose(seed + 900, 6))
+            rows.append((seed, f"http://{site}.example/", markup))
+            expected[f"http://{site}.example/", "\n\n".join(article(seed))] += 1
+    assert bag(extract_main_text(pages(spark, rows)), "url", "text") == expected
+
+
+def test_what_articles_share_stays(spark):
+    cases = [("quoted", article(n) + [prose(999, 20)] * (n % 4 > 0)) for n in range(20)]
+    cases += [("reprinted", [*article(1), f"Edition {n}"]) for n in range(20)]
+    cases += [("small", [*article(n), "Translated by the author"]) for n in range(3)]
+    rows = [(1, f"http://{site}/", f"<article>{paragraphs(blocks)}") for site, blocks in cases]
+    expected = Counter((f"http://{site}/", "\n\n".join(blocks)) for site, blocks in cases)
+    assert bag(extract_main_text(pages(spark, rows)), "url", "text") == expected
+
+
 def test_importances_are_entropies(spark):
     markups = [f"<h2>fixed</h2><p>own {n}</p>" + "<hr><ul></ul>" * (n % 2) for n in range(4)]
     tree = style_tree(outline_pages(pages(spark, [(1, "http://a/", each) for each in markups])))
