@@ -4,6 +4,7 @@ A record is a row of two binary columns. `headers` holds its exact bytes up to t
 header and, for an HTTP message, the HTTP header. `payload` holds the rest of its block.
 """
 
+import gzip
 import re
 import string
 from collections.abc import Iterator, Mapping
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm import tasks
+from starwright.llm.words import as_bytes
 from starwright.runtime import files
 
 PAGE_ID = "Page-ID"
@@ -35,6 +37,7 @@ _HEADER = re.compile(rb"[\r\n]*+(WARC/.*?\r\n\r\n)", re.DOTALL)
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*([0-9]+)", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\nContent-Type:[ \t]*application/http", re.IGNORECASE)
 _MAX_HEADER_BYTES = 16 << 20
+_GZIP_LEVEL = 4
 
 
 def payload_digest(payload: Column) -> Column:
@@ -113,19 +116,33 @@ def revisit_headers(headers: Column, original: Column, digest: Column) -> Column
     return F.concat(F.concat_ws(_CRLF, others, *lines, F.lit(_CRLF)).cast("binary"), http)
 
 
+def _gzip_line(record: bytes) -> bytes:
+    """`record` as a gzip member, less the final zero byte that is written as its line end.
+
+    A member ends with the high byte of its length. Where that isn't zero, an empty one follows it.
+    """
+    member = gzip.compress(record + _BLANK_LINE.encode(), _GZIP_LEVEL, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
+def _gzip_lines(records: pa.Array) -> pa.Array:
+    return pa.array(map(_gzip_line, as_bytes(records)), pa.binary())
+
+
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Write `records` to a new folder of `.warc.gz` files, each compressed as a whole.
+    """Write `records` to a new folder of `.warc.gz` files.
 
+    Each record is a gzip member of its own, which indexers and replay tools need to seek to it.
     Spark's text writer passes bytes through as they are, and commits a file only if its task ends.
     """
     spark = records.sparkSession
-    writer = records.select(F.concat("headers", "payload").cast("string")).write
-    writer = writer.option("zlib.compress.level", "BEST_SPEED")
+    compressed = tasks.batch_function(spark, _gzip_lines, pa.binary())
+    lines = records.select(compressed(F.concat("headers", "payload")).cast("string"))
     with tasks.freeing_shuffles(spark):
-        writer.text(folder, "gzip", lineSep=_BLANK_LINE)
+        lines.write.text(folder, "none", lineSep="\0")
     for name in files.names_in(spark, folder):
-        if name.endswith(".txt.gz"):
-            renamed = name.replace(".txt.gz", ".warc.gz")
+        if name.endswith(".txt"):
+            renamed = name.removesuffix(".txt") + ".warc.gz"
             files.rename(spark, files.join(folder, name), files.join(folder, renamed))
 
 

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -57,6 +58,21 @@ def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     assert b"WARC-Refers-To: <urn:first>\r\n" in headers and headers.endswith(HTTP)
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    written = [record("resource", b"", b"x" * (17 << 20)), *RECORDS]
+    records = table(spark, written, headers="binary", payload="binary").coalesce(1)
+    warc.write_warc(records, str(tmp_path / "out"))
+
+    (rest,), members = map(Path.read_bytes, (tmp_path / "out").glob("*.warc.gz")), []
+    while rest:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(member.decompress(rest))
+        rest = member.unused_data
+    assert Counter(filter(None, members)) == Counter(b"".join(r) + b"\r\n\r\n" for r in written)
+    read_back = warc.read_warc(spark, str(tmp_path / "out"))
+    assert bag(read_back, "headers", "payload") == Counter(written)
+
+
 def test_damage_fails_the_job(spark, tmp_path):
     # All three inputs are corrupted on purpose for the test.
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"".join(RECORDS[1])[:-9]))
