@@ -85,7 +85,9 @@ class Campaign(Catalog):
         needed = [name for name in star.DIMENSIONS if wanted & star.dimension_columns(name)]
         if (stored := self._stored_mart(needed)) is not None:
             return stored.withColumnRenamed("contacto_id", "call_order")
-        parsed = computed_once(self.contacts, ["edad", *star.INDICATORS])
+        # Wanted columns aren't fenced, so that a filter on them runs before copies are removed.
+        fenced = [name for name in ("edad", *star.INDICATORS) if name not in wanted]
+        parsed = computed_once(self.contacts, fenced) if fenced else self.contacts
         unneeded = set().union(*map(star.dimension_columns, star.DIMENSIONS.keys() - needed))
         return marts.analysis_from_contacts(parsed, "call_order").drop(*unneeded)
 

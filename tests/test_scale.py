@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.campaign import queries as campaign
+from starwright.campaign.catalog import Campaign
+from starwright.campaign.kpis import EURIBOR
+from starwright.campaign.star import INDICATORS
 from starwright.operators import ranking
 from starwright.operators.dimensions import latest_values
 from starwright.operators.joins import skew_join
@@ -75,6 +78,13 @@ def test_only_calls_on_a_border_are_sorted_for_quartiles(spark, monkeypatch):
     assert 0 < sum(sorted_rows) <= 3 * 7
 
 
+@pytest.mark.parametrize("others", [(), ("edad", *INDICATORS)])
+def test_calls_on_a_border_are_picked_before_the_shuffle(spread_out, odd_source, others):
+    calls = Campaign(spread_out, odd_source).calls_with(EURIBOR, *others)
+    before_shuffle = plan(calls.where(F.col(EURIBOR) == 1)).rpartition("Exchange")[2]
+    assert re.search(r"- Filter .*euribor3m", before_shuffle)
+
+
 def test_a_view_reads_each_staging_table_once(spread_out, odd_source):
     executed = final_plan(sales.vw_sales_analysis(spread_out, odd_source))
     assert executed.count("FileScan") == 2
