@@ -28,6 +28,8 @@ from starwright.llm.words import borders, ranges, slices
 _LEAF_BYTES, _LEAF_TOKENS = 4, 256
 # Windows up to this long are merged side by side; longer ones need a heap to stay n log n.
 _SHORT_WINDOW = 32
+# Only periodic text makes windows of more tokens than this, and a few distinct merges shrink those.
+_LONG_WINDOW, _BULK_MERGES = 512, 64
 _INSIDE, _NO_MERGE = -1, np.iinfo(np.int32).max
 
 
@@ -60,15 +62,45 @@ class Encoder:
         self._pairs = pd.Index(merges.keys(), np.int64)
         self._merged = np.array([*merges.values(), _NO_MERGE])
 
+    def _merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair of tokens merges into, or `_NO_MERGE`."""
+        pairs = left << 32 | right
+        return self._merged[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
+
+    def _merge_in_bulk(self, ids: np.ndarray) -> np.ndarray:
+        """Start on a long window by making all merges of the least rank at once, rank by rank.
+
+        That equals making them one by one, unless one of them enables a merge of still lower rank.
+        """
+        merges = self._merges(ids[:-1], ids[1:])
+        for _ in range(_BULK_MERGES):
+            if len(ids) <= _LONG_WINDOW or (rank := merges.min()) == _NO_MERGE:
+                break
+            at = np.flatnonzero(merges == rank)
+            run_starts = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
+            at = at[(at - run_starts) % 2 == 0]
+            fewer = np.delete(ids, at + 1)
+            fewer[at - np.arange(len(at))] = rank
+            merges = self._merges(fewer[:-1], fewer[1:])
+            on_the_way = self._merges(rank, ids[at[at + 2 < len(ids)] + 2])
+            if (merges < rank).any() or (on_the_way < rank).any():
+                break
+            ids = fewer
+        return ids
+
     def _merge_long(self, data: bytes) -> list[int]:
         """The definition of BPE: merge the neighbours of least rank, leftmost first."""
-        size = len(data)
+        ids = self._merge_in_bulk(self._byte_ids[np.frombuffer(data, np.uint8)])
+        size, cuts = len(ids), borders(self._sizes[ids]).tolist()
         following, preceding = list(range(1, size + 2)), list(range(-1, size))
         queue: list[tuple[int, int, int]] = []
 
+        def rank_of(start: int, end: int) -> int | None:
+            return self._ranks.get(data[cuts[start] : cuts[end]])
+
         def offer(start: int, end: int) -> None:
-            if start >= 0 and end <= size and data[start:end] in self._ranks:
-                heapq.heappush(queue, (self._ranks[data[start:end]], start, end))
+            if start >= 0 and end <= size and (rank := rank_of(start, end)) is not None:
+                heapq.heappush(queue, (rank, start, end))
 
         for start in range(size - 1):
             offer(start, start + 2)
@@ -79,7 +111,7 @@ class Encoder:
                 following[start], following[middle], preceding[end] = end, 0, start
                 offer(preceding[start], end)
                 offer(start, following[end])
-        return [self._ranks[data[at : following[at]]] for at in range(size) if following[at]]
+        return [rank_of(at, following[at]) for at in range(size) if following[at]]
 
     def _merge(self, windows: pa.LargeBinaryArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Numbers of windows and a matrix of their ids, for all that end with as many tokens.
@@ -99,8 +131,7 @@ class Encoder:
             numbers, ids = np.concatenate([numbers, fresh]), np.concatenate([ids, unmerged])
             if width == 1:
                 break
-            pairs = ids[:, :-1] << 32 | ids[:, 1:]
-            merged = self._merged[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
+            merged = self._merges(ids[:, :-1], ids[:, 1:])
             at = merged.argmin(axis=1)
             best = np.arange(len(ids)), at
             done = merged[best] == _NO_MERGE

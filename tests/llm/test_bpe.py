@@ -1,6 +1,7 @@
 """Byte-level BPE by tree reduction, against the tiktoken library."""
 
 from functools import cache
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -43,6 +44,14 @@ def test_joins_are_right_for_ranks_in_any_order(tokens, texts):
     library = brute_force.tokenizer(ranks)
     ids = bpe.Encoder(ranks).encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
+    with patch.multiple(bpe, _SHORT_WINDOW=2, _LONG_WINDOW=2):
+        assert bpe.Encoder(ranks).encode(pa.array(texts, pa.string())) == ids
+
+
+@pytest.mark.parametrize(("head", "period"), [("x", "a"), (" ", "-"), ("b", "ha"), ("1", "0")])
+def test_periodic_text_whose_seams_never_settle_encodes_as_tiktoken_does(head, period):
+    (encoder, _, library), text = codecs(), head + period * 10_000
+    assert encoder.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
 
 
 def test_bytes_that_are_not_text_still_round_trip():
