@@ -38,7 +38,10 @@ _HITS = pa.struct(
 
 
 class WuManber:
-    """The tables for patterns given as `sizes` words of `items` from each of `starts` on."""
+    """The tables for patterns given as `sizes` words of `items` from each of `starts` on.
+
+    Equal windows are one pattern, so an instruction that opens every item is compared only once.
+    """
 
     def __init__(self, items: Words, starts: np.ndarray, sizes: np.ndarray):
         self.items = items
@@ -53,20 +56,20 @@ class WuManber:
 
         keys = self._keys(items, starts)
         order = np.argsort(keys, kind="stable")
-        patterns = np.column_stack([starts, sizes, items.text_of(starts)])[order].astype(np.int32)
-        repeats = self._repeats(keys[order], patterns)
-        self.keys = np.delete(keys[order], repeats)
-        self.patterns = np.delete(patterns, repeats, axis=0)
-
-    def _repeats(self, keys: np.ndarray, patterns: np.ndarray) -> list[int]:
-        """The patterns with the item and words of the one before; equal keys don't prove that."""
-        starts, sizes, owners = patterns.T
+        keys, windows = keys[order], np.column_stack([starts, sizes])[order].astype(np.int32)
+        distinct = np.delete(np.arange(len(keys)), self._repeats(keys, windows))
+        self.keys, self.patterns = keys[distinct], windows[distinct]
+        self._owners = items.text_of(windows[:, 0]).astype(np.int32)
+        self._first_owner = np.append(distinct, len(keys)).astype(np.int32)
 
-        def spelled(at: int) -> list[bytes]:
-            return self.items.spelled(starts[at], sizes[at])
+    def _repeats(self, keys: np.ndarray, windows: np.ndarray) -> list[int]:
+        """The windows with the words of the one before; equal keys don't prove that."""
+        spelled, suspects = self.items.spelled, np.flatnonzero(np.diff(keys) == 0) + 1
+        return [at for at in suspects if spelled(*windows[at]) == spelled(*windows[at - 1])]
 
-        suspects = np.flatnonzero((np.diff(keys) == 0) & (np.diff(owners) == 0)) + 1
-        return [at for at in suspects.tolist() if spelled(at) == spelled(at - 1)]
+    def items_with(self, pattern: int) -> list[int]:
+        """The item of each window that equals this pattern."""
+        return self._owners[self._first_owner[pattern] : self._first_owner[pattern + 1]].tolist()
 
     def _slots(self, words: Words, blocks: np.ndarray) -> np.ndarray:
         return hash_runs(words.hashes, blocks, self.block) & self.slot_mask
@@ -91,16 +94,16 @@ class WuManber:
         return np.concatenate(stops)
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """(text, first word, number of words, item) of every occurrence of a pattern."""
+        """(text, first word, number of words, pattern) of every occurrence of a pattern."""
         stops = self.stops(words)
         keys = self._keys(words, stops)
         lows, highs = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
         tested = np.column_stack([words.text_of(stops), stops, lows, highs])[lows < highs]
         for text, at, low, high in tested.tolist():
             room = words.first[text + 1] - at
-            for start, size, item in self.patterns[low:high].tolist():
+            for pattern, (start, size) in enumerate(self.patterns[low:high].tolist(), low):
                 if size <= room and words.spelled(at, size) == self.items.spelled(start, size):
-                    yield text, at, size, item
+                    yield text, at, size, pattern
 
 
 class BenchmarkIndex:
@@ -127,10 +130,13 @@ class BenchmarkIndex:
         words = Words(texts, _FOLD)
         covered, item_ids = defaultdict(set), defaultdict(set)
         for search in self.searches:
-            for text, at, size, item in search.occurrences(words):
+            quoted = set()
+            for text, at, size, pattern in search.occurrences(words):
                 first = at - int(words.first[text])
                 covered[text].add((first, first + size))
-                item_ids[text].add(self.item_ids[item])
+                quoted.add((text, pattern))
+            for text, pattern in quoted:
+                item_ids[text].update(self.item_ids[item] for item in search.items_with(pattern))
         for text, results in enumerate([] if earlier is None else earlier.to_pylist()):
             for result in results or []:
                 covered[text].update((s["first_word"], s["end_word"]) for s in result["hit_spans"])

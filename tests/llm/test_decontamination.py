@@ -38,9 +38,14 @@ def test_windows_of_one_item_that_share_a_bucket_are_all_found():
     assert index.hits(pa.array(windows)).field("n_hit").to_pylist() == [13] * len(windows)
 
 
-def test_a_window_that_an_item_repeats_is_compared_once():
+def test_a_window_that_items_repeat_or_share_is_compared_once():
     assert len(BenchmarkIndex(["0"], ["again and " * 500], 13).searches[0].patterns) == 2
 
+    ids, texts = [str(number) for number in range(500)], pa.array([prose(0, 13)])
+    index = BenchmarkIndex(ids, [f"{prose(0, 13)} {number}" for number in ids], 13)
+    assert len(list(index.searches[0].occurrences(Words(texts)))) == 1
+    assert index.hits(texts).field("item_ids").to_pylist() == [sorted(ids)]
+
 
 ITEMS = [
     (10, prose(1, 30)),
