@@ -70,8 +70,44 @@ def covered(firsts: np.ndarray, lasts: np.ndarray, total: int) -> np.ndarray:
     return np.cumsum(steps[:total]) > 0
 
 
+def _similar_parts(
+    positions: np.ndarray, partners: np.ndarray, sizes: np.ndarray, length: int, percent: int
+) -> np.ndarray:
+    """Overlapping parts that are similar enough, of runs with `sizes` matched `positions` each.
+
+    A part grows from every position, over up to two windows' worth of them, which bridges any gap
+    between two windows of a run. Parts that their neighbours cover are left out.
+    """
+    ends, places = np.repeat(np.cumsum(sizes), sizes), partners[positions]
+    parts = np.zeros((5, len(positions)), np.int64)
+    heads, low, high = np.arange(len(positions)), places, places
+    for shared in range(1, min(2 * length, sizes.max(initial=0)) + 1):
+        fits = heads + shared <= ends[heads]
+        heads, tails = heads[fits], heads[fits] + shared - 1
+        low, high = np.minimum(low[fits], places[tails]), np.maximum(high[fits], places[tails])
+        grown = np.stack([*positions[[heads, tails]], low, high, np.full(len(heads), shared)])
+        accepted = _is_repeat(grown, length, percent)
+        parts[:, heads[accepted]] = grown[:, accepted]
+    parts = parts[:, parts[4] > 0]
+    parts = parts[:, np.diff(np.maximum.accumulate(parts[1]), prepend=-1) > 0]
+    last_overlapping = np.searchsorted(parts[0], parts[1], "right") - 1
+    needed, at = [], 0
+    while at < parts.shape[1]:
+        needed.append(at)
+        at = max(at + 1, last_overlapping[at])
+    return parts[:, needed]
+
+
+def _union_sizes(runs: np.ndarray) -> np.ndarray:
+    return (runs[1] - runs[0] + 1) + (runs[3] - runs[2] + 1) - runs[4]
+
+
+def _is_repeat(runs: np.ndarray, length: int, percent: int) -> np.ndarray:
+    return (runs[1] - runs[0] + 1 >= length) & (100 * runs[4] >= percent * _union_sizes(runs))
+
+
 def _similar_runs(own: Excerpts, source: Excerpts, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unite the windows that match enough shingles, trim them, and test what is left as a whole."""
+    """Unite the windows that match enough shingles, and trim them; split runs that fail whole."""
     total, length = len(own.shingles), own.length
     sides = (side.sorted_keys(side.shingles, side.shingle_words) for side in (own, source))
     partners = _partners(*sides, total, reuse=False)
@@ -81,10 +117,11 @@ def _similar_runs(own: Excerpts, source: Excerpts, percent: int) -> tuple[np.nda
     inside = covered(windows, windows + length - 1, total)
     positions = np.flatnonzero(inside & matched)
     runs = _runs(positions, partners, np.diff(np.cumsum(~inside)[positions]) > 0)
-    size, source_size, shared = runs[1] - runs[0] + 1, runs[3] - runs[2] + 1, runs[4]
-    union = size + source_size - shared
-    accepted = (size >= length) & (100 * shared >= percent * union)
-    return runs[:4, accepted], (shared / union)[accepted]
+    whole = _is_repeat(runs, length, percent)
+    rest = positions[np.repeat(~whole, runs[4])]
+    parts = _similar_parts(rest, partners, runs[4, ~whole], length, percent)
+    runs = np.concatenate([runs[:, whole], parts], axis=1)
+    return runs[:4], runs[4] / _union_sizes(runs)
 
 
 def match_passages(

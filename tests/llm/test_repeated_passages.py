@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starwright.llm.compact_windows import compact_windows
-from starwright.llm.repeated_passages import remove_repeated_passages
+from starwright.llm.repeated_passages import find_passages, remove_repeated_passages
 from starwright.llm.words import borders, mix
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, prose, with_clashes, words
@@ -105,5 +105,20 @@ def test_other_rows_are_left_alone(results):
         assert (row.deduplicated_text, row.n_repeated_words, row.start) == (row.text, 0, "mine")
 
 
+@pytest.mark.parametrize("step", [26, 35, 40])
+def test_a_long_copy_that_is_similar_only_part_by_part_is_cut(spark, step):
+    original = prose(11, 10 * step)
+    # The edits are made up for the test.
+    copy = edited(original, range(step - 1, 9 * step, step), "")
+    docs = documents(spark, [(1, original), (2, copy)])
+    first, second = sorted(remove_repeated_passages(docs).collect())
+    assert (first.n_repeated_words, first.n_removed_words) == (10 * step, 0)
+    assert (second.n_removed_words, second.deduplicated_text) == (10 * step, "")
+    for row in find_passages(docs).collect():
+        own = brute_force.shingles(copy.encode()[row.start : row.end].decode())
+        source = brute_force.shingles(original.encode()[row.source_start : row.source_end].decode())
+        assert len(own) >= 46 and row.similarity == len(own & source) / len(own | source) >= 0.8
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
