@@ -21,6 +21,10 @@ class Excerpts:
         """The words from which `size` words fit into their excerpt."""
         return ranges(self.words.first[:-1], np.maximum(self.words.counts - size + 1, 0))
 
+    def slack(self, percent: int) -> int:
+        """How many of a window's shingles a source may lack."""
+        return min(self.length * (100 - percent) // (100 + percent), self.length - 1)
+
     def window_sums(self, values: np.ndarray) -> np.ndarray:
         """For each word, the sum of `values` over the shingles of the window from it on."""
         padding = np.zeros(self.length, values.dtype)
@@ -106,17 +110,29 @@ def _is_repeat(runs: np.ndarray, length: int, percent: int) -> np.ndarray:
     return (runs[1] - runs[0] + 1 >= length) & (100 * runs[4] >= percent * _union_sizes(runs))
 
 
-def _similar_runs(own: Excerpts, source: Excerpts, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unite the windows that match enough shingles, and trim them; split runs that fail whole."""
-    total, length = len(own.shingles), own.length
-    sides = (side.sorted_keys(side.shingles, side.shingle_words) for side in (own, source))
-    partners = _partners(*sides, total, reuse=False)
-    matched, windows = partners != _UNMATCHED, own.starts(own.window_words)
+def _united_windows(own: Excerpts, matched: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """The windows with enough `matched` shingles, those shingles, and the breaks between them."""
+    windows = own.starts(own.window_words)
     shared = own.window_sums(matched.astype(np.int64))[windows]
-    windows = windows[100 * shared >= percent * (2 * length - shared)]
-    inside = covered(windows, windows + length - 1, total)
+    windows = windows[own.length - shared <= own.slack(percent)]
+    inside = covered(windows, windows + own.length - 1, len(matched))
     positions = np.flatnonzero(inside & matched)
-    runs = _runs(positions, partners, np.diff(np.cumsum(~inside)[positions]) > 0)
+    return windows, positions, np.diff(np.cumsum(~inside)[positions]) > 0
+
+
+def possible_repeats(own: Excerpts, known: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """The windows that would pass if a source had all `known` shingles, and the words at stake."""
+    windows, positions, breaks = _united_windows(own, known, percent)
+    firsts, lasts = _runs(positions, np.arange(len(known)), breaks)[:2]
+    long = lasts - firsts + 1 >= own.length
+    return windows, covered(firsts[long], lasts[long] + own.shingle_words - 1, len(known))
+
+
+def _similar_runs(own: Excerpts, partners: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Unite the windows that match enough shingles, and trim them; split runs that fail whole."""
+    length = own.length
+    _, positions, breaks = _united_windows(own, partners != _UNMATCHED, percent)
+    runs = _runs(positions, partners, breaks)
     whole = _is_repeat(runs, length, percent)
     rest = positions[np.repeat(~whole, runs[4])]
     parts = _similar_parts(rest, partners, runs[4, ~whole], length, percent)
@@ -124,6 +140,31 @@ def _similar_runs(own: Excerpts, source: Excerpts, percent: int) -> tuple[np.nda
     return runs[:4], runs[4] / _union_sizes(runs)
 
 
+def match_aligned(
+    own: Excerpts, source: Excerpts, anchors: np.ndarray, source_anchors: np.ndarray, percent: int
+) -> tuple[np.ndarray, ...]:
+    """Passages and similarities as from `match_passages`, of pairs lined up at their anchors.
+
+    Each shingle takes the free equal nearest to its own place, so text that repeats itself on
+    either side doesn't draw partners away from the passage.
+    """
+    total, size = len(own.shingles), own.shingle_words
+    sides = [side.sorted_keys(side.shingles, size) for side in (own, source)]
+    known = _partners(*sides, total, reuse=True) != _UNMATCHED
+    waiting = np.flatnonzero(known & possible_repeats(own, known, percent)[1])
+    pair = own.words.text_of(waiting)
+    partners, free = np.full(total, _UNMATCHED), np.ones(len(source.shingles), bool)
+    shifts, edges = source_anchors - anchors, source.words.first
+    for step in sorted(range(-2 * own.length, 2 * own.length + 1), key=abs):
+        places = waiting + shifts[pair] + step
+        fit = np.flatnonzero((places >= edges[pair]) & (places <= edges[pair + 1] - size))
+        fit = fit[free[places[fit]] & (source.shingles[places[fit]] == own.shingles[waiting[fit]])]
+        partners[waiting[fit]], free[places[fit]] = places[fit], False
+        if len(fit):
+            waiting, pair = np.delete(waiting, fit), np.delete(pair, fit)
+    return _similar_runs(own, partners, percent)
+
+
 def match_passages(
     own: Excerpts, source: Excerpts, percent: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,7 +174,8 @@ def match_passages(
     similarities, with repeated shingles counted; and the windows that the source lacks verbatim.
     """
     total, length = len(own.shingles), own.length
-    runs, similarities = _similar_runs(own, source, percent)
+    sides = (side.sorted_keys(side.shingles, side.shingle_words) for side in (own, source))
+    runs, similarities = _similar_runs(own, _partners(*sides, total, reuse=False), percent)
     sides = (
         side.sorted_keys(side.window_sums(side.shingles), side.window_words)
         for side in (own, source)

@@ -2,12 +2,13 @@
 
 1. Under each of a few hash functions, a text's passages are grouped into compact windows.
 2. Windows whose min-hash occurs once are dropped. Each other window is paired with the earliest of
-   its min-hash alone, so a passage in a billion documents makes only a billion pairs.
+   its min-hash first, so a passage in a billion documents makes only a billion pairs.
 3. An interval join along each document finds the passages whose windows, under enough of the hash
    functions, lead to the same place of the same source. Both excerpts are cut out and verified.
 4. The earliest window may share only part of a passage, and so hide its true source. Passages that
    are shared under every hash function, but weren't found verbatim, are therefore matched with one
    another by fingerprint. No verbatim repeat is missed.
+5. What is still uncut is searched for among all its other earlier sharers, in `hidden_sources`.
 
 Until the last step, places are byte offsets into the UTF-8 text.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm import spans, tasks
 from starwright.llm.compact_windows import compact_windows
+from starwright.llm.hidden_sources import Search, add_hidden_repeats
 from starwright.llm.passage_matching import Excerpts, covered, fingerprints, match_passages
 from starwright.llm.words import Words, as_bytes, mix, seeds
 from starwright.operators.joins import skew_join
@@ -57,9 +59,10 @@ class PassageRule:
     """A repeat has `min_words` or more, and shingles at least `percent` similar to its source's.
 
     Words are split at ASCII white space, with A-Z lower-cased, and a token is a shingle of
-    `shingle_words`. A passage is verified if `min_collisions` of its `hash_functions` min-hashes
-    lead to one source. By default, a passage of the least length and similarity shares that many
-    with its source 99 times in 100, and a longer or closer one more often.
+    `shingle_words`. A passage is verified at once if `min_collisions` of its `hash_functions`
+    min-hashes lead to one source; what stays uncut needs only one in common with its source. By
+    default, a passage of the least length and similarity has that 9,997 times in 10,000, and a
+    longer or closer one more often.
     """
 
     min_words: int = 50
@@ -266,7 +269,9 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
         pairs = _with_excerpts(tasks.stored(_candidates(_collisions(shared, rule)), work), texts)
         verified = tasks.stored(tasks.map_batches(pairs, rule.verify, _VERIFIED), work)
         direct = verified.where("fingerprint is null").drop("fingerprint")
-        return tasks.stored(direct.unionByName(_matched_fingerprints(verified)))
+        found = tasks.stored(direct.unionByName(_matched_fingerprints(verified)), work)
+        search = Search(rule.min_words, rule.percent, rule.shingle_words)
+        return tasks.stored(add_hidden_repeats(found, shared, texts, search, work))
 
 
 def _cut(text: bytes, marks: list[dict]) -> tuple:
@@ -307,7 +312,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     without an id, and texts of any length are searched whole. Repeated rows are one document and
     get the same answer; different texts with one id are ordered by a hash. No rows give no rows.
 
-    `doc_id` is an integer. `docs` is read three times, and should be a stored table.
+    `doc_id` is an integer. `docs` is read four times, and should be a stored table.
     """
     doc, marks = tasks.spare_name(), tasks.spare_name()
     both_ends = find_passages(docs, rule).selectExpr(

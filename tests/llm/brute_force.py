@@ -79,6 +79,27 @@ def verbatim_repeats(rows: list[tuple], size: int) -> dict[int, set[int]]:
     return repeated
 
 
+def near_repeats(rows: list[tuple], size: int, percent: int) -> dict[int, set[int]]:
+    """For each document, its words in a window that is similar to a window of a smaller id.
+
+    The two windows have `size` words each, and begin and end with the same five.
+    """
+    earlier, repeated = defaultdict(list), defaultdict(set)
+    for doc_id, text in sorted(rows, key=lambda row: row[0]):
+        grams, length = [hash(each) for each in windows(lower_words(text), 5)], size - 4
+        for at in range(len(grams) - length + 1):
+            alike = earlier[grams[at], grams[at + length - 1]]
+            for other_id, other, start in alike:
+                if other_id == doc_id:
+                    break
+                both = Counter(grams[at : at + length]) & Counter(other[start : start + length])
+                if 100 * both.total() >= percent * (2 * length - both.total()):
+                    repeated[doc_id].update(range(at, at + size))
+                    break
+            alike.append((doc_id, grams, at))
+    return repeated
+
+
 def words_within(text: str | None, spans: list[tuple]) -> set[int]:
     """The numbers of the words that start inside any (start, end, ...) of code points."""
     starts = [match.start() for match in WORD.finditer(text or "")] if spans else []

@@ -120,5 +120,35 @@ def test_a_long_copy_that_is_similar_only_part_by_part_is_cut(spark, step):
         assert len(own) >= 46 and row.similarity == len(own & source) / len(own | source) >= 0.8
 
 
+def hidden_copies() -> list[tuple]:
+    """Near copies behind earlier partial quotes and more distant variants; edits are made up."""
+    rng, texts = random.Random(5), []
+    for seed in range(300, 310):
+        passage = words(seed, 70)
+        whole = " ".join(passage)
+        texts += [" ".join(passage[:40]), " ".join(passage[30:]), whole, edited(whole, [34], "")]
+    for seed in range(310, 320):
+        whole = prose(seed, 70)
+        twice = f"{edited(whole, [34], 'a')} {edited(whole, [36], 'b')}"
+        texts += [edited(whole, [10, 25, 45, 60], ""), around(seed, whole), twice]
+    for number in range(150):
+        texts.append(edited(prose(320, 100), rng.sample(range(100), 3), str(number)))
+    return list(enumerate(texts))
+
+
+def test_earlier_sharers_hide_no_near_copy(spark):
+    rows = hidden_copies()
+    repeats, texts = brute_force.near_repeats(rows, 50, 80), dict(rows)
+    results = sorted(remove_repeated_passages(documents(spark, rows)).collect())
+    assert [row.n_removed_words for row in results[:40]] == [0, 0, 0, 70] * 10
+    assert [row.n_repeated_words for row in results[:40]] == [0, 0, 70, 70] * 10
+    for row in results:
+        assert repeats[row.doc_id] <= brute_force.words_within(row.text, row.passages)
+        for start, end, source_id in row.passages:
+            cut = brute_force.shingles(row.text[start:end])
+            assert source_id < row.doc_id and len(cut) >= 46
+            assert len(cut & brute_force.shingles(texts[source_id])) >= 0.8 * len(cut)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
