@@ -28,8 +28,6 @@ _PUNCTUATION = r""".,;:!?'"()\p{Pd}\p{Pi}\p{Pf}¿¡、。，"""
 _CLASS_COUNT = 6
 
 _REPEAT_WINDOW = 5
-# A text with fewer distinct words than this share says nothing about its language's words.
-_MIN_DISTINCT_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -203,14 +201,16 @@ def _class_references(docs: DataFrame) -> DataFrame:
     )
 
 
-def _word_references(docs: DataFrame, common_words: int, word_chars: int) -> DataFrame:
-    """Each language's commonest function words, with their counts and that of all the rest."""
+def _word_references(docs: DataFrame, common_words: int) -> DataFrame:
+    """Each language's commonest words, with their weighted counts and that of all the rest."""
     rows = docs.where("lang is not null").select(
         "lang", F.explode(F.array(_words(F.col("text")))).alias("words")
     )
-    varied = rows.where(F.size(F.array_distinct("words")) >= _MIN_DISTINCT_SHARE * F.size("words"))
-    short = F.when(F.length("word") <= word_chars, F.col("word")).otherwise("").alias("word")
-    counts = varied.select("lang", F.explode("words").alias("word")).groupBy("lang", short).count()
+    # Whole thousandths add up alike in any order, and rounding up leaves no text without weight.
+    weight = F.ceil(1000 * F.try_divide(F.size(F.array_distinct("words")), F.size("words")))
+    weighted = rows.withColumn("weight", F.explode(F.array(weight)))
+    each_word = weighted.select("lang", "weight", F.explode("words").alias("word"))
+    counts = each_word.groupBy("lang", "word").agg(F.sum("weight").alias("count"))
     is_plain = F.col("word").rlike(f"^[{_SMALL_LETTERS}]+$")
     by_count = Window.partitionBy("lang").orderBy(is_plain.desc(), F.desc("count"), "word")
     top = counts.withColumn("rank", F.row_number().over(by_count))
@@ -226,20 +226,19 @@ def _word_references(docs: DataFrame, common_words: int, word_chars: int) -> Dat
     )
 
 
-def language_references(
-    docs: DataFrame, common_words: int = 24, word_chars: int = 5, min_docs: int = 10
-) -> DataFrame:
+def language_references(docs: DataFrame, common_words: int = 24, min_docs: int = 10) -> DataFrame:
     """The usual histograms of each `lang` with `min_docs` or more, learnt from every `text`.
 
-    The word histogram has a bin for each of the `common_words` commonest function words, taken to
-    be those of up to `word_chars` small letters, and one for all other words.
+    The word histogram has a bin for each of the `common_words` commonest words of small letters,
+    however long, and one for all other words. Every word of every text is counted, weighted by its
+    text's share of distinct words in thousandths: a text gains no say by repeating itself.
 
     `docs` may be trusted text, or the raw corpus itself: medians keep junk from shifting the
     character classes while it is a minority. The row with a null `lang` has the classes of all
     languages together, and no words.
     """
     classes = _class_references(docs).where(F.col("n_docs") >= min_docs)
-    words = _word_references(docs, common_words, word_chars)
+    words = _word_references(docs, common_words)
     return tasks.stored(classes.join(words, "lang", "left"))
 
 

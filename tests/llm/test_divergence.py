@@ -73,6 +73,19 @@ def test_the_distance_is_the_root_of_the_divergence_in_bits(spark):
     assert [*distances] == [0, 1, pytest.approx(math.sqrt(1.5 - 0.75 * math.log2(3))), None]
 
 
+def test_long_texts_and_long_words_reach_the_reference(spark):
+    long_text = words(7, 3000, "de") * 10
+    assert len(set(long_text)) < len(long_text) / 10
+    rows = [("de", " ".join(long_text))] * 10
+    rows += [("en", prose(seed, 200).replace(" the ", " nevertheless ")) for seed in range(10)]
+    learnt = {row.lang: row for row in language_references(corpus(spark, rows)).collect()}
+    assert "nevertheless" in learnt["en"].common_words
+    *counts, others = learnt["de"].word_counts
+    assert [count / (sum(counts) + others) for count in counts] == pytest.approx(
+        [long_text.count(word) / len(long_text) for word in learnt["de"].common_words]
+    )
+
+
 def test_empty_tables(spark):
     none = corpus(spark, [])
     no_references = language_references(none)
