@@ -10,17 +10,20 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.llm import tasks
+from starwright.llm import shingle_counts, tasks
 from starwright.llm.passage_matching import Excerpts, covered, match_aligned, possible_repeats
 from starwright.llm.words import borders, mix
 from starwright.operators.joins import skew_join
+from starwright.runtime import scratch
 
 _TIER_GROWTH = 32
 _WINDOWS_AT_ONCE = 2**14
@@ -28,10 +31,13 @@ _WINDOWS_AT_ONCE = 2**14
 # A stretch is its document and its first byte, and `at` counts its words.
 _STRETCH = ["id", "variant", "base"]
 _PLACE = {"id": pa.int64()} | dict.fromkeys(["variant", "base", "at"], pa.int32())
-_SHINGLE = _PLACE | {"later_variant": pa.bool_(), "shingle": pa.int64()}
-_SHINGLES = pa.schema(_SHINGLE)
+_KNOWN = pa.struct({"at": pa.int32(), "n": pa.int64()})
+_SEARCHED = pa.schema(
+    {name: _PLACE[name] for name in _STRETCH} | {"excerpt": pa.binary(), "known": pa.list_(_KNOWN)}
+)
 _ANCHORS = pa.schema(
-    _SHINGLE
+    _PLACE
+    | {"shingle": pa.int64()}
     | dict.fromkeys(["start", "anchor", "end"], pa.int32())
     | {"context": pa.int64(), "others": pa.list_(pa.int64())}
 )
@@ -51,18 +57,43 @@ class Search:
     percent: int
     shingle_words: int
 
-    def shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        """Every shingle of each stretch."""
+    def tallies(self, n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """The shingles of the stretches, counted block by block."""
         for batch in batches:
             own = self._excerpts(batch["excerpt"])
-            yield _shingle_rows(batch, own, own.starts(self.shingle_words))
-
-    def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        """Every place at which a probe may meet each stretch."""
+            positions = own.starts(self.shingle_words)
+            labels = batch["block"].to_numpy()
+            blocks = np.repeat(labels, own.words.counts)[positions]
+            for block in np.unique(labels):
+                shingles = own.shingles[positions[blocks == block]]
+                yield shingle_counts.tally(block, shingles, n_ranges)
+
+    def known(self, block: pa.Table, totals: pa.Table) -> dict:
+        """The stretches of a block with enough shingles from earlier documents for a repeat."""
+        block = block.sort_by("id")
+        own = self._excerpts(block["excerpt"])
+        positions = own.starts(self.shingle_words)
+        row = own.words.text_of(positions)
+        ids, is_later = (block[name].to_numpy()[row] for name in ("id", "later_variant"))
+        counts, is_earlier = shingle_counts.look_up(own.shingles[positions], ids, totals)
+        known = is_earlier | is_later & (counts > 1)
+        sizes = np.bincount(row[known], minlength=len(block))
+        is_enough = (sizes > 0) & ((100 + self.percent) * sizes >= 2 * self.percent * own.length)
+        known &= is_enough[row]
+        at = (positions - own.words.first[row])[known].astype(np.int32)
+        entries = pa.StructArray.from_arrays([at, counts[known]], fields=list(_KNOWN))
+        return {name: block[name].filter(is_enough) for name in (*_STRETCH, "excerpt")} | {
+            "known": pa.ListArray.from_arrays(borders(sizes[is_enough]).astype(np.int32), entries)
+        }
+
+    def anchors(self, sieve: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """Every place at which a probe may meet each stretch, given a `sieve` of the probes."""
         for batch in batches:
             own = self._excerpts(batch["excerpt"])
             every = np.ones(len(own.shingles), bool)
-            yield _anchor_rows(batch, own, own.starts(self.shingle_words), every, is_probe=False)
+            positions = own.starts(self.shingle_words)
+            sought = positions[shingle_counts.passes(own.shingles[positions], sieve.value)]
+            yield _anchor_rows(batch, own, sought, every, is_probe=False)
 
     def probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         """The probes of each open window, without those that no earlier stretch has."""
@@ -146,14 +177,6 @@ def _probes(
     return is_probe
 
 
-def _shingle_rows(batch: pa.RecordBatch, own: Excerpts, positions: np.ndarray) -> dict:
-    row = own.words.text_of(positions)
-    return {name: batch[name].take(row) for name in (*_STRETCH, "later_variant")} | {
-        "at": positions - own.words.first[row],
-        "shingle": own.shingles[positions].view(np.int64),
-    }
-
-
 def _periodic_runs(own: Excerpts) -> tuple[np.ndarray, np.ndarray]:
     """Where each shingle first and last occurs in its run of one repeated word, or of a few."""
     size, shingles = own.shingle_words, own.shingles
@@ -199,7 +222,9 @@ def _anchor_rows(
         same = shingles[context] == shingles[positions[number]]
         if not is_probe or np.ptp(np.flatnonzero(same)) + 1 < own.length:
             others[number] = np.unique(shingles[context][usable[context] & ~same])
-    return _shingle_rows(batch, own, positions) | {
+    return {name: batch[name].take(row) for name in _STRETCH} | {
+        "at": positions - words.first[row],
+        "shingle": shingles[positions],
         "start": start,
         "anchor": words.starts[positions] - words.offsets[row],
         "end": end,
@@ -247,17 +272,16 @@ def _stretches(shared: DataFrame, cuts: DataFrame) -> DataFrame:
 def _with_known_shingles(stretches: DataFrame, search: Search, work: str) -> DataFrame:
     """The stretches with shingles `known` from earlier documents: where, and how common each is.
 
-    Ids alone are compared, which needs no sort. In a text that is not the first of its id, any
-    shingle that occurs twice may be from an earlier one.
+    Ids alone are compared. In a text that is not the first of its id, any shingle that occurs
+    twice may be from an earlier one.
     """
-    shingles = tasks.map_batches(stretches, search.shingles, _SHINGLES)
-    counts = shingles.groupBy("shingle").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    repeated = skew_join(shingles, tasks.stored(counts.where("n > 1"), work), ["shingle"])
-    later = repeated.where("id > first or later_variant")
-    known = later.groupBy(*_STRETCH).agg(F.collect_list(F.struct("at", "n")).alias("known"))
-    length = search.min_words - search.shingle_words + 1
-    is_enough = (100 + search.percent) * F.size("known").cast("long") >= 2 * search.percent * length
-    return stretches.join(known.where(is_enough), _STRETCH)
+    tally = partial(search.tallies, shingle_counts.ranges_for(stretches, "excerpt"))
+    tallies = tasks.map_batches(stretches.select("block", "excerpt"), tally, shingle_counts.TALLIES)
+    totals = tasks.map_groups(tallies, "range", shingle_counts.add_up, shingle_counts.TOTALS)
+    with scratch.new_folder(stretches.sparkSession) as counting:
+        totals = tasks.stored(totals, counting)
+        known = tasks.map_group_pairs(stretches, totals, "block", search.known, _SEARCHED)
+        return tasks.stored(known, work)
 
 
 def _holders(anchors: DataFrame, probes: DataFrame) -> DataFrame:
@@ -331,9 +355,10 @@ def add_hidden_repeats(
         "doc.*", "start as base", "substring(cast(text as binary), start + 1, end - start) excerpt"
     )
     later_variant = F.col("variant") > F.min("variant").over(Window.partitionBy("id"))
-    excerpts = excerpts.dropDuplicates(_STRETCH).withColumn("later_variant", later_variant)
-    stretches = tasks.stored(excerpts, work)
-    searching = tasks.stored(_with_known_shingles(stretches, search, work), work)
+    distinct = excerpts.repartitionByRange("id").dropDuplicates(_STRETCH)
+    blocks = shingle_counts.in_blocks(distinct.withColumn("later_variant", later_variant))
+    stretches = tasks.stored(blocks, work)
+    searching = _with_known_shingles(stretches, search, work)
     searching = searching.withColumn("end", F.col("base") + F.length("excerpt"))
 
     def probes_of(rows: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -343,8 +368,10 @@ def add_hidden_repeats(
     probes = probes_of(searching, cuts)
     if probes.isEmpty():
         return found
-    anchors = tasks.map_batches(stretches, search.anchors, _ANCHORS)
+    sieve = found.sparkSession.sparkContext.broadcast(shingle_counts.sieve_of(probes))
+    anchors = tasks.map_batches(stretches, partial(search.anchors, sieve), _ANCHORS)
     holders = tasks.stored(_holders(anchors, probes), work)
+    sieve.unpersist()
     tiers = sorted(tier for (tier,) in holders.select("tier").distinct().collect())
     for tier in tiers:
         pairs = _with_excerpts(_candidates(probes, holders.where(F.col("tier") == tier)), stretches)

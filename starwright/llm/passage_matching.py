@@ -146,11 +146,15 @@ def match_aligned(
     """Passages and similarities as from `match_passages`, of pairs lined up at their anchors.
 
     Each shingle takes the free equal nearest to its own place, so text that repeats itself on
-    either side doesn't draw partners away from the passage.
+    either side doesn't draw partners away from the passage. Once no equal is free, it gives up.
     """
     total, size = len(own.shingles), own.shingle_words
-    sides = [side.sorted_keys(side.shingles, size) for side in (own, source)]
-    known = _partners(*sides, total, reuse=True) != _UNMATCHED
+    (keys, starts), (theirs, _) = (side.sorted_keys(side.shingles, size) for side in (own, source))
+    low, high = (np.searchsorted(theirs, keys, side) for side in ("left", "right"))
+    kind, unused = np.full(total, _UNMATCHED), np.zeros(len(theirs) + 1, np.int64)
+    kind[starts] = np.where(low < high, low, _UNMATCHED)
+    unused[kind[starts]] = high - low
+    known = kind != _UNMATCHED
     waiting = np.flatnonzero(known & possible_repeats(own, known, percent)[1])
     pair = own.words.text_of(waiting)
     partners, free = np.full(total, _UNMATCHED), np.ones(len(source.shingles), bool)
@@ -161,7 +165,9 @@ def match_aligned(
         fit = fit[free[places[fit]] & (source.shingles[places[fit]] == own.shingles[waiting[fit]])]
         partners[waiting[fit]], free[places[fit]] = places[fit], False
         if len(fit):
-            waiting, pair = np.delete(waiting, fit), np.delete(pair, fit)
+            np.subtract.at(unused, kind[waiting[fit]], 1)
+            goes_on = (partners[waiting] == _UNMATCHED) & (unused[kind[waiting]] > 0)
+            waiting, pair = waiting[goes_on], pair[goes_on]
     return _similar_runs(own, partners, percent)
 
 

@@ -166,15 +166,19 @@ def _collisions(shared: DataFrame, rule: PassageRule) -> DataFrame:
     place = F.struct("id", "variant", "start", "last_start", "end")
     earliest = shared.groupBy("min_hash").agg(F.min(place).alias("earliest"))
     paired = skew_join(shared, earliest, ["min_hash"]).select(
-        F.struct("id", "variant").alias("doc"),
-        *("function", "start", "last_start", "end", "earliest"),
+        F.struct("id", "variant").alias("doc"), "function", "start", "last_start", "end", "earliest"
+    )
+    # Rows are shuffled and sorted while they are narrow: the sweep adds a struct per function.
+    in_order = paired.repartition("doc").sortWithinPartitions("doc", "start", "function")
+    paired = in_order.withColumn(
+        "own",
         F.struct(
             "last_start",
-            (place == F.col("earliest")).alias("is_earliest"),
+            F.expr("(doc.id, doc.variant, start, last_start, end) = earliest as is_earliest"),
             F.xxhash64("earliest.id", "earliest.variant").alias("source"),
             F.col("earliest.start").alias("low"),
             F.col("earliest.last_start").alias("high"),
-        ).alias("own"),
+        ),
     )
     so_far = Window.partitionBy("doc").orderBy("start", "function")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -266,10 +270,12 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     texts = docs.where("doc_id is not null").select(_doc().alias("doc"), "text")
     with scratch.new_folder(docs.sparkSession) as work:
         shared = tasks.stored(_shared_windows(texts, rule), work)
-        pairs = _with_excerpts(tasks.stored(_candidates(_collisions(shared, rule)), work), texts)
-        verified = tasks.stored(tasks.map_batches(pairs, rule.verify, _VERIFIED), work)
-        direct = verified.where("fingerprint is null").drop("fingerprint")
-        found = tasks.stored(direct.unionByName(_matched_fingerprints(verified)), work)
+        with scratch.new_folder(docs.sparkSession) as matching:
+            candidates = tasks.stored(_candidates(_collisions(shared, rule)), matching)
+            pairs = _with_excerpts(candidates, texts)
+            verified = tasks.stored(tasks.map_batches(pairs, rule.verify, _VERIFIED), matching)
+            direct = verified.where("fingerprint is null").drop("fingerprint")
+            found = tasks.stored(direct.unionByName(_matched_fingerprints(verified)), work)
         search = Search(rule.min_words, rule.percent, rule.shingle_words)
         return tasks.stored(add_hidden_repeats(found, shared, texts, search, work))
 
