@@ -43,7 +43,7 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         ((self.column, kind),) = keys.dtypes
         self._keys = keys.dropna()
-        key, lengths = F.col(self.column), range(_LONGEST_PREFIX + 1 if kind == "string" else 1)
+        key, lengths = F.col(self.column), self._short_prefixes(kind)
         text = key.cast("string")
         prefixes = self._keys.withColumn("_length", F.explode(F.lit(list(lengths))))
         ranges = prefixes.groupBy("_length", F.left(text, "_length")).agg(
@@ -57,6 +57,18 @@ class KeySet:
         covers = (list(cover) for _, cover in groupby(coarsest, lambda row: row["_length"]))
         *_, self._cover = [[], *takewhile(lambda cover: len(cover) <= _RANGES, covers)]
 
+    def _short_prefixes(self, kind: str) -> range:
+        """The lengths at which the keys have few prefixes; longer ones would shuffle every key.
+
+        Prefixes of any length cover all keys, so an estimate will do.
+        """
+        if kind != "string":
+            return range(1)
+        lengths = range(1, _LONGEST_PREFIX + 1)
+        estimates = (f"approx_count_distinct(left(key, {length}), 0.15)" for length in lengths)
+        counts = self._keys.toDF("key").selectExpr(*estimates).first()
+        return range(len([*takewhile(lambda count: count <= 2 * _RANGES, counts)]) + 1)
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The `rows` that have one of the keys, which are broadcast if their size allows."""
         if not self._cover:

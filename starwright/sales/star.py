@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key
 from starwright.operators.constraints import Keys
+from starwright.operators.dedup import keep_first
 from starwright.operators.dimensions import calendar, latest_values
 from starwright.operators.joins import skew_join
 from starwright.settings import VOID_STATUSES
@@ -48,7 +49,8 @@ class LatestValues(NamedTuple):
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The dimension with the date and id of each winning row, for later rows to beat."""
-        return latest_values(rows, self.key, self.recency, self.attributes + self.recency)
+        keyed = rows.select(self.key, *self.attributes, *self.recency).dropna(subset=self.key)
+        return keep_first(keyed, [self.key], [F.desc(name) for name in self.recency])
 
 
 STORED_DIMENSIONS = {
