@@ -1,9 +1,41 @@
 """Shuffles carry no rows or columns that a job can do without. The sales here are made up."""
 
+from pathlib import Path
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from starwright.operators.key_sets import KeySet
+from starwright.plans import sales_build
+from starwright.sales.catalog import Sales
+from starwright.sales.feeds import ORDERS
+from tests.comparison import plan
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[str, str]:
+    """The plan of each table that is written, by name."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        plans[Path(path).parent.name] = plan(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
 
 
 def test_keys_are_grouped_only_by_prefixes_that_few_ranges_can_cover(spark):
     keys = KeySet(spark.range(100_000, 120_000).selectExpr("string(id) as key"))
     assert keys._short_prefixes("string") == range(4)
     assert len(keys._cover) == 20
+
+
+def test_a_build_for_merges_shuffles_staging_once(spread_out, odd_source, target, written):
+    warehouse = Sales.open_warehouse(spread_out, target)
+    sales_build.build_missing(warehouse, odd_source, [ORDERS], [], for_merges=True)
+    assert "latest_orders" in warehouse and "".join(written.values()).count("Exchange") == 1
+    expected = Sales(spread_out, odd_source).clean_orders
+    assert sorted(warehouse.read("clean_orders").collect()) == sorted(expected.collect())
+    rebuilt = sales_build.build_from_staged(spread_out, odd_source, target, [ORDERS], [])
+    assert "latest_orders" not in rebuilt
