@@ -68,7 +68,8 @@ def _store(work: Transaction, name: str) -> None:
         latest = cleaning.winning_copies(work.read(feed.staging_table), feed, settings.collated)
         inputs, rows = [feed.staging_table], cleaning.USABLE_ROWS[feed](latest)
         work.settle(feed.staging_table)
-    work.replace(name, rows, inputs, layout)
+    derived = star.derived_columns() if name == "fact_sales" else None
+    work.replace(name, rows, inputs, layout, derived=derived)
 
 
 def store_tables(work: Transaction, tables: Sequence[str]) -> None:

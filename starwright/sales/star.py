@@ -93,8 +93,8 @@ def stored_fact(items: DataFrame, orders: DataFrame, period: str) -> DataFrame:
     return fact.withColumn(PERIOD, period_start(period))
 
 
-def fact_sales(items: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
-    """Each line that has an order, with its gross revenue, discount, net revenue and `carried`.
+def line_amounts() -> dict[str, Column]:
+    """Gross revenue, discount and net revenue, from a line's quantity, price and percentage.
 
     Discount and net are each rounded from exact terms, so net can be a cent away from gross minus
     discount: 10.10 at 5 percent gives 0.51 and 9.60.
@@ -102,6 +102,16 @@ def fact_sales(items: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
     gross = F.col("quantity") * F.col("unit_price")
     discount = gross * F.col("discount_pct") * Decimal("0.01")
     amounts = {"gross_revenue": gross, "discount_amount": discount, "net_revenue": gross - discount}
+    return {name: F.round(exact, 2).cast("decimal(22,2)") for name, exact in amounts.items()}
+
+
+def derived_columns() -> dict[str, Column]:
+    """The columns of the fact that follow from its others."""
+    return {"date_id": date_key("order_date"), **line_amounts()}
+
+
+def fact_sales(items: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
+    """Each line that has an order, with its `line_amounts` and the columns `carried`."""
     return skew_join(items, orders, ["order_id"]).select(
         "order_item_id",
         "order_id",
@@ -112,7 +122,7 @@ def fact_sales(items: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
         "quantity",
         "unit_price",
         "discount_pct",
-        *(F.round(exact, 2).cast("decimal(22,2)").alias(name) for name, exact in amounts.items()),
+        *(amount.alias(name) for name, amount in line_amounts().items()),
         "status",
         *carried,
     )

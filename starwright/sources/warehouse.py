@@ -18,7 +18,7 @@ import re
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -178,13 +178,17 @@ class Transaction(Snapshot):
         built_from: Sequence[str] = (),
         layout: Layout = Layout(),
         is_copy: bool = False,
+        derived: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Make `rows` the whole table.
 
         The table is retired when one that it is `built_from` is replaced, so that a query never
         mixes tables of two builds. No job keeps a copy up to date, so any such write retires that.
+
+        `derived` says how columns of `rows` follow from others, which spares them the layout's
+        shuffle and sort.
         """
-        folder = self._write(name, rows, layout)
+        folder = self._write(name, rows, layout, derived)
         self._start(
             name, rows.schema, folder, built_from=[*built_from], layout=layout, is_copy=is_copy
         )
@@ -272,14 +276,22 @@ class Transaction(Snapshot):
                 self.tables.pop(dependant, None)
                 self._retire_dependants(dependant)
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout) -> str:
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout,
+        derived: Mapping[str, Column] | None = None,
+    ) -> str:
         if layout.partition_by:
             # Gathers each value into few files, while a hot value is still split over tasks.
             rows = rows.hint("rebalance", layout.partition_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*filter(None, [layout.partition_by, layout.sort_by]))
+        if derived:
+            rows = rows.withColumns(dict(derived))
         folder = _new_folder(name)
-        rows.write.parquet(self._path(folder), partitionBy=layout.partition_by)
+        rows.write.parquet(self._path(folder), partitionBy=layout.partition_by, compression="zstd")
         return folder
 
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -12,6 +13,10 @@ from starwright.sales.feeds import ORDERS
 from tests.comparison import plan
 
 
+def below_last_shuffle(text: str) -> str:
+    return text.partition("Exchange")[2]
+
+
 @pytest.fixture
 def written(monkeypatch) -> dict[str, str]:
     """The plan of each table that is written, by name."""
@@ -25,6 +30,14 @@ def written(monkeypatch) -> dict[str, str]:
     return plans
 
 
+def test_the_fact_is_shuffled_narrow_and_stored_compactly(spread_out, odd_source, target, written):
+    sales_build.build_from_staged(spread_out, odd_source, target, star_tables=["fact_sales"])
+    assert "net_revenue" in written["fact_sales"]
+    assert "net_revenue" not in below_last_shuffle(written["fact_sales"])
+    file = next(Path(target, "sales", "fact_sales").rglob("*.parquet"))
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_keys_are_grouped_only_by_prefixes_that_few_ranges_can_cover(spark):
     keys = KeySet(spark.range(100_000, 120_000).selectExpr("string(id) as key"))
     assert keys._short_prefixes("string") == range(4)
