@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from starwright.operators.key_sets import KeySet
 from starwright.plans import sales_build
+from starwright.sales import queries as sales
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDERS
 from tests.comparison import plan
@@ -38,6 +39,11 @@ def test_the_fact_is_shuffled_narrow_and_stored_compactly(spread_out, odd_source
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
 
 
+def test_amounts_are_worked_out_after_the_joins_of_the_mart(spread_out, odd_source):
+    planned = plan(sales.vw_sales_analysis(spread_out, odd_source))
+    assert "gross_revenue" in planned and "gross_revenue" not in below_last_shuffle(planned)
+
+
 def test_keys_are_grouped_only_by_prefixes_that_few_ranges_can_cover(spark):
     keys = KeySet(spark.range(100_000, 120_000).selectExpr("string(id) as key"))
     assert keys._short_prefixes("string") == range(4)
