@@ -43,6 +43,16 @@ def selected_columns(selections: Mapping[str, Selection]) -> list[str]:
     return [name for each in selections.values() for name in (*each.slicers, each.by) if name]
 
 
+def possibly_selected(rows: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:
+    """The `rows` that any of `selections` may keep, judged by the slicers on their own columns."""
+    columns = set(rows.columns)
+    conditions = (
+        matches({name: values for name, values in each.slicers.items() if name in columns})
+        for each in selections.values()
+    )
+    return rows.where(reduce(operator.or_, conditions, F.lit(False)))
+
+
 @dataclass(frozen=True)
 class MeasureSet:
     """The measures of one mart.

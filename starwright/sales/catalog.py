@@ -1,10 +1,11 @@
 """The sales tables and views of a source folder, by name."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from starwright.operators.frames import row_counts
+from starwright.operators.measures import Selection
 from starwright.sales import cleaning, history, marts, star
 from starwright.sales.feeds import ORDER_ITEMS, ORDERS
 from starwright.sources.catalog import Catalog, stored_or_derived
@@ -69,15 +70,23 @@ class Sales(Catalog):
     def vw_sales_analysis(self) -> DataFrame:
         return self.lines(*marts.SALES_ANALYSIS_COLUMNS)
 
-    def lines(self, *columns: str) -> DataFrame:
-        """The line-level mart, joined to no more dimensions than it takes to have `columns`."""
+    def lines(self, *columns: str, selections: Mapping[str, Selection] | None = None) -> DataFrame:
+        """The line-level mart, joined to no more dimensions than it takes to have `columns`.
+
+        Given `selections`, it may lack lines that none of them keeps.
+        """
         if "vw_sales_analysis" in self.warehouse:
             return self.vw_sales_analysis
-        if "fact_sales" in self.warehouse:
-            return self.analysis_of(self.warehouse.read("fact_sales", hidden=True), columns)
-        return self.analysis_of(self.fact_sales, columns)
-
-    def analysis_of(self, fact: DataFrame, columns: Collection[str] = ()) -> DataFrame:
+        is_stored = "fact_sales" in self.warehouse
+        fact = self.warehouse.read("fact_sales", hidden=True) if is_stored else self.fact_sales
+        return self.analysis_of(fact, columns, selections)
+
+    def analysis_of(
+        self,
+        fact: DataFrame,
+        columns: Collection[str] = (),
+        selections: Mapping[str, Selection] | None = None,
+    ) -> DataFrame:
         """As `lines`, over the given rows of the fact."""
         wanted = {name.lower() for name in columns}
         return marts.sales_analysis(
@@ -85,6 +94,7 @@ class Sales(Catalog):
             self.dim_customers if wanted & {*star.CUSTOMER_ATTRIBUTES} else None,
             self.dim_products if wanted & {"product_name", "category"} else None,
             self.settings.void_statuses,
+            selections,
         )
 
     @stored_or_derived

@@ -1,6 +1,6 @@
 """The two sales marts: every line with its attributes, and every customer with their totals."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from starwright.functions.arithmetic import money_sum, rounded_ratio
 from starwright.functions.dates import date_parts
 from starwright.functions.recoding import flag
 from starwright.operators.joins import skew_join
+from starwright.operators.measures import Selection, possibly_selected
 from starwright.sales.star import ORDER_RECENCY, PERIOD, is_valid_sale, line_amounts
 from starwright.settings import VOID_STATUSES
 
@@ -29,6 +30,7 @@ def sales_analysis(
     customers: DataFrame | None,
     products: DataFrame | None,
     void_statuses: Collection[str] = VOID_STATUSES,
+    selections: Mapping[str, Selection] | None = None,
 ) -> DataFrame:
     """Each line that has a customer and a product, with their latest details; voided ones too.
 
@@ -36,18 +38,24 @@ def sales_analysis(
     columns. Calendar attributes are cheaper to compute than to look up. Those of a whole month
     follow from the folder of a stored line, so that a slicer on them skips the other folders.
     Amounts are wider than what they follow from, so they are worked out after the joins.
+
+    Given `selections`, a line that none of them can keep is dropped before its next join.
     """
-    lines = fact.where("customer_id is not null and product_id is not null")
-    lines = lines.drop("product_name", "category")
-    if products is not None:
-        lines = skew_join(lines, products.drop("unit_price"), ["product_id"], "left")
-    if customers is not None:
-        lines = skew_join(lines, customers, ["customer_id"], "left")
     derived = {**date_parts("order_date"), "is_valid_sale": flag(is_valid_sale(void_statuses))}
     if products is not None or customers is not None:
         derived |= line_amounts()
     if PERIOD in fact.columns:
         derived |= {name: part for name, part in date_parts(PERIOD).items() if name in _MONTHLY}
+
+    def needed(rows: DataFrame) -> DataFrame:
+        return possibly_selected(rows.withColumns(derived), selections) if selections else rows
+
+    lines = fact.where("customer_id is not null and product_id is not null")
+    lines = lines.drop("product_name", "category")
+    if products is not None:
+        lines = skew_join(needed(lines), products.drop("unit_price"), ["product_id"], "left")
+    if customers is not None:
+        lines = skew_join(needed(lines), customers, ["customer_id"], "left")
     lines = lines.withColumns(derived)
     return lines.select(*(name for name in SALES_ANALYSIS_COLUMNS if name in lines.columns))
 

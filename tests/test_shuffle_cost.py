@@ -1,5 +1,6 @@
 """Shuffles carry no rows or columns that a job can do without. The sales here are made up."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -44,6 +45,12 @@ def test_amounts_are_worked_out_after_the_joins_of_the_mart(spread_out, odd_sour
     assert "gross_revenue" in planned and "gross_revenue" not in below_last_shuffle(planned)
 
 
+def test_lines_of_no_selection_are_dropped_before_their_joins(spread_out, odd_source):
+    planned = plan(sales.slice_sales(spread_out, odd_source))
+    before_products = planned.partition("Exchange hashpartitioning(hash(product_id")[2]
+    assert re.search("Filter .*completed", before_products)
+
+
 def test_keys_are_grouped_only_by_prefixes_that_few_ranges_can_cover(spark):
     keys = KeySet(spark.range(100_000, 120_000).selectExpr("string(id) as key"))
     assert keys._short_prefixes("string") == range(4)
