@@ -1,5 +1,6 @@
 """Probability models: fit on training rows, store, score from the store, and test on the rest."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -21,6 +22,10 @@ HASHED_FEATURES = 2**13
 # Each iteration is a pass over the data, and those beyond this tolerance barely move the ranking.
 _TOLERANCE = 1e-3
 
+# A task reads its examples on every pass. As vectors they are some twenty times their stored size,
+# so the splits of their files are no measure of how many it should hold.
+EXAMPLES_PER_TASK = 250_000
+
 _WEIGHT = "_weight"
 _PRIOR_WEIGHT = 1e-3
 
@@ -50,13 +55,22 @@ class Examples:
         return [name for name in self.rows.columns if name not in (self.key, HELD_OUT, self.label)]
 
 
+def _in_bounded_tasks(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows in whole waves of tasks, with about `EXAMPLES_PER_TASK` each at most."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    if count <= EXAMPLES_PER_TASK:
+        return rows
+    return rows.repartition(math.ceil(count / EXAMPLES_PER_TASK / cores) * cores, key)
+
+
 def train(examples: Examples, path: str, penalty: float = 1e-3) -> None:
     """Fit a logistic model to the rows that aren't held out, and store it at `path`.
 
     A featureless example of each outcome, of negligible weight, keeps the fit defined when there
     are no rows or only one outcome.
     """
-    training = examples.rows.where(~F.col(HELD_OUT)).withColumn(_WEIGHT, F.lit(1.0))
+    training = _in_bounded_tasks(examples.rows.where(~F.col(HELD_OUT)), examples.key)
+    training = training.withColumn(_WEIGHT, F.lit(1.0))
     prior = training.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("int").alias(examples.label), F.lit(_PRIOR_WEIGHT).alias(_WEIGHT)
     )

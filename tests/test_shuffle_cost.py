@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.ml import Pipeline
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from starwright.operators import scoring
 from starwright.operators.key_sets import KeySet
 from starwright.plans import sales_build
 from starwright.sales import queries as sales
@@ -65,3 +68,19 @@ def test_a_build_for_merges_shuffles_staging_once(spread_out, odd_source, target
     assert sorted(warehouse.read("clean_orders").collect()) == sorted(expected.collect())
     rebuilt = sales_build.build_from_staged(spread_out, odd_source, target, [ORDERS], [])
     assert "latest_orders" not in rebuilt
+
+
+def test_a_training_task_holds_a_bounded_number_of_examples(spark, monkeypatch, target):
+    fit, sizes = Pipeline.fit, []
+
+    def measuring(pipeline: Pipeline, rows: DataFrame):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(pipeline, rows)
+
+    monkeypatch.setattr(Pipeline, "fit", measuring)
+    monkeypatch.setattr(scoring, "EXAMPLES_PER_TASK", 500)
+    rows = spark.range(5000, numPartitions=1).selectExpr(
+        "id", "id % 5 = 0 as held_out", "int(id % 2) as label", "string(id % 3) as kind"
+    )
+    scoring.train(scoring.Examples(rows, "id", "label"), target)
+    assert sum(sizes) == 4000 + 2 and max(sizes) < 600
