@@ -66,10 +66,18 @@ def counted_records(staged: DataFrame) -> DataFrame:
     )
 
 
+def _with_folded_record(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Add a `_key` for all `texts`. JSON keeps borders and nulls apart, so they fold as one."""
+    records = rows.withColumn("_record", F.to_json(F.array(*map(F.rtrim, texts))))
+    return records.withColumn("_key", collation_key("_record"))
+
+
 def distinct_records(staged: DataFrame, collated: bool = False) -> DataFrame:
     """A staging table without its copies; each record keeps its latest load time."""
     if collated:
-        return collated_records(staged).drop("spellings", "row_count")
+        texts = text_columns(staged)
+        folded = _with_folded_record(staged, texts)
+        return keep_first(folded, ["_key"], [F.desc(LOADED_AT), *texts]).select(*texts, LOADED_AT)
     return counted_records(staged).drop("copies")
 
 
@@ -86,10 +94,7 @@ def collated_records(staged: DataFrame) -> DataFrame:
     merged into it, and `row_count` their rows.
     """
     texts = text_columns(staged)
-    # JSON keeps field borders and nulls apart, so the whole record can be folded as one text.
-    as_one_text = F.to_json(F.array(*map(F.rtrim, texts)))
-    records = counted_records(staged).withColumn("_record", as_one_text)
-    merged = records.groupBy(collation_key("_record").alias("_key")).agg(
+    merged = _with_folded_record(counted_records(staged), texts).groupBy("_key").agg(
         winning_copy(texts).alias("survivor"),
         F.count("*").alias("spellings"),
         F.sum("copies").alias("row_count"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_key, date_parts
 from starwright.functions.text import collation_key
+from starwright.operators.frames import computed_once
 from starwright.operators.joins import skew_join
 from starwright.operators.ranking import number_rows
 from starwright.runtime import scratch
@@ -100,7 +101,10 @@ class CombinationDimension:
         }
 
     def _comparable(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(self._compared(rows)) if self.collated else rows
+        """Folding is costly, so a join's null filters are kept from repeating it."""
+        if not self.collated:
+            return rows
+        return computed_once(rows.withColumns(self._compared(rows)), self.attributes)
 
     def _numbered(self, combinations: DataFrame, after: int) -> DataFrame:
         order = list(self._compared(combinations).values())

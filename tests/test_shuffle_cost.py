@@ -9,7 +9,8 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from starwright.operators import scoring
+from starwright.campaign.catalog import Campaign
+from starwright.operators import dedup, scoring
 from starwright.operators.key_sets import KeySet
 from starwright.plans import sales_build
 from starwright.sales import queries as sales
@@ -70,6 +71,15 @@ def test_a_build_for_merges_shuffles_staging_once(spread_out, odd_source, target
     assert "latest_orders" not in rebuilt
 
 
+def test_collated_copies_are_dropped_in_one_shuffle(spread_out, odd_source):
+    staged = Campaign(spread_out, odd_source).stg_contacts
+    staged = staged.union(staged.withColumn("job", F.upper("job")))
+    distinct = dedup.distinct_records(staged, collated=True)
+    assert plan(distinct).count("Exchange") == 1
+    expected = dedup.collated_records(staged).select(*staged.columns)
+    assert sorted(distinct.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
 def test_a_training_task_holds_a_bounded_number_of_examples(spark, monkeypatch, target):
     fit, sizes = Pipeline.fit, []
 
