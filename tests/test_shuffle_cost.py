@@ -94,3 +94,9 @@ def test_a_training_task_holds_a_bounded_number_of_examples(spark, monkeypatch,
     )
     scoring.train(scoring.Examples(rows, "id", "label"), target)
     assert sum(sizes) == 4000 + 2 and max(sizes) < 600
+
+
+def test_calls_are_shuffled_as_one_text_to_be_numbered(spread_out, odd_source, written):
+    assert Campaign(spread_out, odd_source).clean_contacts.count()
+    shuffles = re.findall("Exchange .*", "".join(written.values()))
+    assert len(shuffles) == 2 and all("_packed" in each and "job" not in each for each in shuffles)
