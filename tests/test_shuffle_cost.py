@@ -17,6 +17,7 @@ from starwright.sales import queries as sales
 from starwright.sales.catalog import Sales
 from starwright.sales.feeds import ORDERS
 from tests.comparison import plan
+from tests.rows import add_staged, order
 
 
 def below_last_shuffle(text: str) -> str:
@@ -100,3 +101,19 @@ def test_calls_are_shuffled_as_one_text_to_be_numbered(spread_out, odd_source, w
     assert Campaign(spread_out, odd_source).clean_contacts.count()
     shuffles = re.findall("Exchange .*", "".join(written.values()))
     assert len(shuffles) == 2 and all("_packed" in each and "job" not in each for each in shuffles)
+
+
+def test_a_build_shuffles_only_the_records_that_have_copies(spark, source, target, monkeypatch):
+    keep_first, shuffled = dedup.keep_first, []
+
+    def counting(rows: DataFrame, *arguments) -> DataFrame:
+        shuffled.append(rows.count())
+        return keep_first(rows, *arguments)
+
+    monkeypatch.setattr(dedup, "keep_first", counting)
+    copies = [order(f" {number}", loaded=5, city="Later") for number in range(10)]
+    add_staged(source, ORDERS, [*(order(str(number)) for number in range(500)), *copies])
+    built = sales_build.clean_orders(spark, source, target).collect()
+    assert 20 <= sum(shuffled) < 40
+    assert sorted(built) == sorted(Sales(spark, source).clean_orders.collect())
+    assert sum(row.city == "Later" for row in built) == 10
