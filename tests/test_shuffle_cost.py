@@ -117,3 +117,9 @@ def test_a_build_shuffles_only_the_records_that_have_copies(spark, source, targe
     assert 20 <= sum(shuffled) < 40
     assert sorted(built) == sorted(Sales(spark, source).clean_orders.collect())
     assert sum(row.city == "Later" for row in built) == 10
+
+
+def test_copies_are_shuffled_with_their_texts_packed(spread_out, odd_source):
+    shuffled = below_last_shuffle(plan(Sales(spread_out, odd_source).clean_orders))
+    (limit,) = re.findall("WindowGroupLimit .*", shuffled)
+    assert "_packed" in limit and "email" not in limit
