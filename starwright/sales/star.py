@@ -12,6 +12,7 @@ from starwright.operators.constraints import Keys
 from starwright.operators.dedup import keep_first
 from starwright.operators.dimensions import calendar, latest_values
 from starwright.operators.joins import skew_join
+from starwright.operators.packing import pack, texts_of, unpack
 from starwright.settings import VOID_STATUSES
 
 CUSTOMER_ATTRIBUTES = (
@@ -50,7 +51,9 @@ class LatestValues(NamedTuple):
     def winners(self, rows: DataFrame) -> DataFrame:
         """The dimension with the date and id of each winning row, for later rows to beat."""
         keyed = rows.select(self.key, *self.attributes, *self.recency).dropna(subset=self.key)
-        return keep_first(keyed, [self.key], [F.desc(name) for name in self.recency])
+        texts = texts_of(keyed, but=[self.key, *self.recency])
+        latest = keep_first(pack(keyed, texts), [self.key], [F.desc(name) for name in self.recency])
+        return unpack(latest, texts).select(*keyed.columns)
 
 
 STORED_DIMENSIONS = {
@@ -89,8 +92,9 @@ def period_start(period: str) -> Column:
 
 def stored_fact(items: DataFrame, orders: DataFrame, period: str) -> DataFrame:
     """The fact with its `PERIOD`, and with all that it takes to derive products from it alone."""
-    fact = fact_sales(items, orders, "product_name", "category")
-    return fact.withColumn(PERIOD, period_start(period))
+    texts = texts_of(items, but=["order_id"])
+    sold = unpack(skew_join(pack(items, texts), orders, ["order_id"]), texts)
+    return _as_fact(sold, "product_name", "category").withColumn(PERIOD, period_start(period))
 
 
 def line_amounts() -> dict[str, Column]:
@@ -112,7 +116,11 @@ def derived_columns() -> dict[str, Column]:
 
 def fact_sales(items: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
     """Each line that has an order, with its `line_amounts` and the columns `carried`."""
-    return skew_join(items, orders, ["order_id"]).select(
+    return _as_fact(skew_join(items, orders, ["order_id"]), *carried)
+
+
+def _as_fact(sold: DataFrame, *carried: str) -> DataFrame:
+    return sold.select(
         "order_item_id",
         "order_id",
         "customer_id",

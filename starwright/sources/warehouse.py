@@ -31,6 +31,7 @@ from starwright.operators.changes import CHANGE, surviving_rows
 from starwright.operators.dedup import keep_first
 from starwright.operators.frames import stack
 from starwright.operators.key_sets import KeySet
+from starwright.operators.packing import pack, texts_of, unpack
 from starwright.runtime import files, scratch
 from starwright.settings import Settings
 
@@ -284,8 +285,10 @@ class Transaction(Snapshot):
         derived: Mapping[str, Column] | None = None,
     ) -> str:
         if layout.partition_by:
+            texts = texts_of(rows, but=[layout.partition_by, *(derived or ())])
             # Gathers each value into few files, while a hot value is still split over tasks.
-            rows = rows.hint("rebalance", layout.partition_by)
+            gathered = pack(rows, texts).hint("rebalance", layout.partition_by)
+            rows = unpack(gathered, texts).select(*rows.columns)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*filter(None, [layout.partition_by, layout.sort_by]))
         if derived:

@@ -123,3 +123,9 @@ def test_copies_are_shuffled_with_their_texts_packed(spread_out, odd_source):
     shuffled = below_last_shuffle(plan(Sales(spread_out, odd_source).clean_orders))
     (limit,) = re.findall("WindowGroupLimit .*", shuffled)
     assert "_packed" in limit and "email" not in limit
+
+
+def test_the_star_is_shuffled_with_its_texts_packed(spread_out, odd_source, target, written):
+    sales_build.build_from_staged(spread_out, odd_source, target)
+    for name in ("fact_sales", "dim_customers", "dim_products"):
+        assert "split(_packed" in written[name].partition("Exchange")[0]
