@@ -117,7 +117,11 @@ class Campaign(Catalog):
 
     def publish_views(self) -> dict[str, DataFrame]:
         """Make both marts available to the session's SQL under their stable names."""
-        views = {CALLS_VIEW: self.vw_campaign_analysis, SEGMENTS_VIEW: self.vw_profile_kpis}
+        calls = self.vw_campaign_analysis
+        # Without a star, numbering the calls has cleaned them, and the segments need not do so too.
+        is_stored = "fact_contacts" in self.warehouse or SEGMENTS_VIEW in self.warehouse
+        segments = self.vw_profile_kpis if is_stored else marts.profile_kpis(calls)
+        views = {CALLS_VIEW: calls, SEGMENTS_VIEW: segments}
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
         return views

@@ -129,3 +129,10 @@ def test_the_star_is_shuffled_with_its_texts_packed(spread_out, odd_source, targ
     sales_build.build_from_staged(spread_out, odd_source, target)
     for name in ("fact_sales", "dim_customers", "dim_products"):
         assert "split(_packed" in written[name].partition("Exchange")[0]
+
+
+def test_both_campaign_views_share_one_cleaning_of_the_calls(spread_out, odd_source):
+    calls, segments = Campaign(spread_out, odd_source).publish_views().values()
+    assert set(segments.inputFiles()) == set(calls.inputFiles())
+    expected = Campaign(spread_out, odd_source).vw_profile_kpis
+    assert sorted(segments.collect()) == sorted(expected.collect())
