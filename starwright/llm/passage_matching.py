@@ -6,6 +6,7 @@ import pyarrow as pa
 from starwright.llm.words import GOLDEN, Words, mix, ranges
 
 _UNMATCHED = -1
+_STEPS_PER_CULL = 8
 
 
 class Excerpts:
@@ -38,12 +39,19 @@ class Excerpts:
         start, end = words.starts[first], words.ends[last + self.shingle_words - 1]
         return excerpt, start - words.offsets[excerpt], end - words.offsets[excerpt]
 
-    def sorted_keys(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    def keys(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """`hashes` of runs of `size` words, made distinct between pairs, with where they start."""
-        starts = self.starts(size)
-        keys = hashes[starts] + self.words.text_of(starts).view(np.uint64) * GOLDEN
-        order = np.argsort(keys, kind="stable")
-        return keys[order], starts[order]
+        starts, counts = self.starts(size), np.maximum(self.words.counts - size + 1, 0)
+        salts = np.arange(len(counts), dtype=np.uint64) * GOLDEN
+        return hashes[starts] + np.repeat(salts, counts), starts
+
+    def sorted_keys(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The `keys` in order, equal ones by their starts. Two plain sorts beat a stable one."""
+        keys, starts = self.keys(hashes, size)
+        order = np.argsort(keys)
+        keys = keys[order]
+        ranks = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0) * len(hashes)
+        return keys, np.sort(ranks + starts[order]) - ranks
 
 
 def _partners(own: tuple, source: tuple, total: int, reuse: bool) -> np.ndarray:
@@ -149,25 +157,35 @@ def match_aligned(
     either side doesn't draw partners away from the passage. Once no equal is free, it gives up.
     """
     total, size = len(own.shingles), own.shingle_words
-    (keys, starts), (theirs, _) = (side.sorted_keys(side.shingles, size) for side in (own, source))
+    keys, starts = own.keys(own.shingles, size)
+    order = np.argsort(keys)
+    keys, starts = keys[order], starts[order]
+    theirs = np.sort(source.keys(source.shingles, size)[0])
     low, high = (np.searchsorted(theirs, keys, side) for side in ("left", "right"))
     kind, unused = np.full(total, _UNMATCHED), np.zeros(len(theirs) + 1, np.int64)
-    kind[starts] = np.where(low < high, low, _UNMATCHED)
-    unused[kind[starts]] = high - low
+    kind[starts] = kinds = np.where(low < high, low, _UNMATCHED)
+    unused[kinds] = high - low
     known = kind != _UNMATCHED
     waiting = np.flatnonzero(known & possible_repeats(own, known, percent)[1])
-    pair = own.words.text_of(waiting)
     partners, free = np.full(total, _UNMATCHED), np.ones(len(source.shingles), bool)
-    shifts, edges = source_anchors - anchors, source.words.first
-    for step in sorted(range(-2 * own.length, 2 * own.length + 1), key=abs):
-        places = waiting + shifts[pair] + step
+    pair_of = np.repeat(np.arange(len(anchors)), own.words.counts)
+    shifts, edges, reach = source_anchors - anchors, source.words.first, 2 * own.length
+    # Each step is one look-up among the shingles on offer; only its few hits are checked further.
+    on_offer = np.pad(source.shingles, 2 * reach + 1)
+    aligned = np.clip(waiting + shifts[pair_of[waiting]], -reach - 1, len(free) + reach) + reach + 1
+    sought = own.shingles[waiting]
+    for turn, step in enumerate(sorted(range(-reach, reach + 1), key=abs)):
+        hits = waiting[on_offer[reach + step :][aligned] == sought]
+        pair = pair_of[hits]
+        places = hits + shifts[pair] + step
         fit = np.flatnonzero((places >= edges[pair]) & (places <= edges[pair + 1] - size))
-        fit = fit[free[places[fit]] & (source.shingles[places[fit]] == own.shingles[waiting[fit]])]
-        partners[waiting[fit]], free[places[fit]] = places[fit], False
-        if len(fit):
-            np.subtract.at(unused, kind[waiting[fit]], 1)
+        fit = fit[free[places[fit]] & (partners[hits[fit]] == _UNMATCHED)]
+        hits, places = hits[fit], places[fit]
+        partners[hits], free[places], on_offer[places + 2 * reach + 1] = places, False, 0
+        np.subtract.at(unused, kind[hits], 1)
+        if turn % _STEPS_PER_CULL == 0:
             goes_on = (partners[waiting] == _UNMATCHED) & (unused[kind[waiting]] > 0)
-            waiting, pair = waiting[goes_on], pair[goes_on]
+            waiting, aligned, sought = waiting[goes_on], aligned[goes_on], sought[goes_on]
     return _similar_runs(own, partners, percent)
 
 

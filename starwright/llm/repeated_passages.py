@@ -16,6 +16,7 @@ Until the last step, places are byte offsets into the UTF-8 text.
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.llm import spans, tasks
+from starwright.llm import shared_windows, shingle_counts, spans, tasks
 from starwright.llm.compact_windows import compact_windows
 from starwright.llm.hidden_sources import Search, add_hidden_repeats
 from starwright.llm.passage_matching import Excerpts, covered, fingerprints, match_passages
@@ -33,11 +34,6 @@ from starwright.runtime import scratch
 
 # A document is its id, and a hash of its text that tells apart rows with one id.
 _DOC = pa.struct({"id": pa.int64(), "variant": pa.int32()})
-_WINDOWS = pa.schema(
-    {"id": pa.int64(), "variant": pa.int32(), "function": pa.int8(), "min_hash": pa.int64()}
-    | dict.fromkeys(["start", "last_start", "end", "copy"], pa.int32())
-    | {"repeats_in_batch": pa.bool_()}
-)
 _VERIFIED = pa.schema(
     {"doc": _DOC, "start": pa.int64(), "end": pa.int64(), "fingerprint": pa.binary()}
     | {"source": _DOC, "source_start": pa.int64(), "source_end": pa.int64()}
@@ -77,30 +73,31 @@ class PassageRule:
         if not 0 < self.min_collisions <= self.hash_functions < 128:
             raise ValueError("min_collisions must lie between 1 and hash_functions, at most 127")
 
-    def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        """The compact windows of each text, with equal min-hashes numbered within their batch."""
+    def windows(self, n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """The compact windows of each batch of texts, packed by ranges of their min-hashes."""
         length = self.min_words - self.shingle_words + 1
         for batch in batches:
             words = Words(batch["text"])
             shingles = words.grams(self.shingle_words)
             ends = words.first[1:] - self.shingle_words + 1
-            for function, seed in enumerate(seeds(self.hash_functions)):
-                hashes = mix(shingles ^ seed)
-                values, firsts, lasts = compact_windows(hashes, words.first[:-1], ends, length)
-                text, order = words.text_of(firsts), np.argsort(values)
-                low, high = (np.searchsorted(values[order], values, s) for s in ("left", "right"))
-                offset = words.offsets[text]
-                yield {
-                    "id": batch["id"].take(text),
-                    "variant": batch["variant"].take(text),
-                    "function": np.full(len(values), function, np.int8),
-                    "min_hash": values.view(np.int64),
-                    "start": words.starts[firsts] - offset,
-                    "last_start": words.starts[lasts] - offset,
-                    "end": words.ends[lasts + self.min_words - 1] - offset,
-                    "copy": np.argsort(order) - low,
-                    "repeats_in_batch": high - low > 1,
-                }
+            by_function = [
+                compact_windows(mix(shingles ^ seed), words.first[:-1], ends, length)
+                for seed in seeds(self.hash_functions)
+            ]
+            sizes = [len(values) for values, _, _ in by_function]
+            values, firsts, lasts = map(np.concatenate, zip(*by_function, strict=True))
+            text = words.text_of(firsts)
+            offset = words.offsets[text]
+            yield shared_windows.packs(
+                n_ranges,
+                id=batch["id"].to_numpy()[text],
+                variant=batch["variant"].to_numpy()[text],
+                function=np.repeat(np.arange(self.hash_functions), sizes),
+                min_hash=values.view(np.int64),
+                start=words.starts[firsts] - offset,
+                last_start=words.starts[lasts] - offset,
+                end=words.ends[lasts + self.min_words - 1] - offset,
+            )
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         """Each candidate's passages, and fingerprints of its contested windows that remain."""
@@ -146,88 +143,23 @@ def _doc() -> Column:
 
 
 def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows whose min-hash occurs more than once.
-
-    Copies within a batch are known to be shared, and their number salts the shuffle. Of a hot
-    min-hash, a task thus gets one window for each batch and not one for each document.
-    """
-    windows = tasks.map_batches(texts.select("doc.*", "text"), rule.windows, _WINDOWS)
-    peers = F.count("*").over(Window.partitionBy("min_hash", "copy"))
-    shared = windows.withColumn("peers", peers).where("peers > 1 or repeats_in_batch")
-    return shared.drop("peers", "copy", "repeats_in_batch")
-
+    """The windows whose min-hash occurs more than once."""
+    windows = partial(rule.windows, shingle_counts.ranges_for(texts, "text"))
+    packs = tasks.map_batches(texts.select("doc.*", "text"), windows, shared_windows.PACKS)
+    return tasks.map_groups(packs, "range", shared_windows.keep_shared, shared_windows.WINDOWS)
 
-def _collisions(shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows at whose start enough open windows agree on a source, or all are open.
 
-    One hash function's windows don't overlap. In order of their starts, the only window of a
-    function that can contain a start is thus its latest, and the interval join is a single sweep.
-    """
-    place = F.struct("id", "variant", "start", "last_start", "end")
-    earliest = shared.groupBy("min_hash").agg(F.min(place).alias("earliest"))
+def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
+    """Pairs each window with the earliest of its min-hash, and sweeps along each document."""
+    place = "id", "variant", "start", "last_start", "end"
+    earliest = shared.groupBy("min_hash").agg(F.min(F.struct(*place)).alias("earliest"))
     paired = skew_join(shared, earliest, ["min_hash"]).select(
-        F.struct("id", "variant").alias("doc"), "function", "start", "last_start", "end", "earliest"
-    )
-    # Rows are shuffled and sorted while they are narrow: the sweep adds a struct per function.
-    in_order = paired.repartition("doc").sortWithinPartitions("doc", "start", "function")
-    paired = in_order.withColumn(
-        "own",
-        F.struct(
-            "last_start",
-            F.expr("(doc.id, doc.variant, start, last_start, end) = earliest as is_earliest"),
-            F.xxhash64("earliest.id", "earliest.variant").alias("source"),
-            F.col("earliest.start").alias("low"),
-            F.col("earliest.last_start").alias("high"),
-        ),
-    )
-    so_far = Window.partitionBy("doc").orderBy("start", "function")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own, functions = F.col("own"), range(rule.hash_functions)
-    swept = paired.withColumns(
-        {f"w{n}": F.last(F.when(F.col("function") == n, own), True).over(so_far) for n in functions}
-    )
-
-    def count_open(condition) -> Column:
-        latest = (F.col(f"w{n}") for n in functions)
-        is_counted = ((w.last_start >= F.col("start")) & condition(w) for w in latest)
-        return sum(F.when(each, 1).otherwise(0) for each in is_counted)
-
-    agreeing = count_open(
-        lambda w: (w.source == own.source) & (w.low <= own.high) & (own.low <= w.high)
-    )
-    source = F.struct("earliest.id", "earliest.variant")
-    collides = (agreeing >= rule.min_collisions) & (source != F.col("doc"))
-    contested = (count_open(lambda _: F.lit(True)) == rule.hash_functions) & (
-        count_open(lambda w: w.is_earliest) < rule.min_collisions
-    )
-    return swept.where(collides | contested).select(
-        *("doc", "function", "start", "end"),
-        F.when(collides, source).alias("source"),
-        F.when(collides, F.col("earliest.start")).otherwise(0).alias("source_start"),
-        F.when(collides, F.col("earliest.end")).otherwise(0).alias("source_end"),
-        F.when(contested, F.struct("start", _least_last_start(functions))).alias("contested"),
-    )
-
-
-def _least_last_start(functions: range) -> Column:
-    return F.least("last_start", *(f"w{n}.last_start" for n in functions)).alias("last_start")
-
-
-def _candidates(collisions: DataFrame) -> DataFrame:
-    """Colliding windows, united while they overlap in both the document and the source."""
-    in_order = Window.partitionBy("doc", "source").orderBy("start", "function")
-    continues = (
-        (F.col("start") <= F.lag("end").over(in_order))
-        & (F.col("source_start") <= F.lag("source_end").over(in_order))
-        & (F.col("source_end") >= F.lag("source_start").over(in_order))
-    )
-    opening = collisions.withColumn("opens", F.when(continues, 0).otherwise(1))
-    runs = opening.withColumn("run", F.sum("opens").over(in_order)).groupBy("doc", "source", "run")
-    return runs.agg(
-        *(F.min(name).alias(name) for name in ("start", "source_start")),
-        *(F.max(name).alias(name) for name in ("end", "source_end")),
-        F.sort_array(F.collect_set("contested")).alias("contested"),
+        *place, "function", *(F.col("earliest")[name].alias(f"source_{name}") for name in place)
     )
+    doc = "id", "variant"
+    in_order = paired.repartition(*doc).sortWithinPartitions(*doc, "start", "function")
+    sweep = partial(shared_windows.candidates, rule.hash_functions, rule.min_collisions)
+    return tasks.map_batches(in_order, sweep, shared_windows.CANDIDATES)
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -271,7 +203,7 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     with scratch.new_folder(docs.sparkSession) as work:
         shared = tasks.stored(_shared_windows(texts, rule), work)
         with scratch.new_folder(docs.sparkSession) as matching:
-            candidates = tasks.stored(_candidates(_collisions(shared, rule)), matching)
+            candidates = tasks.stored(_candidates(shared, rule), matching)
             pairs = _with_excerpts(candidates, texts)
             verified = tasks.stored(tasks.map_batches(pairs, rule.verify, _VERIFIED), matching)
             direct = verified.where("fingerprint is null").drop("fingerprint")
@@ -318,7 +250,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     without an id, and texts of any length are searched whole. Repeated rows are one document and
     get the same answer; different texts with one id are ordered by a hash. No rows give no rows.
 
-    `doc_id` is an integer. `docs` is read four times, and should be a stored table.
+    `doc_id` is an integer. `docs` is read five times, and should be a stored table.
     """
     doc, marks = tasks.spare_name(), tasks.spare_name()
     both_ends = find_passages(docs, rule).selectExpr(
