@@ -19,9 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.llm import shingle_counts, tasks
-from starwright.llm.passage_matching import Excerpts, covered, match_aligned, possible_repeats
-from starwright.llm.words import borders, mix
+from starwright.llm import buckets, shared_windows, shingle_counts, tasks
+from starwright.llm.buckets import DOC, Buckets
+from starwright.llm.passage_matching import Excerpts, covered, match_alignments, possible_repeats
+from starwright.llm.words import as_bytes, borders, mix, slices
 from starwright.operators.joins import skew_join
 from starwright.runtime import scratch
 
@@ -31,9 +32,9 @@ _WINDOWS_AT_ONCE = 2**14
 # A stretch is its document and its first byte, and `at` counts its words.
 _STRETCH = ["id", "variant", "base"]
 _PLACE = {"id": pa.int64()} | dict.fromkeys(["variant", "base", "at"], pa.int32())
-_KNOWN = pa.struct({"at": pa.int32(), "n": pa.int64()})
+_KNOWN = np.dtype([("at", np.int32), ("n", np.int64)])
 _SEARCHED = pa.schema(
-    {name: _PLACE[name] for name in _STRETCH} | {"excerpt": pa.binary(), "known": pa.list_(_KNOWN)}
+    {name: _PLACE[name] for name in _STRETCH} | {"excerpt": pa.binary(), "known": pa.binary()}
 )
 _ANCHORS = pa.schema(
     _PLACE
@@ -42,7 +43,7 @@ _ANCHORS = pa.schema(
     | {"context": pa.int64(), "others": pa.list_(pa.int64())}
 )
 _DOC = pa.struct({"id": pa.int64(), "variant": pa.int32()})
-_FOUND = pa.schema(
+FOUND = pa.schema(
     {"doc": _DOC, "start": pa.int64(), "end": pa.int64()}
     | {"source": _DOC, "source_start": pa.int64(), "source_end": pa.int64()}
     | {"similarity": pa.float64()}
@@ -80,11 +81,11 @@ class Search:
         sizes = np.bincount(row[known], minlength=len(block))
         is_enough = (sizes > 0) & ((100 + self.percent) * sizes >= 2 * self.percent * own.length)
         known &= is_enough[row]
-        at = (positions - own.words.first[row])[known].astype(np.int32)
-        entries = pa.StructArray.from_arrays([at, counts[known]], fields=list(_KNOWN))
-        return {name: block[name].filter(is_enough) for name in (*_STRETCH, "excerpt")} | {
-            "known": pa.ListArray.from_arrays(borders(sizes[is_enough]).astype(np.int32), entries)
-        }
+        entries = np.empty(known.sum(), _KNOWN)
+        entries["at"], entries["n"] = (positions - own.words.first[row])[known], counts[known]
+        packed = slices(entries.view(np.uint8), borders(sizes[is_enough]) * _KNOWN.itemsize)
+        kept = {name: block[name].filter(is_enough) for name in (*_STRETCH, "excerpt")}
+        return kept | {"known": packed.cast(pa.binary())}
 
     def anchors(self, sieve: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         """Every place at which a probe may meet each stretch, given a `sieve` of the probes."""
@@ -100,9 +101,11 @@ class Search:
         for batch in batches:
             own = self._excerpts(batch["excerpt"])
             words, total = own.words, len(own.shingles)
-            row, at, counts = _elements(batch["known"])
+            packs = as_bytes(batch["known"])
+            entries = np.frombuffer(b"".join(packs), _KNOWN)
+            firsts = np.repeat(words.first[:-1], [len(pack) // _KNOWN.itemsize for pack in packs])
             holders = np.zeros(total, np.int64)
-            holders[words.first[row] + at] = counts
+            holders[firsts + entries["at"]] = entries["n"]
 
             row, *edges = _elements(batch["cut"])
             first, beyond = (np.searchsorted(words.starts, words.offsets[row] + e) for e in edges)
@@ -113,21 +116,21 @@ class Search:
             yield _anchor_rows(batch, own, np.flatnonzero(chosen & known), known, is_probe=True)
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        """The passages of each pair of excerpts, which have one shingle at their anchors."""
+        """The passages of each pair of excerpts, in all its `alignments` at a shared shingle."""
         for batch in batches:
             sides = [pa.RecordBatch.from_struct_array(batch[name]) for name in ("own", "source")]
             texts = [self._excerpts(side["excerpt"]) for side in sides]
-            anchors = (
-                np.searchsorted(words.starts, words.offsets[:-1] + side["anchor"].to_numpy())
-                for side, words in zip(sides, (each.words for each in texts), strict=True)
-            )
-            runs, similarities = match_aligned(*texts, *anchors, self.percent)
-            columns = []
-            for side, excerpts, edges in zip(sides, texts, (runs[:2], runs[2:]), strict=True):
-                pair, start, end = excerpts.place(*edges)
-                base = side["start"].to_numpy()[pair]
-                columns += [side["doc"].take(pair), base + start, base + end]
-            yield dict(zip(_FOUND.names, [*columns, similarities], strict=True))
+            row, *edges = _elements(batch["alignments"])
+            words = []
+            for side, each, places in zip(sides, texts, (edges[:3], edges[3:]), strict=True):
+                shifts = each.words.offsets[:-1] - side["start"].to_numpy()
+                words.append(np.searchsorted(each.words.starts, shifts[row] + places))
+            for pair, *edges, similarities in match_alignments(*texts, *words, self.percent):
+                columns = []
+                for side, (start, end) in zip(sides, (edges[:2], edges[2:]), strict=True):
+                    base = pc.add(side["base"], side["start"]).to_numpy()[pair]
+                    columns += [side["doc"].take(pair), base + start, base + end]
+                yield dict(zip(FOUND.names, [*columns, similarities], strict=True))
 
     def _excerpts(self, texts: pa.Array) -> Excerpts:
         return Excerpts(texts, self.shingle_words, self.min_words)
@@ -235,9 +238,7 @@ def _anchor_rows(
 
 def _with_cuts(rows: DataFrame, found: DataFrame, start: str, end: str) -> DataFrame:
     """`rows` plus `cut`: what was `found` of their bytes, counted from their `start`."""
-    cuts = found.groupBy("doc.id", "doc.variant").agg(
-        F.collect_list(F.struct("start", "end")).alias("cut")
-    )
+    cuts = found.groupBy(*DOC).agg(F.collect_list(F.struct("start", "end")).alias("cut"))
     low, high = F.col(start), F.col(end)
     within = F.transform(
         F.filter("cut", lambda each: (each.start < high) & (each.end > low)),
@@ -250,23 +251,27 @@ def _with_cuts(rows: DataFrame, found: DataFrame, start: str, end: str) -> DataF
     return joined.withColumn("cut", F.coalesce(within, F.array()))
 
 
-def _united(places: DataFrame) -> DataFrame:
-    """One `start` and `end` for each group of a `doc`'s places that overlap."""
-    in_order = Window.partitionBy("doc").orderBy("start")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = places.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
-    runs = opening.withColumn("run", F.sum("opens").over(in_order)).groupBy("doc", "run")
-    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+def _united(places: DataFrame, dealt: Buckets) -> DataFrame:
+    """One `start` and `end` for each group of a document's places that overlap."""
+
+    def unite(some: pa.RecordBatch | pa.Table) -> dict:
+        doc = {name: some[name].to_numpy() for name in DOC}
+        return buckets.united(doc, some["start"].to_numpy(), some["end"].to_numpy())
 
+    fewer = tasks.map_batches(places, partial(map, unite), shared_windows.STRETCHES)
+    by_bucket = fewer.withColumn("part", dealt.of_row())
+    return tasks.map_groups(by_bucket, "part", unite, shared_windows.STRETCHES)
 
-def _stretches(shared: DataFrame, cuts: DataFrame) -> DataFrame:
+
+def _stretches(shared: DataFrame, cuts: DataFrame, dealt: Buckets, work: str) -> DataFrame:
     """Where windows have the min-hash of an uncut window with an earlier sharer."""
-    doc = F.struct("id", "variant")
-    is_cut = F.exists("cut", lambda each: each.end - each.start == F.col("end") - F.col("start"))
-    sharers = _with_cuts(shared, cuts, "start", "end").groupBy("min_hash")
-    wanted = sharers.agg((F.max(F.when(~is_cut, doc)) > F.min(doc)).alias("wanted")).where("wanted")
-    windows = skew_join(shared, wanted, ["min_hash"], "left_semi")
-    return _united(windows.select(doc.alias("doc"), "start", "end"))
+    ask, answer = partial(shared_windows.sharers, dealt), partial(shared_windows.still_open, dealt)
+    by_bucket = cuts.withColumn("part", dealt.of_row())
+    sharers = tasks.map_group_pairs(shared, by_bucket, "part", ask, buckets.PACKS)
+    wanted = tasks.stored(tasks.map_groups(sharers, "part", answer, buckets.PACKS), work)
+    return tasks.map_group_pairs(
+        shared, wanted, "part", shared_windows.stretches, shared_windows.STRETCHES
+    )
 
 
 def _with_known_shingles(stretches: DataFrame, search: Search, work: str) -> DataFrame:
@@ -275,7 +280,8 @@ def _with_known_shingles(stretches: DataFrame, search: Search, work: str) -> Dat
     Ids alone are compared. In a text that is not the first of its id, any shingle that occurs
     twice may be from an earlier one.
     """
-    tally = partial(search.tallies, shingle_counts.ranges_for(stretches, "excerpt"))
+    size = shingle_counts.text_bytes(stretches, "excerpt")
+    tally = partial(search.tallies, shingle_counts.ranges_for(stretches.sparkSession, size))
     tallies = tasks.map_batches(stretches.select("block", "excerpt"), tally, shingle_counts.TALLIES)
     totals = tasks.map_groups(tallies, "range", shingle_counts.add_up, shingle_counts.TOTALS)
     with scratch.new_folder(stretches.sparkSession) as counting:
@@ -284,7 +290,7 @@ def _with_known_shingles(stretches: DataFrame, search: Search, work: str) -> Dat
         return tasks.stored(known, work)
 
 
-def _holders(anchors: DataFrame, probes: DataFrame) -> DataFrame:
+def _holders(anchors: DataFrame, probes: DataFrame, work: str) -> DataFrame:
     """Each probe's places as a `source`, dealt at random into tiers of growing size.
 
     Places with one context give the same answer, so the earliest stands for them all.
@@ -292,6 +298,7 @@ def _holders(anchors: DataFrame, probes: DataFrame) -> DataFrame:
     held = skew_join(anchors, probes.select("shingle").distinct(), ["shingle"], "left_semi")
     place = F.struct(*_PLACE, "start", "anchor", "end", "others")
     distinct = held.groupBy("shingle", "context").agg(F.min(place).alias("source"))
+    distinct = tasks.stored(distinct, work)
     counted = skew_join(distinct, distinct.groupBy("shingle").count(), ["shingle"])
     rank = F.pmod(F.xxhash64("source.id", "source.variant"), F.lit(2**32)) / 2**32 * F.col("count")
     tier = F.floor(F.log(float(_TIER_GROWTH), 1 + rank))
@@ -309,32 +316,47 @@ def _candidates(probes: DataFrame, holders: DataFrame) -> DataFrame:
         (F.col("source.at") - F.col("at")).alias("shift"),
         F.shiftright("at", 8).alias("block"),
     ).agg(
+        F.shiftright(F.min("source.at"), 8).alias("source_block"),
         *(
             extreme(f"{side}{name}").alias(f"{prefix}{name}")
             for side, prefix in (("", ""), ("source.", "source_"))
             for name, extreme in (("start", F.min), ("anchor", F.min), ("end", F.max))
-        )
+        ),
     )
 
 
 def _with_excerpts(candidates: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Each candidate's `own` and `source` side: `doc`, `start`, `excerpt`, and `anchor` in that."""
-    names = [*_STRETCH, "start", "anchor", "end"]
-    own, source = ", ".join(names), ", ".join(f"source_{name}" for name in names)
-    sides = candidates.selectExpr(
-        "struct(*) as candidate", f"stack(2, true, {own}, false, {source}) as (is_own, {own})"
+    """Candidates that lie close on both sides, as the `alignments` of one pair of excerpts.
+
+    Its `own` and `source` side have a `doc`, the `base` of its stretch, and the `excerpt` with its
+    `start` in that. An alignment is a start, anchor and end in each stretch. Periodic text has many
+    of them, but travels only once.
+    """
+    own, source = _STRETCH, [f"source_{name}" for name in _STRETCH]
+    keys = *own, *source, "block", "source_block"
+    edges = [(side, name) for side in ("", "source_") for name in ("start", "anchor", "end")]
+    close = candidates.groupBy(F.xxhash64(*keys).alias("pair"), F.struct(*keys).alias("keys")).agg(
+        F.collect_list(F.struct(*(side + name for side, name in edges))).alias("alignments"),
+        *(F.min(name).alias(name) for name in ("start", "source_start")),
+        *(F.max(name).alias(name) for name in ("end", "source_end")),
+    )
+    sides = close.select("*", "keys.*").selectExpr(
+        *("pair", "keys"),
+        f"stack(2, true, {', '.join(own)}, start, end, alignments,"
+        f" false, {', '.join(source)}, source_start, source_end, null)"
+        f" as (is_own, {', '.join(own)}, start, end, alignments)",
     )
     side = F.struct(
         F.struct("id", "variant").alias("doc"),
-        (F.col("base") + F.col("start")).alias("start"),
-        (F.col("anchor") - F.col("start")).alias("anchor"),
+        *("base", "start"),
         F.expr("substring(excerpt, start + 1, end - start)").alias("excerpt"),
     )
-    pairs = skew_join(sides, stretches, _STRETCH).groupBy("candidate")
+    pairs = skew_join(sides, stretches, _STRETCH).groupBy("pair", "keys")
     return pairs.agg(
         F.first(F.when(F.col("is_own"), side), True).alias("own"),
         F.first(F.when(~F.col("is_own"), side), True).alias("source"),
-    ).drop("candidate")
+        F.first("alignments", True).alias("alignments"),
+    ).drop("pair", "keys")
 
 
 def _widest(found: DataFrame) -> DataFrame:
@@ -346,13 +368,13 @@ def _widest(found: DataFrame) -> DataFrame:
 
 
 def add_hidden_repeats(
-    found: DataFrame, shared: DataFrame, texts: DataFrame, search: Search, work: str
+    found: DataFrame, shared: DataFrame, dealt: Buckets, texts: DataFrame, search: Search, work: str
 ) -> DataFrame:
     """The repeats `found` so far, and those that other sharers of the `shared` windows add."""
-    cuts = tasks.stored(_united(found.select("doc", "start", "end")), work)
-    places = tasks.stored(_stretches(shared, cuts), work)
-    excerpts = skew_join(places, texts, ["doc"]).selectExpr(
-        "doc.*", "start as base", "substring(cast(text as binary), start + 1, end - start) excerpt"
+    cuts = tasks.stored(_united(found.select("doc.*", "start", "end"), dealt), work)
+    places = tasks.stored(_stretches(shared, cuts, dealt, work), work)
+    excerpts = skew_join(places, texts.select("doc.*", "text"), DOC).selectExpr(
+        *DOC, "start as base", "substring(cast(text as binary), start + 1, end - start) excerpt"
     )
     later_variant = F.col("variant") > F.min("variant").over(Window.partitionBy("id"))
     distinct = excerpts.repartitionByRange("id").dropDuplicates(_STRETCH)
@@ -370,16 +392,16 @@ def add_hidden_repeats(
         return found
     sieve = found.sparkSession.sparkContext.broadcast(shingle_counts.sieve_of(probes))
     anchors = tasks.map_batches(stretches, partial(search.anchors, sieve), _ANCHORS)
-    holders = tasks.stored(_holders(anchors, probes), work)
+    holders = tasks.stored(_holders(anchors, probes, work), work)
     sieve.unpersist()
     tiers = sorted(tier for (tier,) in holders.select("tier").distinct().collect())
     for tier in tiers:
         pairs = _with_excerpts(_candidates(probes, holders.where(F.col("tier") == tier)), stretches)
-        added = tasks.stored(_widest(tasks.map_batches(pairs, search.verify, _FOUND)), work)
+        added = tasks.stored(_widest(tasks.map_batches(pairs, search.verify, FOUND)), work)
         found = found.unionByName(added)
         if tier == tiers[-1]:
             break
-        cuts = cuts.unionByName(added.select("doc", "start", "end"))
+        cuts = cuts.unionByName(added.select("doc.*", "start", "end"))
         probes = probes_of(searching.join(probes, _STRETCH, "left_semi"), cuts)
         if probes.isEmpty():
             break

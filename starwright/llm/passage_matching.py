@@ -1,12 +1,17 @@
 """Verifies candidate passages against their sources, a whole batch of pairs at a time."""
 
+import copy
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
-from starwright.llm.words import GOLDEN, Words, mix, ranges
+from starwright.llm.words import GOLDEN, Words, borders, changes, mix, ranges
 
 _UNMATCHED = -1
 _STEPS_PER_CULL = 8
+_WORDS_AT_ONCE = 2**18
 
 
 class Excerpts:
@@ -18,6 +23,19 @@ class Excerpts:
         self.length = window_words - shingle_words + 1
         self.shingles = self.words.grams(shingle_words)
 
+    def cut(self, first: np.ndarray, beyond: np.ndarray, shingles: np.ndarray) -> "Excerpts":
+        """The words from each `first` to its `beyond` as excerpts, with these values as `shingles`.
+
+        Their places are still counted from the start of the excerpt that they were cut from.
+        """
+        parts, whole = copy.copy(self), self.words
+        parts.words = words = copy.copy(whole)
+        words.counts, words.first = beyond - first, borders(beyond - first)
+        taken = ranges(first, words.counts)
+        words.starts, words.ends = whole.starts[taken], whole.ends[taken]
+        words.offsets, parts.shingles = whole.offsets[whole.text_of(first)], shingles[taken]
+        return parts
+
     def starts(self, size: int) -> np.ndarray:
         """The words from which `size` words fit into their excerpt."""
         return ranges(self.words.first[:-1], np.maximum(self.words.counts - size + 1, 0))
@@ -92,14 +110,20 @@ def _similar_parts(
     """
     ends, places = np.repeat(np.cumsum(sizes), sizes), partners[positions]
     parts = np.zeros((5, len(positions)), np.int64)
-    heads, low, high = np.arange(len(positions)), places, places
+    # A part that spans a window is too unlike its source with fewer matches than this.
+    fewest = percent * length // 100
+    heads = np.flatnonzero(np.arange(len(positions)) + fewest <= ends)
+    low = high = places[heads]
     for shared in range(1, min(2 * length, sizes.max(initial=0)) + 1):
-        fits = heads + shared <= ends[heads]
-        heads, tails = heads[fits], heads[fits] + shared - 1
-        low, high = np.minimum(low[fits], places[tails]), np.maximum(high[fits], places[tails])
-        grown = np.stack([*positions[[heads, tails]], low, high, np.full(len(heads), shared)])
-        accepted = _is_repeat(grown, length, percent)
-        parts[:, heads[accepted]] = grown[:, accepted]
+        if shared > fewest:
+            fits = heads + shared <= ends[heads]
+            heads, low, high = heads[fits], low[fits], high[fits]
+        tails = heads + (shared - 1)
+        low, high = np.minimum(low, places[tails]), np.maximum(high, places[tails])
+        if shared >= fewest:
+            grown = np.stack([*positions[[heads, tails]], low, high, np.full(len(heads), shared)])
+            accepted = _is_repeat(grown, length, percent)
+            parts[:, heads[accepted]] = grown[:, accepted]
     parts = parts[:, parts[4] > 0]
     parts = parts[:, np.diff(np.maximum.accumulate(parts[1]), prepend=-1) > 0]
     last_overlapping = np.searchsorted(parts[0], parts[1], "right") - 1
@@ -142,30 +166,88 @@ def _similar_runs(own: Excerpts, partners: np.ndarray, percent: int) -> tuple[np
     _, positions, breaks = _united_windows(own, partners != _UNMATCHED, percent)
     runs = _runs(positions, partners, breaks)
     whole = _is_repeat(runs, length, percent)
-    rest = positions[np.repeat(~whole, runs[4])]
-    parts = _similar_parts(rest, partners, runs[4, ~whole], length, percent)
+    split = ~whole & (runs[1] - runs[0] + 1 >= length)
+    rest = positions[np.repeat(split, runs[4])]
+    parts = _similar_parts(rest, partners, runs[4, split], length, percent)
     runs = np.concatenate([runs[:, whole], parts], axis=1)
     return runs[:4], runs[4] / _union_sizes(runs)
 
 
-def match_aligned(
-    own: Excerpts, source: Excerpts, anchors: np.ndarray, source_anchors: np.ndarray, percent: int
+def _numbered(own: Excerpts, source: Excerpts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Both sides' shingles as small numbers, from 0 in each pair.
+
+    Also returns how many numbers each pair has, and how many of its shingles can have a partner.
+    """
+    (keys, starts), (source_keys, source_starts) = (
+        side.keys(side.shingles, side.shingle_words) for side in (own, source)
+    )
+    # A run of equal shingles is sorted as one.
+    heads, source_heads = (np.flatnonzero(changes(each)) for each in (keys, source_keys))
+    runs = np.diff(heads, append=len(keys)), np.diff(source_heads, append=len(source_keys))
+    both = np.append(keys[heads], source_keys[source_heads])
+    distinct, kinds = np.unique(both, return_inverse=True)
+    kinds = np.split(kinds, [len(heads)])
+    pair, number = np.empty(len(distinct), np.int64), np.empty(len(distinct), np.int32)
+    pair[kinds[0]] = own.words.text_of(starts[heads])
+    pair[kinds[1]] = source.words.text_of(source_starts[source_heads])
+    sizes = np.bincount(pair, minlength=len(own.words.counts))
+    by_pair = np.sort(pair << 32 | np.arange(len(pair))) & (2**32 - 1)
+    number[by_pair] = ranges(np.zeros_like(sizes), sizes)
+    sides = [np.zeros(len(side.shingles), np.int32) for side in (own, source)]
+    for side, at, kind, run in zip(sides, (starts, source_starts), kinds, runs, strict=True):
+        side[at] = np.repeat(number[kind], run)
+    counts = (np.bincount(kind, run, len(distinct)) for kind, run in zip(kinds, runs, strict=True))
+    return sides, sizes, np.bincount(pair, np.minimum(*counts), len(sizes))
+
+
+def match_alignments(
+    own: Excerpts, source: Excerpts, words: np.ndarray, source_words: np.ndarray, percent: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The passages of pairs that are each lined up in any number of ways, some at a time.
+
+    An alignment is a column of `words` and of `source_words`: the first word, the anchor, and the
+    word beyond the last. Yields the pair, the bytes in the own side and in the source, and the
+    similarity. Words are cut and hashed once, however many alignments they are in, and a pair
+    isn't lined up at all if it has too few shingles in common for a single window.
+    """
+    numbers, sizes, in_common = _numbered(own, source)
+    may_match = in_common[own.words.text_of(words[0])] >= own.length - own.slack(percent)
+    words, source_words = words[:, may_match], source_words[:, may_match]
+    work = np.cumsum(words[2] - words[0] + source_words[2] - source_words[0]) // _WORDS_AT_ONCE
+    for begin, end in pairwise([*np.flatnonzero(changes(work)), len(work)]):
+        pairs = own.words.text_of(words[0, begin:end])
+        least = (1 + borders(sizes[pairs])).astype(np.int32)
+        sides, anchors = [], []
+        for whole, edges, shingles in zip((own, source), (words, source_words), numbers):
+            first, anchor, beyond = edges[:, begin:end]
+            side = whole.cut(first, beyond, shingles)
+            side.shingles += np.repeat(least[:-1], side.words.counts)
+            sides.append(side)
+            anchors.append(side.words.first[:-1] + anchor - first)
+        runs, similarities = _match_aligned(*sides, *anchors, least[-1], percent)
+        alignment, *place = sides[0].place(*runs[:2])
+        yield pairs[alignment], *place, *sides[1].place(*runs[2:])[1:], similarities
+
+
+def _match_aligned(
+    own: Excerpts,
+    source: Excerpts,
+    anchors: np.ndarray,
+    source_anchors: np.ndarray,
+    n_kinds: int,
+    percent: int,
 ) -> tuple[np.ndarray, ...]:
     """Passages and similarities as from `match_passages`, of pairs lined up at their anchors.
 
-    Each shingle takes the free equal nearest to its own place, so text that repeats itself on
-    either side doesn't draw partners away from the passage. Once no equal is free, it gives up.
+    Shingles are positive numbers below `n_kinds`, of which no two pairs share any. Each takes the
+    free equal nearest to its own place, so text that repeats itself on either side doesn't draw
+    partners away from the passage. Once no equal is free, it gives up.
     """
-    total, size = len(own.shingles), own.shingle_words
-    keys, starts = own.keys(own.shingles, size)
-    order = np.argsort(keys)
-    keys, starts = keys[order], starts[order]
-    theirs = np.sort(source.keys(source.shingles, size)[0])
-    low, high = (np.searchsorted(theirs, keys, side) for side in ("left", "right"))
-    kind, unused = np.full(total, _UNMATCHED), np.zeros(len(theirs) + 1, np.int64)
-    kind[starts] = kinds = np.where(low < high, low, _UNMATCHED)
-    unused[kinds] = high - low
-    known = kind != _UNMATCHED
+    total, size, kind = len(own.shingles), own.shingle_words, own.shingles
+    unused = np.bincount(source.shingles[source.starts(size)], minlength=n_kinds)
+    known = np.zeros(total, bool)
+    known[own.starts(size)] = True
+    known &= (unused > 0).take(kind)
     waiting = np.flatnonzero(known & possible_repeats(own, known, percent)[1])
     partners, free = np.full(total, _UNMATCHED), np.ones(len(source.shingles), bool)
     pair_of = np.repeat(np.arange(len(anchors)), own.words.counts)
@@ -175,7 +257,7 @@ def match_aligned(
     aligned = np.clip(waiting + shifts[pair_of[waiting]], -reach - 1, len(free) + reach) + reach + 1
     sought = own.shingles[waiting]
     for turn, step in enumerate(sorted(range(-reach, reach + 1), key=abs)):
-        hits = waiting[on_offer[reach + step :][aligned] == sought]
+        hits = waiting[on_offer[reach + step :].take(aligned) == sought]
         pair = pair_of[hits]
         places = hits + shifts[pair] + step
         fit = np.flatnonzero((places >= edges[pair]) & (places <= edges[pair + 1] - size))
@@ -184,7 +266,7 @@ def match_aligned(
         partners[hits], free[places], on_offer[places + 2 * reach + 1] = places, False, 0
         np.subtract.at(unused, kind[hits], 1)
         if turn % _STEPS_PER_CULL == 0:
-            goes_on = (partners[waiting] == _UNMATCHED) & (unused[kind[waiting]] > 0)
+            goes_on = (partners[waiting] == _UNMATCHED) & (unused.take(sought) > 0)
             waiting, aligned, sought = waiting[goes_on], aligned[goes_on], sought[goes_on]
     return _similar_runs(own, partners, percent)
 
@@ -217,8 +299,6 @@ def match_passages(
     )
 
 
-def fingerprints(excerpts: Excerpts, windows: np.ndarray) -> pa.Array:
-    """128 bits that stand for the shingles of each of these windows."""
-    halves = [excerpts.window_sums(h)[windows] for h in (excerpts.shingles, mix(excerpts.shingles))]
-    buffers = [None, pa.py_buffer(np.column_stack(halves).ravel())]
-    return pa.Array.from_buffers(pa.binary(16), len(windows), buffers).cast(pa.binary())
+def fingerprints(excerpts: Excerpts, windows: np.ndarray) -> list[np.ndarray]:
+    """Both halves of 128 bits that stand for the shingles of each of these windows."""
+    return [excerpts.window_sums(h)[windows] for h in (excerpts.shingles, mix(excerpts.shingles))]

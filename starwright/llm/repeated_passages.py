@@ -21,12 +21,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm import shared_windows, shingle_counts, spans, tasks
+from starwright.llm import buckets, shared_windows, shingle_counts, spans, tasks
+from starwright.llm.buckets import DOC, Buckets
 from starwright.llm.compact_windows import compact_windows
-from starwright.llm.hidden_sources import Search, add_hidden_repeats
+from starwright.llm.hidden_sources import FOUND, Search, add_hidden_repeats
 from starwright.llm.passage_matching import Excerpts, covered, fingerprints, match_passages
 from starwright.llm.words import Words, as_bytes, mix, seeds
 from starwright.operators.joins import skew_join
@@ -34,11 +35,14 @@ from starwright.runtime import scratch
 
 # A document is its id, and a hash of its text that tells apart rows with one id.
 _DOC = pa.struct({"id": pa.int64(), "variant": pa.int32()})
-_VERIFIED = pa.schema(
-    {"doc": _DOC, "start": pa.int64(), "end": pa.int64(), "fingerprint": pa.binary()}
-    | {"source": _DOC, "source_start": pa.int64(), "source_end": pa.int64()}
-    | {"similarity": pa.float64()}
+# A row is either a repeat or a pack of fingerprinted windows.
+_VERIFIED = pa.schema([*FOUND, *buckets.PACKS])
+_HALVES, _SPAN = ("high", "low"), (*DOC, "start", "end")
+_FINGERPRINTED = np.dtype(
+    [(name, np.uint64) for name in _HALVES]
+    + [(name, shared_windows.WINDOW[name]) for name in _SPAN]
 )
+_MARKS = pa.schema([*_DOC, *((name, pa.int64()) for name in ("start", "end", "source_id"))])
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})
 _RESULT = pa.struct(
     {
@@ -99,7 +103,7 @@ class PassageRule:
                 end=words.ends[lasts + self.min_words - 1] - offset,
             )
 
-    def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def verify(self, dealt: Buckets, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         """Each candidate's passages, and fingerprints of its contested windows that remain."""
         for batch in batches:
             own = Excerpts(batch["excerpt"], self.shingle_words, self.min_words)
@@ -126,71 +130,82 @@ class PassageRule:
             )
             remaining = unmatched[covered(firsts, lasts, len(own.shingles))[unmatched]]
             pair, start, end = own.place(remaining, remaining + own.length - 1)
-            yield _verified_rows(
-                doc=batch["doc"].take(pair),
-                start=base[pair] + start,
-                end=base[pair] + end,
-                fingerprint=fingerprints(own, remaining),
-            )
+            windows = {name: batch["doc"].field(name).to_numpy()[pair] for name in DOC}
+            windows |= {"start": base[pair] + start, "end": base[pair] + end}
+            windows |= zip(_HALVES, fingerprints(own, remaining), strict=True)
+            yield _verified_rows(**dealt.by_document(buckets.records_of(_FINGERPRINTED, windows)))
 
 
 def _verified_rows(**columns) -> dict:
-    return {field.name: pa.nulls(len(columns["doc"]), field.type) for field in _VERIFIED} | columns
+    size = len(next(iter(columns.values())))
+    return {field.name: pa.nulls(size, field.type) for field in _VERIFIED} | columns
 
 
 def _doc() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("variant"))
 
 
-def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows whose min-hash occurs more than once."""
-    windows = partial(rule.windows, shingle_counts.ranges_for(texts, "text"))
+def _shared_windows(texts: DataFrame, rule: PassageRule, size: int, dealt: Buckets) -> DataFrame:
+    """The windows whose min-hash occurs more than once, packed by bucket."""
+    windows = partial(rule.windows, shingle_counts.ranges_for(texts.sparkSession, size))
     packs = tasks.map_batches(texts.select("doc.*", "text"), windows, shared_windows.PACKS)
-    return tasks.map_groups(packs, "range", shared_windows.keep_shared, shared_windows.WINDOWS)
+    keep = partial(shared_windows.to_buckets, dealt)
+    return tasks.map_groups(packs, "range", keep, buckets.PACKS)
 
 
-def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
+def _candidates(shared: DataFrame, rule: PassageRule, dealt: Buckets, work: str) -> DataFrame:
     """Pairs each window with the earliest of its min-hash, and sweeps along each document."""
-    place = "id", "variant", "start", "last_start", "end"
-    earliest = shared.groupBy("min_hash").agg(F.min(F.struct(*place)).alias("earliest"))
-    paired = skew_join(shared, earliest, ["min_hash"]).select(
-        *place, "function", *(F.col("earliest")[name].alias(f"source_{name}") for name in place)
-    )
-    doc = "id", "variant"
-    in_order = paired.repartition(*doc).sortWithinPartitions(*doc, "start", "function")
-    sweep = partial(shared_windows.candidates, rule.hash_functions, rule.min_collisions)
-    return tasks.map_batches(in_order, sweep, shared_windows.CANDIDATES)
+    earliest = dealt.earliest(shared, shared_windows.WINDOW, ["min_hash"], shared_windows.PLACE)
+    earliest = tasks.stored(earliest, work)
+    sweep = partial(shared_windows.bucket_candidates, rule.hash_functions, rule.min_collisions)
+    return tasks.map_group_pairs(shared, earliest, "part", sweep, shared_windows.CANDIDATES)
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Both sides of all candidates are cut in one join, and only excerpts travel on from it."""
     sides = candidates.selectExpr(
-        "struct(*) as candidate",
-        "stack(2, true, doc, start, end, false, source, source_start, source_end)"
-        " as (is_own, doc, start, end)",
+        *("xxhash64(doc, run) as pair", "struct(doc, run) as candidate"),
+        "stack(2, true, doc.id, doc.variant, start, end, contested,"
+        " false, source.id, source.variant, source_start, source_end, null)"
+        " as (is_own, id, variant, start, end, contested)",
     )
-    excerpt = F.expr("substring(cast(text as binary), start + 1, end - start)")
-    cut = skew_join(sides.where("doc is not null"), texts, ["doc"]).withColumn("text", excerpt)
-    return (
-        cut.groupBy("candidate")
-        .agg(
-            F.first(F.when(F.col("is_own"), F.col("text")), True).alias("excerpt"),
-            F.first(F.when(~F.col("is_own"), F.col("text")), True).alias("source_excerpt"),
-        )
-        .select("candidate.*", "excerpt", "source_excerpt")
+    excerpt = F.expr("substring(cast(text as binary), start + 1, end - start)").alias("excerpt")
+    side = F.struct(F.struct(*DOC).alias("doc"), "start", "contested", excerpt)
+    cut = skew_join(sides.where("id is not null"), texts.select("doc.*", "text"), DOC)
+    pairs = cut.groupBy("pair", "candidate").agg(
+        F.first(F.when(F.col("is_own"), side), True).alias("own"),
+        F.first(F.when(~F.col("is_own"), side), True).alias("source"),
+    )
+    return pairs.selectExpr(
+        *("own.*", "source.doc as source", "coalesce(source.start, 0) as source_start"),
+        "source.excerpt as source_excerpt",
     )
 
 
-def _matched_fingerprints(verified: DataFrame) -> DataFrame:
-    windows = verified.where("fingerprint is not null").select("fingerprint", "doc", "start", "end")
-    firsts = windows.groupBy("fingerprint").agg(
-        F.min(F.struct("doc", "start", "end")).alias("first"), F.count("*").alias("n")
-    )
-    later = skew_join(windows, firsts.where("n > 1"), ["fingerprint"]).where("doc != first.doc")
-    return later.selectExpr(
-        *("doc", "start", "end", "first.doc as source"),
-        *("first.start as source_start", "first.end as source_end", "1d as similarity"),
-    )
+def _verbatim_repeats(bucket: pa.Table, answers: pa.Table) -> dict:
+    """A bucket's fingerprinted windows whose earliest equal lies in another document."""
+    windows = buckets.unpack(bucket, _FINGERPRINTED)
+    sources = buckets.earliest_of(windows, answers, _HALVES, _SPAN)
+    later = np.flatnonzero(buckets.in_other_document(windows, sources))
+    later = later[np.lexsort([windows[name][later] for name in ("start", "id")])]
+    columns = []
+    for side in (windows, sources):
+        *doc, start, end = (side[name][later] for name in _SPAN)
+        columns += [pa.StructArray.from_arrays(doc, fields=list(_DOC)), start, end]
+    return dict(zip(FOUND.names, [*columns, np.ones(len(later))], strict=True))
+
+
+def _matched_fingerprints(verified: DataFrame, work: str) -> DataFrame:
+    """Contested text has a fingerprint for every word, so these get buckets by their own size."""
+    packs = verified.where("part is not null").select("records")
+    dealt = Buckets.for_bytes(packs.sparkSession, shingle_counts.text_bytes(packs, "records"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return (dealt.by_document(buckets.unpack(batch, _FINGERPRINTED)) for batch in batches)
+
+    windows = tasks.map_batches(packs, deal, buckets.PACKS)
+    firsts = tasks.stored(dealt.earliest(windows, _FINGERPRINTED, _HALVES, _SPAN), work)
+    return tasks.map_group_pairs(windows, firsts, "part", _verbatim_repeats, FOUND)
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -200,16 +215,31 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     overlap. See `remove_repeated_passages` for unusual rows.
     """
     texts = docs.where("doc_id is not null").select(_doc().alias("doc"), "text")
+    size = shingle_counts.text_bytes(texts, "text")
+    dealt = Buckets.for_bytes(docs.sparkSession, size)
     with scratch.new_folder(docs.sparkSession) as work:
-        shared = tasks.stored(_shared_windows(texts, rule), work)
+        shared = tasks.stored(_shared_windows(texts, rule, size, dealt), work)
         with scratch.new_folder(docs.sparkSession) as matching:
-            candidates = tasks.stored(_candidates(shared, rule), matching)
-            pairs = _with_excerpts(candidates, texts)
-            verified = tasks.stored(tasks.map_batches(pairs, rule.verify, _VERIFIED), matching)
-            direct = verified.where("fingerprint is null").drop("fingerprint")
-            found = tasks.stored(direct.unionByName(_matched_fingerprints(verified)), work)
+            candidates = tasks.stored(_candidates(shared, rule, dealt, matching), matching)
+            pairs, verify = _with_excerpts(candidates, texts), partial(rule.verify, dealt)
+            verified = tasks.stored(tasks.map_batches(pairs, verify, _VERIFIED), matching)
+            direct = verified.where("part is null").select(FOUND.names)
+            verbatim = _matched_fingerprints(verified, matching)
+            found = tasks.stored(direct.unionByName(verbatim), work)
         search = Search(rule.min_words, rule.percent, rule.shingle_words)
-        return tasks.stored(add_hidden_repeats(found, shared, texts, search, work))
+        return tasks.stored(add_hidden_repeats(found, shared, dealt, texts, search, work))
+
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Both ends of the repeats, united within each batch. A source's end has no `source_id`."""
+    for batch in batches:
+        doc, source = (
+            {name: batch[side].field(name).to_numpy() for name in DOC} for side in ("doc", "source")
+        )
+        edges = [batch[name].to_numpy() for name in ("start", "end", "source_start", "source_end")]
+        yield buckets.united(doc | {"source_id": source["id"]}, *edges[:2])
+        originals = buckets.united(source, *edges[2:])
+        yield originals | {"source_id": pa.nulls(len(originals["id"]), pa.int64())}
 
 
 def _cut(text: bytes, marks: list[dict]) -> tuple:
@@ -253,13 +283,10 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     `doc_id` is an integer. `docs` is read five times, and should be a stored table.
     """
     doc, marks = tasks.spare_name(), tasks.spare_name()
-    both_ends = find_passages(docs, rule).selectExpr(
-        "stack(2, doc, start, end, source.id, source, source_start, source_end, null)"
-        f" as ({doc}, start, end, source_id)"
-    )
+    both_ends = tasks.map_batches(find_passages(docs, rule), _marks, _MARKS)
     # However many documents copy from a source, it gets at most one mark for each of its words.
-    longest = both_ends.groupBy(doc, "start", "source_id").agg(F.max("end").alias("end"))
-    by_doc = longest.groupBy(doc).agg(
+    longest = both_ends.groupBy(*DOC, "start", "source_id").agg(F.max("end").alias("end"))
+    by_doc = longest.groupBy(F.struct(*DOC).alias(doc)).agg(
         F.collect_list(F.struct("start", "end", "source_id")).alias(marks)
     )
     marked = skew_join(docs.withColumn(doc, _doc()), tasks.stored(by_doc), [doc], "left")

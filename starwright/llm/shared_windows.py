@@ -1,6 +1,6 @@
 """From compact windows to candidate passages, on arrays of many windows at a time.
 
-Most min-hashes occur once, so windows are shuffled in packs, and only shared ones become rows.
+Most min-hashes occur once, so windows are shuffled in packs, and only shared ones go on to buckets.
 """
 
 from collections.abc import Iterator
@@ -8,7 +8,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from starwright.llm.words import borders, mix, slices
+from starwright.llm import buckets
+from starwright.llm.buckets import DOC, Buckets
+from starwright.llm.words import borders, changes, mix, slices
 
 Columns = dict[str, np.ndarray]
 
@@ -24,20 +26,15 @@ CANDIDATES = pa.schema(
     | dict.fromkeys(["start", "source_start", "end", "source_end"], pa.int32())
     | {"contested": pa.list_(_STARTS)}
 )
-_RECORD = np.dtype(
-    [*((field.name, field.type.to_pandas_dtype()) for field in WINDOWS), ("repeats_in_batch", bool)]
-)
-
-
-def _changes(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row differs from the one before it, as the first does."""
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.any([values[1:] != values[:-1] for values in columns], axis=0)
-    return differs
+STRETCHES = pa.schema([WINDOWS.field(name) for name in (*DOC, "start", "end")])
+PLACE = *DOC, "start", "last_start", "end"
+WINDOW = np.dtype([(field.name, field.type.to_pandas_dtype()) for field in WINDOWS])
+_RECORD = np.dtype([*WINDOW.descr, ("repeats_in_batch", bool)])
+_SHARER = np.dtype([*((name, WINDOW[name]) for name in (*DOC, "min_hash")), ("is_uncut", bool)])
 
 
 def _has_equal(is_first: np.ndarray) -> np.ndarray:
-    """Whether each sorted value occurs twice or more, given the `_changes` of them all."""
+    """Whether each sorted value occurs twice or more, given the `changes` of them all."""
     return ~(is_first & np.roll(is_first, -1))
 
 
@@ -56,12 +53,12 @@ def packs(n_ranges: int, **columns: np.ndarray) -> dict:
         records[name] = columns[name]
     order, rows = np.argsort(columns["min_hash"]), np.arange(len(records))
     hashes = columns["min_hash"][order]
-    is_first = _changes(hashes)
+    is_first = changes(hashes)
     records["repeats_in_batch"][order] = _has_equal(is_first)
     copy = rows - np.maximum.accumulate(rows * is_first)
     ranges = (mix((hashes + copy).view(np.uint64)) >> 32) * np.uint64(n_ranges) >> 32
     ranges, order = np.divmod(np.sort(ranges.view(np.int64) * len(rows) + order), len(rows))
-    heads = np.flatnonzero(_changes(ranges))
+    heads = np.flatnonzero(changes(ranges))
     cuts = np.append(heads, len(rows)) * _RECORD.itemsize
     windows = slices(records.take(order).view(np.uint8), cuts)
     return {"range": ranges[heads], "windows": windows.cast(pa.binary())}
@@ -72,11 +69,17 @@ def keep_shared(range_packs: pa.Table) -> dict:
     records = np.frombuffer(b"".join(range_packs["windows"].to_pylist()), _RECORD)
     hashes = records["min_hash"].copy()
     order = np.argsort(hashes)
-    is_shared = _has_equal(_changes(hashes[order])) | records["repeats_in_batch"][order]
+    is_shared = _has_equal(changes(hashes[order])) | records["repeats_in_batch"][order]
     shared = records.take(order[is_shared])
     return {name: shared[name].copy() for name in WINDOWS.names}
 
 
+def to_buckets(dealt: Buckets, range_packs: pa.Table) -> dict:
+    """The shared windows of one range, packed by document. Those of repeated rows go once."""
+    shared = buckets.records_of(WINDOW, keep_shared(range_packs))
+    return dealt.by_document(buckets.distinct(shared, [*DOC, "start", "function"]))
+
+
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Sorted windows, cut only between documents. Copies of a document add a window per batch."""
 
@@ -86,9 +89,9 @@ def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     waiting, last_doc = [], None
     for batch in filter(len, batches):
         windows = {name: batch[name].to_numpy() for name in batch.column_names}
-        windows = _taken(windows, _changes(*windows.values()))
+        windows = _taken(windows, changes(*windows.values()))
         doc = windows["id"][-1], windows["variant"][-1]
-        cut = np.flatnonzero(_changes(windows["id"], windows["variant"]))[-1]
+        cut = np.flatnonzero(changes(windows["id"], windows["variant"]))[-1]
         if cut or waiting and doc != last_doc:
             yield joined([*waiting, _taken(windows, slice(cut))])
             waiting = []
@@ -109,7 +112,7 @@ def _collisions(windows: Columns, hash_functions: int, min_collisions: int) -> C
         return np.all([windows[name] == windows[f"source_{name}"] for name in names], axis=0)
 
     rows = np.arange(len(windows["id"]))
-    doc = np.maximum.accumulate(rows * _changes(windows["id"], windows["variant"]))
+    doc = np.maximum.accumulate(rows * changes(windows["id"], windows["variant"]))
     is_own_source = as_source("id", "variant")
     is_earliest = is_own_source & as_source("start", "last_start", "end")
     source, variant = windows["source_id"], windows["source_variant"]
@@ -136,7 +139,7 @@ def _united(collisions: Columns) -> dict:
     pair = "source_variant", "source_id", "collides", "doc"
     windows = _taken(collisions, np.lexsort([collisions[name] for name in pair]))
     this, previous = _taken(windows, slice(1, None)), _taken(windows, slice(-1))
-    opens = _changes(*(windows[name] for name in pair))
+    opens = changes(*(windows[name] for name in pair))
     opens[1:] |= (
         (this["start"] > previous["end"])
         | (this["source_start"] > previous["source_end"])
@@ -173,3 +176,46 @@ def candidates(
         collisions = _collisions(windows, hash_functions, min_collisions)
         if len(collisions["doc"]):
             yield _united(collisions)
+
+
+def bucket_candidates(
+    hash_functions: int, min_collisions: int, bucket: pa.Table, answers: pa.Table
+) -> dict:
+    """The `CANDIDATES` of a bucket, whose windows lead to the earliest of their min-hashes."""
+    windows = buckets.unpack(bucket, WINDOW)
+    windows = windows.take(np.lexsort([windows[name] for name in ("function", "start", *DOC)]))
+    sources = buckets.earliest_of(windows, answers, ["min_hash"], PLACE)
+    paired = {name: windows[name].copy() for name in (*PLACE, "function")}
+    paired |= {f"source_{name}": sources[name].copy() for name in PLACE}
+    found = candidates(hash_functions, min_collisions, iter([pa.record_batch(paired)]))
+    batches = [pa.RecordBatch.from_pydict(columns, CANDIDATES) for columns in found]
+    table = pa.Table.from_batches(batches, CANDIDATES)
+    return {name: table[name] for name in CANDIDATES.names}
+
+
+def sharers(dealt: Buckets, bucket: pa.Table, cuts: pa.Table) -> dict:
+    """For each min-hash of a bucket, its first document, and the last in which it is uncut."""
+    windows = buckets.unpack(bucket, WINDOW)
+    uncut = windows.compress(~buckets.lie_within(windows, cuts))
+    first, _ = buckets.best(windows, ["min_hash"], DOC)
+    last, _ = buckets.best(uncut, ["min_hash"], DOC, np.maximum)
+    columns = {name: np.append(first[name], last[name]) for name in (*DOC, "min_hash")}
+    columns["is_uncut"] = np.repeat([False, True], [len(first), len(last)])
+    return dealt.by_hash(buckets.records_of(_SHARER, columns), "min_hash")
+
+
+def still_open(dealt: Buckets, hash_range: pa.Table) -> dict:
+    """The `sharers` of min-hashes that are uncut in any document but their first, sent back."""
+    sent = buckets.unpack(hash_range, _SHARER)
+    first, which = buckets.best(sent, ["min_hash"], DOC)
+    is_open = np.zeros(len(first), bool)
+    is_open[which[sent["is_uncut"] & buckets.in_other_document(sent, first.take(which))]] = True
+    return dealt.by_document(sent.compress(is_open[which] & ~sent["is_uncut"]))
+
+
+def stretches(bucket: pa.Table, answers: pa.Table) -> dict:
+    """The `STRETCHES` that a bucket's windows cover if their min-hashes are `still_open`."""
+    windows, wanted = buckets.unpack(bucket, WINDOW), buckets.unpack(answers, _SHARER)
+    hashes, sought = np.sort(wanted["min_hash"]), windows["min_hash"]
+    windows = windows.compress(hashes.searchsorted(sought) < hashes.searchsorted(sought, "right"))
+    return buckets.united({name: windows[name] for name in DOC}, windows["start"], windows["end"])

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -47,11 +47,15 @@ def in_blocks(rows: DataFrame) -> DataFrame:
     return tasks.map_batches(rows.sortWithinPartitions("id"), label, schema)
 
 
-def ranges_for(rows: DataFrame, text: str) -> int:
+def text_bytes(rows: DataFrame, text: str) -> int:
+    """The size of all texts in a column."""
+    return rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+
+
+def ranges_for(spark: SparkSession, size: int) -> int:
     """Enough ranges of hashes to keep each one small, and to give every task a few."""
-    (size,) = rows.agg(F.sum(F.octet_length(text))).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max((size or 0) // _TEXT_BYTES_PER_RANGE, 4 * partitions)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(size // _TEXT_BYTES_PER_RANGE, 4 * partitions)
 
 
 def _packed(cuts: np.ndarray, **columns: np.ndarray) -> dict:

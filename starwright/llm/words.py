@@ -45,6 +45,13 @@ def borders(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it, as the first does."""
+    differs = np.ones(len(columns[0]), bool)
+    differs[1:] = np.any([values[1:] != values[:-1] for values in columns], axis=0)
+    return differs
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All positions of the runs with these starts and sizes, one run after the other."""
     ends = borders(sizes)
