@@ -6,6 +6,9 @@
    Every earlier holder of such a probe is a candidate, and this filter loses none.
 4. Holders are tried in tiers of growing size, until the window is cut or all were tried. A passage
    with a million sources thus meets only a few of them.
+5. A probe whose holders were all tried is spent, and no longer keeps a word open. After the first
+   tier, the others meet only holders with one of their `companions`. A word that no source gets cut
+   thus isn't sought in every copy of the text around it.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.llm import buckets, shared_windows, shingle_counts, tasks
+from starwright.llm import buckets, companions, shared_windows, shingle_counts, tasks
 from starwright.llm.buckets import DOC, Buckets
 from starwright.llm.passage_matching import Excerpts, covered, match_alignments, possible_repeats
 from starwright.llm.words import as_bytes, borders, mix, slices
@@ -42,6 +45,9 @@ _ANCHORS = pa.schema(
     | dict.fromkeys(["start", "anchor", "end"], pa.int32())
     | {"context": pa.int64(), "others": pa.list_(pa.int64())}
 )
+_PROBES = _ANCHORS.append(pa.field("companions", pa.list_(pa.int64())))
+_SOURCE = pa.struct(map(_ANCHORS.field, (*_PLACE, "start", "anchor", "end", "others")))
+_ACCOMPANIED = pa.schema({"shingle": pa.int64(), "companion": pa.int64(), "source": _SOURCE})
 _DOC = pa.struct({"id": pa.int64(), "variant": pa.int32()})
 FOUND = pa.schema(
     {"doc": _DOC, "start": pa.int64(), "end": pa.int64()}
@@ -94,10 +100,10 @@ class Search:
             every = np.ones(len(own.shingles), bool)
             positions = own.starts(self.shingle_words)
             sought = positions[shingle_counts.passes(own.shingles[positions], sieve.value)]
-            yield _anchor_rows(batch, own, sought, every, is_probe=False)
+            yield _anchor_rows(batch, own, sought, every, is_probe=False)[1]
 
     def probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        """The probes of each open window, without those that no earlier stretch has."""
+        """The probes of each open window, without those `spent` or that no earlier stretch has."""
         for batch in batches:
             own = self._excerpts(batch["excerpt"])
             words, total = own.words, len(own.shingles)
@@ -111,9 +117,27 @@ class Search:
             first, beyond = (np.searchsorted(words.starts, words.offsets[row] + e) for e in edges)
             known = holders > 0
             windows, possible = possible_repeats(own, known, self.percent)
+            untried, spent = known.copy(), batch["spent"].flatten().to_numpy()
+            if len(spent):
+                row = pc.list_parent_indices(batch["spent"]).to_numpy()
+                untried[words.first[row] + spent] = False
+                _, possible = possible_repeats(own, untried, self.percent)
             at_stake = np.flatnonzero(possible & ~covered(first, beyond - 1, total))
-            chosen = _probes(own, windows, at_stake, holders, own.slack(self.percent))
-            yield _anchor_rows(batch, own, np.flatnonzero(chosen & known), known, is_probe=True)
+            slack = own.slack(self.percent)
+            chosen = np.flatnonzero(_probes(own, windows, at_stake, holders, slack) & untried)
+            chosen, columns = _anchor_rows(batch, own, chosen, known, is_probe=True)
+            sought = companions.of_probes(own, chosen, at_stake, untried & possible, slack)
+            yield columns | {"companions": sought}
+
+    def accompanied(self, sieve: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """The `sources` in each stretch, with each `companion` near them that passes a `sieve`."""
+        for batch in batches:
+            own, sources = self._excerpts(batch["excerpt"]), batch["sources"].flatten()
+            row = pc.list_parent_indices(batch["sources"]).to_numpy()
+            positions = own.words.first[row] + sources.field("at").to_numpy()
+            for numbers, near in companions.of_holders(own, positions, sieve.value):
+                shingles = own.shingles[positions[numbers]].view(np.int64)
+                yield {"shingle": shingles, "companion": near, "source": sources.take(numbers)}
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         """The passages of each pair of excerpts, in all its `alignments` at a shared shingle."""
@@ -200,8 +224,8 @@ def _periodic_runs(own: Excerpts) -> tuple[np.ndarray, np.ndarray]:
 
 def _anchor_rows(
     batch: pa.RecordBatch, own: Excerpts, positions: np.ndarray, usable: np.ndarray, is_probe: bool
-) -> dict:
-    """Each shingle, with the bytes and a hash of its `context`: two windows on either side.
+) -> tuple[np.ndarray, dict]:
+    """Where shingles meet, and a row for each with its `context`: two windows on either side.
 
     Periodic runs meet at their ends. A probe's run that is too short to be a passage alone needs a
     source that shares one of the `others` too, which are the `usable` shingles around it.
@@ -225,7 +249,7 @@ def _anchor_rows(
         same = shingles[context] == shingles[positions[number]]
         if not is_probe or np.ptp(np.flatnonzero(same)) + 1 < own.length:
             others[number] = np.unique(shingles[context][usable[context] & ~same])
-    return {name: batch[name].take(row) for name in _STRETCH} | {
+    return positions, {name: batch[name].take(row) for name in _STRETCH} | {
         "at": positions - words.first[row],
         "shingle": shingles[positions],
         "start": start,
@@ -296,7 +320,7 @@ def _holders(anchors: DataFrame, probes: DataFrame, work: str) -> DataFrame:
     Places with one context give the same answer, so the earliest stands for them all.
     """
     held = skew_join(anchors, probes.select("shingle").distinct(), ["shingle"], "left_semi")
-    place = F.struct(*_PLACE, "start", "anchor", "end", "others")
+    place = F.struct(*_SOURCE.names)
     distinct = held.groupBy("shingle", "context").agg(F.min(place).alias("source"))
     distinct = tasks.stored(distinct, work)
     counted = skew_join(distinct, distinct.groupBy("shingle").count(), ["shingle"])
@@ -305,11 +329,49 @@ def _holders(anchors: DataFrame, probes: DataFrame, work: str) -> DataFrame:
     return counted.select("shingle", "source", tier.alias("tier"))
 
 
-def _candidates(probes: DataFrame, holders: DataFrame) -> DataFrame:
+def _meet_by_companion(
+    probes: DataFrame, holders: DataFrame, stretches: DataFrame, search: Search, work: str
+) -> DataFrame:
+    """Each probe with those of its `holders` that have one of its `companions` nearby."""
+    asking = probes.withColumn("companion", F.explode("companions")).drop("companions")
+    sieve = probes.sparkSession.sparkContext.broadcast(companions.sieve_of(asking))
+    by_stretch = holders.groupBy(*(F.col(f"source.{name}").alias(name) for name in _STRETCH))
+    places = by_stretch.agg(F.collect_list("source").alias("sources"))
+    texts = skew_join(places, stretches, _STRETCH).select("sources", "excerpt")
+    offers = tasks.map_batches(texts, partial(search.accompanied, sieve), _ACCOMPANIED)
+    offers = tasks.stored(offers, work)
+    sieve.unpersist()
+    return skew_join(asking, offers, ["shingle", "companion"])
+
+
+def _still_searching(searching: DataFrame, probes: DataFrame, untried: DataFrame) -> DataFrame:
+    """The stretches with a probe that has `untried` holders; their other probes are `spent`."""
+    left = untried.select("shingle", F.lit(True).alias("goes_on")).distinct()
+    by_stretch = skew_join(probes, left, ["shingle"], "left").groupBy(*_STRETCH)
+    ended = F.collect_list(F.when(F.isnull("goes_on"), F.col("at"))).alias("ended")
+    going_on = by_stretch.agg(ended, F.max("goes_on").alias("goes_on")).where("goes_on")
+    joined = skew_join(searching, going_on, _STRETCH)
+    return joined.withColumn("spent", F.array_union("spent", "ended")).drop("ended", "goes_on")
+
+
+def _still_sought(holders: DataFrame, probes: DataFrame) -> DataFrame:
+    """The holders that don't come after every document which has their shingle as a probe."""
+    latest = probes.groupBy("shingle").agg(F.max("id").alias("latest"))
+    joined = skew_join(holders, latest, ["shingle"])
+    return joined.where(F.col("source.id") <= F.col("latest")).drop("latest")
+
+
+def _involved(stretches: DataFrame, probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """The stretches that have a probe or a holder."""
+    places = probes.select(_STRETCH).union(holders.select("source.*").select(_STRETCH))
+    return skew_join(stretches, places.distinct(), _STRETCH, "left_semi")
+
+
+def _candidates(met: DataFrame) -> DataFrame:
     """Probes with their earlier holders, united where they lie close and at the same shift."""
     is_earlier = F.struct("source.id", "source.variant") < F.struct("id", "variant")
     may_fit = F.coalesce(F.arrays_overlap("others", "source.others"), F.lit(True))
-    pairs = skew_join(probes, holders, ["shingle"]).where(is_earlier & may_fit)
+    pairs = met.where(is_earlier & may_fit)
     return pairs.groupBy(
         *_STRETCH,
         *(F.col(f"source.{name}").alias(f"source_{name}") for name in _STRETCH),
@@ -382,10 +444,11 @@ def add_hidden_repeats(
     stretches = tasks.stored(blocks, work)
     searching = _with_known_shingles(stretches, search, work)
     searching = searching.withColumn("end", F.col("base") + F.length("excerpt"))
+    searching = searching.withColumn("spent", F.array().cast("array<int>"))
 
     def probes_of(rows: DataFrame, cuts: DataFrame) -> DataFrame:
         marked = _with_cuts(rows, cuts, "base", "end")
-        return tasks.stored(tasks.map_batches(marked, search.probes, _ANCHORS), work)
+        return tasks.stored(tasks.map_batches(marked, search.probes, _PROBES), work)
 
     probes = probes_of(searching, cuts)
     if probes.isEmpty():
@@ -396,13 +459,22 @@ def add_hidden_repeats(
     sieve.unpersist()
     tiers = sorted(tier for (tier,) in holders.select("tier").distinct().collect())
     for tier in tiers:
-        pairs = _with_excerpts(_candidates(probes, holders.where(F.col("tier") == tier)), stretches)
+        sources = holders.where(F.col("tier") == tier)
+        if tier == 0:
+            met = skew_join(probes, sources, ["shingle"])
+        else:
+            met = _meet_by_companion(probes, sources, stretches, search, work)
+        pairs = _with_excerpts(_candidates(met), stretches)
         added = tasks.stored(_widest(tasks.map_batches(pairs, search.verify, FOUND)), work)
         found = found.unionByName(added)
         if tier == tiers[-1]:
             break
         cuts = cuts.unionByName(added.select("doc.*", "start", "end"))
-        probes = probes_of(searching.join(probes, _STRETCH, "left_semi"), cuts)
+        untried = holders.where(F.col("tier") > tier)
+        searching = tasks.stored(_still_searching(searching, probes, untried), work)
+        probes = probes_of(searching, cuts)
         if probes.isEmpty():
             break
+        holders = tasks.stored(_still_sought(untried, probes), work)
+        stretches = tasks.stored(_involved(stretches, probes, holders), work)
     return found
